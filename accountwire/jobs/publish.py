@@ -24,7 +24,7 @@ from accountwire.sinks.tables import write_complete
 from accountwire.sinks.topics import Topic
 from accountwire.sources.csv_files import load_csv_extract
 from accountwire.sources.tables import read_catalog_extract
-from accountwire.storage import materialize, materialize_counting, scratch_scope
+from accountwire.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -160,8 +160,8 @@ def publish_within_limit(
     measured = open_messages(encoded).select(
         *encoded.columns, "page_no", "page_count", F.octet_length("payload").cast("long").alias("payload_bytes")
     )
-    pages, continued = materialize_counting(measured, F.col("page_no") > 1)
-    if continued:
+    pages = materialize(measured)
+    if not pages.where("page_no > 1").isEmpty():
         pages = _with_totals_over_pages(pages)
 
     fits = F.col("payload_bytes") <= limit

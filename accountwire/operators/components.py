@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.operators.joins import skew_join
-from accountwire.storage import materialize, materialize_counting
+from accountwire.storage import materialize
 
 TASK_EDGES = 500_000
 
@@ -76,8 +76,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
             F.collect_set("root").alias("roots"),
         )
         others = F.array_remove("roots", F.col("component")).alias("others")
-        nodes, ties = materialize_counting(nodes.select("node", "component", others), F.size("others") > 0)
+        nodes = materialize(nodes.select("node", "component", others))
         passes.append(nodes.drop("others"))
+        ties = nodes.agg(F.sum(F.size("others"))).first()[0]
         if not ties:
             break
         edges = nodes.selectExpr("component AS src", "explode(others) AS dst").distinct()

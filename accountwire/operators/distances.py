@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from accountwire.operators.components import connected_components
 from accountwire.operators.joins import skew_join, union_all
-from accountwire.storage import materialize, materialize_counting
+from accountwire.storage import materialize
 
 TASK_ROWS = 500_000
 
@@ -57,16 +57,16 @@ def _finish_in_tasks(rows: DataFrame, hops: int) -> DataFrame:
     return groups.applyInArrow(_local_search(hops), "node string, hops int, source string")
 
 
-def _step(rows: DataFrame) -> tuple[DataFrame, int, DataFrame]:
-    """The nodes one step beyond the frontier, their number, and the rows of the unused links."""
+def _step(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes one step beyond the frontier, and the rows of the links that are still unused."""
     on_frontier = F.isnotnull("source")
     used = rows.where(on_frontier).groupBy("link").agg(F.min("source").alias("via"))
     rest = skew_join(rows.where(~on_frontier).drop("source"), used, ["link"], "left")
-    frontier, reached = materialize_counting(
+    frontier = materialize(
         rest.where(F.isnotnull("via")).groupBy("node").agg(F.min("via").alias("source"))
     )
     unused = rest.where(F.isnull("via")).drop("via")
-    return frontier, reached, skew_join(unused, frontier, ["node"], "left")
+    return frontier, materialize(skew_join(unused, frontier, ["node"], "left"))
 
 
 def _split(rows: DataFrame, size: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -93,22 +93,22 @@ def nearest_sources(
     """
     frontier = sources.select("node", F.col("node").alias("source"))
     settled = [frontier.withColumn("hops", F.lit(0))]
-    rows, size = materialize_counting(skew_join(memberships, frontier, ["node"], "left"))
-    hops, reached, next_split = 0, 0, 1
+    rows = materialize(skew_join(memberships, frontier, ["node"], "left"))
+    size, hops, reached, next_split = rows.count(), 0, 0, 1
     while size:
         size_before, reached_before = size, reached
-        frontier, reached, rows = _step(rows)
+        frontier, rows = _step(rows)
+        size, reached = rows.count(), frontier.count()
         if not reached:
             break
         hops += 1
         settled.append(frontier.withColumn("hops", F.lit(hops)))
-        rows, size = materialize_counting(rows)
         if size <= task_rows:
             settled.append(_finish_in_tasks(rows.withColumn("bucket", F.lit("all")), hops))
             break
         if hops >= next_split and reached <= reached_before and size > _STALLED * size_before:
             small, large = _split(rows, size, task_rows)
             settled.append(_finish_in_tasks(small, hops))
-            rows, size = materialize_counting(large)
-            next_split = 2 * hops
+            rows = materialize(large)
+            size, next_split = rows.count(), 2 * hops
     return union_all(settled)

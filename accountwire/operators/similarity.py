@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.operators.joins import skew_join
-from accountwire.storage import materialize, materialize_counting
+from accountwire.storage import materialize
 
 BUCKET_LIMIT = 64
 
@@ -104,8 +104,8 @@ def similar_pairs(texts: DataFrame, threshold: float, bucket_limit: int = BUCKET
     entries = items.select("id", F.size("grams").alias("size"), F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     is_crowded = F.col("count") > bucket_limit
-    entries, crowded = materialize_counting(skew_join(entries, shared, ["bucket"]), is_crowded)
-    if crowded:
+    entries = materialize(skew_join(entries, shared, ["bucket"]))
+    if not entries.where(is_crowded).isEmpty():
         refined = _split_by_rare_grams(entries.where(is_crowded), items, threshold)
         entries = materialize(entries.where(~is_crowded).drop("count").unionByName(refined))
 

@@ -194,22 +194,18 @@ def hot_keys(relations: DataFrame, share: float = 0.0015) -> DataFrame:
     """
     if share < 10 / _TRACKED_ITEMS:
         raise ValueError(f"A share of {share} is too small to tell from the sketch's error.")
-    rows = F.sum("rows").alias("rows")
-    partial = relations.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")).agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({key}, {_TRACKED_ITEMS}) AS {key}") for key in RELATION_KEY),
+    ids = relations.unpivot([], RELATION_KEY, "key_column", "id")
+    partial = ids.groupBy("key_column", F.spark_partition_id() % _SKETCH_MERGERS).agg(
+        F.expr("count(*) AS rows"),
+        F.expr(f"approx_top_k_accumulate(id, {_TRACKED_ITEMS}) AS sketch"),
     )
-    top = int(1 / share) + 2
-    merged = partial.agg(
-        rows,
-        *(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({key}, {_TRACKED_ITEMS}), {top}) AS {key}")
-            for key in RELATION_KEY
-        ),
+    merged = partial.groupBy("key_column").agg(
+        F.expr("sum(rows) AS rows"),
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"),
     )
-    items = merged.unpivot("rows", RELATION_KEY, "key_column", "items")
+    top = f"inline(approx_top_k_estimate(sketch, {int(1 / share) + 2}))"
     return (
-        items.select("key_column", "rows", F.inline("items"))
+        merged.selectExpr("key_column", "rows", top)
         .where(F.isnotnull("item") & (F.col("count") >= share * F.col("rows")))
         .selectExpr("key_column", "item AS key_value", "count AS row_estimate")
     )

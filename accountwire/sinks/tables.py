@@ -11,7 +11,7 @@ import functools
 import operator
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
@@ -46,13 +46,12 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[o
     A partition for which ``df`` has no rows ends up empty, which Spark alone would not see to.
     """
     spark = df.sparkSession
-    earlier = set(partition_values(spark, path, column)) & set(map(str, values))
-    written = Observation()
-    if earlier:
-        df = df.observe(written, F.collect_set(F.col(column).cast("string")).alias("values"))
+    emptied = set(partition_values(spark, path, column)) & set(map(str, values))
+    if emptied:
+        emptied -= {str(row[0]) for row in df.select(column).distinct().collect()}
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(path)
-    for value in earlier and earlier - set(written.get["values"]):
+    for value in emptied:
         write_complete(_no_rows(spark, df.drop(column).schema), f"{path}/{column}={value}")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from accountwire.concurrency import map_concurrently
 from accountwire.schemas import FEEDS, Extract
 from accountwire.sources.records import SPLIT_OPTIONS, apply_types, text_ddl
-from accountwire.storage import materialize_counting
+from accountwire.storage import materialize
 
 
 class MalformedRecords(ValueError):
@@ -57,9 +57,8 @@ def load_csv_extract(spark: SparkSession, root: str) -> Extract:
     """
 
     def load(feed: str) -> tuple[DataFrame, int]:
-        records = scan_csv(spark, f"{root}/{feed}", FEEDS[feed])
-        table, malformed = materialize_counting(records, F.isnotnull("problem"))
-        return table.select(FEEDS[feed].names), malformed
+        records = materialize(scan_csv(spark, f"{root}/{feed}", FEEDS[feed]))
+        return records.select(FEEDS[feed].names), records.where(F.isnotnull("problem")).count()
 
     tables, counts = zip(*map_concurrently(spark, load, FEEDS))
     if any(counts):
