@@ -7,26 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from accountwire.functions.columns import as_column, record
+
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 DELETE = "DELETE"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def named(fields: Mapping[str, Column | str]) -> list[Column]:
-    """The columns of a mapping, each under its key."""
-    return [as_column(value).alias(name) for name, value in fields.items()]
-
-
-def record(fields: Mapping[str, Column | str]) -> Column:
-    """A struct with the given field names, in order."""
-    return F.struct(*named(fields))
-
-
 def insert_cell(value: Column | str) -> Column:
     """Wrap a value of any type as an insert. The old value is a null of the same type."""
     return record(

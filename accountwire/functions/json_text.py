@@ -1,40 +1,54 @@
-"""Writing JSON in the feed's style, and telling complete JSON objects from other text."""
+"""Writing JSON in the feed's style, and reading JSON objects from text that may be anything."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from accountwire.functions.times import UTC
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
 
 def to_json_text(value: Column | str, zone: str = UTC) -> Column:
     """Compact JSON without null fields, with times cut to milliseconds and shown in ``zone``."""
     return F.to_json(value, {"timeZone": zone, "ignoreNullFields": "true"})
 
 
-def parse_json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, otherwise null.
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """The text as a struct if it is exactly one complete JSON object, otherwise null.
+
+    The struct has the fields of ``schema`` and an unused ``_seal``. A member that does not fit its
+    field is null and spoils no other.
 
-    Spark's parsers stop after the first value and ignore what follows. The text is therefore
-    parsed as the first item of a list whose second item, its own hash, must come out intact.
-    An object that names a member twice has no single reading and counts as unreadable.
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
+    as a list item between two seals, its own hash, which must both come out in place. ``from_json``
+    is fast but cannot tell a misfit from broken syntax, so the few texts that it stumbles over are
+    read again as variants.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(text)
+    seal_item = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal_item, F.lit(","), text, F.lit(","), seal_item, F.lit("]}"))
+    items_type = ArrayType(StructType([*schema]).add("_seal", LongType()))
+    first_try = F.from_json(sealed, StructType().add("items", items_type).add("misfit", StringType()), _STRICT_JSON)
+
+    def items_of(parsed: Column) -> Column:
+        second_try = F.try_variant_get(F.try_parse_json(sealed), "$.items", items_type.simpleString())
+        return F.when(parsed["misfit"].isNull(), parsed["items"]).otherwise(second_try)
 
     def unseal(items: Column) -> Column:
-        intact = F.try_variant_get(items, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(items, "$[0]", "variant"))
+        intact = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
+        return F.when(intact, items[1])
 
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(sealed), unseal)[0])
+    # Lambdas over a list of one name each result, so that it is computed once.
+    return F.transform(F.transform(F.array(first_try), items_of), unseal)[0]
 
 
 def json_integer(value: Column) -> Column:
     """A variant as an int if it holds a whole number; quoted digits and fractions give null."""
-    return F.to_json(value).try_cast("int")
-
-
-def is_json_object(value: Column) -> Column:
-    """Whether a variant holds an object."""
-    return value.try_cast("map<string, variant>").isNotNull()
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))

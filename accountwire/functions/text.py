@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from accountwire.functions.cells import as_column
+from accountwire.functions.columns import as_column
 
 _WHITE_SPACE = "[ \t\r\n\u00a0]+"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +53,7 @@ class FeedOptions:
 
     deduplicate: bool = False
     active_only: bool = False
-    mask_secret: str | None = None
+    mask_secret: str | None = field(default=None, repr=False)
     page_size: int | None = None
 
     def messages(self, extract: Extract, envelope: Envelope = CONTRACT) -> DataFrame:

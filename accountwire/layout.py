@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from accountwire.functions.cells import insert_cell, insert_cells, record, tagged_lines
+from accountwire.functions.cells import insert_cell, insert_cells, tagged_lines
+from accountwire.functions.columns import record
 from accountwire.operators.envelope import Envelope
 from accountwire.schemas import INT, TEXT, schema_of
 

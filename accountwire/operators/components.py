@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountwire.operators.joins import skew_join
@@ -71,18 +71,20 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     while True:
         hashed = edges.selectExpr("src", "dst", "xxhash64(src) src_hash", "xxhash64(dst) dst_hash")
         pieces = hashed.mapInArrow(_local_merger(task_edges), "node string, root string")
-        nodes = pieces.groupBy("node").agg(
-            F.min_by("root", F.xxhash64("root")).alias("component"),
-            F.collect_set("root").alias("roots"),
+        # A node has at most one row per slab of edges, however many edges it has.
+        by_node = Window.partitionBy("node").orderBy(F.xxhash64("root"), "root")
+        placed = pieces.withColumns(
+            {"component": F.first("root").over(by_node), "is_label": F.row_number().over(by_node) == 1}
         )
-        others = F.array_remove("roots", F.col("component")).alias("others")
-        nodes = materialize(nodes.select("node", "component", others))
-        passes.append(nodes.drop("others"))
-        ties = nodes.agg(F.sum(F.size("others"))).first()[0]
-        if not ties:
+        is_tie = F.col("root") != F.col("component")
+        placed = materialize(placed.where(F.col("is_label") | is_tie))
+        passes.append(placed.where("is_label").select("node", "component"))
+        ties = placed.where(~F.col("is_label"))
+        remaining = ties.count()
+        if not remaining:
             break
-        edges = nodes.selectExpr("component AS src", "explode(others) AS dst").distinct()
-        edges = edges.coalesce(math.ceil(ties / task_edges))
+        edges = ties.selectExpr("component AS src", "root AS dst").distinct()
+        edges = edges.coalesce(math.ceil(remaining / task_edges))
 
     labels = passes.pop()
     if not passes:

@@ -1,0 +1,24 @@
+"""Dropping copies from a stream in which one row may come very many times."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(stream: DataFrame, identity: str) -> DataFrame:
+    """The first row for each value of the non-null column ``identity``.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row meet
+    in one task. Here each task first drops the copies within each of its Arrow batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[identity].dictionary_encode().indices, return_index=True)
+            yield batch if len(first) == len(batch) else batch.take(first)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identity])

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwire.functions.cells import named, record
+from accountwire.functions.columns import named, record
 from accountwire.functions.json_text import to_json_text
 from accountwire.functions.times import UTC, format_instant
 
@@ -85,14 +85,15 @@ def open_messages(messages: DataFrame) -> DataFrame:
     The texts are cut out of the value, not parsed and rewritten, so they are exactly what was
     sent. The marks cannot occur inside a string, where quotes are escaped.
     """
-    value = F.col("value")
-    head = F.substring_index(value, _PAYLOAD_MARK, 1)
-    payload_start = F.length(head) + len(_PAYLOAD_MARK) + 1
+    head = F.substring_index("value", _PAYLOAD_MARK, 1)
+    # Cutting by bytes saves walking through the text to count its characters.
+    start = F.octet_length(head) + len(_PAYLOAD_MARK) + 1
+    payload = F.substr(F.col("value").cast("binary"), start, F.octet_length("value") - start)
     opened = messages.withColumns(
         {
             "_header": F.from_json(F.concat(head, F.lit("}")), _HEADER_DDL)["eventHeader"],
             "event_keys": F.substring_index(head, _KEYS_MARK, -1),
-            "payload": F.substr(value, payload_start, F.length(value) - payload_start),
+            "payload": payload.cast("string"),
         }
     )
     return opened.selectExpr(

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwire.functions.cells import DELETE, UPDATE, operation, record
+from accountwire.functions.cells import DELETE, UPDATE, operation
+from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, format_instant
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import differing_keys, side_by_side
-from accountwire.plans.contracts import RELATION_KEY, contract_messages
+from accountwire.plans.contracts import RELATION_KEY, contract_messages, narrowed_to_accounts
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, ACCOUNTS, INSTANT, Extract
-from accountwire.storage import materialize
 
 PUBLISHED_ATTRIBUTES = [name for name in ACCOUNT_ATTRIBUTES if name != "active_ind"]
 RELATION_ATTRIBUTES = ["relation_type", "relation_start_date"]
@@ -138,15 +138,7 @@ def change_messages(changes: DataFrame, new: Extract) -> DataFrame:
     Each distinct element appears once in an event, so repeated input rows change nothing.
     """
     gone = F.col("change_kind") == DELETE
-    accounts = changes.where(~gone)
-    relations = materialize(
-        skew_join(
-            _published_relations(new.relations), accounts.select("account_id"), ["account_id"], "semi"
-        ).distinct()
-    )
-    parties = relations.select("party_id").distinct()
-    addresses = materialize(
-        skew_join(new.addresses.drop("load_date"), parties, ["party_id"], "semi").distinct()
-    )
+    accounts, relations, addresses = narrowed_to_accounts(new._replace(accounts=changes.where(~gone)))
+    distinct = Extract(accounts, _published_relations(relations).distinct(), addresses.drop("load_date").distinct())
     tombstones = changes.where(gone).selectExpr("account_id AS key")
-    return union_all([contract_messages(Extract(accounts, relations, addresses)), tombstones])
+    return union_all([contract_messages(distinct), tombstones])

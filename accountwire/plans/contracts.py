@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire import layout
-from accountwire.functions.cells import insert_cells, named
+from accountwire.functions.cells import insert_cells
+from accountwire.functions.columns import named
 from accountwire.functions.text import keyed_digest, mask_all_but_last
 from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope
+from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import last_per_key, without_null_keys
 from accountwire.operators.nesting import LARGEST_PAGE, Lookup, Nesting
 from accountwire.schemas import TEXT, Extract
+from accountwire.storage import materialize
 
 RELATION_KEY = ["account_id", "party_id"]
 
@@ -57,6 +60,18 @@ def masked(extract: Extract, secret: str) -> Extract:
     )
 
 
+def narrowed_to_accounts(extract: Extract) -> Extract:
+    """The extract with only the relations and addresses that its accounts reach, materialized.
+
+    For a few accounts this takes one scan of each large table, and shuffles neither of them.
+    """
+    ids = extract.accounts.select("account_id").distinct()
+    relations = materialize(skew_join(extract.relations, ids, ["account_id"], "semi"))
+    parties = relations.select("party_id").distinct()
+    addresses = materialize(skew_join(extract.addresses, parties, ["party_id"], "semi"))
+    return Extract(extract.accounts, relations, addresses)
+
+
 def account_cells() -> list[Column]:
     """The six change cells of an account row."""
     return named(insert_cells(layout.account_values()))

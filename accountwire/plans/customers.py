@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwire.functions.cells import named
+from accountwire.functions.columns import named
 from accountwire.functions.text import (
     ascii_lower,
     compact_code,

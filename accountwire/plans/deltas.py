@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire import layout
-from accountwire.functions.cells import UPDATE, delta_cell, operation, record, tagged_lines
+from accountwire.functions.cells import UPDATE, delta_cell, operation, tagged_lines
+from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join

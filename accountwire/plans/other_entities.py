@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountwire.functions.cells import insert_cell, insert_cells, record
+from accountwire.functions.cells import insert_cell, insert_cells
+from accountwire.functions.columns import record
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import largest_groups, skew_join
 from accountwire.operators.latest import without_null_keys

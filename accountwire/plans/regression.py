@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire import layout
-from accountwire.functions.cells import record
+from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, parse_instant
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import last_per_key, without_null_keys
 from accountwire.plans.contracts import address_lookup, current_accounts
 from accountwire.plans.topic import ARRIVAL
 from accountwire.schemas import Extract
-from accountwire.sources.events import parse_events, relation_columns
+from accountwire.sources.events import new_value, parse_events, relation_columns, relation_list
 from accountwire.storage import materialize
 
 _CELLS = [layout.CONTRACT_ID, *layout.ACCOUNT_FIELDS]
@@ -36,12 +36,12 @@ def _published_element(element: Column) -> Column:
 def _published(messages: DataFrame) -> DataFrame:
     keyed = without_null_keys(messages, ["msg_key"])
     events = parse_events(last_per_key(keyed, ["msg_key"], by=ARRIVAL, keep=["msg_value"]))
-    values = {field: F.col(f"{field}.newValue") for field in _CELLS}
+    values = {field: new_value(field) for field in _CELLS}
     values[_START] = cut_to_millis(parse_instant(values[_START]))
     return events.select(
         F.col("msg_key").alias("account_id"),
         record(values).alias("published"),
-        F.transform(layout.RELATION_LIST, _published_element).alias("elements"),
+        F.transform(relation_list(), _published_element).alias("elements"),
     )
 
 

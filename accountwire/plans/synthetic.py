@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwire import schemas
-from accountwire.functions.cells import named
+from accountwire.functions.columns import named
 from accountwire.functions.draws import Draws
 from accountwire.schemas import Extract
 

@@ -14,7 +14,7 @@ from accountwire.schemas import FEED_IDS, FIRST_NAMED, SECONDARY
 from accountwire.settings import Environment
 from accountwire.sinks.files import write_csv_extract
 from accountwire.sources.csv_files import read_csv_extract
-from accountwire.sources.events import parse_events
+from accountwire.sources.events import parse_events, payload_part, relation_list
 from accountwire.sources.tables import read_table
 from accountwire.storage import scratch_folder
 
@@ -72,10 +72,10 @@ def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run_feed(spark, environment, CURRENT_LOAD_DATE)
 
     def of_type(relation_type: str) -> Column:
-        return F.filter("elements", lambda element: element.partyRelationshipType.newValue == relation_type)
+        return F.filter(relation_list(), lambda element: element.partyRelationshipType.newValue == relation_type)
 
-    addressed = F.filter("elements", lambda element: element[layout.ADDRESS_CELL].isNotNull())
-    events = parse_events(topic.read(spark), "value").withColumnRenamed(layout.RELATION_LIST, "elements")
+    addressed = F.filter(relation_list(), lambda element: element[layout.ADDRESS_CELL].isNotNull())
+    events = parse_events(topic.read(spark), payload_part(layout.RELATION_LIST), "value")
     return events.select(
         F.col("key").alias("msg_key"),
         F.get(of_type(FIRST_NAMED), 0).partyIdentifier.newValue.alias("holder_id"),

@@ -8,8 +8,9 @@ that repeats a step can tell. A table has one writer at a time.
 from __future__ import annotations
 
 import functools
+import itertools
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,14 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The names of the complete batches."""
-        return list(filter(self.has, partition_values(self.spark, self.path, self.batch_field.name)))
+        return list(filter(self.has, self._begun()))
+
+    def newest_first(self) -> Iterator[int]:
+        """The complete batches of a table that numbers them, each checked only when it is asked for."""
+        return filter(self.has, sorted(map(int, self._begun()), reverse=True))
+
+    def _begun(self) -> list[str]:
+        return partition_values(self.spark, self.path, self.batch_field.name)
 
     def replace(self, rows: DataFrame, batch: object) -> None:
         """Write a batch in place of any earlier one of that name. Other batches stay as they are."""
@@ -134,7 +142,7 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after that of the last complete merge; 0 for a new table."""
-        return max(map(int, self._merges.batches()), default=-1) + 1
+        return next(self._merges.newest_first(), -1) + 1
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Apply at most one change per key; a row whose ``_deleted`` is true removes its key.
@@ -149,8 +157,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot = max(map(int, self._snapshots.batches()), default=-1)
-        versions = sorted(v for v in map(int, self._merges.batches()) if v > snapshot)
+        snapshot = next(self._snapshots.newest_first(), -1)
+        versions = sorted(itertools.takewhile(lambda version: version > snapshot, self._merges.newest_first()))
         if snapshot >= 0:
             rows = self._snapshots.read([snapshot])
         else:

@@ -8,73 +8,96 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from accountwire import layout
-from accountwire.functions.cells import named
-from accountwire.functions.json_text import is_json_object, json_integer, parse_json_object
+from accountwire.functions.columns import computed_once, named
+from accountwire.functions.json_text import json_integer, parse_json_object
 from accountwire.functions.times import parse_date, parse_instant
+from accountwire.schemas import INT, TEXT, schema_of
 
 
-def _field(path: str, data_type: str = "string") -> Column:
-    return F.try_variant_get("event", f"$.{path}", data_type)
+def payload_part(*fields: str, count_relations: bool = False) -> StructType:
+    """The declared payload schema, cut down to the contract id and ``fields``.
+
+    The parser skips all other fields, which makes it several times faster. ``count_relations`` adds
+    the relation list with hollow elements, which is enough for :func:`element_count`.
+    """
+    part = StructType([layout.PAYLOAD_SCHEMA[field] for field in (layout.CONTRACT_ID, *fields)])
+    return part.add(layout.RELATION_LIST, ArrayType(schema_of(_unread=TEXT))) if count_relations else part
+
+
+def _event_schema(payload: DataType) -> StructType:
+    # Read as ints, a quoted or fractional version would be converted instead of refused.
+    header = {
+        field.name: VariantType() if field.dataType == INT else field.dataType
+        for field in layout.EVENT_SCHEMA["eventHeader"].dataType
+    }
+    return schema_of(eventHeader=schema_of(**header), keys=layout.EVENT_SCHEMA["keys"].dataType, payload=payload)
 
 
-def parse_messages(messages: DataFrame, value: str = "msg_value") -> DataFrame:
+def parse_messages(
+    messages: DataFrame, payload: DataType = layout.PAYLOAD_SCHEMA, value: str = "msg_value"
+) -> DataFrame:
     """Add the parts of the event that column ``value`` holds, under the declared event schema.
 
-    Adds ``event`` (a variant, null unless the value is one complete JSON object), ``payload`` (a
-    variant), ``has_payload``, the header fields, ``key_value``, and each payload field under its
-    wire name. The JSON is parsed once, and only the parts that a query uses are converted.
+    Adds ``is_event`` (the value is one complete JSON object), the header fields, ``key_value``, and
+    ``payload`` as the given type.
     """
-    # A generator keeps later filters from being pushed below the parse, which would repeat it.
-    parsed = messages.select("*", F.explode(F.array(parse_json_object(F.col(value)))).alias("event"))
-    payload = _field("payload", "variant")
-    written_time = _field("eventHeader.eventDateTime")
+    event = computed_once(parse_json_object(F.col(value), _event_schema(payload)))
+    header = F.col("_event.eventHeader")
     parts = {
-        "event_id": _field("eventHeader.eventIdentifier"),
-        "event_type": _field("eventHeader.eventType"),
-        "major_version": json_integer(_field("eventHeader.majorSchemaVersion", "variant")),
-        "minor_version": json_integer(_field("eventHeader.minorSchemaVersion", "variant")),
-        "written_time": written_time,
-        "event_time": parse_instant(written_time),
-        "key_value": _field("keys[0].keyValue"),
-        "payload": F.when(~F.is_variant_null(payload), payload),
-        "has_payload": is_json_object(payload),
-        **{
-            field.name: _field(f"payload.{field.name}", field.dataType.simpleString())
-            for field in layout.PAYLOAD_SCHEMA
-        },
+        "is_event": F.isnotnull("_event"),
+        "event_id": header["eventIdentifier"],
+        "event_type": header["eventType"],
+        "major_version": json_integer(header["majorSchemaVersion"]),
+        "minor_version": json_integer(header["minorSchemaVersion"]),
+        "written_time": header["eventDateTime"],
+        "event_time": parse_instant(header["eventDateTime"]),
+        "key_value": F.get("_event.keys", 0)["keyValue"],
+        "payload": "_event.payload",
     }
-    return parsed.select("*", *named(parts))
+    return messages.select("*", event.alias("_event")).select(*messages.columns, *named(parts))
 
 
-def parse_events(messages: DataFrame, value: str = "msg_value") -> DataFrame:
+def parse_events(
+    messages: DataFrame, payload: DataType = layout.PAYLOAD_SCHEMA, value: str = "msg_value"
+) -> DataFrame:
     """Like :func:`parse_messages`, without the messages that are no events."""
-    return parse_messages(messages, value).where(F.isnotnull("event"))
+    return parse_messages(messages, payload, value).where("is_event")
 
 
-def read_event_files(spark: SparkSession, path: str) -> DataFrame:
+def read_event_files(spark: SparkSession, path: str, payload: DataType = layout.PAYLOAD_SCHEMA) -> DataFrame:
     """The events in a folder of JSON Lines files, as :func:`parse_events` gives them."""
-    return parse_events(spark.read.text(path), "value")
+    return parse_events(spark.read.text(path), payload, "value")
+
+
+def new_value(field: str) -> Column:
+    """The new value of one of a parsed event's payload cells."""
+    return F.col(f"payload.{field}.newValue")
+
+
+def relation_list() -> Column:
+    """A parsed event's relation list."""
+    return F.col(f"payload.{layout.RELATION_LIST}")
 
 
 def element_count() -> Column:
-    """The length of a parsed event's relation list, or null, without converting its elements."""
-    return F.array_size(_field(f"payload.{layout.RELATION_LIST}", "array<variant>"))
+    """The length of a parsed event's relation list, or null if it has none."""
+    return F.array_size(relation_list())
 
 
-def _title(tag: str) -> Column:
-    lines = F.filter("contractTitle.newValue", lambda line: line[layout.TITLE_TAG] == tag)
-    return F.get(lines, 0)[layout.TITLE_TEXT]
+def _title(lines: Column, tag: str) -> Column:
+    return F.get(F.filter(lines, lambda line: line[layout.TITLE_TAG] == tag), 0)[layout.TITLE_TEXT]
 
 
 def account_columns() -> dict[str, Column]:
     """The source columns of an account, apart from its id, from a parsed event."""
     columns = {}
     for field, source in layout.ACCOUNT_FIELDS.items():
-        value = F.col(f"{field}.newValue")
+        value = new_value(field)
         if source is layout.TITLE_LINES:
-            columns |= {name: _title(tag) for tag, name in source.items()}
+            columns |= {name: _title(value, tag) for tag, name in source.items()}
         elif source is layout.TAX_FIELDS:
             columns |= {name: value[part] for part, name in source.items()}
         else:

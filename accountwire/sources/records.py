@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, StructType
 
+from accountwire.functions.columns import computed_once, record
 from accountwire.functions.times import MILLISECOND_FORM, parse_date, parse_instant
 from accountwire.schemas import DATE, INSTANT, TEXT
 
@@ -54,21 +55,17 @@ def apply_types(split: DataFrame, schema: StructType) -> DataFrame:
     ``problem`` is null for a well-formed record, else ``field_count`` or ``bad_value``.
     ``bad_column`` names the first invalid column of a ``bad_value`` record.
     """
-    typed = {
-        field.name: _parse(F.col(field.name), field.dataType)
-        for field in schema
-        if field.dataType != TEXT
-    }
-    invalid = [F.when(F.isnotnull(name) & value.isNull(), name) for name, value in typed.items()]
+    typed = {field.name: _parse(F.col(field.name), field.dataType) for field in schema if field.dataType != TEXT}
+    converted = split.select("*", computed_once(record(typed)).alias("_typed"))
+    invalid = [F.when(F.isnotnull(name) & F.isnull(f"_typed.{name}"), name) for name in typed]
     fits = F.isnull(UNSPLIT)
     bad_column = F.when(fits, F.coalesce(*invalid, F.lit(None).cast(TEXT)))
-    problem = F.when(~fits, FIELD_COUNT).when(F.isnotnull("bad_column"), BAD_VALUE)
-    converted = split.withColumns({**typed, "bad_column": bad_column})
-    return converted.withColumn("problem", problem).drop(UNSPLIT)
+    problem = F.when(~fits, FIELD_COUNT).when(bad_column.isNotNull(), BAD_VALUE)
+    values = {name: F.col(f"_typed.{name}") for name in typed}
+    return converted.withColumns({**values, "problem": problem, "bad_column": bad_column}).drop(UNSPLIT, "_typed")
 
 
 def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add the typed fields of the record in column ``text``, as :func:`apply_types` gives them."""
-    # A generator keeps later filters from being pushed below the split, which would repeat it.
-    fields = F.inline(F.array(F.from_csv(text, text_ddl(schema), SPLIT_OPTIONS)))
-    return apply_types(lines.select("*", fields), schema)
+    split = lines.select("*", computed_once(F.from_csv(text, text_ddl(schema), SPLIT_OPTIONS)).alias("_split"))
+    return apply_types(split.select(*lines.columns, "_split.*"), schema)

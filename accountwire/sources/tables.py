@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from accountwire import schemas
 from accountwire.schemas import FEEDS, Extract
-from accountwire.storage import scratch_folder
+from accountwire.storage import qualified, scratch_folder
 
 HISTORY_TABLES = {
     "accounts": "account_history",
@@ -81,7 +81,7 @@ def mounted_database(spark: SparkSession, data_dir: str, history: bool = False)
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     try:
         for feed, schema in FEEDS.items():
-            path = table_path(data_dir, HISTORY_TABLES[feed] if history else feed)
+            path = qualified(spark, table_path(data_dir, HISTORY_TABLES[feed] if history else feed))
             spark.catalog.createTable(f"{database}.{feed}", path, "parquet", schema)
         yield database
     finally:

@@ -17,7 +17,7 @@ from accountwire.jobs.outbox import Outbox
 from accountwire.operators.joins import left_join_many, skew_join, union_all
 from accountwire.operators.latest import distinct_dates, without_null_keys
 from accountwire.plans import history, landing
-from accountwire.plans.contracts import contract_messages
+from accountwire.plans.contracts import contract_messages, narrowed_to_accounts
 from accountwire.schemas import (
     ACCOUNTS,
     ADDRESS_ATTRIBUTES,
@@ -55,10 +55,8 @@ class ContractPublisher(MicroBatchJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         def messages() -> DataFrame:
-            accounts = materialize(batch, self.spark)
-            ids = accounts.select("account_id").distinct()
-            relations = skew_join(self.relations, ids, ["account_id"], "semi")
-            return contract_messages(Extract(accounts, relations, self.addresses))
+            arrived = Extract(materialize(batch, self.spark), self.relations, self.addresses)
+            return contract_messages(narrowed_to_accounts(arrived))
 
         # Several streams may share a topic, so a batch's name includes its stream.
         name = f"stream-{hashlib.sha256(self.root.encode()).hexdigest()[:12]}-{batch_id}"

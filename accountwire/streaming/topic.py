@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from accountwire.functions.cells import named
+from accountwire.functions.columns import named
 from accountwire.functions.times import utc_hour
+from accountwire.operators.copies import drop_copies
 from accountwire.operators.latest import without_null_keys
-from accountwire.plans.topic import is_readable_contract
+from accountwire.plans.topic import SUMMARY_PAYLOAD, is_readable_contract
 from accountwire.schemas import INSTANT, INT, LONG, TEXT, schema_of
 from accountwire.sinks.tables import DELETED, KeyedTable
-from accountwire.sources.events import account_columns, element_count, parse_events, parse_messages
+from accountwire.sources.events import account_columns, element_count, parse_events, parse_messages, payload_part
 from accountwire.streaming.base import MicroBatchJob, StreamJob
 
 LATE_AFTER_SECONDS = 3600
@@ -66,7 +67,7 @@ class LatestContracts(_AggregateJob):
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         is_tombstone = F.isnull("msg_value")
-        usable = parse_messages(without_null_keys(source, self.keys)).where(
+        usable = parse_messages(without_null_keys(source, self.keys), SUMMARY_PAYLOAD).where(
             is_tombstone | (is_readable_contract() & F.isnotnull("event_time"))
         )
         state = {
@@ -92,7 +93,7 @@ class HourlyVolume(_AggregateJob):
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         delay = F.unix_micros("msg_time") - F.unix_micros("event_time")
-        events = parse_events(source).where(F.isnotnull("event_time"))
+        events = parse_events(source, payload_part("sourceSystemIdentifier")).where(F.isnotnull("event_time"))
         return events.groupBy(
             utc_hour("event_time").alias("hour_start"),
             account_columns()["source_sys"].alias("source_sys"),
@@ -113,12 +114,10 @@ class UniqueEvents(StreamJob):
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         identity = F.concat(F.sha2("msg_value", 256), F.coalesce(F.concat(F.lit("="), "msg_key"), F.lit("")))
-        first_copies = (
-            without_null_keys(source, ["msg_value"])
-            .select("msg_key", "msg_value", F.unhex(F.sha2(identity, 256)).alias("digest"))
-            .dropDuplicates(["digest"])
+        messages = without_null_keys(source, ["msg_value"]).select(
+            "msg_key", "msg_value", F.unhex(F.sha2(identity, 256)).alias("digest")
         )
-        events = parse_events(first_copies).select(self.schema.names)
+        events = parse_events(drop_copies(messages, "digest"), payload_part()).select(self.schema.names)
         return events.writeStream.format("parquet").option("path", f"{self.root}/events")
 
     def result(self) -> DataFrame:

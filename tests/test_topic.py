@@ -11,7 +11,7 @@ from accountwire import layout
 from accountwire.functions.json_text import parse_json_object
 from accountwire.jobs.datasets import validate_topic
 from accountwire.plans import contracts, regression, topic
-from accountwire.schemas import TOPIC_MESSAGES
+from accountwire.schemas import TEXT, TOPIC_MESSAGES, schema_of
 from accountwire.sources.tables import read_extract, read_table
 from tests import awkward
 from tests.support import at, bag, extract, final_plan, frame, records
@@ -44,11 +44,12 @@ def test_declared_paths_reach_into_lists():
 
 
 def test_what_counts_as_one_complete_json_object(spark):
-    objects = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": "}]"}']
+    objects = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": "}]"}', '{"a": 1, "a": 2}', '{"_seal": "x"}']
     others = ["", "7", "null", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", '{},0]', "{'a': 1}"]
-    others += ['{"a": 1,}', '{"a": NaN}', '{"a": "raw\ttab"}', None]
+    others += ['{"a": 1,}', '{"a": NaN}', '{"a": "raw\ttab"}', '{"b": "raw\ttab"}', '{"b": [01]}', None]
+    others += ['{}],"items":[{},{}', '{}]} x', '{"b": "\\x"}', '"{}"']
     texts = frame(spark, [(text,) for text in objects + others], "text string")
-    assert {row.text for row in texts.where(parse_json_object(F.col("text")).isNotNull()).collect()} == set(objects)
+    assert {row.text for row in texts.where(parse_json_object(F.col("text"), schema_of(a=TEXT)).isNotNull()).collect()} == set(objects)
 
 
 def test_each_status_and_the_quarantine(spark, tmp_path):
@@ -128,4 +129,4 @@ def test_comparison_ignores_order_and_offsets_but_counts_repeats(spark):
 
 def test_each_message_is_parsed_once(spark, sample_dir):
     plan = final_plan(topic.restored_accounts(read_table(spark, sample_dir, "topic_messages")))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
