@@ -21,7 +21,7 @@ from accountwire.settings import Environment
 from accountwire.sinks.tables import KeyedTable, replace_partitions
 from accountwire.sinks.topics import Topic
 from accountwire.sources.csv_files import MalformedRecords
-from accountwire.sources.records import header_line
+from accountwire.sources.records import DIALECT, header_line
 from accountwire.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,10 @@ QUARANTINED = StructType([*LANDING_LINES, *schema_of(status=TEXT, bad_column=TEX
 
 _POSITION = schema_of(delivery_date=DATE, file_name=TEXT, line_no=LONG)
 
+# The text writer cannot start each file with a header. With these options the CSV writer can, and
+# leaves a single column as it is.
+_WHOLE_LINES = {**DIALECT, "sep": "\n", "quote": "", "escapeQuotes": "false"}
+
 
 @dataclass(frozen=True)
 class DeliveryRun:
@@ -51,9 +55,7 @@ def lay_out_delivery(lines: DataFrame, delivery_date: date, root: str) -> None:
     text = F.regexp_replace("line_text", r"\A[\x00-\x20]+\z", '"$0"')
     for feed, schema in FEEDS.items():
         verbatim = delivered.where(F.col("feed") == feed).select(text.alias(header_line(schema)))
-        verbatim.write.mode("overwrite").options(
-            header=True, sep="\n", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        ).csv(f"{root}/{feed}")
+        verbatim.write.mode("overwrite").options(**_WHOLE_LINES, header=True).csv(f"{root}/{feed}")
 
 
 def publish_deliveries(lines: DataFrame, csv_root: str, topic: Topic) -> list[DeliveryRun]:

@@ -17,7 +17,7 @@ from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope, open_messages
 from accountwire.operators.joins import skew_join
 from accountwire.operators.nesting import LARGEST_PAGE
-from accountwire.plans import changes, contracts
+from accountwire.plans import changes, contracts, regression
 from accountwire.schemas import Extract
 from accountwire.settings import Environment
 from accountwire.sinks.tables import write_complete
@@ -126,6 +126,19 @@ def publish_changes(old: Extract, new: Extract, topic: Topic) -> DataFrame:
     return changed.select("account_id", "change_kind")
 
 
+def repair_topic(extract: Extract, retained: DataFrame, topic: Topic) -> DataFrame:
+    """Bring a topic that holds the ``retained`` messages in line with the extract.
+
+    This is the way back after lost runs or a faulty release, which a comparison of two extracts
+    cannot see. Only keys whose last message is wrong or missing are sent. Returns their comparison.
+    """
+    compared = regression.compare_with_published(extract, retained)
+    outdated = materialize(compared.where(F.col("status") != regression.SAME))
+    with scratch_scope(outdated.sparkSession):
+        topic.send(regression.corrections(extract, outdated), new_run_id())
+    return outdated
+
+
 def _with_totals_over_pages(pages: DataFrame) -> DataFrame:
     """Give each page the element count and size of the one payload that all its pages make."""
     distinct = pages.where("page_count > 1").select("key", "page_no", "element_count", "list_bytes").distinct()

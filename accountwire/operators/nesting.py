@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountwire.functions.columns import record
 from accountwire.operators.joins import largest_groups, left_join_many, skew_join, union_all
 from accountwire.operators.latest import without_null_keys
 from accountwire.operators.numbering import number_rows
@@ -110,7 +111,7 @@ class Nesting:
         return max(self.task_limit, self.page_size)
 
     def _page_count(self, length: Column) -> Column:
-        return F.ceil(length / self.page_size).cast("int").alias("page_count")
+        return F.ceil(length / self.page_size).cast("int")
 
     def _pages_in_one_task(self, children: DataFrame, most_children: int) -> DataFrame:
         # Collecting does not shrink rows, so they are shuffled flat and made elements afterwards.
@@ -121,25 +122,25 @@ class Nesting:
         )
         if most_children <= self.page_size:
             return lists.withColumns({"page_no": F.lit(1), "page_count": F.lit(1)})
-        length = F.size(self.name)
-        starts = F.sequence(F.lit(1), length, F.lit(self.page_size))
-        slices = F.transform(starts, lambda start: F.slice(self.name, start, self.page_size))
-        pages = lists.select(
-            self.on, self._page_count(length), F.posexplode(slices).alias("_index", "_page")
-        )
-        return pages.select(
-            self.on,
-            F.col("_page").alias(self.name),
-            (F.col("_index") + 1).alias("page_no"),
-            "page_count",
-        )
+        elements, length = F.col(self.name), F.size(self.name)
+        page_count = self._page_count(length)
+
+        def page(number: Column) -> Column:
+            # Spark's slice walks the whole list for every page, so elements are taken by position.
+            start = (number - 1) * self.page_size
+            positions = F.sequence(start, F.least(start + self.page_size, length) - 1)
+            content = F.transform(positions, lambda position: elements[position])
+            return record({self.name: content, "page_no": number, "page_count": page_count})
+
+        return lists.select(self.on, F.inline(F.transform(F.sequence(F.lit(1), page_count), page)))
 
     def _pages_across_tasks(self, children: DataFrame) -> DataFrame:
         elements = children.select(self.on, self.element.alias("_element"))
         page_no = (F.floor(F.col("position") / self.page_size) + 1).cast("int")
+        page_count = self._page_count(F.col("group_size"))
         return (
             number_rows(elements, [self.on], ["_element"])
-            .groupBy(self.on, page_no.alias("page_no"), self._page_count(F.col("group_size")))
+            .groupBy(self.on, page_no.alias("page_no"), page_count.alias("page_count"))
             .agg(F.sort_array(F.collect_list("_element")).alias(self.name))
         )
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accountwire import schemas
+from accountwire import layout, schemas
+from accountwire.functions.columns import computed_once
 from accountwire.functions.times import utc_date
+from accountwire.operators.envelope import open_messages
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import most_frequent, without_null_keys
 from accountwire.plans.contracts import RELATION_KEY
 from accountwire.schemas import FIRST_NAMED, INSTANT, TEXT, Extract
+from accountwire.sources.events import new_value, payload_part, relation_list
 
 INTENDED_KEYS = {"accounts": ["account_id"], "parties": RELATION_KEY, "party_address": ["party_id"]}
 
@@ -134,6 +137,43 @@ def control_totals(extract: Extract) -> DataFrame:
     )
 
 
+def published_totals(messages: DataFrame) -> DataFrame:
+    """The figures of :func:`control_totals`, counted in the ``key`` and ``value`` of a run's events.
+
+    An event on several pages counts once, with the elements of all of them.
+    """
+    schema = payload_part("sourceSystemIdentifier", "contractTitle", layout.RELATION_LIST)
+    pages = open_messages(messages.where(F.isnotnull("value"))).select(
+        "key", "page_no", computed_once(F.from_json("payload", schema)).alias("payload")
+    )
+    is_first = F.col("page_no") == 1
+    homeless = F.filter(relation_list(), lambda element: element[layout.ADDRESS_CELL].isNull())
+
+    def total_length(lists: Column) -> Column:
+        return F.coalesce(F.sum(F.array_size(lists)), F.lit(0))
+
+    return pages.groupBy(new_value("sourceSystemIdentifier").alias("source_sys")).agg(
+        F.count_if(is_first).alias("event_count"),
+        F.count_if(F.isnull("key")).alias("null_keys"),
+        F.count_if(relation_list().isNull()).alias("without_relations"),
+        total_length(relation_list()).alias("element_count"),
+        total_length(homeless).alias("without_address"),
+        total_length(F.when(is_first, new_value("contractTitle"))).alias("title_lines"),
+    )
+
+
+def reconcile_totals(extract: Extract, messages: DataFrame) -> DataFrame:
+    """Per source system and control total, the ``expected`` and the ``published`` figure of a run."""
+    sides = {"expected": control_totals(extract), "published": published_totals(messages)}
+    figures = union_all(
+        totals.unpivot("source_sys", None, "total_name", side) for side, totals in sides.items()
+    )
+    both = figures.groupBy("source_sys", "total_name").agg(
+        *(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in sides)
+    )
+    return both.withColumn("matches", F.col("expected") == F.col("published"))
+
+
 def largest_contracts(extract: Extract, top: int = 100) -> DataFrame:
     """The ``top`` accounts by the number of elements in their events, ranked."""
     events = extract.accounts.groupBy("account_id").agg(F.count("*").alias("event_count"))

@@ -1,4 +1,4 @@
-"""Comparing the payloads that an extract would give with those published earlier."""
+"""Comparing the payloads that an extract would give with those published, and correcting them."""
 
 from __future__ import annotations
 
@@ -10,12 +10,20 @@ from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, parse_instant
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import last_per_key, without_null_keys
-from accountwire.plans.contracts import address_lookup, current_accounts
+from accountwire.plans.contracts import (
+    address_lookup,
+    contract_messages,
+    current_accounts,
+    narrowed_to_accounts,
+)
 from accountwire.plans.topic import ARRIVAL
 from accountwire.schemas import Extract
 from accountwire.sources.events import new_value, parse_events, relation_columns, relation_list
 from accountwire.storage import materialize
 
+SAME = "same"
+OBSOLETE = "obsolete"
+
 _CELLS = [layout.CONTRACT_ID, *layout.ACCOUNT_FIELDS]
 _START = "contractStartDateTime"
 
@@ -81,11 +89,22 @@ def compare_with_published(extract: Extract, messages: DataFrame) -> DataFrame:
     fields = F.concat_ws(",", *differing, F.when(F.col("relinked"), layout.RELATION_LIST))
     status = (
         F.when(F.isnull("published"), "unpublished")
-        .when(F.isnull("fresh"), "obsolete")
-        .when(F.col("fields") == "", "same")
+        .when(F.isnull("fresh"), OBSOLETE)
+        .when(F.col("fields") == "", SAME)
         .otherwise("different")
     )
     compared = both.join(relinked, "account_id", "left").withColumn("fields", fields)
     return compared.withColumn("status", status).selectExpr(
         "account_id", "status", "if(status = 'different', fields, NULL) AS differing_fields"
     )
+
+
+def corrections(extract: Extract, outdated: DataFrame) -> DataFrame:
+    """The messages after which the ``outdated`` rows of :func:`compare_with_published` are the same.
+
+    An account gets the whole event of its current row, and a key that is no account a tombstone.
+    """
+    accounts = materialize(current_accounts(extract.accounts).join(outdated, "account_id", "semi"))
+    events = contract_messages(narrowed_to_accounts(extract._replace(accounts=accounts)))
+    tombstones = outdated.where(F.col("status") == OBSOLETE).selectExpr("account_id AS key")
+    return union_all([events, tombstones])

@@ -13,7 +13,7 @@ from accountwire.jobs import backfill, datasets, deliveries, publish
 from accountwire.jobs.outbox import Outbox
 from accountwire.jobs.publish import FeedOptions, new_run_id
 from accountwire.operators.envelope import open_messages
-from accountwire.plans import changes, contracts, deltas, other_entities
+from accountwire.plans import changes, contracts, deltas, other_entities, quality
 from accountwire.settings import Environment
 from accountwire.sinks.tables import store
 from accountwire.sinks.topics import FolderTopic
@@ -131,6 +131,23 @@ def publish_changed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.join(kinds, "msg_key").select("msg_key", "change_kind", "payload")
 
 
+def republish_outdated_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what the topic lacks or has wrong, and tombstones for keys that are no accounts."""
+    topic = scratch_topic(spark)
+    retained = read_table(spark, data_dir, "topic_messages")
+    outdated = publish.repair_topic(read_extract(spark, data_dir), retained, topic)
+    published = open_messages(topic.read(spark)).select("msg_key", "payload")
+    reasons = outdated.selectExpr("account_id AS msg_key", "status AS reason")
+    return published.join(reasons, "msg_key").select("msg_key", "reason", "payload")
+
+
+def reconcile_published_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed, and check what arrived against the control totals of its input."""
+    extract, topic = read_extract(spark, data_dir), scratch_topic(spark)
+    topic.send(contracts.contract_messages(extract), new_run_id())
+    return quality.reconcile_totals(extract, topic.read(spark))
+
+
 def publish_nested_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the cells that differ from the previous extract, with their old values."""
     old = changes.previous_extract(read_history(spark, data_dir))

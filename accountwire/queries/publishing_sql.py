@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from accountwire.queries.quality_sql import CONTROL_TOTALS_SQL
 from accountwire.queries.shared_sql import (
     ADDRESS_VALUES,
     account_cells,
@@ -15,6 +16,7 @@ from accountwire.queries.shared_sql import (
     landed_records,
     last_extract,
 )
+from accountwire.queries.topic_sql import PAYLOAD_COMPARISON_SQL
 
 CONTRACT_PAYLOADS_SQL = f"SELECT account_id AS msg_key, payload FROM {contracts()}"
 
@@ -90,6 +92,16 @@ FROM {_distinct_payloads(*_PREVIOUS)} o
 FULL JOIN {_distinct_payloads("accounts", "parties", "party_address")} n USING (account_id)
 WHERE o.payload IS DISTINCT FROM n.payload"""
 
+CORRECTIONS_SQL = f"""
+SELECT account_id AS msg_key, status AS reason, payload
+FROM ({PAYLOAD_COMPARISON_SQL}) LEFT JOIN {contracts(kept_accounts())} USING (account_id)
+WHERE status != 'same'"""
+
+RECONCILED_TOTALS_SQL = f"""
+SELECT source_sys, total_name, expected, expected AS published, true AS matches
+FROM (UNPIVOT ({CONTROL_TOTALS_SQL}) ON COLUMNS(* EXCLUDE source_sys)
+    INTO NAME total_name VALUE expected)"""
+
 _PARTY_ENTRY = json_text(f"""{{contractIdentifier: {cell("account_id")},
     partyRelationshipType: {cell("relation_type")}, sourceSystemIdentifier: {cell("source_sys")},
     activeIndicator: {cell("active_ind")}}}""")

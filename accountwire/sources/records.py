@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, StructType
 
-from accountwire.functions.columns import computed_once, record
+from accountwire.functions.columns import computed_once, named, record
 from accountwire.functions.times import MILLISECOND_FORM, parse_date, parse_instant
 from accountwire.schemas import DATE, INSTANT, TEXT
 
@@ -67,5 +67,9 @@ def apply_types(split: DataFrame, schema: StructType) -> DataFrame:
 
 def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add the typed fields of the record in column ``text``, as :func:`apply_types` gives them."""
-    split = lines.select("*", computed_once(F.from_csv(text, text_ddl(schema), SPLIT_OPTIONS)).alias("_split"))
-    return apply_types(split.select(*lines.columns, "_split.*"), schema)
+    # from_csv ends a record at U+FFFF, not at a line feed. No line has one, so it can stand in.
+    awkward, stand_in = F.lit("\uffff"), F.lit("\n")
+    fields = F.from_csv(F.replace(text, awkward, stand_in), text_ddl(schema), SPLIT_OPTIONS)
+    split = lines.select("*", computed_once(fields).alias("_split"))
+    restored = {name: F.replace(f"_split.{name}", stand_in, awkward) for name in schema.names}
+    return apply_types(split.select(*lines.columns, *named(restored), f"_split.{UNSPLIT}"), schema)

@@ -38,10 +38,6 @@ from accountwire.storage import materialize
 from accountwire.streaming.base import MicroBatchJob
 
 
-def _before(table: BatchTable, batch_id: int) -> DataFrame:
-    return table.read(name for name in table.batches() if int(name) < batch_id)
-
-
 class ContractPublisher(MicroBatchJob):
     """Publishes the event of each account row as it arrives, with its stored parties and addresses."""
 
@@ -188,18 +184,27 @@ class RelationAddressMatcher(MicroBatchJob):
         map_concurrently(self.spark, lambda write: write[0].append(write[1], batch_id), arrivals)
 
         def found(addresses: DataFrame) -> DataFrame:
-            return addresses.drop("batch").withColumn("has_address", F.lit(True))
+            return addresses.withColumn("has_address", F.lit(True))
 
         new_relations = self.relations.read([batch_id]).drop("batch")
-        old_relations = _before(self.relations, batch_id).drop("batch")
+        new_addresses = self.addresses.read([batch_id]).drop("batch")
+        old_relations = self._earlier(self.relations, batch_id, new_addresses)
+        all_addresses = self._earlier(self.addresses, batch_id, new_relations).union(new_addresses)
         completed = union_all(
             [
-                left_join_many(new_relations, found(self.addresses.read()), self._ON),
-                skew_join(old_relations, found(self.addresses.read([batch_id])), self._ON),
+                left_join_many(new_relations, found(all_addresses), self._ON),
+                skew_join(old_relations, found(new_addresses), self._ON),
             ]
         )
         self.matches.append(completed.fillna(False, ["has_address"]), batch_id)
 
+    @staticmethod
+    def _earlier(table: BatchTable, batch_id: int, partners: DataFrame) -> DataFrame:
+        """The rows of earlier batches on the partners' load dates; the scan skips other dates."""
+        batches = [name for name in table.batches() if int(name) < batch_id]
+        dates = distinct_dates(partners, "load_date") if batches else []
+        return table.read(batches).drop("batch").where(F.col("load_date").isin(dates))
+
     def result(self) -> DataFrame:
         batches = self.matches.batches()
         rows = self.matches.read(batches).drop("batch")

@@ -9,7 +9,8 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from accountwire.schemas import ADDRESSES, RELATIONS
+from accountwire.jobs.deliveries import lay_out_delivery
+from accountwire.schemas import ADDRESSES, LANDING_LINES, RELATIONS
 from accountwire.sinks.files import write_csv
 from accountwire.sources.csv_files import MalformedRecords, load_csv_extract, read_csv
 from accountwire.sources.records import header_line, parse_lines
@@ -20,6 +21,8 @@ GOOD = "2025-06-30,007,1,F-N,2020-01-31T09:00:00.000+05:30"
 
 # Every text of up to four of the characters that quoting and trimming could get wrong.
 TRICKY = ["".join(text) for n in range(1, 5) for text in itertools.product('a ,"\\\t', repeat=n)]
+# Characters that CSV parsers use as comment marks, line ends or "not set".
+TRICKY += [f"{mark}a{mark}" for mark in "#\x00\x1a\x85\u2028\ufeff\uffff"]
 
 
 def folder(tmp_path, *lines, name="parties", header=header_line(RELATIONS)):
@@ -40,6 +43,17 @@ def test_every_tricky_text_is_parsed_from_a_line(spark):
     assert bag(parsed, "party_id", "city", "problem") == Counter((text, text, None) for text in TRICKY)
 
 
+def test_every_tricky_text_survives_laying_a_delivery_out(spark, tmp_path):
+    day = date(2025, 7, 1)
+    lines = [
+        (day, "party_address", "file", line_no, csv_line({"city": text}, "party_address"))
+        for line_no, text in enumerate(TRICKY, 2)
+    ]
+    lay_out_delivery(frame(spark, lines, LANDING_LINES), day, str(tmp_path))
+    cities = bag(read_csv(spark, f"{tmp_path}/party_address", ADDRESSES, check_header=True), "city")
+    assert cities == Counter((text,) for text in TRICKY)
+
+
 def test_a_good_record_keeps_zeros_and_its_instant(spark, tmp_path):
     assert bag(read_csv(spark, folder(tmp_path, GOOD, "", ",,,,"), RELATIONS)) == {
         (date(2025, 6, 30), "007", "1", "F-N", at("2020-01-31T03:30:00Z")): 1,

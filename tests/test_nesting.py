@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from accountwire.operators.nesting import Lookup, Nesting
 from accountwire.operators.numbering import number_rows
-from tests.support import bag, frame, records, session_settings
+from tests.support import bag, final_plan, frame, records, session_settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -93,6 +94,13 @@ def test_no_task_collects_a_crowded_key_alone(spark, value):
     assert max(row["n"] for row in per_task) < 2000
 
 
+def test_a_page_does_not_carry_the_whole_list_along(spark):
+    children = spark.range(50).selectExpr("'long' AS key", "id AS value")
+    pages = Nesting("key", "items", F.col("value"), page_size=10).collect(children)
+    [generator] = [line for line in final_plan(pages).splitlines() if "Generate" in line]
+    assert re.search(r", \[key#\d+\], false, ", generator)
+
+
 def test_number_rows_counts_through_each_key_in_order(spark):
     rows = spark.range(0, 900, numPartitions=5).selectExpr("id % 3 = 0 AS key", "id div 7 AS value")
     with session_settings(spark, MANY_TASKS):

@@ -36,6 +36,8 @@ WHOLE_RESULTS = {
     publishing.publish_paged_contracts: publishing_sql.PAGED_PAYLOADS_SQL,
     publishing.publish_with_size_limit: publishing_sql.SIZE_ROUTES_SQL,
     publishing.publish_changed_contracts: publishing_sql.CHANGED_PAYLOADS_SQL,
+    publishing.republish_outdated_contracts: publishing_sql.CORRECTIONS_SQL,
+    publishing.reconcile_published_totals: publishing_sql.RECONCILED_TOTALS_SQL,
     publishing.publish_party_events: publishing_sql.PARTY_PAGES_SQL,
     publishing.publish_order_events: publishing_sql.ORDER_PAYLOADS_SQL,
     publishing.backfill_contract_events: publishing_sql.PAST_PAYLOADS_SQL,

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from accountwire import layout
 from accountwire.functions.json_text import parse_json_object
 from accountwire.jobs.datasets import validate_topic
+from accountwire.jobs.publish import repair_topic
 from accountwire.plans import contracts, regression, topic
 from accountwire.schemas import TEXT, TOPIC_MESSAGES, schema_of
+from accountwire.sinks.topics import FolderTopic
 from accountwire.sources.tables import read_extract, read_table
 from tests import awkward
 from tests.support import at, bag, extract, final_plan, frame, records
@@ -32,9 +34,9 @@ def valid(key="1", event_id="id", **account):
     return awkward.event(key, awkward.payload({"account_id": key, **account}, [], []), event_id)
 
 
-def own_feed(tables):
+def as_retained(messages):
     """The library's own messages, as a topic would hold them."""
-    return contracts.contract_messages(tables).selectExpr(
+    return messages.selectExpr(
         "key AS msg_key", "value AS msg_value", "0 AS msg_partition", "0L AS msg_offset", "now() AS msg_time"
     )
 
@@ -108,12 +110,24 @@ def test_compacting_twice_keeps_every_message(spark, awkward_dir):
 def test_the_feed_is_valid_declared_and_equal_to_itself(spark, awkward_dir):
     tables = read_extract(spark, awkward_dir)
     tables = tables._replace(accounts=contracts.current_accounts(tables.accounts))
-    messages = own_feed(tables)
+    messages = as_retained(contracts.contract_messages(tables))
     assert set(bag(topic.with_status(messages), "status")) == {("valid",)}
     assert set(bag(topic.schema_drift(messages), "schema_version", "declared")) == {("1.0", True)}
     assert set(bag(regression.compare_with_published(tables, messages), "status")) == {("same",)}
 
 
+def test_after_a_repair_nothing_is_left_to_repair(spark, tmp_path, awkward_dir):
+    tables = read_extract(spark, awkward_dir)
+    retained = read_table(spark, awkward_dir, "topic_messages")
+    destination = FolderTopic(str(tmp_path))
+    outdated = repair_topic(tables, retained, destination)
+    assert set(bag(outdated, "status")) == {("unpublished",), ("different",), ("obsolete",)}
+
+    sent = as_retained(destination.read(spark))
+    assert bag(sent, "msg_key") == bag(outdated, "account_id")
+    assert repair_topic(tables, retained.unionByName(sent), destination).isEmpty()
+
+
 def test_comparison_ignores_order_and_offsets_but_counts_repeats(spark):
     account = {"account_id": "1", "account_start_date": at("2020-01-01T00:00:00.000900Z")}
     first, second = ({"account_id": "1", "party_id": party} for party in "ab")
