@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
+from accountwire.jobs import publish
 from accountwire.jobs.backfill import backfill, event_archive
-from accountwire.jobs.publish import FeedOptions, parse_load_date, read_input, run_feed
 from accountwire.plans.synthetic import Generator
 from accountwire.queries.catalog import find_queries
 from accountwire.session import build_session
-from accountwire.settings import SettingsError, load_environment
+from accountwire.settings import Environment, SettingsError, load_environment
 from accountwire.sinks.files import write_csv_extract
 from accountwire.sources.csv_files import MalformedRecords
 
@@ -22,30 +24,45 @@ MASK_SECRET_VARIABLE = "ACCOUNTWIRE_MASK_SECRET"
 
 def _load_date(text: str) -> date:
     try:
-        return parse_load_date(text)
+        return publish.parse_load_date(text)
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
-def _publish(args: argparse.Namespace) -> None:
+def _start(args: argparse.Namespace) -> tuple[SparkSession, Environment]:
     environment = load_environment(args.config, args.environment)
+    return build_session(f"accountwire-{environment.name}", environment.spark), environment
+
+
+def _publish(args: argparse.Namespace) -> None:
     secret = os.environ.get(MASK_SECRET_VARIABLE) if args.mask else None
     if args.mask and not secret:
         raise SettingsError(f"Set {MASK_SECRET_VARIABLE} to publish a masked feed.")
-    options = FeedOptions(args.deduplicate, args.active_only, secret, args.page_size)
-    spark = build_session(f"accountwire-{environment.name}", environment.spark)
-    print(run_feed(spark, environment, args.load_date, options, args.only_load_date, args.outbox))
+    options = publish.FeedOptions(args.deduplicate, args.active_only, secret, args.page_size)
+    spark, environment = _start(args)
+    run_id = publish.run_feed(
+        spark, environment, args.load_date, options, args.only_load_date, args.outbox
+    )
+    print(run_id)
+
+
+def _changes(args: argparse.Namespace) -> None:
+    spark, environment = _start(args)
+    counts = publish.run_changes(spark, environment, args.old_date, args.new_date)
+    for kind, count in sorted(counts.items()):
+        print(f"{kind}: {count}")
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    environment = load_environment(args.config, args.environment)
-    spark = build_session(f"accountwire-{environment.name}", environment.spark)
-    for day in backfill(read_input(spark, environment), event_archive(spark, args.archive), args.redo):
+    spark, environment = _start(args)
+    history, archive = publish.read_input(spark, environment), event_archive(spark, args.archive)
+    for day in backfill(history, archive, args.redo, environment.envelope):
         print(day)
 
 
 def _generate(args: argparse.Namespace) -> None:
-    generator = Generator(build_session("accountwire-generate"), args.accounts, args.load_date, args.seed)
+    spark = build_session("accountwire-generate")
+    generator = Generator(spark, args.accounts, args.load_date, args.seed)
     write_csv_extract(generator.extract(), args.folder, args.single_file)
 
 
@@ -63,30 +80,37 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("accountwire", description="Publish and look after the contract feed.")
+    parser = argparse.ArgumentParser("accountwire", description="Run the contract feed.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, summary: str, in_environment: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=summary, description=summary)
         arguments.set_defaults(run=run)
-        if in_environment:
-            arguments.add_argument("environment", help="a table of the settings file, such as prod")
-            arguments.add_argument("--config", default="conf/environments.toml", help="the settings file")
         return arguments
 
-    publish = command("publish", _publish, "Publish one event per account row and print the run id.", True)
-    publish.add_argument("load_date", type=_load_date, help="the day of the extract, like 2025-06-30")
+    def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+        arguments = command(name, run, summary)
+        arguments.add_argument("environment", help="a table of the settings file, such as prod")
+        arguments.add_argument("--config", default="conf/environments.toml", help="the settings")
+        return arguments
+
+    daily = job("publish", _publish, "Publish one event per account row and print the run id.")
+    daily.add_argument("load_date", type=_load_date, help="the day of the extract, like 2025-06-30")
     for flag, summary in {
         "--only-load-date": "ignore the rows of other load dates",
         "--active-only": "leave out accounts that are not active",
         "--deduplicate": "one event per account, each party once, at its latest address",
         "--mask": f"hide personal data, using the secret in {MASK_SECRET_VARIABLE}",
     }.items():
-        publish.add_argument(flag, action="store_true", help=summary)
-    publish.add_argument("--page-size", type=int, help="the most relations in one message")
-    publish.add_argument("--outbox", help="a shared folder through which a stopped run can resume")
+        daily.add_argument(flag, action="store_true", help=summary)
+    daily.add_argument("--page-size", type=int, help="the most relations in one message")
+    daily.add_argument("--outbox", help="a shared folder through which a stopped run can resume")
+
+    changes = job("changes", _changes, "Publish only what differs between two load dates.")
+    changes.add_argument("old_date", type=_load_date, help="the extract that consumers have")
+    changes.add_argument("new_date", type=_load_date, help="the extract to bring them to")
 
-    archive = command("backfill", _backfill, "Archive the events of every load date not yet done.", True)
+    archive = job("backfill", _backfill, "Archive the events of every load date not yet done.")
     archive.add_argument("archive", help="the archive's folder")
     archive.add_argument("--redo", type=_load_date, nargs="+", default=[], help="dates to do again")
 
@@ -95,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("load_date", type=_load_date)
     generate.add_argument("folder", help="where the three folders are made or replaced")
     generate.add_argument("--seed", type=int, default=0)
-    generate.add_argument("--single-file", action="store_true", help="one file per feed, for fixtures")
+    generate.add_argument("--single-file", action="store_true", help="one file per feed")
 
     query = command("query", _query, "Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=find_queries(), metavar="name", help="see the list command")
@@ -113,5 +137,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("accountwire").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (SettingsError, MalformedRecords) as error:
+    except (SettingsError, MalformedRecords, publish.MissingExtract) as error:
         raise SystemExit(str(error)) from None

@@ -26,6 +26,6 @@ def record(fields: Mapping[str, Column | str]) -> Column:
 def computed_once(value: Column) -> Column:
     """A costly value for a ``select``, behind a generator of exactly one row.
 
-    Without it, the optimiser pushes later filters below the ``select`` and repeats the value in them.
+    Otherwise the optimiser pushes later filters below the ``select``, repeating the value in each.
     """
     return F.explode(F.array(value))

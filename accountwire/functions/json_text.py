@@ -33,12 +33,15 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     """
     seal = F.xxhash64(text)
     seal_item = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"items":['), seal_item, F.lit(","), text, F.lit(","), seal_item, F.lit("]}"))
+    sealed = F.concat(
+        F.lit('{"items":['), seal_item, F.lit(","), text, F.lit(","), seal_item, F.lit("]}")
+    )
     items_type = ArrayType(StructType([*schema]).add("_seal", LongType()))
-    first_try = F.from_json(sealed, StructType().add("items", items_type).add("misfit", StringType()), _STRICT_JSON)
+    sealed_type = StructType().add("items", items_type).add("misfit", StringType())
+    first_try = F.from_json(sealed, sealed_type, _STRICT_JSON)
+    second_try = F.try_variant_get(F.try_parse_json(sealed), "$.items", items_type.simpleString())
 
     def items_of(parsed: Column) -> Column:
-        second_try = F.try_variant_get(F.try_parse_json(sealed), "$.items", items_type.simpleString())
         return F.when(parsed["misfit"].isNull(), parsed["items"]).otherwise(second_try)
 
     def unseal(items: Column) -> Column:

@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from accountwire.concurrency import map_concurrently
+from accountwire.layout import CONTRACT
+from accountwire.operators.envelope import Envelope
 from accountwire.operators.latest import distinct_dates
 from accountwire.plans.contracts import contract_messages
 from accountwire.schemas import DATE, Extract
@@ -24,7 +26,9 @@ def event_archive(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, MESSAGES, "load_date", DATE)
 
 
-def backfill(history: Extract, archive: BatchTable, redo: Iterable[date] = ()) -> list[date]:
+def backfill(
+    history: Extract, archive: BatchTable, redo: Iterable[date] = (), envelope: Envelope = CONTRACT
+) -> list[date]:
     """Archive every extract of ``history`` that is not complete there yet, and those in ``redo``.
 
     Each date is built from its own rows and written on its own, so a run that stops loses only
@@ -36,7 +40,7 @@ def backfill(history: Extract, archive: BatchTable, redo: Iterable[date] = ()) -
 
     def rebuild(day: date) -> None:
         with scratch_scope(archive.spark):
-            archive.replace(contract_messages(history.on_date(day)), day)
+            archive.replace(contract_messages(history.on_date(day), envelope), day)
         log.info("Archived the events of %s", day)
 
     map_concurrently(archive.spark, rebuild, due)

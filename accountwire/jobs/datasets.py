@@ -32,13 +32,15 @@ def write_linked_subset(extract: Extract, data_dir: str, digest_prefix: str = "0
     An account is in the sample if the hexadecimal MD5 digest of its id starts with the prefix, so
     each digit of the prefix makes the sample sixteen times smaller. Returns the stored tables.
     """
+
+    def store_reached(feed: str, table: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+        reached = skew_join(table, owners.select(key).distinct(), [key], "semi")
+        return store(reached.select(table.columns), table_path(data_dir, feed))
+
     is_chosen = F.md5("account_id").startswith(digest_prefix)
     accounts = store(extract.accounts.where(is_chosen), table_path(data_dir, "accounts"))
-    ids = accounts.select("account_id").distinct()
-    relations = skew_join(extract.relations.where(is_chosen), ids, ["account_id"], "semi")
-    relations = store(relations.select(extract.relations.columns), table_path(data_dir, "parties"))
-    addresses = skew_join(extract.addresses, relations.select("party_id").distinct(), ["party_id"], "semi")
-    addresses = store(addresses.select(extract.addresses.columns), table_path(data_dir, "party_address"))
+    relations = store_reached("parties", extract.relations.where(is_chosen), accounts, "account_id")
+    addresses = store_reached("party_address", extract.addresses, relations, "party_id")
     return Extract(accounts, relations, addresses)
 
 

@@ -128,7 +128,8 @@ class AccountTable:
         The last record of an account replaces its whole row, unless the row is from a later
         delivery. So deliveries may come late or twice.
         """
-        usable = landing.records(lines, "accounts").where("problem IS NULL AND account_id IS NOT NULL")
+        records = landing.records(lines, "accounts")
+        usable = records.where("problem IS NULL AND account_id IS NOT NULL")
         with scratch_scope(self._spark):
             changes = materialize(
                 last_per_key(
@@ -142,7 +143,8 @@ class AccountTable:
 
     def _merge(self, changes: DataFrame) -> None:
         stored = self.read().selectExpr("account_id", "origin AS was", "delivery_date AS as_of")
-        applied = changes.join(stored, "account_id", "left").where("as_of IS NULL OR as_of <= delivery_date")
+        matched = changes.join(stored, "account_id", "left")
+        applied = matched.where("as_of IS NULL OR as_of <= delivery_date")
         origin = F.expr("if(was IN ('kept', 'updated'), 'updated', 'inserted')")
         self._table.merge(applied.withColumn("origin", origin), self._table.next_version())
 

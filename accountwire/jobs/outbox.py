@@ -40,7 +40,8 @@ class Outbox:
         """
         if not is_complete(self.spark, self._events):
             slice_no = F.pmod(F.xxhash64("value"), self.slices).alias("slice")
-            write_complete(build_messages().select(*MESSAGES.names, slice_no), self._events, ["slice"])
+            sliced = build_messages().select(*MESSAGES.names, slice_no)
+            write_complete(sliced, self._events, partition_by=["slice"])
         due = self.pending()[:max_slices]
         for name in due:
             self._send(name, topic)

@@ -29,6 +29,10 @@ from accountwire.storage import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 
+class MissingExtract(LookupError):
+    """The input has no extract of a load date that a job needs."""
+
+
 def new_run_id() -> str:
     """A name for one run, under which its log lines and its batch can be found."""
     return f"run-{uuid.uuid4()}"
@@ -71,7 +75,7 @@ class FeedOptions:
 
 
 def read_input(spark: SparkSession, environment: Environment) -> Extract:
-    """The environment's catalog tables, or its strictly checked CSV folders if it has no database."""
+    """The environment's catalog tables, or its strictly checked CSV folders if it names none."""
     if environment.database:
         return read_catalog_extract(spark, environment.database)
     return load_csv_extract(spark, environment.csv_root)
@@ -94,11 +98,12 @@ def run_feed(
     load_date = parse_load_date(load_date)
     run_id = new_run_id()
     log.info("Starting %s in environment %s for load date %s", run_id, environment.name, load_date)
-    envelope = replace(CONTRACT, event_type=environment.event_type, zone=environment.zone)
 
     def messages() -> DataFrame:
         extract = read_input(spark, environment)
-        return options.messages(extract.on_date(load_date) if only_load_date else extract, envelope)
+        if only_load_date:
+            extract = extract.on_date(load_date)
+        return options.messages(extract, environment.envelope)
 
     with scratch_scope(spark):
         if outbox_dir is None:
@@ -115,18 +120,39 @@ def batch_load_date() -> Column:
     return F.substring("batch", 1, len("yyyy-MM-dd")).cast("date")
 
 
-def publish_changes(old: Extract, new: Extract, topic: Topic) -> DataFrame:
+def publish_changes(
+    old: Extract, new: Extract, topic: Topic, envelope: Envelope = CONTRACT
+) -> DataFrame:
     """Publish the contracts that are new or different, and tombstones for those that are gone.
 
     Returns the ``account_id`` and ``change_kind`` of what was sent.
     """
     changed = materialize(changes.changed_contracts(old, new))
     with scratch_scope(changed.sparkSession):
-        topic.send(changes.change_messages(changed, new), new_run_id())
+        topic.send(changes.change_messages(changed, new, envelope), new_run_id())
     return changed.select("account_id", "change_kind")
 
 
-def repair_topic(extract: Extract, retained: DataFrame, topic: Topic) -> DataFrame:
+def run_changes(
+    spark: SparkSession, environment: Environment, old_date: date, new_date: date
+) -> dict[str, int]:
+    """Publish what changed between two load dates of the input, and count each kind of change.
+
+    A date without accounts is refused, as it would make every contract look new or gone.
+    """
+    with scratch_scope(spark):
+        extracts = read_input(spark, environment)
+        old, new = extracts.on_date(old_date), extracts.on_date(new_date)
+        for day, extract in ((old_date, old), (new_date, new)):
+            if extract.accounts.isEmpty():
+                raise MissingExtract(f"The input has no accounts of load date {day}.")
+        sent = publish_changes(old, new, environment.topic, environment.envelope)
+        return dict(sent.groupBy("change_kind").count().collect())
+
+
+def repair_topic(
+    extract: Extract, retained: DataFrame, topic: Topic, envelope: Envelope = CONTRACT
+) -> DataFrame:
     """Bring a topic that holds the ``retained`` messages in line with the extract.
 
     This is the way back after lost runs or a faulty release, which a comparison of two extracts
@@ -135,14 +161,14 @@ def repair_topic(extract: Extract, retained: DataFrame, topic: Topic) -> DataFra
     compared = regression.compare_with_published(extract, retained)
     outdated = materialize(compared.where(F.col("status") != regression.SAME))
     with scratch_scope(outdated.sparkSession):
-        topic.send(regression.corrections(extract, outdated), new_run_id())
+        topic.send(regression.corrections(extract, outdated, envelope), new_run_id())
     return outdated
 
 
 def _with_totals_over_pages(pages: DataFrame) -> DataFrame:
     """Give each page the element count and size of the one payload that all its pages make."""
-    distinct = pages.where("page_count > 1").select("key", "page_no", "element_count", "list_bytes").distinct()
-    totals = distinct.groupBy("key").agg(
+    paged = pages.where("page_count > 1").select("key", "page_no", "element_count", "list_bytes")
+    totals = paged.distinct().groupBy("key").agg(
         F.expr("sum(element_count) AS all_elements"),
         # Joining two lists replaces a closing and an opening bracket by one comma.
         F.expr("sum(list_bytes) - count(*) + 1 AS all_list_bytes"),
@@ -156,7 +182,12 @@ def _with_totals_over_pages(pages: DataFrame) -> DataFrame:
 
 
 def publish_within_limit(
-    extract: Extract, topic: Topic, oversize_dir: str, limit: int, page_size: int = LARGEST_PAGE
+    extract: Extract,
+    topic: Topic,
+    oversize_dir: str,
+    limit: int,
+    page_size: int = LARGEST_PAGE,
+    envelope: Envelope = CONTRACT,
 ) -> DataFrame:
     """Publish the events whose payload has at most ``limit`` bytes, and store the others whole.
 
@@ -164,21 +195,22 @@ def publish_within_limit(
     ``key``, ``element_count``, ``payload_bytes`` and ``route``.
     """
     elements = F.col(f"payload.{layout.RELATION_LIST}")
-    list_bytes = F.when(F.col("eventHeader.pageCount") > 1, F.octet_length(to_json_text(elements)))
-    encoded = CONTRACT.encode(
-        contracts.contract_events(extract, page_size=page_size),
+    list_bytes = F.octet_length(to_json_text(elements, envelope.zone))
+    encoded = envelope.encode(
+        contracts.contract_events(extract, envelope, page_size),
         F.coalesce(F.array_size(elements), F.lit(0)).cast("long").alias("element_count"),
-        list_bytes.alias("list_bytes"),
+        F.when(F.col("eventHeader.pageCount") > 1, list_bytes).alias("list_bytes"),
     )
-    measured = open_messages(encoded).select(
-        *encoded.columns, "page_no", "page_count", F.octet_length("payload").cast("long").alias("payload_bytes")
+    payload_bytes = F.octet_length("payload").cast("long").alias("payload_bytes")
+    pages = materialize(
+        open_messages(encoded).select(*encoded.columns, "page_no", "page_count", payload_bytes)
     )
-    pages = materialize(measured)
     if not pages.where("page_no > 1").isEmpty():
         pages = _with_totals_over_pages(pages)
 
     fits = F.col("payload_bytes") <= limit
-    write_complete(pages.where(~fits).select("key", "value", "page_no", "page_count", "payload_bytes"), oversize_dir)
+    oversize = pages.where(~fits).select("key", "value", "page_no", "page_count", "payload_bytes")
+    write_complete(oversize, oversize_dir)
     topic.send(pages.where(fits), new_run_id())
     route = F.when(fits, "topic").otherwise("oversize").alias("route")
     return pages.where("page_no = 1").select("key", "element_count", "payload_bytes", route)

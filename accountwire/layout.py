@@ -115,7 +115,8 @@ def declared_paths(data_type: DataType = EVENT_SCHEMA, path: str = "") -> Iterat
     """The path of every scalar in the layout, like ``keys[].keyField``."""
     if isinstance(data_type, StructType):
         for field in data_type:
-            yield from declared_paths(field.dataType, f"{path}.{field.name}" if path else field.name)
+            field_path = f"{path}.{field.name}" if path else field.name
+            yield from declared_paths(field.dataType, field_path)
     elif isinstance(data_type, ArrayType):
         yield from declared_paths(data_type.elementType, f"{path}[]")
     else:

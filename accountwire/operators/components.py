@@ -25,6 +25,8 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _local_merger(task_edges: int) -> Callable[[Batches], Batches]:
+    """A vectorised union-find over slabs of one task's edges."""
+
     # Defined in here so that it is shipped by value and executors need not import this package.
     def merge(edges: pa.Table) -> pa.RecordBatch:
         def both_ends(suffix: str) -> pa.Array:
@@ -35,10 +37,12 @@ def _local_merger(task_edges: int) -> Callable[[Batches], Batches]:
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), np.int64)
         hashes[codes] = both_ends("_hash").to_numpy()
+        # Nodes are numbered in hash order, and a piece's root is its lowest number.
         by_hash = np.argsort(hashes, kind="stable")
         src, dst = np.split(np.argsort(by_hash)[codes], 2)
         root = np.arange(len(hashes))
         while len(src):
+            # Hook each edge's higher root onto the lower, flatten, and keep the edges still open.
             np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
             while not np.array_equal(root, above := root[root]):
                 root = above
@@ -61,6 +65,17 @@ def _local_merger(task_edges: int) -> Callable[[Batches], Batches]:
     return merge_in_slabs
 
 
+def local_pieces(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """For each slab of about ``task_edges`` edges, every ``node`` with the ``root`` of its piece.
+
+    Each task sorts its edges first. If it has to run again it then cuts the same slabs, so pieces
+    of the two attempts fit together.
+    """
+    ordered = edges.sortWithinPartitions("src", "dst")
+    hashed = ordered.selectExpr("src", "dst", "xxhash64(src) src_hash", "xxhash64(dst) dst_hash")
+    return hashed.mapInArrow(_local_merger(task_edges), "node string, root string")
+
+
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For edges of non-null strings ``src`` and ``dst``, each ``node`` with its ``component``.
 
@@ -69,12 +84,14 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     passes = []
     while True:
-        hashed = edges.selectExpr("src", "dst", "xxhash64(src) src_hash", "xxhash64(dst) dst_hash")
-        pieces = hashed.mapInArrow(_local_merger(task_edges), "node string, root string")
+        pieces = local_pieces(edges, task_edges)
         # A node has at most one row per slab of edges, however many edges it has.
         by_node = Window.partitionBy("node").orderBy(F.xxhash64("root"), "root")
         placed = pieces.withColumns(
-            {"component": F.first("root").over(by_node), "is_label": F.row_number().over(by_node) == 1}
+            {
+                "component": F.first("root").over(by_node),
+                "is_label": F.row_number().over(by_node) == 1,
+            }
         )
         is_tie = F.col("root") != F.col("component")
         placed = materialize(placed.where(F.col("is_label") | is_tie))

@@ -27,24 +27,27 @@ _STALLED = 0.8
 
 
 def _local_search(start: int) -> Callable[[pa.Table], pa.Table]:
+    """A breadth-first search of one task's rows, whose frontier lies ``start`` steps out."""
+
     # Defined in here so that it is shipped by value and executors need not import this package.
     def search(rows: pa.Table) -> pa.Table:
         links, members, frontier = defaultdict(list), defaultdict(list), {}
-        for node, link, source in zip(*(rows[name].to_pylist() for name in ("node", "link", "source"))):
-            links[node].append(link)
-            members[link].append(node)
-            if source is not None:
-                frontier[node] = source
+        for row in rows.to_pylist():
+            links[row["node"]].append(row["link"])
+            members[row["link"]].append(row["node"])
+            if row["source"] is not None:
+                frontier[row["node"]] = row["source"]
         seen, found, hops = set(frontier), [], start
         while frontier:
             hops += 1
             reached = {}
+            # Nodes take turns by source, so the least source is the first to reach a member.
             for node in sorted(frontier, key=frontier.get):
                 for link in links[node]:
                     fresh = [member for member in members.pop(link, ()) if member not in seen]
                     seen.update(fresh)
                     reached.update(dict.fromkeys(fresh, frontier[node]))
-            found.extend({"node": node, "hops": hops, "source": source} for node, source in reached.items())
+            found += [{"node": node, "hops": hops, "source": reached[node]} for node in reached]
             frontier = reached
         schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "source": pa.string()})
         return pa.Table.from_pylist(found, schema)
@@ -80,7 +83,8 @@ def _split(rows: DataFrame, size: int, task_rows: int) -> tuple[DataFrame, DataF
     sized = skew_join(labelled, parts.where("starts > 0"), ["component"])
     bucket = F.pmod(F.xxhash64("component"), math.ceil(size / task_rows) * 4).alias("bucket")
     is_small = F.col("rows") <= task_rows
-    return sized.where(is_small).select(*rows.columns, bucket), sized.where(~is_small).select(rows.columns)
+    small, large = sized.where(is_small), sized.where(~is_small)
+    return small.select(*rows.columns, bucket), large.select(rows.columns)
 
 
 def nearest_sources(
@@ -106,7 +110,8 @@ def nearest_sources(
         if size <= task_rows:
             settled.append(_finish_in_tasks(rows.withColumn("bucket", F.lit("all")), hops))
             break
-        if hops >= next_split and reached <= reached_before and size > _STALLED * size_before:
+        has_stalled = reached <= reached_before and size > _STALLED * size_before
+        if has_stalled and hops >= next_split:
             small, large = _split(rows, size, task_rows)
             settled.append(_finish_in_tasks(small, hops))
             rows = materialize(large)

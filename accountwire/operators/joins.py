@@ -20,7 +20,9 @@ def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """``left.join(right, on, how)`` in a form in which adaptive execution can split a hot key.
 
     Spark splits a skewed partition only if the join has its shuffles to itself. A side that was

@@ -35,6 +35,7 @@ def _banding(threshold: float) -> tuple[int, int]:
 
 
 def _sketcher(bands: int, width: int) -> Callable[[Batches], Batches]:
+    """Adds each text's trigrams and MinHash buckets, computed for a whole Arrow batch at once."""
     # Defined in here so that it is shipped by value and executors need not import this package.
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, width + 1), dtype=np.uint64)
     multipliers |= np.uint64(1)
@@ -72,6 +73,15 @@ def _sketcher(bands: int, width: int) -> Callable[[Batches], Batches]:
     return sketch
 
 
+def _sketched(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each distinct ``text`` with an ``id``, its set of ``grams`` and one bucket per band."""
+    distinct = texts.select("text").where(F.length("text") >= 3).distinct()
+    sketches = distinct.mapInArrow(
+        _sketcher(*_banding(threshold)), "text string, grams array<long>, buckets array<long>"
+    )
+    return sketches.withColumns({"id": F.xxhash64("text"), "grams": F.array_distinct("grams")})
+
+
 def _split_by_rare_grams(entries: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Put each entry into one sub-bucket per rare trigram of its text.
 
@@ -81,51 +91,56 @@ def _split_by_rare_grams(entries: DataFrame, items: DataFrame, threshold: float)
     crowding = items.join(entries.select("id").distinct(), "id", "semi")
     grams = crowding.select("id", F.explode("grams").alias("gram"))
     counted = skew_join(grams, grams.groupBy("gram").count(), ["gram"])
-    ranked = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))
+    ranked = counted.groupBy("id").agg(rarest_first.alias("ranked"))
     size = F.size("ranked")
     rare = F.slice("ranked.gram", 1, (size - F.ceil(size * threshold - _TOLERANCE) + 1).cast("int"))
     keyed = entries.join(ranked, "id").select("id", "size", "bucket", F.explode(rare).alias("gram"))
     return keyed.select("id", "size", F.xxhash64("bucket", "gram").alias("bucket"))
 
 
-def similar_pairs(texts: DataFrame, threshold: float, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """The pairs ``text_a < text_b`` whose trigram sets have a Jaccard ``similarity`` of at least
-    ``threshold``, among the distinct values of column ``text`` that have three or more characters.
+def _bucket_entries(items: DataFrame, threshold: float, bucket_limit: int) -> DataFrame:
+    """Each text's ``id`` and ``size`` in every ``bucket`` that it shares, crowded ones split."""
+    entries = items.selectExpr("id", "size(grams) AS size", "explode(buckets) AS bucket")
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    entries = materialize(skew_join(entries, shared, ["bucket"]))
+    crowded = entries.where(F.col("count") > bucket_limit)
+    ordinary = entries.where(F.col("count") <= bucket_limit).drop("count")
+    if crowded.isEmpty():
+        return ordinary
+    return materialize(ordinary.unionByName(_split_by_rare_grams(crowded, items, threshold)))
+
+
+def _as_side(table: DataFrame, suffix: str, *names: str) -> DataFrame:
+    return table.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
+
+
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """The ids that share a bucket and whose sets are close enough in size to qualify."""
+    left, right = (_as_side(entries, suffix, "id", "size") for suffix in "ab")
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    comparable = smaller >= larger * threshold - _TOLERANCE
+    pairs = left.join(right, "bucket").where((F.col("id_a") < F.col("id_b")) & comparable)
+    return pairs.select("id_a", "id_b").distinct()
+
+
+def similar_pairs(
+    texts: DataFrame, threshold: float, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
+    """The pairs ``text_a < text_b`` with a trigram ``similarity`` of at least ``threshold``.
+
+    Similarity is the Jaccard index. Only distinct values of column ``text`` count, and only those
+    of three or more characters.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"The threshold must lie between 0 and 1, not {threshold}.")
-    sketches = texts.select("text").where(F.length("text") >= 3).distinct().mapInArrow(
-        _sketcher(*_banding(threshold)), "text string, grams array<long>, buckets array<long>"
-    )
-    items = materialize(
-        sketches.withColumns({"id": F.xxhash64("text"), "grams": F.array_distinct("grams")})
-    )
-
-    entries = items.select("id", F.size("grams").alias("size"), F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    is_crowded = F.col("count") > bucket_limit
-    entries = materialize(skew_join(entries, shared, ["bucket"]))
-    if not entries.where(is_crowded).isEmpty():
-        refined = _split_by_rare_grams(entries.where(is_crowded), items, threshold)
-        entries = materialize(entries.where(~is_crowded).drop("count").unionByName(refined))
-
-    def side(table: DataFrame, suffix: str, *names: str) -> DataFrame:
-        return table.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
-
-    entries = entries.drop("count")
-    comparable = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - _TOLERANCE
-    candidates = (
-        side(entries, "a", "id", "size")
-        .join(side(entries, "b", "id", "size"), "bucket")
-        .where((F.col("id_a") < F.col("id_b")) & comparable)
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    items = materialize(_sketched(texts, threshold))
+    pairs = _candidates(_bucket_entries(items, threshold, bucket_limit), threshold)
     for suffix in "ab":
-        details = side(items.drop("buckets"), suffix, "id", "text", "grams")
-        candidates = skew_join(candidates, details, [f"id_{suffix}"])
+        details = _as_side(items.drop("buckets"), suffix, "id", "text", "grams")
+        pairs = skew_join(pairs, details, [f"id_{suffix}"])
     common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return candidates.select(
+    return pairs.select(
         F.least("text_a", "text_b").alias("text_a"),
         F.greatest("text_a", "text_b").alias("text_b"),
         (common / (F.size("grams_a") + F.size("grams_b") - common)).alias("similarity"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from accountwire.functions.cells import DELETE, UPDATE, operation
 from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, format_instant
+from accountwire.layout import CONTRACT
+from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import differing_keys, side_by_side
 from accountwire.plans.contracts import RELATION_KEY, contract_messages, narrowed_to_accounts
@@ -132,13 +134,16 @@ def changed_contracts(old: Extract, new: Extract) -> DataFrame:
     )
 
 
-def change_messages(changes: DataFrame, new: Extract) -> DataFrame:
+def change_messages(changes: DataFrame, new: Extract, envelope: Envelope = CONTRACT) -> DataFrame:
     """For materialized :func:`changed_contracts`, whole events and tombstones.
 
     Each distinct element appears once in an event, so repeated input rows change nothing.
     """
     gone = F.col("change_kind") == DELETE
-    accounts, relations, addresses = narrowed_to_accounts(new._replace(accounts=changes.where(~gone)))
-    distinct = Extract(accounts, _published_relations(relations).distinct(), addresses.drop("load_date").distinct())
+    affected = narrowed_to_accounts(new._replace(accounts=changes.where(~gone)))
+    distinct = affected._replace(
+        relations=_published_relations(affected.relations).distinct(),
+        addresses=affected.addresses.drop("load_date").distinct(),
+    )
     tombstones = changes.where(gone).selectExpr("account_id AS key")
-    return union_all([contract_messages(distinct), tombstones])
+    return union_all([contract_messages(distinct, envelope), tombstones])

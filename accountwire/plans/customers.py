@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwire.functions.columns import named
 from accountwire.functions.text import (
     ascii_lower,
     compact_code,
@@ -99,7 +98,9 @@ def identity_clusters(extract: Extract) -> DataFrame:
     )
     held = skew_join(_holdings(extract.relations), facts.distinct(), ["account_id"])
     held = materialize(held.drop("account_id").distinct())
-    codes = extract.addresses.select("party_id", null_if_empty(compact_code("postal_code")).alias("code"))
+    codes = extract.addresses.select(
+        "party_id", null_if_empty(compact_code("postal_code")).alias("code")
+    )
     places = skew_join(held.where("title IS NOT NULL"), codes.dropna().distinct(), ["party_id"])
     # Compacted text has no spaces, so a space keeps title and code, and the kinds of clue, apart.
     return _cluster(
@@ -164,28 +165,63 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
     )
 
 
-def _clues(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The clues that at least two parties share, each given as the least of those parties."""
+def _match_keys(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per party, pairs of hashes ``exact`` and ``variant``; parties that share a pair are tied."""
     places = addresses.select("party_id", "address_line_1", "postal_code").distinct()
-    places = places.select("party_id", _known("address_line_1").alias("street"), _known("postal_code").alias("code"))
+    places = places.select(
+        "party_id", _known("address_line_1").alias("street"), _known("postal_code").alias("code")
+    )
     located = skew_join(places.distinct(), profiles.where("name_key IS NOT NULL"), ["party_id"])
 
+    def keys(rule: str, rows: DataFrame, exact: str, variant: Column) -> DataFrame:
+        scope = F.xxhash64(F.lit(rule), exact)
+        return rows.select("party_id", scope.alias("exact"), variant.alias("variant"))
+
     def near(rule: str, fuzzy: str, exact: str) -> DataFrame:
         rows = located.select("party_id", fuzzy, exact).dropna()
-        variants = rows.select("party_id", exact, F.explode(typo_keys(F.col(fuzzy))).alias("variant"))
-        return variants.select("party_id", F.xxhash64(F.lit(rule), exact).alias("exact"), "variant")
+        return keys(rule, rows, exact, F.explode(typo_keys(F.col(fuzzy))))
+
+    return union_all(
+        [
+            keys("tax id", profiles.where("tax_id IS NOT NULL"), "tax_id", F.xxhash64("tax_id")),
+            near("same area", fuzzy="name_key", exact="code"),
+            near("same name", fuzzy="street", exact="name_key"),
+        ]
+    )
 
-    taxed = profiles.where("tax_id IS NOT NULL").select(
-        "party_id", F.xxhash64(F.lit("tax id"), "tax_id").alias("exact"), F.xxhash64("tax_id").alias("variant")
+
+def _shared_clues(keys: DataFrame) -> DataFrame:
+    """The match keys that at least two parties share, each as the least of those parties."""
+    holders = keys.groupBy("exact", "variant").agg(
+        F.min("party_id").alias("clue"), F.max("party_id").alias("last")
     )
-    keys = materialize(
-        union_all([taxed, near("same area", "name_key", "code"), near("same name", "street", "name_key")])
+    tied = skew_join(keys, holders.where("clue != last"), ["exact", "variant"])
+    return tied.select("party_id", "clue").distinct()
+
+
+def _master_records(crosswalk: DataFrame, votes: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per customer, the best supported name and tax id, and the latest address with a street."""
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, crosswalk, ["party_id"])
+
+    has_street = F.coalesce(squeeze("address_line_1") != "", F.lit(False))
+    address = F.struct(*ADDRESS_ATTRIBUTES).alias("address")
+    best = F.max(F.struct(has_street, "load_date", "address_start_date", address))["address"]
+    homes = by_customer(addresses).groupBy("customer_id").agg(best.alias("address"))
+    name = squeeze("name").alias("name")
+    return (
+        crosswalk.groupBy("customer_id")
+        .agg(F.count("*").alias("party_count"))
+        .join(_elect(by_customer(votes), "customer_id"), "customer_id", "left")
+        .join(homes, "customer_id", "left")
+        .select("customer_id", "party_count", name, "tax_id", "address.*")
     )
-    shared = keys.groupBy("exact", "variant").agg(F.min("party_id").alias("clue"), F.max("party_id").alias("last"))
-    return skew_join(keys, shared.where("clue != last"), ["exact", "variant"]).select("party_id", "clue").distinct()
 
 
-def resolve_customers(extract: Extract, past_accounts: DataFrame, past_addresses: DataFrame) -> Customers:
+def resolve_customers(
+    extract: Extract, past_accounts: DataFrame, past_addresses: DataFrame
+) -> Customers:
     """Resolve the parties of the extract's relations into customers.
 
     A party's name and tax id are those that most rows of its own accounts give, in any extract, so
@@ -202,23 +238,8 @@ def resolve_customers(extract: Extract, past_accounts: DataFrame, past_addresses
     votes = materialize(_votes(extract, past_accounts))
     profiles = materialize(_elect(votes, "party_id"))
     addresses = without_null_keys(union_all([extract.addresses, past_addresses]), ["party_id"])
+    tied = _cluster(_shared_clues(materialize(_match_keys(profiles, addresses))))
     everyone = without_null_keys(extract.relations, ["party_id"]).select("party_id").distinct()
-    tied = _cluster(_clues(profiles, addresses)).drop("cluster_size")
-    crosswalk = materialize(
-        everyone.join(tied, "party_id", "left").withColumn("customer_id", F.coalesce("customer_id", "party_id"))
-    )
-
-    def by_customer(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, crosswalk, ["party_id"])
-
-    has_street = F.coalesce(squeeze("address_line_1") != "", F.lit(False))
-    ranked = F.struct(has_street, "load_date", "address_start_date", F.struct(*ADDRESS_ATTRIBUTES).alias("address"))
-    homes = by_customer(addresses).groupBy("customer_id").agg(F.max(ranked)["address"].alias("address"))
-    records = (
-        crosswalk.groupBy("customer_id")
-        .agg(F.count("*").alias("party_count"))
-        .join(_elect(by_customer(votes), "customer_id"), "customer_id", "left")
-        .join(homes, "customer_id", "left")
-        .select("customer_id", "party_count", *named({"name": squeeze("name")}), "tax_id", "address.*")
-    )
-    return Customers(records, crosswalk)
+    customer_id = F.coalesce("customer_id", "party_id").alias("customer_id")
+    crosswalk = materialize(everyone.join(tied, "party_id", "left").select("party_id", customer_id))
+    return Customers(_master_records(crosswalk, votes, addresses), crosswalk)

@@ -64,7 +64,8 @@ def _changed_relations(old: Extract, new: Extract, accounts: DataFrame) -> DataF
         }
         return F.when(F.col(f"{side}_account") & F.isnotnull(side), record(relation)).alias(side)
 
-    joined = skew_join(skew_join(relations, presence, ["account_id"]), addresses, ["party_id"], "left")
+    known = skew_join(relations, presence, ["account_id"])
+    joined = skew_join(known, addresses, ["party_id"], "left")
     return joined.select(*RELATION_KEY, *map(as_published, _SIDES)).where("NOT (old <=> new)")
 
 

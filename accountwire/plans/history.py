@@ -45,7 +45,8 @@ def account_versions(history: DataFrame) -> DataFrame:
         F.lag(values).over(_by_account()) == values
     )
     starts = rows.withColumn("_starts", ~F.coalesce(continues, F.lit(False)))
-    numbered = starts.withColumn("version_no", F.count_if("_starts").over(_by_account()).cast("int"))
+    starts_so_far = F.count_if("_starts").over(_by_account())
+    numbered = starts.withColumn("version_no", starts_so_far.cast("int"))
     version = Window.partitionBy("account_id").orderBy("version_no").rangeBetween(0, 0)
     last_of_version = F.max(F.struct("load_date", "next_extract")).over(version)
     return (
@@ -113,10 +114,8 @@ def extract_churn(history: DataFrame) -> DataFrame:
         *(F.expr(f"sum(if({test}, accounts, 0)) AS {name}") for name, test in counted.items())
     )
     vanished = F.lag("present", 1, 0).over(_by_date()) - F.col("kept")
-    return totals.withColumn("vanished", vanished).select(
-        "load_date", "present", "active", "first_seen", "returned", "vanished", "activated",
-        "deactivated",
-    )
+    shown = ["present", "active", "first_seen", "returned", "vanished", "activated", "deactivated"]
+    return totals.withColumn("vanished", vanished).select("load_date", *shown)
 
 
 def address_at_relation_start(relations: DataFrame, *address_tables: DataFrame) -> DataFrame:
@@ -126,7 +125,10 @@ def address_at_relation_start(relations: DataFrame, *address_tables: DataFrame)
         "party_id", "address_start_date", F.struct(*ranking).alias("address")
     )
     starts = relations.select(
-        "account_id", "party_id", "relation_start_date", utc_date("relation_start_date").alias("day")
+        "account_id",
+        "party_id",
+        "relation_start_date",
+        utc_date("relation_start_date").alias("day"),
     )
     matched = as_of_join(starts, versions, ["party_id"], "day", "address_start_date", "address")
     return matched.select(

@@ -66,9 +66,8 @@ def predict_inactive(accounts: DataFrame, relations: DataFrame) -> DataFrame:
         )
     )
     is_training = F.col("role") == TRAINING
-    cells = materialize(
-        rows.where(is_training).groupBy("cell", "label").count().repartition(1).sortWithinPartitions("cell", "label")
-    )
+    counts = rows.where(is_training).groupBy("cell", "label").count()
+    cells = materialize(counts.repartition(1).sortWithinPartitions("cell", "label"))
     totals = dict(cells.groupBy("label").sum("count").collect())
     examples = sum(totals.values())
 
@@ -77,16 +76,22 @@ def predict_inactive(accounts: DataFrame, relations: DataFrame) -> DataFrame:
     else:
         learner = LogisticRegression(weightCol="count", regParam=1 / examples, tol=1e-5)
         model = learner.fit(cells.withColumn("features", array_to_vector("cell")))
-        terms = (F.col("cell")[index] * float(weight) for index, weight in enumerate(model.coefficients))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("cell")[index] * weight for index, weight in enumerate(weights))
         chance = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     return rows.where(~is_training).select("account_id", "role", chance.alias("p_inactive"))
 
 
 def _with_address_clues(addresses: DataFrame) -> DataFrame:
     """Add ``clues``: the postal code's pattern, and the words and ending of city and street."""
-    pattern = F.regexp_replace(F.regexp_replace(compact_code("postal_code"), "[A-Z]", "A"), "[0-9]", "9")
+    pattern = F.regexp_replace(compact_code("postal_code"), "[A-Z]", "A")
+    pattern = F.regexp_replace(pattern, "[0-9]", "9")
     cleaned = addresses.withColumns(
-        {"_pattern": pattern, "_city": standard_text("city"), "_street": standard_text("address_line_1")}
+        {
+            "_pattern": pattern,
+            "_city": standard_text("city"),
+            "_street": standard_text("address_line_1"),
+        }
     )
     clues = """array_compact(concat(
         array('pattern ' || _pattern, 'city ' || _city, 'ending ' || right(_city, 3),

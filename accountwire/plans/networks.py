@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accountwire.operators.components import connected_components
 from accountwire.operators.distances import nearest_sources
-from accountwire.operators.joins import skew_join, union_all
+from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import without_null_keys
 from accountwire.plans.contracts import RELATION_KEY
 from accountwire.storage import materialize
@@ -22,13 +22,11 @@ def linked_account_groups(accounts: DataFrame, relations: DataFrame) -> DataFram
     """Each account with the group it reaches through shared parties, and the group's size."""
     ids = without_null_keys(accounts, ["account_id"]).select("account_id").distinct()
     # A prefix keeps account and party ids apart; a loop keeps accounts without parties in view.
-    edges = union_all(
-        [
-            _known_relations(relations, ids).selectExpr("'a' || account_id src", "'p' || party_id dst"),
-            ids.selectExpr("'a' || account_id src", "'a' || account_id dst"),
-        ]
+    links = _known_relations(relations, ids).selectExpr(
+        "'a' || account_id AS src", "'p' || party_id AS dst"
     )
-    nodes = connected_components(edges).selectExpr(
+    loops = ids.selectExpr("'a' || account_id AS src", "'a' || account_id AS dst")
+    nodes = connected_components(links.unionByName(loops)).selectExpr(
         "component", "if(node LIKE 'a%', substr(node, 2), NULL) AS account_id"
     )
     groups = nodes.groupBy("component").agg(

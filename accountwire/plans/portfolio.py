@@ -32,9 +32,13 @@ def portfolio_rollup(accounts: DataFrame, relations: DataFrame) -> DataFrame:
         F.expr("count_if(active_ind = 1) AS active_count"),
     )
     counts = ["account_count", "active_count", "party_count"]
-    level = F.when(F.grouping("country") == 1, "total").when(F.grouping("branch_code") == 1, "country")
+    level = (
+        F.when(F.grouping("country") == 1, "total")
+        .when(F.grouping("branch_code") == 1, "country")
+        .otherwise("branch")
+    )
     levels = per_party.rollup(place).agg(
-        level.otherwise("branch").alias("rollup_level"),
+        level.alias("rollup_level"),
         F.sum("account_count").alias("account_count"),
         F.sum("active_count").alias("active_count"),
         F.count_distinct("party_id").alias("party_count"),

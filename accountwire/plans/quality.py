@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from accountwire import layout, schemas
 from accountwire.functions.columns import computed_once
@@ -31,11 +32,11 @@ def column_profile(extract: Extract) -> DataFrame:
     """Per column of each table: rows, nulls, exact distinct values, blanks and longest text."""
 
     def cells(feed: str, table: DataFrame) -> DataFrame:
-        as_text = {
-            field.name: F.unix_micros(field.name) if field.dataType == INSTANT else F.col(field.name)
-            for field in table.schema
-        }
-        texts = table.select(*(value.cast(TEXT).alias(name) for name, value in as_text.items()))
+        def as_text(field: StructField) -> Column:
+            value = F.unix_micros(field.name) if field.dataType == INSTANT else F.col(field.name)
+            return value.cast(TEXT).alias(field.name)
+
+        texts = table.select(*map(as_text, table.schema))
         return texts.unpivot([], table.columns, "column_name", "value").withColumn(
             "table_name", F.lit(feed)
         )
@@ -56,7 +57,8 @@ def column_profile(extract: Extract) -> DataFrame:
     ]
     columns = extract.accounts.sparkSession.range(1).select(F.inline(F.array(*declared)))
     profile = columns.toDF(*column, "is_text").join(F.broadcast(figures), column, "left")
-    return profile.fillna(0, ["row_count", "null_count", "distinct_count", "blank_count"]).selectExpr(
+    counts = ["row_count", "null_count", "distinct_count", "blank_count"]
+    return profile.fillna(0, counts).selectExpr(
         *column,
         "row_count",
         "null_count",
@@ -138,7 +140,7 @@ def control_totals(extract: Extract) -> DataFrame:
 
 
 def published_totals(messages: DataFrame) -> DataFrame:
-    """The figures of :func:`control_totals`, counted in the ``key`` and ``value`` of a run's events.
+    """The figures of :func:`control_totals`, counted in a run's ``key`` and ``value`` messages.
 
     An event on several pages counts once, with the elements of all of them.
     """
@@ -163,7 +165,7 @@ def published_totals(messages: DataFrame) -> DataFrame:
 
 
 def reconcile_totals(extract: Extract, messages: DataFrame) -> DataFrame:
-    """Per source system and control total, the ``expected`` and the ``published`` figure of a run."""
+    """Per source system and control total, a run's ``expected`` and ``published`` figure."""
     sides = {"expected": control_totals(extract), "published": published_totals(messages)}
     figures = union_all(
         totals.unpivot("source_sys", None, "total_name", side) for side, totals in sides.items()
@@ -203,7 +205,8 @@ def account_rule_violations(accounts: DataFrame) -> DataFrame:
     usual = most_frequent(accounts, ["branch_code"], "country").toDF("branch_code", "usual_country")
     abroad = F.when(F.col("country") != F.col("usual_country"), "branch_country")
     rules = F.explode(F.array_compact(F.array_append("broken", abroad))).alias("rule_name")
-    return skew_join(checked, usual, ["branch_code"], "left").select("load_date", "account_id", rules)
+    in_branches = skew_join(checked, usual, ["branch_code"], "left")
+    return in_branches.select("load_date", "account_id", rules)
 
 
 def holder_problems(accounts: DataFrame, relations: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from accountwire import layout
 from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, parse_instant
+from accountwire.layout import CONTRACT
+from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import last_per_key, without_null_keys
 from accountwire.plans.contracts import (
@@ -99,12 +101,12 @@ def compare_with_published(extract: Extract, messages: DataFrame) -> DataFrame:
     )
 
 
-def corrections(extract: Extract, outdated: DataFrame) -> DataFrame:
-    """The messages after which the ``outdated`` rows of :func:`compare_with_published` are the same.
+def corrections(extract: Extract, outdated: DataFrame, envelope: Envelope = CONTRACT) -> DataFrame:
+    """The messages that put the ``outdated`` rows of :func:`compare_with_published` right.
 
     An account gets the whole event of its current row, and a key that is no account a tombstone.
     """
     accounts = materialize(current_accounts(extract.accounts).join(outdated, "account_id", "semi"))
-    events = contract_messages(narrowed_to_accounts(extract._replace(accounts=accounts)))
+    events = contract_messages(narrowed_to_accounts(extract._replace(accounts=accounts)), envelope)
     tombstones = outdated.where(F.col("status") == OBSOLETE).selectExpr("account_id AS key")
     return union_all([events, tombstones])

@@ -83,6 +83,7 @@ class Generator:
         draws = self._draws("account")
         branch_no = draws.below("branch", BRANCHES)
         branch = Draws(branch_no, f"{self.seed}/branch")
+        branch_suffix = F.lpad(branch_no.cast("string"), 2, "0")
         is_company = draws.one_in("is company", 2)
         return self._rows(
             self.size,
@@ -94,7 +95,7 @@ class Generator:
             legal_title_2=F.when(draws.one_in("is joint", 2), _person(draws, "second")),
             tax_id_type=draws.choice("tax id type", schemas.TAX_ID_TYPES),
             tax_id=F.concat(draws.capitals("tax letters", 4), draws.digits("tax digits", 14)),
-            branch_code=F.concat(branch.capitals("code", 6), F.lpad(branch_no.cast("string"), 2, "0")),
+            branch_code=F.concat(branch.capitals("code", 6), branch_suffix),
             country=branch.choice("country", schemas.COUNTRIES),
         )
 

@@ -22,7 +22,18 @@ from accountwire.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [publishing, stages, files, synthetic, changes, topic, quality, portfolio, customers, streams]
+_MODULES = [
+    publishing,
+    stages,
+    files,
+    synthetic,
+    changes,
+    topic,
+    quality,
+    portfolio,
+    customers,
+    streams,
+]
 
 
 def find_queries() -> dict[str, Query]:

@@ -39,7 +39,7 @@ def account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per extract, the accounts that came, went or changed activity; a jump shows a partial load."""
+    """Per extract, the accounts that came, went or changed activity, to spot partial loads."""
     return history.extract_churn(read_table(spark, data_dir, "account_history"))
 
 

@@ -25,7 +25,8 @@ def _fields(accounts: str) -> str:
 
 
 def _operation(key: str) -> str:
-    return f"CASE WHEN o.{key} IS NULL THEN 'INSERT' WHEN n.{key} IS NULL THEN 'DELETE' ELSE 'UPDATE' END"
+    return f"""CASE WHEN o.{key} IS NULL THEN 'INSERT' WHEN n.{key} IS NULL THEN 'DELETE'
+        ELSE 'UPDATE' END"""
 
 
 FIELD_CHANGES_SQL = f"""
@@ -41,7 +42,8 @@ SELECT account_id, party_id, {_operation("party_id")} AS operation,
     o.relation_start_date AS old_start, n.relation_start_date AS new_start
 FROM {kept_relations(last_extract("party_history"))} o
 FULL JOIN {kept_relations()} n USING (account_id, party_id)
-WHERE operation != 'UPDATE' OR old_type IS DISTINCT FROM new_type OR old_start IS DISTINCT FROM new_start"""
+WHERE operation != 'UPDATE'
+    OR old_type IS DISTINCT FROM new_type OR old_start IS DISTINCT FROM new_start"""
 
 READDRESSED_ACCOUNTS_SQL = f"""
 WITH o AS (SELECT party_id, {ADDRESS_VALUES} FROM {last_extract("address_history")}),
@@ -61,9 +63,11 @@ runs AS (
         PARTITION BY account_id, {ACCOUNT_VALUES} ORDER BY extract_no) AS run
     FROM {APPEARANCES} JOIN extracts USING (load_date)),
 versions AS (
-    SELECT account_id, {ACCOUNT_VALUES}, run, min(load_date) AS valid_from, max(extract_no) AS last_no
+    SELECT account_id, {ACCOUNT_VALUES}, run,
+        min(load_date) AS valid_from, max(extract_no) AS last_no
     FROM runs GROUP BY ALL)
-SELECT account_id, row_number() OVER (PARTITION BY account_id ORDER BY valid_from)::INT AS version_no,
+SELECT account_id,
+    row_number() OVER (PARTITION BY account_id ORDER BY valid_from)::INT AS version_no,
     valid_from, load_date AS valid_to, {ACCOUNT_VALUES}
 FROM versions LEFT JOIN extracts ON extract_no = last_no + 1"""
 
@@ -87,7 +91,9 @@ SELECT load_date, count(is_active) AS present, count(*) FILTER (is_active) AS ac
 FROM extracts LEFT JOIN moves USING (extract_no) GROUP BY load_date"""
 
 _LATEST_FIRST = ", ".join(
-    f"a.{name} DESC NULLS LAST" for name in names(f"address_start_date, load_date, {ADDRESS_VALUES}")
+    f"a.{name} DESC NULLS LAST" for name in names(
+        f"address_start_date, load_date, {ADDRESS_VALUES}"
+    )
 )
 
 ADDRESS_AT_START_SQL = f"""

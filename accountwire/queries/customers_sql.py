@@ -4,7 +4,8 @@ from __future__ import annotations
 
 
 def _standard(column: str) -> str:
-    squeezed = rf"trim(regexp_replace(nfc_normalize({column}), '[ \t\r\n\x{{A0}}]+', ' ', 'g'), ' ')"
+    white_space = r"[ \t\r\n\x{A0}]+"
+    squeezed = f"trim(regexp_replace(nfc_normalize({column}), '{white_space}', ' ', 'g'), ' ')"
     # DuckDB maps case one character to one, so the sharp s is spelled out first.
     return f"nullif(upper(replace({squeezed}, 'ß', 'ss')), '')"
 
@@ -16,7 +17,8 @@ SELECT party_id, line_1 AS address_line_1, line_2 AS address_line_2, town AS cit
         AS country_of_address,
     min(start) AS address_start_date, count(*) AS source_rows
 FROM (
-    SELECT party_id, {_standard("address_line_1")} AS line_1, {_standard("address_line_2")} AS line_2,
+    SELECT party_id, {_standard("address_line_1")} AS line_1,
+        {_standard("address_line_2")} AS line_2,
         {_standard("city")} AS town, {_standard("postal_code")} AS code,
         {_standard("country_of_address")} AS land, address_start_date AS start
     FROM party_address WHERE party_id IS NOT NULL)

@@ -31,9 +31,10 @@ def csv_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries into typed tables and a quarantine, and show where each record went."""
     area = LandingArea(spark, scratch_folder(spark, "landing"))
     area.load(read_table(spark, data_dir, "landing_lines"))
+    status = F.lit(landing.LOADED).alias("status")
     loaded = [
         area.read(feed).select(
-            "delivery_date", "file_name", "line_no", F.lit(landing.LOADED).alias("status"), *_feed_and_record(feed)
+            "delivery_date", "file_name", "line_no", status, *_feed_and_record(feed)
         )
         for feed in FEEDS
     ]
@@ -54,13 +55,14 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the extract as CSV folders, and show each record as a strict read gives it back."""
     root = scratch_folder(spark, "export")
     write_csv_extract(read_extract(spark, data_dir), root)
-    return union_all(
-        table.select(_feed_and_record(feed)) for feed, table in read_csv_extract(spark, root).feeds()
-    )
+    written = read_csv_extract(spark, root)
+    return union_all(table.select(_feed_and_record(feed)) for feed, table in written.feeds())
 
 
 def linked_test_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one account in sixteen with all its relations and addresses, and list the rows."""
-    subset = datasets.write_linked_subset(read_extract(spark, data_dir), scratch_folder(spark, "subset"))
+    subset = datasets.write_linked_subset(
+        read_extract(spark, data_dir), scratch_folder(spark, "subset")
+    )
     rows = union_all(table.withColumn("feed", F.lit(feed)) for feed, table in subset.feeds())
     return rows.select("feed", "load_date", "account_id", "party_id")

@@ -21,7 +21,9 @@ def _record_json(feed: str, text: str = "{}") -> str:
             return time_text(name)
         return name if name.endswith(("_date", "_ind")) else text.format(name)
 
-    return json_text("{" + ", ".join(f"{name}: {value(name)}" for name in names(HEADERS[feed])) + "}")
+    return json_text(
+        "{" + ", ".join(f"{name}: {value(name)}" for name in names(HEADERS[feed])) + "}"
+    )
 
 
 def _files(feed: str) -> str:
@@ -58,12 +60,14 @@ SELECT account_id, load_date, {ACCOUNT_VALUES},
     if(account_id IN (SELECT account_id FROM initial), 'updated', 'inserted') AS origin
 FROM changes
 UNION ALL
-SELECT account_id, load_date, {ACCOUNT_VALUES}, 'kept' FROM initial ANTI JOIN changes USING (account_id)"""
+SELECT account_id, load_date, {ACCOUNT_VALUES}, 'kept'
+FROM initial ANTI JOIN changes USING (account_id)"""
 
 _ON_ONE_LINE = r"nullif(regexp_replace({}, '[\r\n]', ' ', 'g'), '')"
 
 EXPORTED_RECORDS_SQL = each_feed(
-    lambda feed: f"SELECT '{feed}' AS feed, {_record_json(feed, _ON_ONE_LINE)} AS record_json FROM {feed}"
+    lambda feed: f"""SELECT '{feed}' AS feed, {_record_json(feed, _ON_ONE_LINE)} AS record_json
+        FROM {feed}"""
 )
 
 SUBSET_ROWS_SQL = """

@@ -9,7 +9,8 @@ SELECT ['branch', 'country', '', 'total'][grouping(country, branch_code) + 1] AS
     country, branch_code, count(DISTINCT account_id) AS account_count,
     count(DISTINCT account_id) FILTER (active_ind = 1) AS active_count,
     count(DISTINCT party_id) AS party_count
-FROM {kept_accounts()} LEFT JOIN parties USING (account_id) GROUP BY ROLLUP (country, branch_code)"""
+FROM {kept_accounts()} LEFT JOIN parties USING (account_id)
+GROUP BY ROLLUP (country, branch_code)"""
 
 PARTY_HOLDINGS_SQL = f"""
 SELECT party_id, count(DISTINCT account_id) AS account_count,
@@ -17,7 +18,8 @@ SELECT party_id, count(DISTINCT account_id) AS account_count,
     count(DISTINCT account_id) FILTER (relation_type = 'F-N') AS first_named_count,
     coalesce(string_agg(DISTINCT source_sys, ',' ORDER BY source_sys), '') AS source_systems,
     min(relation_start_date) AS party_since
-FROM parties JOIN {kept_accounts()} USING (account_id) WHERE party_id IS NOT NULL GROUP BY party_id"""
+FROM parties JOIN {kept_accounts()} USING (account_id)
+WHERE party_id IS NOT NULL GROUP BY party_id"""
 
 CROSS_BORDER_SQL = f"""
 SELECT account_id, country, count(DISTINCT party_id) AS parties_abroad,

@@ -36,7 +36,9 @@ def _published(messages: DataFrame) -> DataFrame:
     return open_messages(topic.read(spark))
 
 
-def _run_from_catalog(spark: SparkSession, data_dir: str, load_date: date, history: bool) -> DataFrame:
+def _run_from_catalog(
+    spark: SparkSession, data_dir: str, load_date: date, history: bool
+) -> DataFrame:
     with mounted_database(spark, data_dir, history) as database:
         settings = {"database": database, "topic": {"folder": scratch_folder(spark, "topic")}}
         environment = Environment.from_settings("scratch", settings)
@@ -102,7 +104,10 @@ def publish_deduplicated_contracts(spark: SparkSession, data_dir: str) -> DataFr
 def publish_masked_contracts(
     spark: SparkSession, data_dir: str, secret: str = "test-secret"
 ) -> DataFrame:
-    """Publish the feed for a test environment, with names, tax ids and streets hidden."""
+    """Publish the feed for a test environment, with names, tax ids and streets hidden.
+
+    The default secret is a public placeholder for trial runs; real data needs a private one.
+    """
     options = FeedOptions(mask_secret=secret)
     return _published(options.messages(read_extract(spark, data_dir))).select("msg_key", "payload")
 
@@ -114,10 +119,9 @@ def publish_paged_contracts(spark: SparkSession, data_dir: str, page_size: int =
 
 
 def publish_with_size_limit(spark: SparkSession, data_dir: str, limit: int = 8192) -> DataFrame:
-    """Publish the events that fit ``limit`` bytes, set the others aside, and show each one's route."""
-    routes = publish.publish_within_limit(
-        read_extract(spark, data_dir), scratch_topic(spark), scratch_folder(spark, "oversize"), limit
-    )
+    """Publish the events that fit ``limit`` bytes, set the others aside, and show their routes."""
+    extract, oversize_dir = read_extract(spark, data_dir), scratch_folder(spark, "oversize")
+    routes = publish.publish_within_limit(extract, scratch_topic(spark), oversize_dir, limit)
     return routes.withColumnRenamed("key", "msg_key")
 
 

@@ -37,7 +37,8 @@ DELIVERY_PAYLOADS_SQL = f"""
 SELECT delivery_date, account_id AS msg_key, payload
 FROM {contracts(*map(landed_records, ["accounts", "parties", "party_address"]), "delivery_date")}
 WHERE delivery_date NOT IN (
-    {each_feed(lambda feed: f"SELECT delivery_date FROM {landed_records(feed)} WHERE malformed")})"""
+    {each_feed(lambda feed: f"SELECT delivery_date FROM {landed_records(feed)} WHERE malformed")}
+)"""
 
 DEDUPLICATED_PAYLOADS_SQL = f"""
 SELECT account_id AS msg_key, payload
@@ -113,7 +114,8 @@ SELECT party_id AS msg_key, ((position - 1) // 100 + 1)::INT AS page_no,
 FROM (
     SELECT party_id, {_PARTY_ENTRY} AS entry, row_number() OVER (
         PARTITION BY party_id ORDER BY account_id, relation_type NULLS FIRST) AS position
-    FROM (SELECT DISTINCT party_id, account_id, relation_type FROM parties WHERE party_id IS NOT NULL)
+    FROM (SELECT DISTINCT party_id, account_id, relation_type FROM parties
+        WHERE party_id IS NOT NULL)
     JOIN {kept_accounts()} USING (account_id))
 GROUP BY party_id, page_no"""
 

@@ -116,7 +116,8 @@ def contracts(
     own_part = json_text("{" + ", ".join(f"{name}: {value}" for name, value in cells.items()) + "}")
     keys = json_text("{keyField: 'contractIdentifier', keyValue: account_id}")
     return f"""(SELECT *, '[' || {keys} || ']' AS event_keys,
-            left({own_part}, -1) || coalesce(',"partyRelations":' || party_relations, '') || '}}' AS payload
+            left({own_part}, -1) || coalesce(',"partyRelations":' || party_relations, '')
+                || '}}' AS payload
         FROM {accounts} LEFT JOIN (
             SELECT {key}, (position - 1) // {page_size} + 1 AS page, count(*) AS element_count,
                 '[' || string_agg(element, ',' ORDER BY position) || ']' AS party_relations,
@@ -151,7 +152,8 @@ def landed_records(feed: str) -> str:
         value = f"fields[{position}]"
         if name in _TYPED:
             form, data_type = _TYPED[name]
-            typed = f"if(regexp_full_match({value}, '{form}'), try_cast({value} AS {data_type}), NULL)"
+            typed = f"""if(regexp_full_match({value}, '{form}'),
+                try_cast({value} AS {data_type}), NULL)"""
             checks.append(f"WHEN {value} IS NOT NULL AND {typed} IS NULL THEN '{name}'")
             value = typed
         values.append(f"{value} AS {name}")
@@ -183,11 +185,13 @@ def new_value(field: str, part: str = "") -> str:
 
 def list_length(path: str) -> str:
     """The length of a list in ``event``, or null if there is no list."""
-    return f"if(json_type(event, '{path}') = 'ARRAY', json_array_length(event, '{path}'), NULL)::INT"
+    is_list = f"json_type(event, '{path}') = 'ARRAY'"
+    return f"if({is_list}, json_array_length(event, '{path}'), NULL)::INT"
 
 
 def _version(name: str) -> str:
-    return f"try_cast(regexp_extract((event -> '$.eventHeader.{name}')::VARCHAR, '^-?\\d+$') AS INT)"
+    written = f"(event -> '$.eventHeader.{name}')::VARCHAR"
+    return rf"try_cast(regexp_extract({written}, '^-?\d+$') AS INT)"
 
 
 MESSAGES = f"""(SELECT *,

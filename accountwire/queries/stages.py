@@ -14,7 +14,12 @@ from accountwire.functions.json_text import to_json_text
 from accountwire.layout import CONTRACT
 from accountwire.plans import contracts
 from accountwire.sinks.topics import KafkaTopic
-from accountwire.sources.tables import mounted_database, read_catalog_extract, read_extract, read_table
+from accountwire.sources.tables import (
+    mounted_database,
+    read_catalog_extract,
+    read_extract,
+    read_table,
+)
 
 _CELL_NAMES = ["source_cell", "start_cell", "title_cell", "tax_cell", "branch_cell", "country_cell"]
 _PREVIEW_TIME = "2025-06-30T02:00:00Z"
@@ -87,7 +92,9 @@ def collect_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account row's cells and relation list, before they are put into an envelope."""
-    columns = dict(zip([*_CELL_NAMES, "party_relations"], [*layout.ACCOUNT_FIELDS, layout.RELATION_LIST]))
+    columns = dict(
+        zip([*_CELL_NAMES, "party_relations"], [*layout.ACCOUNT_FIELDS, layout.RELATION_LIST])
+    )
     documents = contracts.contract_documents(read_extract(spark, data_dir))
     return documents.select("account_id", *_as_json(columns))
 

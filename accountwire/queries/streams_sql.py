@@ -35,7 +35,8 @@ SELECT msg_key, as_of, event_id, {new_value("sourceSystemIdentifier")} AS source
     {new_value("taxIdentifier", ".taxId")} AS tax_id,
     {new_value("contractBranchCode")} AS branch_code, {new_value("contractCountry")} AS country,
     coalesce({list_length("$.payload.partyRelations")}, 0) AS element_count
-FROM {last_rows("usable", "msg_key", "as_of, msg_partition, msg_offset")} WHERE msg_value IS NOT NULL"""
+FROM {last_rows("usable", "msg_key", "as_of, msg_partition, msg_offset")}
+WHERE msg_value IS NOT NULL"""
 
 UNIQUE_EVENTS_SQL = f"SELECT DISTINCT msg_key, msg_value, event_id, event_time FROM {EVENTS}"
 

@@ -66,13 +66,15 @@ def generate_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test: run the daily job on invented CSV folders, and summarise each published event."""
+    """A load test: run the daily job on invented CSV folders, and summarise each event sent."""
     topic = scratch_topic(spark)
     environment = Environment("load test", topic, csv_root=_generated_folders(spark, data_dir))
     run_feed(spark, environment, CURRENT_LOAD_DATE)
 
     def of_type(relation_type: str) -> Column:
-        return F.filter(relation_list(), lambda element: element.partyRelationshipType.newValue == relation_type)
+        return F.filter(
+            relation_list(), lambda element: element.partyRelationshipType.newValue == relation_type
+        )
 
     addressed = F.filter(relation_list(), lambda element: element[layout.ADDRESS_CELL].isNotNull())
     events = parse_events(topic.read(spark), payload_part(layout.RELATION_LIST), "value")

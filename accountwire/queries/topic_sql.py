@@ -47,7 +47,8 @@ FROM {MESSAGES}"""
 
 COMPACTED_TOPIC_SQL = f"""
 WITH counted AS (
-    SELECT *, count(*) OVER (PARTITION BY msg_partition, msg_key) - 1 AS superseded FROM topic_messages)
+    SELECT *, count(*) OVER (PARTITION BY msg_partition, msg_key) - 1 AS superseded
+    FROM topic_messages)
 SELECT msg_partition, msg_key, msg_offset, msg_time, msg_value, superseded
 FROM {last_rows("counted", "msg_partition, msg_key", "msg_offset")} WHERE msg_value IS NOT NULL"""
 
@@ -149,11 +150,13 @@ judged AS (
     SELECT msg_time, CASE
         WHEN row_number() OVER (PARTITION BY event_id ORDER BY {_ARRIVAL}) > 1 THEN 'redelivered'
         WHEN msg_key IS NOT NULL AND payload IS NOT NULL
-            AND row_number() OVER (PARTITION BY msg_key, payload ORDER BY {_ARRIVAL}) > 1 THEN 'resent'
+            AND row_number() OVER (PARTITION BY msg_key, payload ORDER BY {_ARRIVAL}) > 1
+            THEN 'resent'
         ELSE 'fresh' END AS kind
     FROM events LEFT JOIN payloads USING (msg_partition, msg_offset))
 SELECT {utc("msg_time")}::DATE AS sent_date, count(*) AS event_count,
-    count(*) FILTER (kind = 'fresh') AS fresh, count(*) FILTER (kind = 'redelivered') AS redelivered,
+    count(*) FILTER (kind = 'fresh') AS fresh,
+    count(*) FILTER (kind = 'redelivered') AS redelivered,
     count(*) FILTER (kind = 'resent') AS resent
 FROM judged GROUP BY sent_date"""
 
@@ -163,7 +166,8 @@ _DECLARED_PATH = "|".join(
         r"eventHeader\.(event(Identifier|Type|DateTime)|(major|minor)SchemaVersion)",
         r"keys\[\]\.key(Field|Value)",
         r"payload\.(contract(Identifier|StartDateTime|BranchCode|Country)|sourceSystemIdentifier"
-        rf"|partyRelations\[\]\.party(Identifier|RelationshipType|RelationStartDateTime))\.(operation|{_VALUE})",
+        r"|partyRelations\[\]\.party(Identifier|RelationshipType|RelationStartDateTime))"
+        rf"\.(operation|{_VALUE})",
         rf"payload\.contractTitle\.(operation|{_VALUE}\[\]\.contractTitleLine(Type)?)",
         rf"payload\.taxIdentifier\.(operation|{_VALUE}\.taxId(Type)?)",
         rf"payload\.partyRelations\[\]\.partyAddress\.(operation|{_VALUE}"
@@ -181,7 +185,8 @@ GROUP BY schema_version, field_path"""
 
 PARTITION_LOAD_SQL = """
 SELECT msg_partition, count(*) AS message_count, count(*) - count(msg_value) AS tombstones,
-    coalesce(sum(strlen(msg_value)), 0)::BIGINT AS value_bytes, count(DISTINCT msg_key) AS key_count,
+    coalesce(sum(strlen(msg_value)), 0)::BIGINT AS value_bytes,
+    count(DISTINCT msg_key) AS key_count,
     any_value(top_key) AS top_key, coalesce(any_value(messages), 0) AS top_key_messages,
     count(*) / (SELECT count(*) FROM topic_messages) AS message_share
 FROM topic_messages LEFT JOIN (

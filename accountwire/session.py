@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions take whichever session they are given."""
+"""The Spark session of the command line. Library functions use whichever one they are given."""
 
 from __future__ import annotations
 
@@ -18,4 +18,5 @@ DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    options = {**DEFAULTS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()

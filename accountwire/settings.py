@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from accountwire.functions.times import UTC
 from accountwire.layout import CONTRACT
+from accountwire.operators.envelope import Envelope
 from accountwire.sinks.topics import Credentials, FolderTopic, KafkaTopic, Topic
 
 KEY_VARIABLE = "KAFKA_API_KEY"
@@ -38,6 +39,11 @@ class Environment:
         if not self.database and not self.csv_root:
             raise SettingsError(f"Environment {self.name} names neither a database nor a csv_root.")
 
+    @property
+    def envelope(self) -> Envelope:
+        """The envelope of contract events, with this environment's event type and time zone."""
+        return replace(CONTRACT, event_type=self.event_type, zone=self.zone)
+
     @classmethod
     def from_settings(
         cls, name: str, settings: Mapping[str, Any], secrets: Mapping[str, str] = os.environ

@@ -89,14 +89,14 @@ class BatchTable:
         return list(filter(self.has, self._begun()))
 
     def newest_first(self) -> Iterator[int]:
-        """The complete batches of a table that numbers them, each checked only when it is asked for."""
+        """The complete batches of a table that numbers them, checked one by one as needed."""
         return filter(self.has, sorted(map(int, self._begun()), reverse=True))
 
     def _begun(self) -> list[str]:
         return partition_values(self.spark, self.path, self.batch_field.name)
 
     def replace(self, rows: DataFrame, batch: object) -> None:
-        """Write a batch in place of any earlier one of that name. Other batches stay as they are."""
+        """Write a batch in place of any earlier one of that name, leaving the others alone."""
         write_complete(rows.select(self.schema.names), self._folder(batch))
 
     def append(self, rows: DataFrame, batch: object) -> None:
@@ -158,7 +158,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot = next(self._snapshots.newest_first(), -1)
-        versions = sorted(itertools.takewhile(lambda version: version > snapshot, self._merges.newest_first()))
+        merges = self._merges.newest_first()
+        versions = sorted(itertools.takewhile(lambda version: version > snapshot, merges))
         if snapshot >= 0:
             rows = self._snapshots.read([snapshot])
         else:

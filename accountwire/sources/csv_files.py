@@ -24,7 +24,7 @@ class MalformedRecords(ValueError):
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType, check_header: bool = False
 ) -> DataFrame:
-    """All records under ``path`` with their ``problem`` and ``bad_column``; blank lines are skipped.
+    """The records under ``path`` with ``problem`` and ``bad_column``; blank lines are skipped.
 
     The first line of each file is its header. With ``check_header``, names that differ from the
     schema's fail the read; otherwise fields bind by position whatever the header says.

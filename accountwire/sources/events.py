@@ -24,7 +24,9 @@ def payload_part(*fields: str, count_relations: bool = False) -> StructType:
     the relation list with hollow elements, which is enough for :func:`element_count`.
     """
     part = StructType([layout.PAYLOAD_SCHEMA[field] for field in (layout.CONTRACT_ID, *fields)])
-    return part.add(layout.RELATION_LIST, ArrayType(schema_of(_unread=TEXT))) if count_relations else part
+    if count_relations:
+        part.add(layout.RELATION_LIST, ArrayType(schema_of(_unread=TEXT)))
+    return part
 
 
 def _event_schema(payload: DataType) -> StructType:
@@ -33,7 +35,9 @@ def _event_schema(payload: DataType) -> StructType:
         field.name: VariantType() if field.dataType == INT else field.dataType
         for field in layout.EVENT_SCHEMA["eventHeader"].dataType
     }
-    return schema_of(eventHeader=schema_of(**header), keys=layout.EVENT_SCHEMA["keys"].dataType, payload=payload)
+    return schema_of(
+        eventHeader=schema_of(**header), keys=layout.EVENT_SCHEMA["keys"].dataType, payload=payload
+    )
 
 
 def parse_messages(
@@ -67,7 +71,9 @@ def parse_events(
     return parse_messages(messages, payload, value).where("is_event")
 
 
-def read_event_files(spark: SparkSession, path: str, payload: DataType = layout.PAYLOAD_SCHEMA) -> DataFrame:
+def read_event_files(
+    spark: SparkSession, path: str, payload: DataType = layout.PAYLOAD_SCHEMA
+) -> DataFrame:
     """The events in a folder of JSON Lines files, as :func:`parse_events` gives them."""
     return parse_events(spark.read.text(path), payload, "value")
 

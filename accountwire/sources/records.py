@@ -55,14 +55,19 @@ def apply_types(split: DataFrame, schema: StructType) -> DataFrame:
     ``problem`` is null for a well-formed record, else ``field_count`` or ``bad_value``.
     ``bad_column`` names the first invalid column of a ``bad_value`` record.
     """
-    typed = {field.name: _parse(F.col(field.name), field.dataType) for field in schema if field.dataType != TEXT}
+    typed = {
+        field.name: _parse(F.col(field.name), field.dataType)
+        for field in schema
+        if field.dataType != TEXT
+    }
     converted = split.select("*", computed_once(record(typed)).alias("_typed"))
     invalid = [F.when(F.isnotnull(name) & F.isnull(f"_typed.{name}"), name) for name in typed]
     fits = F.isnull(UNSPLIT)
     bad_column = F.when(fits, F.coalesce(*invalid, F.lit(None).cast(TEXT)))
     problem = F.when(~fits, FIELD_COUNT).when(bad_column.isNotNull(), BAD_VALUE)
     values = {name: F.col(f"_typed.{name}") for name in typed}
-    return converted.withColumns({**values, "problem": problem, "bad_column": bad_column}).drop(UNSPLIT, "_typed")
+    judged = converted.withColumns({**values, "problem": problem, "bad_column": bad_column})
+    return judged.drop(UNSPLIT, "_typed")
 
 
 def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:

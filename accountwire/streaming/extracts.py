@@ -7,6 +7,7 @@ stored with ordinary joins, which can split a hot key where a stateful operator
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql.types import BooleanType, StructType
 
 from accountwire.concurrency import map_concurrently
 from accountwire.jobs.outbox import Outbox
+from accountwire.layout import CONTRACT
+from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import left_join_many, skew_join, union_all
 from accountwire.operators.latest import distinct_dates, without_null_keys
 from accountwire.plans import history, landing
@@ -38,21 +41,38 @@ from accountwire.storage import materialize
 from accountwire.streaming.base import MicroBatchJob
 
 
+def _append_all(
+    spark: SparkSession, writes: Iterable[tuple[BatchTable, DataFrame]], batch_id: int
+) -> None:
+    def append(write: tuple[BatchTable, DataFrame]) -> None:
+        table, rows = write
+        table.append(rows, batch_id)
+
+    map_concurrently(spark, append, writes)
+
+
 class ContractPublisher(MicroBatchJob):
-    """Publishes the event of each account row as it arrives, with its stored parties and addresses."""
+    """Publishes each account row's event as it arrives, with its stored parties and addresses."""
 
     def __init__(
-        self, spark: SparkSession, root: str, relations: DataFrame, addresses: DataFrame, topic: Topic
+        self,
+        spark: SparkSession,
+        root: str,
+        relations: DataFrame,
+        addresses: DataFrame,
+        topic: Topic,
+        envelope: Envelope = CONTRACT,
     ) -> None:
         super().__init__(spark, root)
         self.relations = relations
         self.addresses = addresses
         self.topic = topic
+        self.envelope = envelope
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         def messages() -> DataFrame:
             arrived = Extract(materialize(batch, self.spark), self.relations, self.addresses)
-            return contract_messages(narrowed_to_accounts(arrived))
+            return contract_messages(narrowed_to_accounts(arrived), self.envelope)
 
         # Several streams may share a topic, so a batch's name includes its stream.
         name = f"stream-{hashlib.sha256(self.root.encode()).hexdigest()[:12]}-{batch_id}"
@@ -77,33 +97,33 @@ class LandingIngest(MicroBatchJob):
             feed: BatchTable(spark, f"{root}/{feed}", StructType([*position, *schema]))
             for feed, schema in FEEDS.items()
         }
-        reasons = schema_of(problem=TEXT, bad_column=TEXT)
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", StructType([*LANDING_LINES, *reasons]))
+        set_aside = StructType([*LANDING_LINES, *schema_of(problem=TEXT, bad_column=TEXT)])
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", set_aside)
         counts = dict.fromkeys(["file_count", "loaded", "quarantined", "distinct_ids"], LONG)
         totals = schema_of(delivery_date=DATE, feed=TEXT, **counts, max_load_date=DATE)
         self.totals = KeyedTable(spark, f"{root}/totals", totals, self._DELIVERY)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         records = {feed: landing.records(batch, feed) for feed in FEEDS}
-        writes = [(self.tables[feed], rows.where("problem IS NULL")) for feed, rows in records.items()]
-        malformed = (
+        loaded = [rows.where("problem IS NULL") for rows in records.values()]
+        malformed = union_all(
             rows.where("problem IS NOT NULL").select(self.quarantine.schema.names)
             for rows in records.values()
         )
-        writes.append((self.quarantine, union_all(malformed)))
-        map_concurrently(self.spark, lambda write: write[0].append(write[1], batch_id), writes)
+        writes = [*zip(self.tables.values(), loaded), (self.quarantine, malformed)]
+        _append_all(self.spark, writes, batch_id)
         self.totals.merge(self._totals_of_deliveries_in(batch_id), batch_id)
 
     def _totals_of_deliveries_in(self, batch_id: int) -> DataFrame:
         """Distinct counts do not add up, so the deliveries that a batch touches are recounted."""
-        loaded = (
-            table.read().select(
-                "batch", "delivery_date", F.lit(feed).alias("feed"), "file_name", "load_date",
-                F.col(FEED_IDS[feed]).alias("id"),
-            )
-            for feed, table in self.tables.items()
-        )
-        stored = union_all([*loaded, self.quarantine.read().select("batch", *landing.FILE, "problem")])
+
+        def loaded(feed: str) -> DataFrame:
+            tags = {"feed": F.lit(feed), "id": F.col(FEED_IDS[feed])}
+            rows = self.tables[feed].read().withColumns(tags)
+            return rows.select("batch", *landing.FILE, "load_date", "id")
+
+        malformed = self.quarantine.read().select("batch", *landing.FILE, "problem")
+        stored = union_all([*map(loaded, FEEDS), malformed])
         touched = distinct_dates(stored.where(F.col("batch") == batch_id), "delivery_date")
         return stored.where(F.col("delivery_date").isin(touched)).groupBy(self._DELIVERY).agg(
             F.count_distinct("file_name").alias("file_count"),
@@ -181,7 +201,7 @@ class RelationAddressMatcher(MicroBatchJob):
             (self.relations, batch.where("is_relation")),
             (self.addresses, without_null_keys(batch.where("NOT is_relation"), self._ON)),
         ]
-        map_concurrently(self.spark, lambda write: write[0].append(write[1], batch_id), arrivals)
+        _append_all(self.spark, arrivals, batch_id)
 
         def found(addresses: DataFrame) -> DataFrame:
             return addresses.withColumn("has_address", F.lit(True))

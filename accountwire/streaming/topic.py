@@ -17,7 +17,13 @@ from accountwire.operators.latest import without_null_keys
 from accountwire.plans.topic import SUMMARY_PAYLOAD, is_readable_contract
 from accountwire.schemas import INSTANT, INT, LONG, TEXT, schema_of
 from accountwire.sinks.tables import DELETED, KeyedTable
-from accountwire.sources.events import account_columns, element_count, parse_events, parse_messages, payload_part
+from accountwire.sources.events import (
+    account_columns,
+    element_count,
+    parse_events,
+    parse_messages,
+    payload_part,
+)
 from accountwire.streaming.base import MicroBatchJob, StreamJob
 
 LATE_AFTER_SECONDS = 3600
@@ -48,7 +54,7 @@ class _AggregateJob(MicroBatchJob):
 
 
 class LatestContracts(_AggregateJob):
-    """Each contract's newest state. An event counts from its own time, a tombstone from its sending.
+    """Each contract's newest state, dating an event by its header and a tombstone by its sending.
 
     Tombstones stay in the stream's state, so a replayed old event cannot revive a contract.
     """
@@ -70,13 +76,14 @@ class LatestContracts(_AggregateJob):
         usable = parse_messages(without_null_keys(source, self.keys), SUMMARY_PAYLOAD).where(
             is_tombstone | (is_readable_contract() & F.isnotnull("event_time"))
         )
+        account = account_columns()
         state = {
             "as_of": F.coalesce("event_time", "msg_time"),
             "msg_partition": "msg_partition",
             "msg_offset": "msg_offset",
             DELETED: is_tombstone,
             "event_id": "event_id",
-            **{name: value for name, value in account_columns().items() if name in self.schema.names},
+            **{name: account[name] for name in self.schema.names if name in account},
             "element_count": F.coalesce(element_count(), F.lit(0)),
         }
         newest = usable.groupBy(self.keys).agg(F.max(F.struct(*named(state))).alias("newest"))
@@ -93,8 +100,8 @@ class HourlyVolume(_AggregateJob):
 
     def _prepare(self, source: DataFrame) -> DataFrame:
         delay = F.unix_micros("msg_time") - F.unix_micros("event_time")
-        events = parse_events(source, payload_part("sourceSystemIdentifier")).where(F.isnotnull("event_time"))
-        return events.groupBy(
+        events = parse_events(source, payload_part("sourceSystemIdentifier"))
+        return events.where(F.isnotnull("event_time")).groupBy(
             utc_hour("event_time").alias("hour_start"),
             account_columns()["source_sys"].alias("source_sys"),
         ).agg(
@@ -113,11 +120,14 @@ class UniqueEvents(StreamJob):
     schema = schema_of(msg_key=TEXT, msg_value=TEXT, event_id=TEXT, event_time=INSTANT)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        identity = F.concat(F.sha2("msg_value", 256), F.coalesce(F.concat(F.lit("="), "msg_key"), F.lit("")))
+        # The mark keeps an empty key apart from a null one.
+        marked_key = F.coalesce(F.concat(F.lit("="), "msg_key"), F.lit(""))
+        identity = F.concat(F.sha2("msg_value", 256), marked_key)
         messages = without_null_keys(source, ["msg_value"]).select(
             "msg_key", "msg_value", F.unhex(F.sha2(identity, 256)).alias("digest")
         )
-        events = parse_events(drop_copies(messages, "digest"), payload_part()).select(self.schema.names)
+        unique = drop_copies(messages, "digest")
+        events = parse_events(unique, payload_part()).select(self.schema.names)
         return events.writeStream.format("parquet").option("path", f"{self.root}/events")
 
     def result(self) -> DataFrame:

@@ -16,7 +16,17 @@ from tests.support import at
 EXTRACT_DATES = [date(2025, 6, 2), date(2025, 6, 9), date(2025, 6, 16), date(2025, 6, 23)]
 
 ACCOUNT_IDS = [f"10000000{n:02}" for n in range(40)]
-ACCOUNT_IDS += ["0000000007", " 1000000001", "1000000001\n", "", "7", 'a,"payload":\\', "𠮷", "～", None]
+ACCOUNT_IDS += [
+    "0000000007",
+    " 1000000001",
+    "1000000001\n",
+    "",
+    "7",
+    'a,"payload":\\',
+    "𠮷",
+    "～",
+    None,
+]
 PARTY_IDS = [f"40000000{n:02}" for n in range(45)] + ["1000000001", "4000000001 ", "", "é", None]
 TEXTS = [
     *["Ann Example", "ann  example ", "ANN-EXAMPLE", "Ann Exampel", "Bo Sample", "Bo Samples"],
@@ -102,7 +112,8 @@ def csv_line(row: dict, feed: str) -> str:
     """A row as a well-formed record."""
 
     def field(value) -> str:
-        text = time_text(value, -5) if isinstance(value, datetime) else str("" if value is None else value)
+        value = time_text(value, -5) if isinstance(value, datetime) else value
+        text = "" if value is None else str(value)
         text = text.replace("\r", " ").replace("\n", " ")
         if "," in text or '"' in text or text.startswith(" "):
             return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
@@ -136,14 +147,20 @@ def _landing_lines(rng: random.Random, current: dict[str, list[dict]]) -> list[t
     lines = []
 
     def add(day: int, feed: str, name: str, texts: list[str], first_line: int = 1) -> None:
-        lines.extend((date(2025, 7, day), feed, name, no, text) for no, text in enumerate(texts, first_line))
+        lines.extend(
+            (date(2025, 7, day), feed, name, no, text) for no, text in enumerate(texts, first_line)
+        )
 
     for feed, rows in current.items():
         header = ",".join(FEEDS[feed].names)
         for day in (1, 2, 3):
             for name in ("a.csv", "b.csv"):
                 texts = [csv_line(row, feed) for row in rng.sample(rows, 25)]
-                texts += ["", csv_line(_row(rng, feed, date(2025, 7, day)), feed), csv_line({}, feed)]
+                texts += [
+                    "",
+                    csv_line(_row(rng, feed, date(2025, 7, day)), feed),
+                    csv_line({}, feed),
+                ]
                 add(day, feed, name, [header, *texts, *(_spoiled(feed) if day == 2 else [])])
         add(1, feed, "header only.csv", [header])
         add(1, feed, "renamed.csv", [header.upper(), csv_line(rows[0], feed)])
@@ -173,13 +190,17 @@ def payload(account: dict, relations: list[dict], addresses: list[dict], hours:
     def address_cell(row: dict) -> dict:
         fields = ["Line1", "Line2", "City", "PostalCode", "Country", "StartDate"]
         values = (row.get(name) for name in FEEDS["party_address"].names[2:])
-        return _cell({f"address{field}": value and str(value) for field, value in zip(fields, values)})
+        return _cell(
+            {f"address{field}": value and str(value) for field, value in zip(fields, values)}
+        )
 
     elements = [
         {
             "partyIdentifier": _cell(relation.get("party_id")),
             "partyRelationshipType": _cell(relation.get("relation_type")),
-            "partyRelationStartDateTime": _cell(time_text(relation.get("relation_start_date"), hours)),
+            "partyRelationStartDateTime": _cell(
+                time_text(relation.get("relation_start_date"), hours)
+            ),
             "partyAddress": address and address_cell(address),
         }
         for relation in matches(relations, "account_id", account.get("account_id"))
@@ -196,7 +217,9 @@ def payload(account: dict, relations: list[dict], addresses: list[dict], hours:
             "sourceSystemIdentifier": _cell(account.get("source_sys")),
             "contractStartDateTime": _cell(time_text(account.get("account_start_date"), hours)),
             "contractTitle": _cell(titles),
-            "taxIdentifier": _cell({"taxIdType": account.get("tax_id_type"), "taxId": account.get("tax_id")}),
+            "taxIdentifier": _cell(
+                {"taxIdType": account.get("tax_id_type"), "taxId": account.get("tax_id")}
+            ),
             "contractBranchCode": _cell(account.get("branch_code")),
             "contractCountry": _cell(account.get("country")),
             "partyRelations": elements or None,
@@ -204,7 +227,9 @@ def payload(account: dict, relations: list[dict], addresses: list[dict], hours:
     )
 
 
-def event(key: str | None, body: dict, event_id: str, time: str = "2025-03-03T02:00:00+0000") -> dict:
+def event(
+    key: str | None, body: dict, event_id: str, time: str = "2025-03-03T02:00:00+0000"
+) -> dict:
     """A valid event around a payload."""
     header = {
         "eventIdentifier": event_id,
@@ -239,7 +264,10 @@ _DAMAGE = [
     (["payload", "contractStartDateTime", "newValue"], "yesterday"),
     (["payload", "partyRelations"], []),
     (["payload", "partyRelations"], "none"),
-    (["payload", "partyRelations"], [7, {"partyAddress": _cell({"addressStartDate": "2020-13-01"})}]),
+    (
+        ["payload", "partyRelations"],
+        [7, {"partyAddress": _cell({"addressStartDate": "2020-13-01"})}],
+    ),
     (["payload", "Extra"], [[1, "a"], {"deep": [[[[[[[[[[{"er": True}]]]]]]]]]]}, None, {}]),
 ]
 
@@ -247,9 +275,12 @@ _DAMAGE = [
 def _messages(rng: random.Random, current: dict[str, list[dict]]) -> list[tuple]:
     def fresh(event_id: str) -> tuple[str | None, dict]:
         account = rng.choice(current["accounts"])
-        body = payload(account, current["parties"], current["party_address"], rng.choice([0, 5.5, -4]))
+        body = payload(
+            account, current["parties"], current["party_address"], rng.choice([0, 5.5, -4])
+        )
         rng.shuffle(body.get("partyRelations", []))
-        time = f"2025-03-0{rng.randint(3, 5)}T0{rng.randint(0, 3)}:00:00{rng.choice(['+0000', '+0530', '-0100'])}"
+        hour = f"2025-03-0{rng.randint(3, 5)}T0{rng.randint(0, 3)}"
+        time = f"{hour}:00:00{rng.choice(['+0000', '+0530', '-0100'])}"
         return account.get("account_id"), event(account.get("account_id"), body, event_id, time)
 
     sent = []
@@ -261,14 +292,26 @@ def _messages(rng: random.Random, current: dict[str, list[dict]]) -> list[tuple]
             for name in parents:
                 target = target[name]
             target[last] = replacement
-        text = json.dumps(value, ensure_ascii=number % 2 == 0, indent=1 if number % 9 == 0 else None)
+        text = json.dumps(
+            value, ensure_ascii=number % 2 == 0, indent=1 if number % 9 == 0 else None
+        )
         sent.extend([(key, text)] * rng.choice([1, 1, 1, 2]))
         if number % 7 == 0 and isinstance(value["eventHeader"], dict):
             again = copy.deepcopy(value)
             again["eventHeader"]["eventIdentifier"] = f"again-{number}"
             sent.append((key, json.dumps(again, sort_keys=True)))
     whole = sent[-1][1]
-    broken = ["", "42", "null", "[]", f"[{whole}]", whole[:-1], f"{whole} x", whole * 2, f"{whole},{whole}"]
+    broken = [
+        "",
+        "42",
+        "null",
+        "[]",
+        f"[{whole}]",
+        whole[:-1],
+        f"{whole} x",
+        whole * 2,
+        f"{whole},{whole}",
+    ]
     broken += [f"{whole}]", "{'a': 1}", '{"a": "raw\nbreak"}', "plain text", "{}", f" {whole}\r\n"]
     sent += [(rng.choice(ACCOUNT_IDS), text) for text in [*broken, *[None] * 12]]
     sent += [(None, whole), (None, whole), ("", whole), ("gone", whole), (None, None)]
@@ -303,7 +346,10 @@ def tables(seed: int = 0) -> dict[str, list]:
         **history,
         "landing_lines": _landing_lines(rng, current),
         "topic_messages": _messages(rng, current),
-        "orders": [(key, rng.choice(TEXTS), rng.choice([datetime(1995, 4, 2, 0, 1), None])) for key in range(8)],
+        "orders": [
+            (key, rng.choice(TEXTS), rng.choice([datetime(1995, 4, 2, 0, 1), None]))
+            for key in range(8)
+        ],
         "lineitem": [(rng.randint(2, 9), *(rng.choice(some) for _ in range(3))) for _ in range(60)],
         "supplier": [(1, 'Supplier "1"'), (2, None)],
     }

@@ -63,7 +63,8 @@ def test_exact_message_text(spark):
         '"contractCountry":{"operation":"INSERT","newValue":"Canada"},'
         '"partyRelations":[{"partyIdentifier":{"operation":"INSERT","newValue":"1"},'
         '"partyRelationshipType":{"operation":"INSERT","newValue":"F-N"},'
-        '"partyRelationStartDateTime":{"operation":"INSERT","newValue":"2020-02-01T05:30:00.000+05:30"},'
+        '"partyRelationStartDateTime":{"operation":"INSERT",'
+        '"newValue":"2020-02-01T05:30:00.000+05:30"},'
         '"partyAddress":{"operation":"INSERT","newValue":{"addressLine1":"1 Sample Way",'
         '"addressCity":"Testville","addressPostalCode":"00501","addressCountry":"Mexico",'
         '"addressStartDate":"2019-12-31"}}}]}}'
@@ -94,7 +95,9 @@ def test_a_title_tag_follows_its_column_and_an_empty_title_is_a_title(spark):
 
 def test_no_address_differs_from_an_address_of_nulls(spark):
     relations = [{"account_id": "a", "party_id": party} for party in ("2", None, "1")]
-    [payload] = payloads(spark, [{"account_id": "a"}], relations, [{"party_id": "2"}, {"city": "x"}])
+    [payload] = payloads(
+        spark, [{"account_id": "a"}], relations, [{"party_id": "2"}, {"city": "x"}]
+    )
     assert [
         (element["partyIdentifier"].get("newValue"), element.get("partyAddress"))
         for element in payload["partyRelations"]
@@ -112,7 +115,7 @@ def test_repeats_multiply_and_orphans_are_dropped(spark):
 
 def test_default_headers_have_distinct_ids_and_one_time(spark, sample_dir):
     opened = records(open_messages(publishing.contract_events(spark, sample_dir)))
-    [active] = run_sql(sample_dir, "SELECT count(*) FROM accounts WHERE active_ind = 1")[0].to_pylist()
+    active = len(run_sql(sample_dir, "FROM accounts WHERE active_ind = 1"))
     assert len({uuid.UUID(row["event_id"]) for row in opened}) == len(opened) == active
     [time] = {row["event_time"] for row in opened}
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+0000", time)

@@ -32,7 +32,9 @@ def folder(tmp_path, *lines, name="parties", header=header_line(RELATIONS)):
 
 
 def test_every_tricky_text_survives_writing_and_reading(spark, tmp_path):
-    rows = frame(spark, [{"party_id": text, "city": text, "postal_code": "x"} for text in TRICKY], ADDRESSES)
+    rows = frame(
+        spark, [{"party_id": text, "city": text, "postal_code": "x"} for text in TRICKY], ADDRESSES
+    )
     write_csv(rows, str(tmp_path))
     assert bag(read_csv(spark, str(tmp_path), ADDRESSES)) == bag(rows)
 
@@ -40,7 +42,9 @@ def test_every_tricky_text_survives_writing_and_reading(spark, tmp_path):
 def test_every_tricky_text_is_parsed_from_a_line(spark):
     lines = [(csv_line({"party_id": text, "city": text}, "party_address"),) for text in TRICKY]
     parsed = parse_lines(frame(spark, lines, "line string"), "line", ADDRESSES)
-    assert bag(parsed, "party_id", "city", "problem") == Counter((text, text, None) for text in TRICKY)
+    assert bag(parsed, "party_id", "city", "problem") == Counter(
+        (text, text, None) for text in TRICKY
+    )
 
 
 def test_every_tricky_text_survives_laying_a_delivery_out(spark, tmp_path):
@@ -70,7 +74,9 @@ def test_a_malformed_record_fails_even_a_count(spark, tmp_path, line):
 
 
 def test_swapped_header_names_fail_only_on_request(spark, tmp_path):
-    path = folder(tmp_path, GOOD, header="load_date,party_id,account_id,relation_type,relation_start_date")
+    path = folder(
+        tmp_path, GOOD, header="load_date,party_id,account_id,relation_type,relation_start_date"
+    )
     assert bag(read_csv(spark, path, RELATIONS), "account_id") == {("007",): 1}
     with pytest.raises(Exception, match="header"):
         read_csv(spark, path, RELATIONS, check_header=True).collect()

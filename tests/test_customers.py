@@ -18,7 +18,9 @@ from tests.support import bag, extract, frame, records, table_rows
 
 def test_standard_text_follows_unicode(spark):
     texts = ["ﬁne ŉ ǰ ß", "ı i İ", "é Å ở", "한", "𐐨", "a b"]
-    rows = frame(spark, [(f" \t{text} \r\n",) for text in texts] + [("  ",), (None,)], "text string")
+    rows = frame(
+        spark, [(f" \t{text} \r\n",) for text in texts] + [("  ",), (None,)], "text string"
+    )
     assert [row[0] for row in rows.select(standard_text("text")).collect()] == [
         *(unicodedata.normalize("NFC", text).upper() for text in texts),
         None,
@@ -28,7 +30,12 @@ def test_standard_text_follows_unicode(spark):
 
 def test_masking_counts_code_points(spark):
     rows = frame(spark, [("𠮷𠮷345",), ("1234",), ("",), (None,)], "text string")
-    assert [row[0] for row in rows.select(mask_all_but_last("text", 4)).collect()] == ["*𠮷345", "****", "", None]
+    assert [row[0] for row in rows.select(mask_all_but_last("text", 4)).collect()] == [
+        "*𠮷345",
+        "****",
+        "",
+        None,
+    ]
 
 
 class Book:
@@ -59,8 +66,18 @@ def clusters(crosswalk):
 
 def test_what_ties_parties_and_what_does_not(spark):
     book = Book()
-    book.add("a1", "Renée Example", "TEST00000000000001", "1 Sample Way", "00501", rows=3, since=date(2001, 1, 1))
-    book.add("a2", "R. Example", "test-00000000000001", "9 New Road", "99999", since=date(2024, 1, 1))
+    book.add(
+        "a1",
+        "Renée Example",
+        "TEST00000000000001",
+        "1 Sample Way",
+        "00501",
+        rows=3,
+        since=date(2001, 1, 1),
+    )
+    book.add(
+        "a2", "R. Example", "test-00000000000001", "9 New Road", "99999", since=date(2024, 1, 1)
+    )
     book.add("a3", "RENEE EXAMPEL", "PENDING", None, "00501", since=date(2025, 1, 1))
     book.add("a4", "Renée Example", None, "1 Smaple Way", None)
     book.add("a5", "Renée Example")
@@ -80,7 +97,13 @@ def test_what_ties_parties_and_what_does_not(spark):
         ["unnamed 1"],
         ["unnamed 2"],
     ]
-    best = bag(resolved.records.where("customer_id = 'a1'"), "party_count", "name", "tax_id", "address_line_1")
+    best = bag(
+        resolved.records.where("customer_id = 'a1'"),
+        "party_count",
+        "name",
+        "tax_id",
+        "address_line_1",
+    )
     assert best == {(5, "Renée Example", "TEST00000000000001", "9 New Road"): 1}
 
 

@@ -16,7 +16,11 @@ from accountwire.jobs.outbox import Outbox
 from accountwire.operators.envelope import open_messages
 from accountwire.plans.contracts import contract_messages
 from accountwire.queries.files_sql import MERGED_ACCOUNTS_SQL
-from accountwire.queries.publishing_sql import CONTRACT_PAYLOADS_SQL, PAST_PAYLOADS_SQL, SIZE_ROUTES_SQL
+from accountwire.queries.publishing_sql import (
+    CONTRACT_PAYLOADS_SQL,
+    PAST_PAYLOADS_SQL,
+    SIZE_ROUTES_SQL,
+)
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, LANDING_LINES, RELATIONS
 from accountwire.settings import Environment
 from accountwire.sinks.topics import FolderTopic
@@ -51,19 +55,25 @@ def test_a_run_that_dies_while_sending_resumes_exactly(spark, awkward_dir, tmp_p
     tables = read_extract(spark, awkward_dir)
     broker = FlakyBroker(tables.accounts.count() if stop_after == "all" else stop_after)
     with pytest.raises(Stopped):
-        Outbox(spark, str(tmp_path), "run", slices=3).publish(lambda: contract_messages(tables), broker)
+        Outbox(spark, str(tmp_path), "run", slices=3).publish(
+            lambda: contract_messages(tables), broker
+        )
 
     restarted = Outbox(spark, str(tmp_path), "run", slices=5)
     assert restarted.publish(pytest.fail, broker) > 0
     assert restarted.publish(pytest.fail, broker) == 0
     published = open_messages(broker.read(spark))
     assert_matches_sql(published, awkward_dir, CONTRACT_PAYLOADS_SQL)
-    assert bag(published, "key", "value") == bag(spark.read.parquet(f"{tmp_path}/run/events"), "key", "value")
+    assert bag(published, "key", "value") == bag(
+        spark.read.parquet(f"{tmp_path}/run/events"), "key", "value"
+    )
     assert set(bag(published, "event_id").values()) == {1}
 
 
 def test_a_slice_whose_confirmation_is_lost_is_not_repeated(spark, awkward_dir, tmp_path):
-    topic, outbox = FolderTopic(str(tmp_path / "topic")), Outbox(spark, str(tmp_path), "run", slices=3)
+    topic, outbox = FolderTopic(str(tmp_path / "topic")), Outbox(
+        spark, str(tmp_path), "run", slices=3
+    )
     tables = read_extract(spark, awkward_dir)
     assert outbox.publish(lambda: contract_messages(tables), topic, max_slices=1) == 1
     assert 0 < topic.read(spark).count() < tables.accounts.count()
@@ -75,7 +85,9 @@ def test_a_slice_whose_confirmation_is_lost_is_not_repeated(spark, awkward_dir,
 def test_backfill_does_only_what_is_missing_or_asked_for(spark, awkward_dir, tmp_path):
     history, archive = read_history(spark, awkward_dir), event_archive(spark, str(tmp_path))
     first, unfinished, redone, last = EXTRACT_DATES
-    assert last not in backfill(history.map(lambda table: table.where(F.col("load_date") < last)), archive)
+    assert last not in backfill(
+        history.map(lambda table: table.where(F.col("load_date") < last)), archive
+    )
     kept = bag(archive.read([first]))
     replaced = bag(archive.read([redone]))
     (tmp_path / f"load_date={unfinished}" / "_SUCCESS").unlink()
@@ -84,13 +96,19 @@ def test_backfill_does_only_what_is_missing_or_asked_for(spark, awkward_dir, tmp
     assert backfill(history, archive) == []
     assert bag(archive.read([first])) == kept
     assert not bag(archive.read([redone])) & replaced
-    assert_matches_sql(open_messages(archive.read()).select("load_date", "msg_key", "payload"), awkward_dir, PAST_PAYLOADS_SQL)
+    assert_matches_sql(
+        open_messages(archive.read()).select("load_date", "msg_key", "payload"),
+        awkward_dir,
+        PAST_PAYLOADS_SQL,
+    )
 
 
 @pytest.mark.parametrize("page_size", [10**6, 9])
 def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_path, page_size):
     topic, oversize = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "oversize")
-    routes = publish.publish_within_limit(read_extract(spark, awkward_dir), topic, oversize, 8192, page_size)
+    routes = publish.publish_within_limit(
+        read_extract(spark, awkward_dir), topic, oversize, 8192, page_size
+    )
     assert_matches_sql(routes.withColumnRenamed("key", "msg_key"), awkward_dir, SIZE_ROUTES_SQL)
 
     def elements(rows):
@@ -102,7 +120,9 @@ def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_pat
         for part in (topic.read(spark), spark.read.parquet(oversize))
     )
     assert set_aside and max(len(payload.encode()) for _, payload in sent) <= 8192
-    assert elements(sent + set_aside) == elements(bag(run_sql(awkward_dir, CONTRACT_PAYLOADS_SQL)).elements())
+    assert elements(sent + set_aside) == elements(
+        bag(run_sql(awkward_dir, CONTRACT_PAYLOADS_SQL)).elements()
+    )
 
 
 def test_a_contract_that_is_gone_gets_a_tombstone(spark):
@@ -132,14 +152,21 @@ def test_loading_a_delivery_again_replaces_its_rows(spark, tmp_path):
         return [(date(2025, 7, day), "parties", "a.csv", no, text) for no, text in lines]
 
     area = LandingArea(spark, str(tmp_path))
-    area.load(frame(spark, delivery(1, ",,old,,", "broken") + delivery(2, ",,other,,", "bad"), LANDING_LINES))
+    area.load(
+        frame(
+            spark, delivery(1, ",,old,,", "broken") + delivery(2, ",,other,,", "bad"), LANDING_LINES
+        )
+    )
     area.load(frame(spark, delivery(1, ",,new,,"), LANDING_LINES))
     assert bag(area.read("parties"), "party_id") == {("new",): 1, ("other",): 1}
-    assert bag(area.read(QUARANTINE), "line_no", "line_text", "status") == {(3, "bad", "field_count"): 1}
+    assert bag(area.read(QUARANTINE), "line_no", "line_text", "status") == {
+        (3, "bad", "field_count"): 1
+    }
 
 
 def test_deliveries_may_be_merged_late_or_twice(spark, awkward_dir, tmp_path):
-    lines, table = read_table(spark, awkward_dir, "landing_lines"), AccountTable(spark, str(tmp_path))
+    lines = read_table(spark, awkward_dir, "landing_lines")
+    table = AccountTable(spark, str(tmp_path))
     for days in ([3, 4], [1, 2, 4]):
         table.initialize(read_table(spark, awkward_dir, "accounts"))
         table.merge_deliveries(lines.where(F.day("delivery_date").isin(days)))
@@ -149,7 +176,9 @@ def test_deliveries_may_be_merged_late_or_twice(spark, awkward_dir, tmp_path):
 
 def test_accounts_in_a_subset_keep_their_payloads(spark, sample_dir, tmp_path):
     datasets.write_linked_subset(read_extract(spark, sample_dir), str(tmp_path))
-    subset = bag(open_messages(contract_messages(read_extract(spark, str(tmp_path)))), "key", "payload")
+    subset = bag(
+        open_messages(contract_messages(read_extract(spark, str(tmp_path)))), "key", "payload"
+    )
     whole = bag(run_sql(sample_dir, CONTRACT_PAYLOADS_SQL))
     assert 0.03 < subset.total() / whole.total() < 0.1
     assert not subset - whole

@@ -54,7 +54,11 @@ def test_largest_groups_counts_nulls_and_empty_tables(spark):
 
 
 def test_last_per_key_ranks_nulls_first_and_breaks_ties_in_column_order(spark):
-    rows = frame(spark, [(9, "k", None), (None, "k", 2), (1, "k", 2), (0, "k", 2)], "a int, key string, b int")
+    rows = frame(
+        spark,
+        [(9, "k", None), (None, "k", 2), (1, "k", 2), (0, "k", 2)],
+        "a int, key string, b int",
+    )
     assert bag(last_per_key(rows, ["key"], by=["b"])) == {(1, "k", 2): 1}
 
 

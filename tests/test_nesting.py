@@ -16,7 +16,9 @@ from tests.support import bag, final_plan, frame, records, session_settings
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _rng = random.Random(1)
-PARENTS = [("hot", 1), ("hot", 2), ("copies", 0), ("few", 0), ("none", 0), *[(None, n) for n in range(30)]]
+PARENTS = [
+    ("hot", 1), ("hot", 2), ("copies", 0), ("few", 0), ("none", 0), *[(None, n) for n in range(30)]
+]
 CHILDREN = [
     *[("hot", _rng.choice([None, *range(40)])) for _ in range(300)],
     *[("copies", 5)] * 120,
@@ -33,7 +35,9 @@ def nulls_first(element):
 
 def pages_by_brute_force(elements, page_size):
     ordered = sorted(elements, key=nulls_first)
-    pages = [tuple(ordered[start : start + page_size]) for start in range(0, len(ordered), page_size)]
+    pages = [
+        tuple(ordered[start : start + page_size]) for start in range(0, len(ordered), page_size)
+    ]
     return [(page, number, len(pages)) for number, page in enumerate(pages, 1)]
 
 
@@ -42,11 +46,14 @@ def as_tuples(rows, *columns):
         return row["items"] and tuple(tuple(item.values()) for item in row["items"])
 
     return Counter(
-        (*(row[name] for name in columns), page(row), row["page_no"], row["page_count"]) for row in rows
+        (*(row[name] for name in columns), page(row), row["page_no"], row["page_count"])
+        for row in rows
     )
 
 
-@pytest.mark.parametrize("page_size, task_limit", [(7, 10), (7, 10_000), (1, 1), (10_000, 10), (120, 1)])
+@pytest.mark.parametrize(
+    "page_size, task_limit", [(7, 10), (7, 10_000), (1, 1), (10_000, 10), (120, 1)]
+)
 def test_attach_equals_brute_force(spark, page_size, task_limit):
     nesting = Nesting("key", "items", F.struct("value", "detail"), page_size, task_limit)
     with session_settings(spark, MANY_TASKS):
@@ -57,12 +64,15 @@ def test_attach_equals_brute_force(spark, page_size, task_limit):
         )
         actual = as_tuples(records(nested), "key", "own")
 
+    def details(value):
+        return [text for match, text in DETAILS if value is not None and match == value]
+
     def elements(key):
         return [
             (value, detail)
             for child_key, value in CHILDREN
             if key is not None and child_key == key
-            for detail in [text for match, text in DETAILS if value is not None and match == value] or [None]
+            for detail in details(value) or [None]
         ]
 
     assert actual == Counter(
@@ -76,7 +86,9 @@ def test_attach_equals_brute_force(spark, page_size, task_limit):
 def test_collect_equals_brute_force(spark, task_limit):
     nesting = Nesting("key", "items", F.struct("value"), 9, task_limit)
     with session_settings(spark, MANY_TASKS):
-        actual = as_tuples(records(nesting.collect(frame(spark, CHILDREN, "key string, value int"))), "key")
+        actual = as_tuples(
+            records(nesting.collect(frame(spark, CHILDREN, "key string, value int"))), "key"
+        )
     assert actual == Counter(
         (key, *page)
         for key in ("hot", "copies", "few", "orphan")
@@ -86,10 +98,15 @@ def test_collect_equals_brute_force(spark, task_limit):
 
 @pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies"])
 def test_no_task_collects_a_crowded_key_alone(spark, value):
-    children = spark.range(0, 8000, numPartitions=16).selectExpr("'hot' AS key", f"{value} AS value")
+    children = spark.range(0, 8000, numPartitions=16).selectExpr(
+        "'hot' AS key", f"{value} AS value"
+    )
     with session_settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        pages = Nesting("key", "items", F.col("value"), page_size=10, task_limit=100).collect(children)
-        per_task = records(pages.groupBy(F.spark_partition_id()).agg(F.sum(F.size("items")).alias("n")))
+        nesting = Nesting("key", "items", F.col("value"), page_size=10, task_limit=100)
+        pages = nesting.collect(children)
+        per_task = records(
+            pages.groupBy(F.spark_partition_id()).agg(F.sum(F.size("items")).alias("n"))
+        )
     assert sum(row["n"] for row in per_task) == 8000
     assert max(row["n"] for row in per_task) < 2000
 
@@ -108,7 +125,9 @@ def test_number_rows_counts_through_each_key_in_order(spark):
     expected = Counter()
     for key in (True, False):
         values = sorted(n // 7 for n in range(900) if (n % 3 == 0) == key)
-        expected.update((key, value, position, len(values)) for position, value in enumerate(values))
+        expected.update(
+            (key, value, position, len(values)) for position, value in enumerate(values)
+        )
     assert actual == expected
 
 

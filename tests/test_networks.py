@@ -8,10 +8,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from accountwire.operators.components import connected_components
+from accountwire.operators.components import connected_components, local_pieces
 from accountwire.operators.distances import nearest_sources
 from accountwire.queries import customers, portfolio
-from tests.support import bag, frame, table_rows
+from tests.support import bag, frame, session_settings, table_rows
 
 
 def groups_of(nodes, edges):
@@ -59,7 +59,9 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, task_edges):
     edges = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(600)]
     edges += [("hub", f"spoke{n}") for n in range(400)] + [("", "𠮷"), ("loop", "loop")] * 30
     edges += [(f"n{rng.randrange(500)}", f"n{rng.randrange(500)}") for _ in range(260)]
-    labels = connected_components(frame(spark, edges, "src string, dst string").repartition(6), task_edges)
+    labels = connected_components(
+        frame(spark, edges, "src string, dst string").repartition(6), task_edges
+    )
     members = defaultdict(list)
     for (node, component), copies in bag(labels).items():
         members[component] += [node] * copies
@@ -67,12 +69,26 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, task_edges):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_task_gives_the_same_pieces_whatever_the_order_of_its_edges(spark):
+    """A task that is run again, after its executor was lost, may get its rows in another order."""
+    edges = [(f"n{n}", f"n{n + 1}") for n in range(200)]
+
+    def pieces(seed):
+        shuffled = random.Random(seed).sample(edges, len(edges))
+        return bag(local_pieces(frame(spark, shuffled, "src string, dst string").coalesce(1), 20))
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert pieces(1) == pieces(2)
+
+
 @pytest.mark.parametrize("task_rows", [70, 100_000])
 def test_nearest_sources_through_hubs_chains_and_ties(spark, task_rows):
     rng = random.Random(3)
     memberships = [(f"n{rng.randrange(60)}", f"l{rng.randrange(50)}") for _ in range(90)]
     for chain, length in enumerate([30, 25, 20, 38, 12]):
-        memberships += [(f"c{chain}-{n + end:02}", f"c{chain}-{n}") for n in range(length) for end in (0, 1)]
+        memberships += [
+            (f"c{chain}-{n + end:02}", f"c{chain}-{n}") for n in range(length) for end in (0, 1)
+        ]
     memberships += [(f"spoke{n}", "hub") for n in range(40)] + [("n1", "hub"), ("n1", "hub")]
     sources = ["n1", "n2", "alone", "c0-00", "c0-30", "c1-00", "c2-20", "c3-00"]
     actual = nearest_sources(
@@ -81,20 +97,26 @@ def test_nearest_sources_through_hubs_chains_and_ties(spark, task_rows):
         task_rows,
     )
     expected = nearest_of(memberships, sources)
-    assert bag(actual, "node", "hops", "source") == Counter((node, *best) for node, best in expected.items())
+    assert bag(actual, "node", "hops", "source") == Counter(
+        (node, *best) for node, best in expected.items()
+    )
     assert expected["c0-15"] == (15, "c0-00") and "c4-00" not in expected
 
 
 def known_relations(data_dir):
     ids = {row["account_id"] for row in table_rows(data_dir, "accounts")} - {None}
     relations = table_rows(data_dir, "parties")
-    return ids, [row for row in relations if row["account_id"] in ids and row["party_id"] is not None]
+    return ids, [
+        row for row in relations if row["account_id"] in ids and row["party_id"] is not None
+    ]
 
 
 def test_linked_account_groups(spark, data_dir):
     ids, relations = known_relations(data_dir)
     expected = Counter()
-    for group in groups_of(ids, [(row["account_id"], ("party", row["party_id"])) for row in relations]):
+    for group in groups_of(
+        ids, [(row["account_id"], ("party", row["party_id"])) for row in relations]
+    ):
         accounts = group & ids
         expected.update((one, min(accounts), len(accounts), len(group - ids)) for one in accounts)
     assert bag(portfolio.linked_account_groups(spark, data_dir)) == expected
@@ -127,5 +149,7 @@ def test_customer_identity_clusters(spark, data_dir):
                 ties.append((party, (tax_id,)))
             ties += [(party, (title, code)) for code in codes[party] if title and code]
     clusters = [group & holders for group in groups_of(holders, ties)]
-    expected = Counter((party, min(cluster), len(cluster)) for cluster in clusters for party in cluster)
+    expected = Counter(
+        (party, min(cluster), len(cluster)) for cluster in clusters for party in cluster
+    )
     assert bag(customers.customer_identity_clusters(spark, data_dir)) == expected

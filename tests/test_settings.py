@@ -19,7 +19,9 @@ SECRETS = {"KAFKA_API_KEY": "made-up-key", "KAFKA_API_SECRET": 'made"up\\secret'
 
 def test_a_local_environment_needs_no_credentials():
     local = load_environment(EXAMPLE, "LOCAL", {})
-    assert (local.database, local.csv_root, local.topic) == ("", "data/input", FolderTopic("data/topic"))
+    assert (local.database, local.csv_root, local.topic) == (
+        "", "data/input", FolderTopic("data/topic")
+    )
 
 
 def test_kafka_options_come_from_settings_and_secrets():
@@ -30,8 +32,8 @@ def test_kafka_options_come_from_settings_and_secrets():
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
         "kafka.client.dns.lookup": "use_all_dns_ips",
-        "kafka.sasl.jaas.config": "org.apache.kafka.common.security.plain.PlainLoginModule required "
-        'username="made-up-key" password="made\\"up\\\\secret";',
+        "kafka.sasl.jaas.config": "org.apache.kafka.common.security.plain.PlainLoginModule "
+        'required username="made-up-key" password="made\\"up\\\\secret";',
     }
     assert "made" not in repr(qa)
 
@@ -60,8 +62,12 @@ def test_unknown_environments_and_missing_credentials_are_refused():
 
 def test_sending_hands_records_and_options_to_the_kafka_connector(spark, monkeypatch):
     calls = {}
-    monkeypatch.setattr(DataFrameWriter, "format", lambda writer, name: calls.update(format=name) or writer)
-    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: calls.update(options) or writer)
+    monkeypatch.setattr(
+        DataFrameWriter, "format", lambda writer, name: calls.update(format=name) or writer
+    )
+    monkeypatch.setattr(
+        DataFrameWriter, "options", lambda writer, **options: calls.update(options) or writer
+    )
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: calls.update(rows=bag(writer._df)))
     topic = KafkaTopic("contracts", {"bootstrap.servers": "broker.invalid:9092"})
     topic.send(frame(spark, [("1", "{}"), ("2", None)], MESSAGES), "batch")
@@ -72,7 +78,9 @@ def test_sending_hands_records_and_options_to_the_kafka_connector(spark, monkeyp
     }
 
 
-@pytest.mark.parametrize("argv", [[], ["publish"], ["publish", "local"], ["publish", "local", "2025-13-01"]])
+@pytest.mark.parametrize(
+    "argv", [[], ["publish"], ["publish", "local"], ["publish", "local", "2025-13-01"]]
+)
 def test_missing_or_invalid_arguments_are_refused(argv):
     with pytest.raises(SystemExit) as refusal:
         cli.main(argv)
@@ -85,18 +93,39 @@ def config(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *args: spark)
     cli.main(["generate", "30", "2025-06-30", str(tmp_path / "input")])
     path = tmp_path / "environments.toml"
-    path.write_text(f'[local]\ncsv_root = "{tmp_path}/input"\ntopic.folder = "{tmp_path}/topic"\n')
+    path.write_text(f"""
+        [local]
+        csv_root = "{tmp_path}/input"
+        topic.folder = "{tmp_path}/topic"
+        event_type = "Other"
+    """)
     return str(path)
 
 
-def test_a_run_with_an_outbox_publishes_its_load_date_once(spark, config, tmp_path, capsys, monkeypatch):
+def test_a_run_with_an_outbox_publishes_its_load_date_once(
+    spark, config, tmp_path, capsys, monkeypatch
+):
     monkeypatch.setenv(cli.MASK_SECRET_VARIABLE, "made-up-secret")
     for _ in range(2):
-        cli.main(["publish", "local", "2025-06-30", "--config", config, "--mask", "--outbox", str(tmp_path / "out")])
+        cli.main(
+            [
+                "publish",
+                "local",
+                "2025-06-30",
+                "--config",
+                config,
+                "--mask",
+                "--outbox",
+                str(tmp_path / "out"),
+            ]
+        )
     assert capsys.readouterr().out.startswith("run-")
     published = records(open_messages(FolderTopic(str(tmp_path / "topic")).read(spark)))
     assert len(published) == 30
-    assert all('"taxId":"****' in row["payload"] and "addressLine1" not in row["payload"] for row in published)
+    assert all(
+        '"taxId":"****' in row["payload"] and "addressLine1" not in row["payload"]
+        for row in published
+    )
 
 
 def test_a_malformed_record_ends_the_run_before_anything_is_published(config, tmp_path):
@@ -106,9 +135,23 @@ def test_a_malformed_record_ends_the_run_before_anything_is_published(config, tm
     assert not (tmp_path / "topic").exists()
 
 
+def test_changes_between_two_load_dates_from_the_command_line(spark, config, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no accounts of load date 2025-07-07"):
+        cli.main(["changes", "local", "2025-06-30", "2025-07-07", "--config", config])
+    assert not (tmp_path / "topic").exists()
+
+    (tmp_path / "input" / "accounts" / "later.csv").write_text("header\n2025-07-07,1,new,,,,,,,,\n")
+    cli.main(["changes", "local", "2025-06-30", "2025-07-07", "--config", config])
+    assert capsys.readouterr().out == "DELETE: 30\nINSERT: 1\n"
+    published = open_messages(FolderTopic(str(tmp_path / "topic")).read(spark))
+    assert bag(published, "event_type") == {(None,): 30, ("Other",): 1}
+
+
 def test_backfill_and_queries_from_the_command_line(spark, config, tmp_path, capsys, awkward_dir):
     cli.main(["backfill", "local", str(tmp_path / "archive"), "--config", config])
     assert capsys.readouterr().out == "2025-06-30\n"
+    archived = open_messages(spark.read.parquet(str(tmp_path / "archive")))
+    assert bag(archived, "event_type") == {("Other",): 30}
     cli.main(["query", "active_account_count", awkward_dir, "--output", str(tmp_path / "count")])
     assert spark.read.parquet(str(tmp_path / "count")).columns == ["active_rows", "all_rows"]
     cli.main(["list"])

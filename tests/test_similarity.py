@@ -15,7 +15,9 @@ from tests.support import bag, frame, table_rows
 
 
 def all_similar_pairs(texts, threshold):
-    grams = {text: {text[n : n + 3] for n in range(len(text) - 2)} for text in texts if len(text) >= 3}
+    grams = {
+        text: {text[n : n + 3] for n in range(len(text) - 2)} for text in texts if len(text) >= 3
+    }
     scored = (
         (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b]))
         for a, b in itertools.combinations(sorted(grams), 2)
@@ -50,15 +52,19 @@ def test_pairs_are_exact_and_nearly_complete(spark, threshold, bucket_limit):
 
 def test_splitting_crowded_buckets_loses_no_pair(spark):
     rows = frame(spark, [(text,) for text in texts_with_boilerplate()], "text string")
-    assert bag(similar_pairs(rows, 0.8, bucket_limit=1)) == bag(similar_pairs(rows, 0.8, bucket_limit=10**6))
+    assert bag(similar_pairs(rows, 0.8, bucket_limit=1)) == bag(
+        similar_pairs(rows, 0.8, bucket_limit=10**6)
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_similar_account_titles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     titles = {
-        re.sub("[A-Z]", lambda letter: letter[0].lower(), re.sub(" +", " ", row["legal_title_1"])).strip(" ")
+        re.sub(" +", " ", row["legal_title_1"]).strip(" ").encode().lower().decode()
         for row in table_rows(data_dir, "accounts")
         if row["legal_title_1"] is not None
     }
-    assert_exact_and_nearly_complete(bag(similar_account_titles(spark, data_dir)), all_similar_pairs(titles, 0.8))
+    assert_exact_and_nearly_complete(
+        bag(similar_account_titles(spark, data_dir)), all_similar_pairs(titles, 0.8)
+    )

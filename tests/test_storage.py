@@ -64,7 +64,10 @@ def test_merges_match_a_dict_across_snapshots(spark, tmp_path):
         table.merge(frame(spark, changes, "key string, value int, _deleted boolean"), version)
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert bag(table.read()) == Counter(row for row in expected.items() if row[1] is not None)
-    assert all("=5" in str(file) or "=6" in str(file) or "=7" in str(file) for file in files_of(table.read()))
+    assert all(
+        "=5" in str(file) or "=6" in str(file) or "=7" in str(file)
+        for file in files_of(table.read())
+    )
 
 
 def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, tmp_path):

@@ -27,7 +27,7 @@ PARTS = 3
 
 
 def forget_last_commit(root: Path) -> None:
-    """Leave the checkpoint as after a crash between writing a batch and recording that it is done."""
+    """Leave the checkpoint as after a crash between writing a batch and recording it as done."""
     commits = root / "checkpoint" / "commits"
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for path in (commits / str(last), commits / f".{last}.crc"):
@@ -61,14 +61,20 @@ def replay(spark, tmp_path, data_dir, tables, new_job, combine=lambda source: so
     ],
     ids=["latest contracts", "hourly volume", "unique events", "change log"],
 )
-def test_order_batches_and_crashes_do_not_matter(spark, tmp_path, awkward_dir, job, table, statement):
+def test_order_batches_and_crashes_do_not_matter(
+    spark, tmp_path, awkward_dir, job, table, statement
+):
     assert_matches_sql(replay(spark, tmp_path, awkward_dir, [table], job), awkward_dir, statement)
 
 
 def test_landed_records_are_each_stored_once(spark, tmp_path, awkward_dir):
     totals = replay(spark, tmp_path, awkward_dir, ["landing_lines"], LandingIngest)
     assert_matches_sql(totals, awkward_dir, streams_sql.DELIVERY_TOTALS_SQL)
-    job, position = LandingIngest(spark, str(tmp_path / "job")), ["delivery_date", "file_name", "line_no"]
+    job, position = LandingIngest(spark, str(tmp_path / "job")), [
+        "delivery_date",
+        "file_name",
+        "line_no",
+    ]
     assert set(bag(job.tables["accounts"].read(), *position).values()) == {1}
     lines = spark.read.parquet(f"{awkward_dir}/landing_lines.parquet")
     assert not bag(job.quarantine.read(), *lines.columns) - bag(lines)
@@ -76,7 +82,9 @@ def test_landed_records_are_each_stored_once(spark, tmp_path, awkward_dir):
 
 def test_relations_find_addresses_that_come_earlier_or_later(spark, tmp_path, awkward_dir):
     tables = ["party_history", "address_history"]
-    matched = replay(spark, tmp_path, awkward_dir, tables, RelationAddressMatcher, RelationAddressMatcher.source)
+    matched = replay(
+        spark, tmp_path, awkward_dir, tables, RelationAddressMatcher, RelationAddressMatcher.source
+    )
     assert_matches_sql(matched, awkward_dir, streams_sql.MATCHED_RELATIONS_SQL)
 
 

@@ -23,7 +23,9 @@ def assert_shares(values, shares):
     counts = Counter(values)
     assert set(counts) == set(shares)
     for value, share in shares.items():
-        assert abs(counts[value] / counts.total() - share) <= 5 * math.sqrt(share * (1 - share) / counts.total())
+        assert abs(counts[value] / counts.total() - share) <= 5 * math.sqrt(
+            share * (1 - share) / counts.total()
+        )
 
 
 def assert_uniform(values, options):
@@ -61,17 +63,22 @@ def test_accounts(spark, large_dir, size):
     assert all(re.fullmatch("[A-Z]{4}[0-9]{14}", tax_id) for tax_id in rows["tax_id"])
     branches = dict(zip(rows["branch_code"], rows["country"]))
     assert len(set(zip(rows["branch_code"], rows["country"]))) == len(branches) == 19
-    assert {len(code) for code in branches} == {8} and set(branches.values()) == set(schemas.COUNTRIES)
+    assert {len(code) for code in branches} == {8}
+    assert set(branches.values()) == set(schemas.COUNTRIES)
     assert_uniform(rows["branch_code"], branches)
 
 
 def test_relations(spark, large_dir, size):
-    rows = sorted(records(synthetic.generate_relations(spark, large_dir)), key=lambda row: row["party_id"])
+    rows = sorted(
+        records(synthetic.generate_relations(spark, large_dir)), key=lambda row: row["party_id"]
+    )
     holders, secondaries = rows[:size], rows[size:]
     assert [(row["account_id"], row["party_id"], row["relation_type"]) for row in holders] == [
         (*pair, "F-N") for pair in zip(ids(ACCOUNT_BASE, size), ids(PARTY_BASE, size))
     ]
-    assert [row["party_id"] for row in secondaries] == ids(PARTY_BASE + size + 1, (size + 1) // 3 - 1)
+    assert [row["party_id"] for row in secondaries] == ids(
+        PARTY_BASE + size + 1, (size + 1) // 3 - 1
+    )
     assert {row["relation_type"] for row in secondaries} == {"F-S"}
     assert_spread([int(row["account_id"]) - ACCOUNT_BASE for row in secondaries], 1, size + 1)
     assert_spread([row["relation_start_date"] for row in rows], FIRST_START, LAST_START)
@@ -82,7 +89,9 @@ def test_addresses(spark, large_dir, size):
     assert sorted(rows["party_id"]) == ids(PARTY_BASE, size)
     assert all(all(values) for values in rows.values())
     assert all(re.fullmatch(r"[1-9]\d* \w+ \w+", line) for line in rows["address_line_1"])
-    assert_uniform([code[0] for code in rows["postal_code"] if re.fullmatch(r"\d{5}", code)], "0123456789")
+    assert_uniform(
+        [code[0] for code in rows["postal_code"] if re.fullmatch(r"\d{5}", code)], "0123456789"
+    )
     assert_uniform(rows["country_of_address"], schemas.COUNTRIES)
     assert_spread(rows["address_start_date"], FIRST_START.date(), LAST_START.date())
 
@@ -103,7 +112,9 @@ def test_rows_depend_on_the_seed_and_not_on_the_division_of_work(spark):
 
 
 def test_the_load_test_publishes_every_secondary_party_of_a_real_account(spark, sample_dir):
-    accounts = {row["account_id"] for row in records(synthetic.generate_accounts(spark, sample_dir))}
+    accounts = {
+        row["account_id"] for row in records(synthetic.generate_accounts(spark, sample_dir))
+    }
     relations = records(synthetic.generate_relations(spark, sample_dir))
     secondaries = Counter(row["account_id"] for row in relations if row["relation_type"] == "F-S")
     published = bag(synthetic.generate_and_publish(spark, sample_dir), "msg_key", "secondary_count")

@@ -24,7 +24,13 @@ NOON = at("2025-03-03T12:00:00Z")
 def log(spark, *messages):
     """Messages of ``(key, value)``, a day apart; a dict is sent as JSON."""
     rows = [
-        (offset, 0, NOON + timedelta(days=offset), key, json.dumps(value) if isinstance(value, dict) else value)
+        (
+            offset,
+            0,
+            NOON + timedelta(days=offset),
+            key,
+            json.dumps(value) if isinstance(value, dict) else value,
+        )
         for offset, (key, value) in enumerate(messages)
     ]
     return frame(spark, rows, TOPIC_MESSAGES)
@@ -37,21 +43,52 @@ def valid(key="1", event_id="id", **account):
 def as_retained(messages):
     """The library's own messages, as a topic would hold them."""
     return messages.selectExpr(
-        "key AS msg_key", "value AS msg_value", "0 AS msg_partition", "0L AS msg_offset", "now() AS msg_time"
+        "key AS msg_key",
+        "value AS msg_value",
+        "0 AS msg_partition",
+        "0L AS msg_offset",
+        "now() AS msg_time",
     )
 
 
 def test_declared_paths_reach_into_lists():
-    assert "payload.partyRelations[].partyAddress.newValue.addressCity" in set(layout.declared_paths())
+    city = "payload.partyRelations[].partyAddress.newValue.addressCity"
+    assert city in set(layout.declared_paths())
 
 
 def test_what_counts_as_one_complete_json_object(spark):
-    objects = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": "}]"}', '{"a": 1, "a": 2}', '{"_seal": "x"}']
-    others = ["", "7", "null", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", '{},0]', "{'a': 1}"]
-    others += ['{"a": 1,}', '{"a": NaN}', '{"a": "raw\ttab"}', '{"b": "raw\ttab"}', '{"b": [01]}', None]
+    objects = [
+        "{}",
+        ' {"a": [1, {"b": null}]}\r\n',
+        '{"a": "}]"}',
+        '{"a": 1, "a": 2}',
+        '{"_seal": "x"}',
+    ]
+    others = [
+        "",
+        "7",
+        "null",
+        "[{}]",
+        '{"a": 1',
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        '{},0]',
+        "{'a': 1}",
+    ]
+    others += [
+        '{"a": 1,}',
+        '{"a": NaN}',
+        '{"a": "raw\ttab"}',
+        '{"b": "raw\ttab"}',
+        '{"b": [01]}',
+        None,
+    ]
     others += ['{}],"items":[{},{}', '{}]} x', '{"b": "\\x"}', '"{}"']
     texts = frame(spark, [(text,) for text in objects + others], "text string")
-    assert {row.text for row in texts.where(parse_json_object(F.col("text"), schema_of(a=TEXT)).isNotNull()).collect()} == set(objects)
+    parsed = texts.where(parse_json_object(F.col("text"), schema_of(a=TEXT)).isNotNull())
+    assert {row.text for row in parsed.collect()} == set(objects)
 
 
 def test_each_status_and_the_quarantine(spark, tmp_path):
@@ -74,7 +111,9 @@ def test_each_status_and_the_quarantine(spark, tmp_path):
     ]
     messages = log(spark, *(case[:2] for case in cases))
     verdicts = validate_topic(messages, str(tmp_path))
-    assert sorted(bag(verdicts, "msg_offset", "status")) == [(n, case[2]) for n, case in enumerate(cases)]
+    assert sorted(bag(verdicts, "msg_offset", "status")) == [
+        (n, case[2]) for n, case in enumerate(cases)
+    ]
     quarantined = spark.read.parquet(str(tmp_path))
     assert bag(quarantined, *messages.columns) == bag(messages.where("msg_offset > 2"))
 
@@ -93,8 +132,11 @@ def test_an_unreadable_field_spoils_no_other(spark):
 
 def test_redeliveries_are_told_from_payloads_sent_again(spark):
     reordered = json.dumps(valid(event_id="b"), sort_keys=True, indent=2)
-    messages = log(spark, ("1", valid()), ("1", valid()), ("1", reordered), ("2", valid(event_id="c")))
-    assert sorted(bag(topic.duplicate_audit(messages), "sent_date", "fresh", "redelivered", "resent")) == [
+    messages = log(
+        spark, ("1", valid()), ("1", valid()), ("1", reordered), ("2", valid(event_id="c"))
+    )
+    audit = topic.duplicate_audit(messages)
+    assert sorted(bag(audit, "sent_date", "fresh", "redelivered", "resent")) == [
         (date(2025, 3, 3), 1, 0, 0),
         (date(2025, 3, 4), 0, 1, 0),
         (date(2025, 3, 5), 0, 0, 1),
@@ -131,14 +173,20 @@ def test_after_a_repair_nothing_is_left_to_repair(spark, tmp_path, awkward_dir):
 def test_comparison_ignores_order_and_offsets_but_counts_repeats(spark):
     account = {"account_id": "1", "account_start_date": at("2020-01-01T00:00:00.000900Z")}
     first, second = ({"account_id": "1", "party_id": party} for party in "ab")
-    published = log(spark, ("1", awkward.event("1", awkward.payload(account, [second, first], [], 5.5), "id")))
+    published = log(
+        spark, ("1", awkward.event("1", awkward.payload(account, [second, first], [], 5.5), "id"))
+    )
 
     def verdict(*relations, **changes):
         tables = extract(spark, [{**account, **changes}], relations)
-        return list(bag(regression.compare_with_published(tables, published), "status", "differing_fields"))
+        return list(
+            bag(regression.compare_with_published(tables, published), "status", "differing_fields")
+        )
 
     assert verdict(first, second) == [("same", None)]
-    assert verdict(first, second, second, tax_id="") == [("different", "taxIdentifier,partyRelations")]
+    assert verdict(first, second, second, tax_id="") == [
+        ("different", "taxIdentifier,partyRelations")
+    ]
 
 
 def test_each_message_is_parsed_once(spark, sample_dir):
