@@ -1,4 +1,4 @@
-"""Jobs that leave a data set behind: stored documents, test subsets and checked topics."""
+"""Jobs that leave a data set behind: event bodies, test subsets and quarantined messages."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.functions.json_text import to_json_text
+from accountwire.jobs.publish import new_run_id
 from accountwire.operators.joins import skew_join
 from accountwire.plans import topic
 from accountwire.plans.contracts import contract_events
-from accountwire.schemas import Extract
+from accountwire.schemas import FEEDS, Extract
 from accountwire.sinks.files import write_json_lines
-from accountwire.sinks.tables import store, write_complete
-from accountwire.sources.tables import table_path
+from accountwire.sinks.tables import set_aside
+from accountwire.sources.tables import read_table, table_path
 from accountwire.storage import materialize
 
 
@@ -31,26 +32,31 @@ def write_linked_subset(extract: Extract, data_dir: str, digest_prefix: str = "0
 
     An account is in the sample if the hexadecimal MD5 digest of its id starts with the prefix, so
     each digit of the prefix makes the sample sixteen times smaller. Returns the stored tables.
+    ``data_dir`` must not have them yet, so that a sample can never replace real data.
     """
 
-    def store_reached(feed: str, table: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-        reached = skew_join(table, owners.select(key).distinct(), [key], "semi")
-        return store(reached.select(table.columns), table_path(data_dir, feed))
+    def store(feed: str, rows: DataFrame) -> DataFrame:
+        rows.select(FEEDS[feed].names).write.parquet(table_path(data_dir, feed))
+        return read_table(rows.sparkSession, data_dir, feed)
+
+    def reached(table: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+        return skew_join(table, owners.select(key).distinct(), [key], "semi")
 
     is_chosen = F.md5("account_id").startswith(digest_prefix)
-    accounts = store(extract.accounts.where(is_chosen), table_path(data_dir, "accounts"))
-    relations = store_reached("parties", extract.relations.where(is_chosen), accounts, "account_id")
-    addresses = store_reached("party_address", extract.addresses, relations, "party_id")
+    accounts = store("accounts", extract.accounts.where(is_chosen))
+    candidates = extract.relations.where(is_chosen)
+    relations = store("parties", reached(candidates, accounts, "account_id"))
+    addresses = store("party_address", reached(extract.addresses, relations, "party_id"))
     return Extract(accounts, relations, addresses)
 
 
 def validate_topic(messages: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Set the messages that break the layout aside, raw and with the reason.
+    """Add the messages that break the layout to a quarantine, raw and with the reason.
 
     Returns the partition, offset and ``status`` of every message.
     """
     is_bad = ~F.col("status").isin(topic.VALID, topic.TOMBSTONE)
     judged = topic.with_status(messages)
     verdicts = materialize(judged.withColumn("msg_value", F.when(is_bad, F.col("msg_value"))))
-    write_complete(verdicts.where(is_bad), quarantine_dir)
+    set_aside(verdicts.where(is_bad), quarantine_dir, new_run_id())
     return verdicts.select("msg_partition", "msg_offset", "status")

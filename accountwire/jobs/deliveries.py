@@ -22,7 +22,7 @@ from accountwire.sinks.tables import KeyedTable, replace_partitions
 from accountwire.sinks.topics import Topic
 from accountwire.sources.csv_files import MalformedRecords
 from accountwire.sources.records import DIALECT, header_line
-from accountwire.storage import materialize, scratch_scope
+from accountwire.storage import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ class DeliveryRun:
 
 
 def lay_out_delivery(lines: DataFrame, delivery_date: date, root: str) -> None:
-    """Write a delivery's records, verbatim, as the three CSV folders that the main job reads.
+    """Write a delivery's records, verbatim, as three new CSV folders for the main job.
 
     Every part file starts with the feed's header, however the records fall into files.
     """
@@ -55,18 +55,20 @@ def lay_out_delivery(lines: DataFrame, delivery_date: date, root: str) -> None:
     text = F.regexp_replace("line_text", r"\A[\x00-\x20]+\z", '"$0"')
     for feed, schema in FEEDS.items():
         verbatim = delivered.where(F.col("feed") == feed).select(text.alias(header_line(schema)))
-        verbatim.write.mode("overwrite").options(**_WHOLE_LINES, header=True).csv(f"{root}/{feed}")
+        verbatim.write.options(**_WHOLE_LINES, header=True).csv(f"{root}/{feed}")
 
 
-def publish_deliveries(lines: DataFrame, csv_root: str, topic: Topic) -> list[DeliveryRun]:
+def publish_deliveries(lines: DataFrame, topic: Topic) -> list[DeliveryRun]:
     """Run the main job once per delivery. A malformed record fails its own run and no other."""
     spark = lines.sparkSession
 
     def run(day: date) -> DeliveryRun:
-        environment = Environment("delivery", topic, csv_root=f"{csv_root}/{day}")
-        lay_out_delivery(lines, day, environment.csv_root)
         try:
-            return DeliveryRun(day, run_id=run_feed(spark, environment, day))
+            with scratch_scope(spark):
+                root = scratch_folder(spark, "delivery")
+                lay_out_delivery(lines, day, root)
+                run_id = run_feed(spark, Environment("delivery", topic, csv_root=root), day)
+            return DeliveryRun(day, run_id=run_id)
         except MalformedRecords as error:
             log.warning("The delivery of %s was not published. %s", day, error)
             return DeliveryRun(day, failure=str(error))
@@ -84,18 +86,20 @@ class LandingArea:
     def load(self, lines: DataFrame) -> None:
         """Load whole deliveries, in place of what earlier loads of the same deliveries left."""
         deliveries = distinct_dates(lines, "delivery_date")
-        judged = {feed: landing.judged_records(lines, feed) for feed in FEEDS}
         is_loaded = F.col("status") == landing.LOADED
-        tables = {feed: records.where(is_loaded) for feed, records in judged.items()}
-        tables[QUARANTINE] = union_all(
-            records.where(~is_loaded).select(QUARANTINED.names) for records in judged.values()
-        )
 
-        def write(name: str) -> None:
-            rows = tables[name].select(self._schema(name).names)
+        def write(table: tuple[str, DataFrame]) -> None:
+            name, rows = table
+            rows = rows.select(self._schema(name).names)
             replace_partitions(rows, f"{self.root}/{name}", "delivery_date", deliveries)
 
-        map_concurrently(self.spark, write, tables)
+        with scratch_scope(self.spark):
+            judged = landing.judged_records(lines)
+            tables = {feed: records.where(is_loaded) for feed, records in judged.items()}
+            tables[QUARANTINE] = union_all(
+                records.where(~is_loaded).select(QUARANTINED.names) for records in judged.values()
+            )
+            map_concurrently(self.spark, write, tables.items())
 
     def read(self, name: str) -> DataFrame:
         """The loaded records of a feed, or the ``quarantine``, each with its file and line."""

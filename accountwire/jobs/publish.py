@@ -20,7 +20,7 @@ from accountwire.operators.nesting import LARGEST_PAGE
 from accountwire.plans import changes, contracts, regression
 from accountwire.schemas import Extract
 from accountwire.settings import Environment
-from accountwire.sinks.tables import write_complete
+from accountwire.sinks.tables import set_aside
 from accountwire.sinks.topics import Topic
 from accountwire.sources.csv_files import load_csv_extract
 from accountwire.sources.tables import read_catalog_extract
@@ -173,7 +173,7 @@ def _with_totals_over_pages(pages: DataFrame) -> DataFrame:
         # Joining two lists replaces a closing and an opening bracket by one comma.
         F.expr("sum(list_bytes) - count(*) + 1 AS all_list_bytes"),
     )
-    return skew_join(pages, totals, ["key"], "left").withColumns(
+    return skew_join(pages, materialize(totals), ["key"], "left").withColumns(
         {
             "element_count": F.coalesce("all_elements", "element_count"),
             "payload_bytes": F.expr("payload_bytes + coalesce(all_list_bytes - list_bytes, 0)"),
@@ -210,7 +210,8 @@ def publish_within_limit(
 
     fits = F.col("payload_bytes") <= limit
     oversize = pages.where(~fits).select("key", "value", "page_no", "page_count", "payload_bytes")
-    write_complete(oversize, oversize_dir)
-    topic.send(pages.where(fits), new_run_id())
+    run_id = new_run_id()
+    set_aside(oversize, oversize_dir, run_id)
+    topic.send(pages.where(fits), run_id)
     route = F.when(fits, "topic").otherwise("oversize").alias("route")
     return pages.where("page_no = 1").select("key", "element_count", "payload_bytes", route)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.schemas import FEEDS
 from accountwire.sources.records import header_line, parse_lines
+from accountwire.storage import materialize
 
 FILE = ["delivery_date", "feed", "file_name"]
 LINE = [*FILE, "line_no"]
@@ -20,8 +21,11 @@ def is_record() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def _is_right_header(feed: str) -> Column:
-    return (F.col("line_no") == 1) & (F.col("line_text") == header_line(FEEDS[feed]))
+def _is_right_header() -> Column:
+    declared = [
+        F.when(F.col("feed") == feed, header_line(schema)) for feed, schema in FEEDS.items()
+    ]
+    return (F.col("line_no") == 1) & (F.col("line_text") == F.coalesce(*declared))
 
 
 def records(lines: DataFrame, feed: str) -> DataFrame:
@@ -29,17 +33,20 @@ def records(lines: DataFrame, feed: str) -> DataFrame:
     return parse_lines(lines.where((F.col("feed") == feed) & is_record()), "line_text", FEEDS[feed])
 
 
-def judged_records(lines: DataFrame, feed: str) -> DataFrame:
-    """:func:`records` with a ``status``. Nothing is loaded from a file whose header is wrong."""
-    good_files = lines.where((F.col("feed") == feed) & _is_right_header(feed)).select(FILE)
-    headed = skew_join(lines, good_files.withColumn("header_ok", F.lit(True)), FILE, "left")
-    headless = F.isnull("header_ok")
-    return records(headed, feed).withColumns(
-        {
-            "status": F.when(headless, BAD_HEADER).otherwise(F.coalesce("problem", F.lit(LOADED))),
-            "bad_column": F.when(~headless, F.col("bad_column")),
-        }
-    )
+def judged_records(lines: DataFrame) -> dict[str, DataFrame]:
+    """Each feed's :func:`records` with a ``status``. A file without its header loads nothing.
+
+    Such files are listed first. They are normally few, which Spark can see from the stored list,
+    so it joins them to the lines without shuffling those.
+    """
+    files = lines.groupBy(FILE).agg((~F.bool_or(_is_right_header())).alias("is_headless"))
+    marked = skew_join(lines, materialize(files.where("is_headless")), FILE, "left")
+    is_headless = F.isnotnull("is_headless")
+    verdict = {
+        "status": F.when(is_headless, BAD_HEADER).otherwise(F.coalesce("problem", F.lit(LOADED))),
+        "bad_column": F.when(~is_headless, F.col("bad_column")),
+    }
+    return {feed: records(marked, feed).withColumns(verdict) for feed in FEEDS}
 
 
 def strict_check(lines: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def strict_check(lines: DataFrame) -> DataFrame:
             *FILE,
             is_record().alias("is_record"),
             F.when(is_record() & F.isnotnull("problem"), F.col("line_no")).alias("bad_line"),
-            _is_right_header(feed).alias("is_header"),
+            _is_right_header().alias("is_header"),
         )
 
     files = union_all(map(findings, FEEDS)).groupBy(FILE).agg(

@@ -15,6 +15,7 @@ from accountwire.operators.latest import most_frequent, without_null_keys
 from accountwire.plans.contracts import RELATION_KEY
 from accountwire.schemas import FIRST_NAMED, INSTANT, TEXT, Extract
 from accountwire.sources.events import new_value, payload_part, relation_list
+from accountwire.storage import materialize
 
 INTENDED_KEYS = {"accounts": ["account_id"], "parties": RELATION_KEY, "party_address": ["party_id"]}
 
@@ -74,12 +75,14 @@ def duplicate_keys(extract: Extract) -> DataFrame:
     def repeats(feed: str, table: DataFrame) -> DataFrame:
         key = INTENDED_KEYS[feed]
         values = [name for name in table.columns if name not in (*key, "load_date")]
-        counts = without_null_keys(table, key).groupBy(key).agg(
+        # Few keys repeat, so they are found first and only their rows are compared.
+        repeated = without_null_keys(table, key).groupBy(key).count().where("count > 1")
+        counts = skew_join(table, repeated, key, "semi").groupBy(key).agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.struct(*values)).alias("variants"),
             F.count_distinct("load_date").alias("load_dates"),
         )
-        return counts.where("row_count > 1").withColumn("table_name", F.lit(feed))
+        return counts.withColumn("table_name", F.lit(feed))
 
     return union_all(repeats(*feed) for feed in extract.feeds()).select(
         "table_name", *RELATION_KEY, "row_count", "variants", "load_dates"
@@ -202,7 +205,9 @@ def account_rule_violations(accounts: DataFrame) -> DataFrame:
     checked = accounts.select(
         "load_date", "account_id", "branch_code", "country", F.array(*broken).alias("broken")
     )
-    usual = most_frequent(accounts, ["branch_code"], "country").toDF("branch_code", "usual_country")
+    # Once the branches are stored, Spark can see that they are few and need not shuffle accounts.
+    usual = materialize(most_frequent(accounts, ["branch_code"], "country"))
+    usual = usual.toDF("branch_code", "usual_country")
     abroad = F.when(F.col("country") != F.col("usual_country"), "branch_country")
     rules = F.explode(F.array_compact(F.array_append("broken", abroad))).alias("rule_name")
     in_branches = skew_join(checked, usual, ["branch_code"], "left")

@@ -76,8 +76,7 @@ def publish_contracts_for_load_date(
 def publish_contracts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on each delivery's CSV files. A malformed record fails its whole run."""
     topic = scratch_topic(spark)
-    lines = read_table(spark, data_dir, "landing_lines")
-    deliveries.publish_deliveries(lines, scratch_folder(spark, "deliveries"), topic)
+    deliveries.publish_deliveries(read_table(spark, data_dir, "landing_lines"), topic)
     return open_messages(topic.read(spark)).select(
         publish.batch_load_date().alias("delivery_date"), "msg_key", "event_id", "payload"
     )

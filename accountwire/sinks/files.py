@@ -40,10 +40,10 @@ def write_csv_extract(extract: Extract, root: str, single_file: bool = False) ->
 
 
 def write_json_lines(df: DataFrame, text: str, path: str) -> None:
-    """Replace ``path`` with the non-null JSON texts of a column, one per line.
+    """Write the non-null JSON texts of a column to the new folder ``path``, one per line.
 
     A raw line break becomes a tab. Like a line break, a tab is allowed between JSON tokens and
     forbidden inside a string, so valid text keeps its value and broken text stays broken.
     """
     line = replace_line_breaks(text, "\t")
-    df.where(F.isnotnull(text)).select(line).write.mode("overwrite").text(path)
+    df.where(F.isnotnull(text)).select(line).write.text(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
 from accountwire.operators.latest import last_per_key
-from accountwire.schemas import LONG
+from accountwire.schemas import LONG, TEXT
 from accountwire.storage import exists, partition_values
 
 DELETED = "_deleted"
@@ -113,6 +113,11 @@ class BatchTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
+def set_aside(rows: DataFrame, path: str, run_id: str) -> None:
+    """Add rows to the folder at ``path`` as the batch ``run_id``, keeping those of other runs."""
+    BatchTable(rows.sparkSession, path, rows.schema, batch_type=TEXT).append(rows, run_id)
+
+
 class KeyedTable:
     """A table with one row per key, changed by numbered merges that insert, update and delete.
 

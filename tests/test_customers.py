@@ -9,10 +9,12 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from accountwire.functions.text import mask_all_but_last, standard_text
-from accountwire.plans.customers import resolve_customers
+from accountwire.plans.customers import clean_tax_id, resolve_customers
 from accountwire.queries import customers
+from accountwire.sources.tables import read_extract, read_history
 from tests.support import bag, extract, frame, records, table_rows
 
 
@@ -140,3 +142,23 @@ def test_every_party_belongs_to_exactly_one_record(spark, request, tables):
     assert sorted((row["customer_id"], row["party_count"]) for row in found) == [
         (group[0], len(group)) for group in groups
     ]
+
+
+def test_tax_ids_that_were_hidden_confirm_most_matches(spark, large_dir):
+    """One customer can be registered under two tax ids, so not every match can be confirmed."""
+
+    def blind(accounts):
+        return accounts.withColumn("tax_id", F.lit(None).cast("string"))
+
+    current, past = read_extract(spark, large_dir), read_history(spark, large_dir)
+    hidden = current._replace(accounts=blind(current.accounts))
+    crosswalk = resolve_customers(hidden, blind(past.accounts), past.addresses).crosswalk
+    held = current.relations.where("relation_type = 'F-N'").join(current.accounts, "account_id")
+    tax_ids = defaultdict(set)
+    for party_id, tax_id in bag(held.select("party_id", clean_tax_id().alias("tax_id")).dropna()):
+        tax_ids[party_id].add(tax_id)
+
+    matches = bag(crosswalk.where("party_id != customer_id"))
+    confirmed = [bool(tax_ids[a] & tax_ids[b]) for a, b in matches if tax_ids[a] and tax_ids[b]]
+    assert len(confirmed) > 200
+    assert sum(confirmed) / len(confirmed) > 0.5

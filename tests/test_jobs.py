@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from accountwire.jobs import datasets, publish
@@ -125,6 +126,13 @@ def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_pat
     )
 
 
+def test_oversize_events_of_earlier_runs_are_kept(spark, tmp_path):
+    for account_id in ("first", "second"):
+        tables = extract(spark, [{"account_id": account_id}])
+        publish.publish_within_limit(tables, FlakyBroker(), str(tmp_path), limit=10)
+    assert bag(spark.read.parquet(str(tmp_path)), "key") == {("first",): 1, ("second",): 1}
+
+
 def test_a_contract_that_is_gone_gets_a_tombstone(spark):
     old = extract(spark, [{"account_id": "gone"}, {"account_id": "same", "active_ind": 1}])
     new = extract(spark, [{"account_id": "same", "active_ind": 0}] * 2)
@@ -135,7 +143,7 @@ def test_a_contract_that_is_gone_gets_a_tombstone(spark):
 
 def test_only_the_deliveries_with_a_malformed_record_fail(spark, awkward_dir, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
-    runs = publish_deliveries(read_table(spark, awkward_dir, "landing_lines"), str(tmp_path), topic)
+    runs = publish_deliveries(read_table(spark, awkward_dir, "landing_lines"), topic)
     assert [(run.delivery_date.day, run.run_id is not None) for run in runs] == [
         (1, True),
         (2, False),
@@ -182,3 +190,5 @@ def test_accounts_in_a_subset_keep_their_payloads(spark, sample_dir, tmp_path):
     whole = bag(run_sql(sample_dir, CONTRACT_PAYLOADS_SQL))
     assert 0.03 < subset.total() / whole.total() < 0.1
     assert not subset - whole
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        datasets.write_linked_subset(read_extract(spark, str(tmp_path)), str(tmp_path))

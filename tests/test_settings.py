@@ -5,13 +5,15 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from accountwire import cli
 from accountwire.operators.envelope import open_messages
+from accountwire.schemas import TOPIC_MESSAGES
 from accountwire.settings import Environment, SettingsError, load_environment
 from accountwire.sinks.topics import MESSAGES, Credentials, FolderTopic, KafkaTopic
-from tests.support import bag, frame, records
+from tests.support import at, bag, frame, records
 
 EXAMPLE = str(Path(__file__).parents[1] / "conf" / "environments.toml")
 SECRETS = {"KAFKA_API_KEY": "made-up-key", "KAFKA_API_SECRET": 'made"up\\secret'}
@@ -78,6 +80,27 @@ def test_sending_hands_records_and_options_to_the_kafka_connector(spark, monkeyp
     }
 
 
+@pytest.mark.parametrize("reader", [DataFrameReader, DataStreamReader])
+def test_reading_subscribes_and_decodes_the_connectors_records(spark, monkeypatch, reader):
+    sent = at("2025-03-03T02:00:00Z")
+    received = frame(
+        spark,
+        [(b"1", "é".encode(), 3, 7, sent), (b"2", None, 0, 8, sent)],
+        "key binary, value binary, partition int, offset long, timestamp timestamp",
+    )
+    asked = {}
+    monkeypatch.setattr(reader, "options", lambda self, **options: asked.update(options) or self)
+    monkeypatch.setattr(reader, "load", lambda self: received)
+    topic = KafkaTopic("contracts", {"bootstrap.servers": "broker.invalid:9092"})
+    if reader is DataFrameReader:
+        assert bag(topic.read(spark)) == {("1", "é"): 1, ("2", None): 1}
+    else:
+        messages = topic.stream(spark)
+        assert messages.schema == TOPIC_MESSAGES
+        assert bag(messages) == {(7, 3, sent, "1", "é"): 1, (8, 0, sent, "2", None): 1}
+    assert asked.items() >= {"subscribe": "contracts", **topic.options()}.items()
+
+
 @pytest.mark.parametrize(
     "argv", [[], ["publish"], ["publish", "local"], ["publish", "local", "2025-13-01"]]
 )

@@ -114,6 +114,7 @@ def test_each_status_and_the_quarantine(spark, tmp_path):
     assert sorted(bag(verdicts, "msg_offset", "status")) == [
         (n, case[2]) for n, case in enumerate(cases)
     ]
+    validate_topic(log(spark, ("1", valid())), str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path))
     assert bag(quarantined, *messages.columns) == bag(messages.where("msg_offset > 2"))
 
