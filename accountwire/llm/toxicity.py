@@ -1,6 +1,6 @@
 """Toxicity as a severity grade, by ordinal regression on sparse text features.
 
-A text's features are its hashed words and their first four and five bytes, which carry a stem over
+A text's features are its hashed words and their first four to seven bytes, which carry a stem over
 to endings that were never labelled. Spark counts them in a bounded sample of labelled documents and
 keeps those that go significantly with toxicity. The model is fitted on these and then scores every
 text whole, without a shuffle.
@@ -17,8 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwire.llm.arrays import find, flat, mix, owners, run_heads, runs, struct_of, to_lists
+from accountwire.llm.arrays import (
+    find,
+    flat,
+    mix,
+    offsets_of,
+    owners,
+    run_heads,
+    runs,
+    struct_of,
+    to_lists,
+)
 from accountwire.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from accountwire.llm.shingles import shingle_sets
 from accountwire.llm.tables import class_sample, stored
 from accountwire.llm.texts import (
     LETTERS,
@@ -30,7 +41,7 @@ from accountwire.llm.texts import (
     word_spans,
 )
 
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7)
 
 _FEATURE_BITS = 40
 _FILTER_SIZE = 1 << 18
@@ -103,6 +114,13 @@ class ToxicityModel:
         return map_text(text, self._score, "severity double, grade int, p_toxic double")
 
 
+def _least_shingle(slab: Slab) -> pa.Array:
+    """A min-hash, which near copies mostly share. Counted singly, they taint all their words."""
+    shingles, counts = shingle_sets(slab, 5)
+    least = np.append(shingles.view(np.int64), 0)[offsets_of(counts)[:-1]]
+    return pa.array(least * (counts > 0))
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slab, how many toxic and how many clean documents have each feature."""
     for batch in batches:
@@ -130,7 +148,7 @@ def _screen(sample: DataFrame, toxic: int, total: int, training: Training) -> np
         (toxic - hit, (total - has) * share),
         (total - toxic - has + hit, (total - has) * (1 - share)),
     ]
-    evidence = sum(F.when(seen > 0, 2 * seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
+    evidence = 2 * sum(F.when(n > 0, n * F.log(n / due)).otherwise(0) for n, due in cells)
     kept = counts.where((hit > has * share) & (evidence >= training.min_evidence))
     best = kept.orderBy(evidence.desc(), "feature").limit(training.max_features)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
@@ -156,9 +174,9 @@ def fit_toxicity_model(
     """Learn from ``labels``, whose grades are 0 for clean texts and 1 or more for toxic ones.
 
     If no grade is above 1, the labels are flags, and flagged texts are graded by how much abusive
-    wording they hold. Null and negative grades and empty texts are ignored; an id or a text with
-    several grades counts once, with the highest. Other columns are ignored. Without both clean and
-    toxic examples the model calls every text clean.
+    wording they hold. Null and negative grades and empty texts are ignored, an id with several
+    grades has the highest, and near copies of one grade count once. Other columns are ignored.
+    Without both clean and toxic examples the model calls every text clean.
     """
     key = F.col(id_column).alias("id")
     grades = labels.select(key, F.col(grade_column).cast("int").alias("grade")).where("grade >= 0")
@@ -166,8 +184,9 @@ def fit_toxicity_model(
     # The sample of ids is bounded by documents_per_grade, so the corpus need not be shuffled.
     chosen = F.broadcast(class_sample(grades, "grade", F.col("id"), training.documents_per_grade))
     texts = docs.select(key, text_or_empty(text_column).alias("text")).join(chosen, "id")
-    sample = texts.groupBy("text").agg(F.max("grade").alias("grade"), F.max("weight").alias("weight"))
-    sample = stored(sample.where(F.length("text") > 0))
+    texts = texts.withColumn("family", map_text("text", _least_shingle, "long"))
+    families = texts.groupBy("family", "grade", "weight").agg(F.min("text").alias("text"))
+    sample = stored(families.where(F.length("text") > 0))
 
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if toxic in (0, total):
@@ -182,8 +201,8 @@ def fit_toxicity_model(
         )
 
     found = map_text("text", kept_features, "columns array<long>, counts array<long>")
-    table = sample.select("grade", "weight", F.xxhash64("text").alias("order"), found.alias("found"))
-    table = table.select("grade", "weight", "order", "found.*").toArrow().sort_by("order")
+    table = sample.withColumn("found", found).select("family", "grade", "weight", "found.*")
+    table = table.toArrow().sort_by([("family", "ascending"), ("grade", "ascending")])
     row = owners(pc.list_value_length(table["columns"]).to_numpy())
     counts = SparseRows(total, row, flat(table["columns"]), flat(table["counts"]))
     grade = table["grade"].to_numpy()
