@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network that labels every byte of a window.
 
 Many windows run side by side, and the two directions run as one array, so a time step is a dozen
-NumPy calls. Arrays are indexed by time, gate (reset, update, candidate), direction, window and unit.
+NumPy calls. Arrays are indexed by time, gate (reset, update, candidate), direction, window, unit.
 """
 
 from __future__ import annotations
@@ -73,10 +73,12 @@ class ByteGru:
         return scores
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """For a matrix of bytes with one row per window, probabilities by time, class and window."""
-        outputs = self.parameters["outputs"]
-        steps = self._steps(self._symbols(windows))
-        return self._softmax(np.array([outputs @ step.state.mT for step in steps]))
+        """For bytes with one row per window, the probabilities by time, class and window."""
+        outputs = np.ascontiguousarray(self.parameters["outputs"].mT)
+        votes = np.empty((windows.shape[1], 2, outputs.shape[-1], len(windows)), outputs.dtype)
+        for time, step in enumerate(self._steps(self._symbols(windows))):
+            votes[time] = (step.state @ outputs).mT
+        return self._softmax(votes)
 
     def loss_and_gradients(
         self, windows: np.ndarray, labels: np.ndarray, counted: np.ndarray

@@ -34,7 +34,7 @@ class Training:
 
     documents_per_language: int = 2000
     excerpt_chars: int = 1000
-    units: int = 12
+    units: int = 8
     steps: int = 300
     batch_windows: int = 64
     window_bytes: int = 48
