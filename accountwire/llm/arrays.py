@@ -76,5 +76,7 @@ def flat(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def struct_of(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
     """An Arrow struct column with the given fields."""
-    columns = [field if isinstance(field, pa.Array) else pa.array(field) for field in fields.values()]
+    columns = [
+        field if isinstance(field, pa.Array) else pa.array(field) for field in fields.values()
+    ]
     return pa.StructArray.from_arrays(columns, list(fields))

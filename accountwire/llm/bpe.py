@@ -100,7 +100,9 @@ class WordSplitter:
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         pattern = re.compile("|".join(map(re.escape, longest_first)))
         texts = pairwise(bounds.tolist())
-        return [match.span() for start, end in texts for match in pattern.finditer(text, start, end)]
+        return [
+            match.span() for start, end in texts for match in pattern.finditer(text, start, end)
+        ]
 
     def boundaries(self, slab: Slab) -> np.ndarray:
         """The byte offset of every word of a slab, and the slab's end. Words leave no gaps."""

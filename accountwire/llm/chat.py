@@ -66,7 +66,8 @@ class ChatTemplate:
         """The turns of a formatted text, as an array of their original ``role`` and ``text``."""
 
         def turn(piece: Column) -> Column:
-            parts = F.split(F.substr(piece, F.lit(len(self.turn_start) + 1)), re.escape(self.role_end))
+            opened = F.substr(piece, F.lit(len(self.turn_start) + 1))
+            parts = F.split(opened, re.escape(self.role_end))
             role, text = (self.unescape(parts[index]) for index in (0, 1))
             return F.struct(role.alias("role"), text.alias("text"))
 
@@ -80,7 +81,7 @@ def rough_tokens(text: Column) -> Column:
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``start`` in tokens, ``start_char`` and ``place``, and the ``system`` turn."""
+    """Add each turn's ``start`` in tokens, ``start_char`` and ``place``, and the system turn."""
     order = ["turn", "role", "text"]
     turns = turns.withColumn("stretch", F.floor(F.col("turn") / _STRETCH_TURNS))
     measures = {"start": F.col("tokens"), "start_char": F.col("chars"), "place": F.lit(1)}
@@ -115,7 +116,7 @@ def format_windows(
     template: ChatTemplate = ChatTemplate(),
     tokens: Column | None = None,
 ) -> DataFrame:
-    """One row per window of the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
+    """One row per window of ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A window has its ``conv_id``, the number ``first_turn`` from 0 of its first new turn, the
     formatted ``text``, ``n_tokens``, the number ``n_repeated`` of leading turns that an earlier
@@ -179,7 +180,9 @@ def _spans(cells: DataFrame, budget: int) -> DataFrame:
     first, last = F.element_at("own", 1), F.element_at("own", -1)
 
     def span(start: Column, end: Column) -> Column:
-        return F.struct(start.dropFields("piece").alias("first"), end.dropFields("piece").alias("last"))
+        return F.struct(
+            start.dropFields("piece").alias("first"), end.dropFields("piece").alias("last")
+        )
 
     needed = _carried("tokens", first) + last["start"] + last["tokens"] - first["start"]
     whole = (needed <= budget) | (F.size("own") == 1)
@@ -192,7 +195,8 @@ def _render(spans: DataFrame, budget: int, history: int, template: ChatTemplate)
     first, last = F.col("first"), F.col("last")
     system_tokens, system_chars = _carried("tokens", first), _carried("chars", first)
     end = last["start"] + last["tokens"]
-    recall = F.greatest(F.least(F.lit(history), budget - system_tokens - end + first["start"]), F.lit(0))
+    spare = budget - system_tokens - (end - first["start"])
+    recall = F.greatest(F.least(F.lit(history), spare), F.lit(0))
     earliest = F.greatest(first["start"] - recall, system_tokens)
     shown = F.filter("turns", lambda t: (t["start"] >= earliest) & (t["place"] <= last["place"]))
     spans = spans.withColumn("shown", shown)

@@ -152,7 +152,7 @@ def likeness(left: Column, right: Column, size: int = SKETCH_SIZE) -> Column:
 def phrase_signatures(
     docs: DataFrame, min_bytes: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Each row's phrases of ``min_bytes`` or more: ``level``, byte ``offset``, ``length``, ``name``.
+    """Each row's phrases from ``min_bytes`` up: ``level``, byte ``offset``, ``length``, ``name``.
 
     Group by ``name`` to find the passages that documents share. A null or short text gives no
     rows, repeated rows repeat theirs, and other columns are ignored.
@@ -161,7 +161,8 @@ def phrase_signatures(
     def phrases(slab: Slab) -> pa.Array:
         found = [np.zeros((5, 0), np.int64)]
         for number, level in enumerate(parse(slab), 1):
-            offset, depth = level.offset - slab.offsets[level.text], np.full_like(level.text, number)
+            offset = level.offset - slab.offsets[level.text]
+            depth = np.full_like(level.text, number)
             columns = [level.text, depth, offset, level.length, level.name.view(np.int64)]
             found.append(np.stack(columns)[:, level.length >= min_bytes])
         found = np.concatenate(found, axis=1)

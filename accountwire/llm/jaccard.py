@@ -78,8 +78,8 @@ def _can_pair(one: str, other: str) -> Column:
 
 def _pairs(entries: DataFrame, one: str, other: str) -> DataFrame:
     ids = (F.col(one)["doc_id"], F.col(other)["doc_id"])
-    pairs = entries.where(_can_pair(one, other))
-    return pairs.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")).distinct()
+    pairs = entries.where(_can_pair(one, other)).select(F.least(*ids), F.greatest(*ids))
+    return pairs.toDF("left_id", "right_id").distinct()
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:
@@ -173,17 +173,19 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for side in ("left", "right"):
-            sets = self._signed.select("doc_id", F.struct("size", "shared")).toDF(f"{side}_id", side)
-            pairs = skew_join(pairs, sets, [f"{side}_id"])
+            sets = self._signed.select("doc_id", F.struct("size", "shared"))
+            pairs = skew_join(pairs, sets.toDF(f"{side}_id", side), [f"{side}_id"])
         overlap = F.size(F.array_intersect("left.shared", "right.shared")).cast("long")
         sizes = F.col("left.size") + F.col("right.size")
         top, bottom = self.threshold.numerator, self.threshold.denominator
         linked = pairs.where(overlap * (top + bottom) >= sizes * top)
-        return linked.select("left_id", "right_id", (overlap / (sizes - overlap)).alias("similarity"))
+        return linked.select(
+            "left_id", "right_id", (overlap / (sizes - overlap)).alias("similarity")
+        )
 
     def membership(self) -> DataFrame:
         """Per document ``n_shingles`` and ``representative_id``, the smallest id with its set."""
-        return self._members.select("doc_id", F.col("size").alias("n_shingles"), "representative_id")
+        return self._members.selectExpr("doc_id", "size AS n_shingles", "representative_id")
 
     def links(self) -> DataFrame:
         """Every link between representatives: ``left_id``, a larger ``right_id``, ``similarity``.

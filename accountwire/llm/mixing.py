@@ -23,6 +23,8 @@ from accountwire.operators.numbering import number_rows
 
 KNAPSACK_TOKENS = 1 << 16
 
+_QUOTAS = "key string, size long, source_size long, target double, passes long, quota long"
+
 
 def nearest_subset_sum(
     lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
@@ -141,7 +143,9 @@ def plan_mix(
     # Joins and numbering need a key that is never null.
     key = F.concat_ws(":", F.isnull("source").cast("string"), "source").alias("key")
     histogram = stored(sizes.groupBy("source", "size").count())
-    sources = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    sources = histogram.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("count")).alias("source_size")
+    )
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     targets = _targets(sources, budget_share, max_passes).select(key, "source_size", "target")
 
@@ -157,9 +161,7 @@ def plan_mix(
         return rows.append_column("passes", [passes * sized]).append_column("quota", [quota])
 
     quotas = histogram.select(key, "size", "count").join(targets, "key").groupBy("key")
-    quotas = quotas.applyInArrow(
-        fit_source, "key string, size long, source_size long, target double, passes long, quota long"
-    )
+    quotas = quotas.applyInArrow(fit_source, _QUOTAS)
     drawn = sizes.select("*", key, F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
     placed = number_rows(drawn, ["key", "size"], ["draw", "doc_id"]).join(quotas, ["key", "size"])
     copies = F.col("passes") + (F.col("position") < F.col("quota")).cast("long")

@@ -96,13 +96,14 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and holds only finite numbers."""
-    usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
+    usable = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     return F.coalesce(usable, F.lit(False))
 
 
 def quantize(vector: Column, scale: int) -> Column:
     """Each component ``x`` as the integer ``floor(scale * x)``; null unless all are finite."""
-    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(is_finite(vector), scaled)
 
 
 def top_k(

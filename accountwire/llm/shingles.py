@@ -179,8 +179,7 @@ def count_shingles(
         return pa.table(_pack(parts, _scatter(mix(doc_id[shared])), doc_id[shared], **values))
 
     dealt = texts.mapInArrow(deal, _PACKED).repartition(parts, "part").groupBy("part")
-    documents = profiled.where("doc_id IS NOT NULL").select(
-        "doc_id", "size", "digest", F.shiftright(F.col("scatter") * parts, 31).cast("int").alias("part")
-    )
+    part = F.shiftright(F.col("scatter") * parts, 31).cast("int").alias("part")
+    documents = profiled.where("doc_id IS NOT NULL").select("doc_id", "size", "digest", part)
     shared = dealt.applyInArrow(keep_shared, f"{_PACKED}, levels array<byte>")
     return SharedShingles(documents, shared, parts)

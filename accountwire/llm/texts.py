@@ -74,7 +74,7 @@ def map_text(
     returns: str,
     slab_bytes: int = SLAB_BYTES,
 ) -> Column:
-    """The column of type ``returns`` that ``compute`` makes of a text column, one value per text."""
+    """The column of type ``returns`` that ``compute`` makes of a text column, row for row."""
 
     def over_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

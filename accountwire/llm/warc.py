@@ -49,7 +49,7 @@ _CRLF = "\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _COPY_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
-_INDEX = "archive string, offset long, length long, " + ", ".join(f"{name} string" for name in FIELDS)
+_INDEX = ", ".join(["archive string, offset long, length long", *map("{} string".format, FIELDS)])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -68,7 +68,9 @@ def page_id_of(record: Column) -> Column:
 
 def _lines(*fields: tuple[str, Column]) -> Column:
     """Header lines and the blank line after them. A null field is left out."""
-    lines = (F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(_CRLF)) for name, value in fields)
+    lines = (
+        F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(_CRLF)) for name, value in fields
+    )
     return F.concat_ws("", *lines, F.lit(_CRLF))
 
 
@@ -88,10 +90,9 @@ def write_archives(
     characters and blanks in one become ``%20``. Repeated rows give repeated records, and rows with
     a null id are left out. Other columns are ignored, and an empty table gives no records.
     """
+    url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "%20")
     rows = pages.where(F.isnotnull("page_id")).select(
-        "page_id",
-        F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "%20").alias("url"),
-        text_or_empty("html").alias("html"),
+        "page_id", url.alias("url"), text_or_empty("html").alias("html")
     )
     rows = rows.withColumns({"digest": F.sha2("html", 256), "bytes": F.octet_length("html")})
     large = rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
@@ -100,7 +101,9 @@ def write_archives(
     rows = skew_join(rows, repeated.hint("shuffle_hash"), ["digest"], "left")
 
     is_revisit = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
-    http = _lines(("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("bytes")))
+    http = _lines(
+        ("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("bytes"))
+    )
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}"), http)
     body = F.when(is_revisit, "").otherwise(F.col("html"))
     header = _lines(
@@ -213,7 +216,9 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
     named. A task that runs again writes the same files again.
     """
     target = qualified(spark, folder)
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.gz", recursiveFileLookup=True)
+    listing = spark.read.format("binaryFile").options(
+        pathGlobFilter="*.gz", recursiveFileLookup=True
+    )
 
     def normalise(batches: Batches) -> Batches:
         for batch in batches:
