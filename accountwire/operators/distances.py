@@ -1,119 +1,112 @@
 """The number of steps from every node to the nearest of many sources.
 
-Nodes are one step apart if they share a link. The search spreads from all sources at once, one
-Spark pass per step, and never pairs up the members of a link. Well-connected regions are used up
-in a few steps. What remains then is mostly long thin chains, which would need a pass per node, so
-the rest is split into connected parts and each part that fits a task is searched there.
+Nodes are one step apart if they share a link. Links are vertices of their own, so their members are
+never paired up. Each pass does two things. The vertices whose distance has just improved offer it
+to their neighbours, which crosses well-connected regions in a few passes. And about a third of the
+vertices with at most two neighbours are taken out and bridged by a longer edge, which shrinks
+chains and trees by a constant factor. When no distance improves any more, the vertices that were
+taken out get theirs from their neighbours, last ones first.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwire.operators.components import connected_components
 from accountwire.operators.joins import skew_join, union_all
-from accountwire.storage import materialize
-
-TASK_ROWS = 500_000
-
-# A step that leaves more than this share of the rows has made little progress.
-_STALLED = 0.8
-
-
-def _local_search(start: int) -> Callable[[pa.Table], pa.Table]:
-    """A breadth-first search of one task's rows, whose frontier lies ``start`` steps out."""
-
-    # Defined in here so that it is shipped by value and executors need not import this package.
-    def search(rows: pa.Table) -> pa.Table:
-        links, members, frontier = defaultdict(list), defaultdict(list), {}
-        for row in rows.to_pylist():
-            links[row["node"]].append(row["link"])
-            members[row["link"]].append(row["node"])
-            if row["source"] is not None:
-                frontier[row["node"]] = row["source"]
-        seen, found, hops = set(frontier), [], start
-        while frontier:
-            hops += 1
-            reached = {}
-            # Nodes take turns by source, so the least source is the first to reach a member.
-            for node in sorted(frontier, key=frontier.get):
-                for link in links[node]:
-                    fresh = [member for member in members.pop(link, ()) if member not in seen]
-                    seen.update(fresh)
-                    reached.update(dict.fromkeys(fresh, frontier[node]))
-            found += [{"node": node, "hops": hops, "source": reached[node]} for node in reached]
-            frontier = reached
-        schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "source": pa.string()})
-        return pa.Table.from_pylist(found, schema)
-
-    return search
-
-
-def _finish_in_tasks(rows: DataFrame, hops: int) -> DataFrame:
-    groups = rows.groupBy("bucket")
-    return groups.applyInArrow(_local_search(hops), "node string, hops int, source string")
-
-
-def _step(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes one step beyond the frontier, and the rows of the links that are still unused."""
-    on_frontier = F.isnotnull("source")
-    used = rows.where(on_frontier).groupBy("link").agg(F.min("source").alias("via"))
-    rest = skew_join(rows.where(~on_frontier).drop("source"), used, ["link"], "left")
-    frontier = materialize(
-        rest.where(F.isnotnull("via")).groupBy("node").agg(F.min("via").alias("source"))
+from accountwire.storage import materialize, scratch_scope
+
+_BOTH_WAYS = "inline(array(struct({0} AS here, {1} AS there), struct({1} AS here, {0} AS there)))"
+
+
+def _further(label: str, length: str) -> Column:
+    """A label, which is a distance and the least source at it, carried along an edge."""
+    return F.col(label).withField("distance", F.col(f"{label}.distance") + F.col(length))
+
+
+def _vertices(edges: DataFrame, labels: DataFrame, number: int) -> DataFrame:
+    """Per vertex its ``label``, whether that is ``fresh``, and whether this pass takes it ``out``.
+
+    A vertex goes only if it draws a lower lot than its neighbours, so no two neighbours go at once.
+    """
+
+    def lot(vertex: str) -> Column:
+        return F.struct(F.xxhash64(vertex, F.lit(number)).alias("lot"), F.col(vertex).alias("name"))
+
+    is_edge = F.isnotnull("there")
+    edge = F.when(is_edge, F.struct("there", "length"))
+    best = F.min(F.when(~is_edge, F.struct("label", "fresh")))
+    wins = F.count_if(is_edge & (lot("there") < lot("here"))) == 0
+    return union_all([edges, labels]).groupBy("here").agg(
+        best["label"].alias("label"),
+        F.coalesce(best["fresh"], F.lit(False)).alias("fresh"),
+        ((F.count("there") <= 2) & wins).alias("out"),
+        F.array_compact(F.array(F.min(edge), F.max(edge))).alias("exits"),
     )
-    unused = rest.where(F.isnull("via")).drop("via")
-    return frontier, materialize(skew_join(unused, frontier, ["node"], "left"))
 
 
-def _split(rows: DataFrame, size: int, task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of small parts, in buckets, and of large ones; parts without a frontier are out."""
-    labels = connected_components(rows.selectExpr("'n' || node AS src", "'l' || link AS dst"))
-    of_nodes = labels.where("node LIKE 'n%'").selectExpr("substr(node, 2) AS node", "component")
-    labelled = materialize(skew_join(rows, of_nodes, ["node"]))
-    parts = labelled.groupBy("component").agg(
-        F.count("*").alias("rows"), F.count("source").alias("starts")
+def _exits(vertices: DataFrame) -> DataFrame:
+    return vertices.where("out").select("here", "label", F.inline("exits"))
+
+
+def _bridged(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges without the vertices that go. Of parallel edges the shortest stays."""
+    cut = _exits(vertices).selectExpr(_BOTH_WAYS.format("here", "there"), "-1L AS length")
+    bridges = vertices.where("out AND get(exits, 0) != get(exits, 1)").selectExpr(
+        _BOTH_WAYS.format("exits[0].there", "exits[1].there"),
+        "exits[0].length + exits[1].length AS length",
+    )
+    shortest = union_all([edges, cut, bridges]).groupBy("here", "there")
+    return shortest.agg(F.min("length").alias("length")).where("length > 0")
+
+
+def _next_labels(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The labels that stay, and the offers of the frontier and of the vertices that go."""
+    labelled = vertices.where("label IS NOT NULL")
+    frontier = labelled.where("fresh AND NOT out").select("here", "label")
+    offers = union_all([skew_join(edges, frontier, ["here"]), _exits(labelled)])
+    return union_all(
+        [
+            labelled.where("NOT out").select("here", "label", F.lit(False).alias("fresh")),
+            offers.select("there", _further("label", "length"), F.lit(True)).toDF(
+                "here", "label", "fresh"
+            ),
+        ]
     )
-    sized = skew_join(labelled, parts.where("starts > 0"), ["component"])
-    bucket = F.pmod(F.xxhash64("component"), math.ceil(size / task_rows) * 4).alias("bucket")
-    is_small = F.col("rows") <= task_rows
-    small, large = sized.where(is_small), sized.where(~is_small)
-    return small.select(*rows.columns, bucket), large.select(rows.columns)
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def _put_back(vertices: DataFrame, settled: DataFrame) -> DataFrame:
+    """The final labels of the vertices that one pass took out, from those of their neighbours."""
+    exits = _exits(vertices).drop("label")
+    through = skew_join(exits, settled.toDF("there", "label"), ["there"])
+    own = vertices.where("out AND label IS NOT NULL").select("here", "label")
+    offers = own.union(through.select("here", _further("label", "length")))
+    return offers.groupBy("here").agg(F.min("label").alias("label"))
+
+
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` and the least ``source`` at that distance.
 
-    ``memberships`` has non-null strings ``node`` and ``link``; ``sources`` has distinct nodes. No
-    connected part of more than ``task_rows`` memberships is searched in one task.
+    ``memberships`` has non-null strings ``node`` and ``link``; ``sources`` has a ``node``. A chain
+    needs passes in proportion to the logarithm of its length.
     """
-    frontier = sources.select("node", F.col("node").alias("source"))
-    settled = [frontier.withColumn("hops", F.lit(0))]
-    rows = materialize(skew_join(memberships, frontier, ["node"], "left"))
-    size, hops, reached, next_split = rows.count(), 0, 0, 1
-    while size:
-        size_before, reached_before = size, reached
-        frontier, rows = _step(rows)
-        size, reached = rows.count(), frontier.count()
-        if not reached:
-            break
-        hops += 1
-        settled.append(frontier.withColumn("hops", F.lit(hops)))
-        if size <= task_rows:
-            settled.append(_finish_in_tasks(rows.withColumn("bucket", F.lit("all")), hops))
-            break
-        has_stalled = reached <= reached_before and size > _STALLED * size_before
-        if has_stalled and hops >= next_split:
-            small, large = _split(rows, size, task_rows)
-            settled.append(_finish_in_tasks(small, hops))
-            rows = materialize(large)
-            size, next_split = rows.count(), 2 * hops
-    return union_all(settled)
+    ends = _BOTH_WAYS.format("'n' || node", "'l' || link")
+    edges = memberships.distinct().selectExpr(ends, "1L AS length")
+    labels = sources.selectExpr(
+        "'n' || node AS here", "struct(0L AS distance, node AS source) AS label", "true AS fresh"
+    )
+    with scratch_scope(memberships.sparkSession) as outlasting:
+        edges = materialize(edges)
+        passes = [materialize(_vertices(edges, labels, 0))]
+        while not passes[-1].where("fresh").isEmpty():
+            edges = materialize(_bridged(edges, passes[-1]))
+            labels = _next_labels(edges, passes[-1])
+            passes.append(materialize(_vertices(edges, labels, len(passes))))
+
+        settled = passes.pop().where("label IS NOT NULL").select("here", "label")
+        for vertices in reversed(passes):
+            settled = settled.union(materialize(_put_back(vertices, settled)))
+        nodes = settled.where("here LIKE 'n%'").selectExpr(
+            "substr(here, 2) AS node", "int(label.distance div 2) AS hops", "label.source"
+        )
+        return outlasting(nodes)

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,12 +76,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so a long job does not pile them up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made inside the block, so a long job does not pile them up.
+
+    Yields a form of :func:`materialize` for results that must outlast the block.
+    """
     made: list[str] = []
+    outside = copy_context()
     token = _scoped_folders.set(made)
     try:
-        yield
+        yield lambda df: outside.run(materialize, df)
     finally:
         _scoped_folders.reset(token)
         for path in made:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from accountwire.operators import distances
 from accountwire.operators.components import connected_components, local_pieces
 from accountwire.operators.distances import nearest_sources
 from accountwire.queries import customers, portfolio
@@ -81,8 +82,7 @@ def test_a_task_gives_the_same_pieces_whatever_the_order_of_its_edges(spark):
         assert pieces(1) == pieces(2)
 
 
-@pytest.mark.parametrize("task_rows", [70, 100_000])
-def test_nearest_sources_through_hubs_chains_and_ties(spark, task_rows):
+def test_nearest_sources_through_hubs_chains_and_ties(spark):
     rng = random.Random(3)
     memberships = [(f"n{rng.randrange(60)}", f"l{rng.randrange(50)}") for _ in range(90)]
     for chain, length in enumerate([30, 25, 20, 38, 12]):
@@ -94,7 +94,6 @@ def test_nearest_sources_through_hubs_chains_and_ties(spark, task_rows):
     actual = nearest_sources(
         frame(spark, memberships, "node string, link string"),
         frame(spark, [(source,) for source in sources], "node string"),
-        task_rows,
     )
     expected = nearest_of(memberships, sources)
     assert bag(actual, "node", "hops", "source") == Counter(
@@ -103,6 +102,24 @@ def test_nearest_sources_through_hubs_chains_and_ties(spark, task_rows):
     assert expected["c0-15"] == (15, "c0-00") and "c4-00" not in expected
 
 
+def test_a_long_chain_with_twigs_behind_a_hub_takes_few_passes(spark, monkeypatch):
+    length, passes, vertices = 2000, [], distances._vertices
+    monkeypatch.setattr(distances, "_vertices", lambda *args: passes.append(1) or vertices(*args))
+    memberships = [(f"c{n + end}", f"l{n}") for n in range(length) for end in (0, 1)]
+    memberships += [(f"twig{n}", f"l{n}") for n in range(0, length, 7)]
+    memberships += [(node, "hub") for node in ("c0", *(f"spoke{n}" for n in range(3000)))]
+    actual = nearest_sources(
+        frame(spark, memberships, "node string, link string"),
+        frame(spark, [("spoke7",), ("spoke9",)], "node string"),
+    )
+    expected = {f"spoke{n}": (1, "spoke7") for n in range(3000)}
+    expected |= {f"c{n}": (n + 1, "spoke7") for n in range(length + 1)}
+    expected |= {f"twig{n}": (n + 2, "spoke7") for n in range(0, length, 7)}
+    expected |= {source: (0, source) for source in ("spoke7", "spoke9")}
+    assert bag(actual) == Counter((node, *best) for node, best in expected.items())
+    assert len(passes) < 30
+
+
 def known_relations(data_dir):
     ids = {row["account_id"] for row in table_rows(data_dir, "accounts")} - {None}
     relations = table_rows(data_dir, "parties")
