@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,3 +30,8 @@ def computed_once(value: Column) -> Column:
     Otherwise the optimiser pushes later filters below the ``select``, repeating the value in each.
     """
     return F.explode(F.array(value))
+
+
+def hidden_literal(spark: SparkSession, text: str) -> Column:
+    """A constant that, unlike a literal, shows in no plan and so in no event log."""
+    return spark.createDataFrame(pa.table({"hidden": [text]})).scalar()

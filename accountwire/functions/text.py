@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from accountwire.functions.columns import as_column
 
+_SEGMENT = 32
 _WHITE_SPACE = "[ \t\r\n\u00a0]+"
 
 
@@ -56,20 +57,52 @@ def match_key(text: Column | str) -> Column:
 
 
 def typo_keys(text: Column) -> Column:
-    """Hashes of the text and of each way to drop one character from it.
+    """Structs of a hash ``key`` and ``is_anchor``, for finding texts that are one typo apart.
 
-    Two texts share a key if one inserted, dropped, replaced or swapped character separates them.
+    Two texts share a key that is an anchor for at least one of them exactly if they are equal, or
+    one inserted, dropped, replaced or swapped character separates them. So no pair needs checking.
+    A key names its place in the text, and the text beyond its segment enters as one hash, which
+    keeps long texts cheap.
     """
 
-    def without(position: Column) -> Column:
-        return F.xxhash64(F.overlay(text, F.lit(""), position, 1))
+    def of_segment(start: Column) -> Column:
+        def around(width: int) -> Column:
+            return F.xxhash64(F.left(text, start - 1), F.lit("|"), F.substr(text, start + width))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
+        def piece(width: int) -> Column:
+            return F.substr(text, start, F.lit(width))
 
+        def key(kind: str, is_anchor: bool, *parts: Column) -> Column:
+            digest = F.xxhash64(F.lit(kind), start, *parts)
+            return F.struct(digest.alias("key"), F.lit(is_anchor).alias("is_anchor"))
 
-def keyed_digest(text: Column | str, secret: str) -> Column:
+        def variants(segment: Column) -> Column:
+            chars, rest = segment["chars"], segment["rest"]
+
+            def at(place: Column) -> Column:
+                one, other = (F.substr(chars, place + step, F.lit(1)) for step in (0, 1))
+                dropped = F.overlay(chars, F.lit(""), place, 1)
+                ordered = F.concat(F.least(one, other), F.greatest(one, other))
+                return F.array(
+                    key("whole", False, rest, dropped),
+                    key("replaced", True, rest, place, dropped),
+                    key("swapped", True, rest, place, F.overlay(chars, ordered, place, 2)),
+                )
+
+            return F.flatten(F.transform(F.sequence(F.lit(1), F.length(chars)), at))
+
+        # Segments overlap by one character, which a swap or a drop at their edge needs.
+        segment = F.struct(piece(_SEGMENT + 1).alias("chars"), around(_SEGMENT + 1).alias("rest"))
+        whole = key("whole", True, around(_SEGMENT), piece(_SEGMENT))
+        return F.array_append(F.transform(F.array(segment), variants)[0], whole)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(_SEGMENT))
+    return F.flatten(F.transform(starts, of_segment))
+
+
+def keyed_digest(text: Column | str, secret: Column) -> Column:
     """A SHA-256 pseudonym: equal for equal texts, and not guessable without the secret."""
-    return F.sha2(F.concat(F.lit(secret), text), 256)
+    return F.sha2(F.concat(secret, text), 256)
 
 
 def mask_all_but_last(text: Column | str, shown: int) -> Column:

@@ -166,37 +166,50 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
 
 
 def _match_keys(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Per party, pairs of hashes ``exact`` and ``variant``; parties that share a pair are tied."""
+    """Per party and rule, a hash ``exact`` of what must be equal, and typo keys of the rest."""
     places = addresses.select("party_id", "address_line_1", "postal_code").distinct()
     places = places.select(
         "party_id", _known("address_line_1").alias("street"), _known("postal_code").alias("code")
     )
     located = skew_join(places.distinct(), profiles.where("name_key IS NOT NULL"), ["party_id"])
 
-    def keys(rule: str, rows: DataFrame, exact: str, variant: Column) -> DataFrame:
-        scope = F.xxhash64(F.lit(rule), exact)
-        return rows.select("party_id", scope.alias("exact"), variant.alias("variant"))
+    def near(is_strong: bool, fuzzy: str, exact: str) -> DataFrame:
+        rows = located.select("party_id", fuzzy, exact).dropna().distinct()
+        scope = [F.lit(is_strong).alias("is_strong"), F.xxhash64(exact).alias("exact")]
+        return rows.select("party_id", *scope, F.inline(typo_keys(F.col(fuzzy))))
 
-    def near(rule: str, fuzzy: str, exact: str) -> DataFrame:
-        rows = located.select("party_id", fuzzy, exact).dropna()
-        return keys(rule, rows, exact, F.explode(typo_keys(F.col(fuzzy))))
-
-    return union_all(
-        [
-            keys("tax id", profiles.where("tax_id IS NOT NULL"), "tax_id", F.xxhash64("tax_id")),
-            near("same area", fuzzy="name_key", exact="code"),
-            near("same name", fuzzy="street", exact="name_key"),
-        ]
+    taxed = profiles.where("tax_id IS NOT NULL").selectExpr(
+        "party_id", "true is_strong", "xxhash64(tax_id) exact", "0L key", "true is_anchor"
     )
+    return union_all([taxed, near(True, "street", "name_key"), near(False, "name_key", "code")])
 
 
 def _shared_clues(keys: DataFrame) -> DataFrame:
-    """The match keys that at least two parties share, each as the least of those parties."""
-    holders = keys.groupBy("exact", "variant").agg(
-        F.min("party_id").alias("clue"), F.max("party_id").alias("last")
+    """The match keys that tie at least two parties, each as the least of those parties."""
+    match = ["is_strong", "exact", "key"]
+    holders = keys.groupBy(match).agg(
+        F.min("party_id").alias("clue"),
+        F.max("party_id").alias("last"),
+        F.bool_or("is_anchor").alias("is_anchored"),
+    )
+    tied = skew_join(keys, holders.where("is_anchored AND clue != last"), match)
+    return tied.select("party_id", "clue", "is_strong").distinct()
+
+
+def _customers(clues: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``customer_id`` of every party that has a clue.
+
+    Where weak clues would join two parties with tax ids that strong clues keep apart, none of the
+    weak clues of that group counts, for a party between the two could belong to either.
+    """
+    sure = _cluster(clues.where("is_strong")).selectExpr("party_id", "customer_id AS sure_id")
+    likely = _cluster(clues).join(sure, "party_id", "left")
+    likely = likely.withColumn("sure_id", F.coalesce("sure_id", "party_id"))
+    taxed = likely.join(profiles.where("tax_id IS NOT NULL"), "party_id", "semi")
+    disputed = taxed.groupBy("customer_id").agg(F.expr("min(sure_id) != max(sure_id) AS disputed"))
+    return skew_join(likely, disputed, ["customer_id"], "left").selectExpr(
+        "party_id", "if(disputed, sure_id, customer_id) AS customer_id"
     )
-    tied = skew_join(keys, holders.where("clue != last"), ["exact", "variant"])
-    return tied.select("party_id", "clue").distinct()
 
 
 def _master_records(crosswalk: DataFrame, votes: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -229,8 +242,9 @@ def resolve_customers(
     and punctuation, two parties are one customer if they have
 
     * the same tax id, or
-    * the same postal code, now or earlier, and names at most one typo apart, or
-    * the same name and street addresses at most one typo apart.
+    * the same name and street addresses at most one typo apart, or
+    * the same postal code, now or earlier, and names at most one typo apart, provided that this
+      does not join parties with different valid tax ids, directly or through others.
 
     An address alone ties nobody, because households share one. A customer's record has the best
     supported name and tax id of all its parties, and their most recent address with a street.
@@ -238,7 +252,8 @@ def resolve_customers(
     votes = materialize(_votes(extract, past_accounts))
     profiles = materialize(_elect(votes, "party_id"))
     addresses = without_null_keys(union_all([extract.addresses, past_addresses]), ["party_id"])
-    tied = _cluster(_shared_clues(materialize(_match_keys(profiles, addresses))))
+    clues = materialize(_shared_clues(materialize(_match_keys(profiles, addresses))))
+    tied = _customers(clues, profiles)
     everyone = without_null_keys(extract.relations, ["party_id"]).select("party_id").distinct()
     customer_id = F.coalesce("customer_id", "party_id").alias("customer_id")
     crosswalk = materialize(everyone.join(tied, "party_id", "left").select("party_id", customer_id))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import string
 import unicodedata
@@ -11,7 +12,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from accountwire.functions.text import mask_all_but_last, standard_text
+from accountwire.functions.text import mask_all_but_last, standard_text, typo_keys
 from accountwire.plans.customers import clean_tax_id, resolve_customers
 from accountwire.queries import customers
 from accountwire.sources.tables import read_extract, read_history
@@ -109,6 +110,51 @@ def test_what_ties_parties_and_what_does_not(spark):
     assert best == {(5, "Renée Example", "TEST00000000000001", "9 New Road"): 1}
 
 
+def is_one_typo_apart(a, b):
+    a, b = sorted((a, b), key=len)
+    if len(a) < len(b):
+        return any(a == b[:n] + b[n + 1 :] for n in range(len(b)))
+    swaps = (a[:n] + a[n + 1] + a[n] + a[n + 2 :] for n in range(len(a) - 1))
+    return sum(x != y for x, y in zip(a, b)) <= 1 or b in swaps
+
+
+@pytest.mark.parametrize("padding", [0, 30, 3997])
+def test_typo_keys_match_exactly_the_texts_that_are_one_typo_apart(spark, padding):
+    tails = ["".join(text) for n in range(1, 5) for text in itertools.product("ab", repeat=n)]
+    texts = ["".join(random.Random(0).choices("cdefgh", k=padding)) + tail for tail in tails]
+    keys = frame(spark, enumerate(texts), "n int, text string")
+    keys = keys.select("n", F.inline(typo_keys(F.col("text"))))
+    anchors = keys.where("is_anchor").selectExpr("n AS other", "key")
+    tied = {
+        frozenset(pair) for pair in bag(keys.join(anchors, "key").select("n", "other").distinct())
+    }
+    pairs = itertools.combinations_with_replacement(enumerate(tails), 2)
+    assert tied == {frozenset((i, j)) for (i, a), (j, b) in pairs if is_one_typo_apart(a, b)}
+
+
+def test_near_namesakes_in_one_postal_code_stay_apart(spark):
+    rng, book, twins = random.Random(7), Book(), set()
+
+    def add(party, name, tax_number=None, street=None):
+        tax_id = None if tax_number is None else f"TEST{tax_number:014}"
+        book.add(party, name, tax_id, street or f"{rng.randrange(10**9)} {party} road", "00501")
+
+    for n in range(100):
+        family = "".join(rng.choices(string.ascii_lowercase, k=8))
+        add(f"{n} dan", f"Dan {family}", 10 * n, f"{n} Sample Way")
+        add(f"{n} ann", f"Ann {family}", 10 * n + 1 if n % 2 else None)
+        add(f"{n} roberta", f"Roberta {family}", 10 * n + 2)
+        add(f"{n} roberto", f"Roberto {family}", 10 * n + 3)
+        add(f"{n} robert", f"Robert {family}")
+        add(f"{n} eve", f"Evelyn {family}", 10 * n + 4)
+        add(f"{n} eve twin", f"Evleyn {family}")
+        add(f"{n} dan twin", f"DAN {family}", 10 * n + 5, f"{n} Smaple Way")
+        twins |= {(f"{n} {name}", f"{n} {name} twin") for name in ("dan", "eve")}
+    groups = clusters(book.resolve(spark).crosswalk)
+    merged = {pair for group in groups for pair in itertools.combinations(group, 2)}
+    assert merged == twins
+
+
 def test_planted_twins_are_found_and_nobody_else(spark):
     rng, book, expected = random.Random(6), Book(), []
 
