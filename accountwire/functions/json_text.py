@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from accountwire.functions.times import UTC
 
@@ -20,11 +28,47 @@ def to_json_text(value: Column | str, zone: str = UTC) -> Column:
     return F.to_json(value, {"timeZone": zone, "ignoreNullFields": "true"})
 
 
+def let_last_member_win(spark: SparkSession) -> None:
+    """Have the session's variants take the last of a repeated member, as ``from_json`` does.
+
+    By default they refuse the whole text. Spark has this only as a setting, which a plan reads when
+    it runs, so it stays in force.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _with_variant_leaves(data_type: DataType) -> DataType:
+    """Read as a string, an object or a list would come back as its JSON text."""
+    if isinstance(data_type, StructType):
+        fields = (StructField(f.name, _with_variant_leaves(f.dataType)) for f in data_type)
+        return StructType(list(fields))
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_variant_leaves(data_type.elementType))
+    return VariantType() if data_type == StringType() else data_type
+
+
+def _as_declared(value: str, data_type: DataType) -> str:
+    """SQL that turns the variant leaves of ``value`` into text, and containers there into null."""
+    if data_type == _with_variant_leaves(data_type):
+        return value
+    if isinstance(data_type, StructType):
+        fields = (
+            f"'{f.name}', {_as_declared(f'{value}.`{f.name}`', f.dataType)}" for f in data_type
+        )
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(data_type, ArrayType):
+        return f"transform({value}, item -> {_as_declared('item', data_type.elementType)})"
+    text = f"CAST({value} AS string)"
+    is_scalar = f"left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({value}) = 'STRING'"
+    return f"if({is_scalar}, {text}, NULL)"
+
+
 def parse_json_object(text: Column, schema: StructType) -> Column:
     """The text as a struct if it is exactly one complete JSON object, otherwise null.
 
-    The struct has the fields of ``schema`` and an unused ``_seal``. A member that does not fit its
-    field is null and spoils no other.
+    A member that does not fit its field of ``schema`` is null and spoils no other; a number or a
+    boolean fits a text field. Of a repeated member the last counts, given
+    :func:`let_last_member_win`.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
     as a list item between two seals, its own hash, which must both come out in place. ``from_json``
@@ -36,7 +80,7 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     sealed = F.concat(
         F.lit('{"items":['), seal_item, F.lit(","), text, F.lit(","), seal_item, F.lit("]}")
     )
-    items_type = ArrayType(StructType([*schema]).add("_seal", LongType()))
+    items_type = ArrayType(_with_variant_leaves(schema).add("_seal", LongType()))
     sealed_type = StructType().add("items", items_type).add("misfit", StringType())
     first_try = F.from_json(sealed, sealed_type, _STRICT_JSON)
     second_try = F.try_variant_get(F.try_parse_json(sealed), "$.items", items_type.simpleString())
@@ -49,7 +93,9 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
         return F.when(intact, items[1])
 
     # Lambdas over a list of one name each result, so that it is computed once.
-    return F.transform(F.transform(F.array(first_try), items_of), unseal)[0]
+    found = F.transform(F.transform(F.array(first_try), items_of), unseal)
+    declared = F.expr(f"found -> {_as_declared('found', schema)}")
+    return F.call_function("transform", found, declared)[0]
 
 
 def json_integer(value: Column) -> Column:

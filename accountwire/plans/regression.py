@@ -20,11 +20,12 @@ from accountwire.plans.contracts import (
 )
 from accountwire.plans.topic import ARRIVAL
 from accountwire.schemas import Extract
-from accountwire.sources.events import new_value, parse_events, relation_columns, relation_list
+from accountwire.sources.events import new_value, parse_messages, relation_columns, relation_list
 from accountwire.storage import materialize
 
 SAME = "same"
 OBSOLETE = "obsolete"
+UNREADABLE = "unreadable"
 
 _CELLS = [layout.CONTRACT_ID, *layout.ACCOUNT_FIELDS]
 _START = "contractStartDateTime"
@@ -45,12 +46,13 @@ def _published_element(element: Column) -> Column:
 
 def _published(messages: DataFrame) -> DataFrame:
     keyed = without_null_keys(messages, ["msg_key"])
-    events = parse_events(last_per_key(keyed, ["msg_key"], by=ARRIVAL, keep=["msg_value"]))
+    last = last_per_key(keyed, ["msg_key"], by=ARRIVAL, keep=["msg_value"])
+    events = parse_messages(last.where(F.isnotnull("msg_value")))
     values = {field: new_value(field) for field in _CELLS}
     values[_START] = cut_to_millis(parse_instant(values[_START]))
     return events.select(
         F.col("msg_key").alias("account_id"),
-        record(values).alias("published"),
+        F.when(F.col("is_event"), record(values)).alias("published"),
         F.transform(relation_list(), _published_element).alias("elements"),
     )
 
@@ -76,11 +78,7 @@ def _accounts_with_other_elements(extract: Extract, published: DataFrame) -> Dat
     return balance.where("balance != 0").select("account_id").distinct()
 
 
-def compare_with_published(extract: Extract, messages: DataFrame) -> DataFrame:
-    """Per account on either side, whether and in which fields the two payloads differ.
-
-    Only new values are compared, times as instants and relations in any order.
-    """
+def _compare(extract: Extract, messages: DataFrame) -> DataFrame:
     published = materialize(_published(messages))
     relinked = _accounts_with_other_elements(extract, published).withColumn("relinked", F.lit(True))
     both = _fresh(extract.accounts).join(published, "account_id", "full")
@@ -90,7 +88,8 @@ def compare_with_published(extract: Extract, messages: DataFrame) -> DataFrame:
     ]
     fields = F.concat_ws(",", *differing, F.when(F.col("relinked"), layout.RELATION_LIST))
     status = (
-        F.when(F.isnull("published"), "unpublished")
+        F.when(F.isnull("published") & F.isnull("fresh"), UNREADABLE)
+        .when(F.isnull("published"), "unpublished")
         .when(F.isnull("fresh"), OBSOLETE)
         .when(F.col("fields") == "", SAME)
         .otherwise("different")
@@ -101,12 +100,26 @@ def compare_with_published(extract: Extract, messages: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_published(extract: Extract, messages: DataFrame) -> DataFrame:
+    """Per account on either side, whether and in which fields the two payloads differ.
+
+    Only new values are compared, times as instants and relations in any order. A key whose last
+    message is no event counts as not published.
+    """
+    return _compare(extract, messages).where(F.col("status") != UNREADABLE)
+
+
+def outdated_keys(extract: Extract, messages: DataFrame) -> DataFrame:
+    """The keys that a repair must send: those that differ, and broken leftovers of no account."""
+    return _compare(extract, messages).where(F.col("status") != SAME)
+
+
 def corrections(extract: Extract, outdated: DataFrame, envelope: Envelope = CONTRACT) -> DataFrame:
-    """The messages that put the ``outdated`` rows of :func:`compare_with_published` right.
+    """The messages that put the rows of :func:`outdated_keys` right.
 
     An account gets the whole event of its current row, and a key that is no account a tombstone.
     """
     accounts = materialize(current_accounts(extract.accounts).join(outdated, "account_id", "semi"))
     events = contract_messages(narrowed_to_accounts(extract._replace(accounts=accounts)), envelope)
-    tombstones = outdated.where(F.col("status") == OBSOLETE).selectExpr("account_id AS key")
-    return union_all([events, tombstones])
+    strays = outdated.where(F.col("status").isin(OBSOLETE, UNREADABLE))
+    return union_all([events, strays.selectExpr("account_id AS key")])

@@ -14,6 +14,7 @@ from accountwire.sinks.tables import BatchTable
 
 MESSAGES = schema_of(key=TEXT, value=TEXT)
 
+_ARRIVAL = ["offset AS msg_offset", "partition AS msg_partition", "timestamp AS msg_time"]
 _LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
     "SCRAM-SHA-256": "org.apache.kafka.common.security.scram.ScramLoginModule",
@@ -109,9 +110,9 @@ class KafkaTopic:
         self.records(messages).write.format("kafka").options(**self.options()).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic retains."""
+        """The messages that the topic retains, with their places and times, as a repair needs."""
         reader = spark.read.format("kafka").options(**self.options(), subscribe=self.name)
-        return reader.load().selectExpr("string(key) AS key", "string(value) AS value")
+        return reader.load().selectExpr("string(key) AS key", "string(value) AS value", *_ARRIVAL)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its start, as the stream of messages that the monitoring jobs take."""
@@ -119,9 +120,5 @@ class KafkaTopic:
             **self.options(), subscribe=self.name, startingOffsets="earliest"
         )
         return reader.load().selectExpr(
-            "offset AS msg_offset",
-            "partition AS msg_partition",
-            "timestamp AS msg_time",
-            "string(key) AS msg_key",
-            "string(value) AS msg_value",
+            *_ARRIVAL, "string(key) AS msg_key", "string(value) AS msg_value"
         )

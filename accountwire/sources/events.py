@@ -1,7 +1,8 @@
 """Reading published contract events back into typed columns.
 
 A topic holds whatever anyone sent to it, so every field is read on its own: one that is missing or
-unreadable is null and does not spoil the others, and unknown fields are ignored.
+unreadable is null and does not spoil the others, unknown fields are ignored, and of a repeated
+member the last counts.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from accountwire import layout
 from accountwire.functions.columns import computed_once, named
-from accountwire.functions.json_text import json_integer, parse_json_object
+from accountwire.functions.json_text import json_integer, let_last_member_win, parse_json_object
 from accountwire.functions.times import parse_date, parse_instant
-from accountwire.schemas import INT, TEXT, schema_of
+from accountwire.schemas import INT, schema_of
 
 
 def payload_part(*fields: str, count_relations: bool = False) -> StructType:
@@ -25,10 +26,21 @@ def payload_part(*fields: str, count_relations: bool = False) -> StructType:
     """
     part = StructType([layout.PAYLOAD_SCHEMA[field] for field in (layout.CONTRACT_ID, *fields)])
     if count_relations:
-        part.add(layout.RELATION_LIST, ArrayType(schema_of(_unread=TEXT)))
+        part.add(layout.RELATION_LIST, ArrayType(schema_of(_unread=INT)))
     return part
 
 
+def _new_values_only(data_type: DataType) -> DataType:
+    """No reader needs a cell's operation or old value, and the parser is faster without them."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_new_values_only(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    if "newValue" in data_type.names:
+        return StructType([data_type["newValue"]])
+    return schema_of(**{field.name: _new_values_only(field.dataType) for field in data_type})
+
+
 def _event_schema(payload: DataType) -> StructType:
     # Read as ints, a quoted or fractional version would be converted instead of refused.
     header = {
@@ -36,7 +48,9 @@ def _event_schema(payload: DataType) -> StructType:
         for field in layout.EVENT_SCHEMA["eventHeader"].dataType
     }
     return schema_of(
-        eventHeader=schema_of(**header), keys=layout.EVENT_SCHEMA["keys"].dataType, payload=payload
+        eventHeader=schema_of(**header),
+        keys=layout.EVENT_SCHEMA["keys"].dataType,
+        payload=_new_values_only(payload),
     )
 
 
@@ -46,8 +60,9 @@ def parse_messages(
     """Add the parts of the event that column ``value`` holds, under the declared event schema.
 
     Adds ``is_event`` (the value is one complete JSON object), the header fields, ``key_value``, and
-    ``payload`` as the given type.
+    ``payload`` as the given type, whose cells have only their new values.
     """
+    let_last_member_win(messages.sparkSession)
     event = computed_once(parse_json_object(F.col(value), _event_schema(payload)))
     header = F.col("_event.eventHeader")
     parts = {
