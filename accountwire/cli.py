@@ -137,5 +137,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("accountwire").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (SettingsError, MalformedRecords, publish.MissingExtract) as error:
+    except (
+        SettingsError, MalformedRecords, publish.MissingExtract, publish.EventTooLarge
+    ) as error:
         raise SystemExit(str(error)) from None

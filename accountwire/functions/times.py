@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,49 @@ def parse_instant(text: Column, form: str = ANY_INSTANT_FORM) -> Column:
     return F.when(text.rlike(form), text.try_cast("timestamp"))
 
 
+@dataclass(frozen=True)
+class TimeForms:
+    """Further spellings of dates and times, as Java regular expressions with named groups.
+
+    A date has ``year``, ``month`` and ``day``. A time also has ``hour`` and ``minute``, and may
+    have ``second``, ``fraction`` (with its dot) and ``offset``; without one it is in ``zone``.
+    """
+
+    dates: Sequence[str] = ()
+    times: Sequence[str] = ()
+    zone: str = UTC
+
+    def __post_init__(self) -> None:
+        day = ["year", "month", "day"]
+        for forms, groups in ((self.dates, day), (self.times, [*day, "hour", "minute"])):
+            for form in forms:
+                if missing := [name for name in groups if f"(?<{name}>" not in form]:
+                    raise ValueError(f"The form {form} lacks the group {missing[0]}.")
+
+    def date(self, text: Column) -> list[Column]:
+        """The text as a date in each form; null where it is not of that form or no real date."""
+        return [parse_date(_respell(text, form, "${year}-${month}-${day}")) for form in self.dates]
+
+    def instant(self, text: Column) -> list[Column]:
+        """The text as an instant in each form; null where it is of another form or no real time."""
+
+        def read(form: str) -> Column:
+            def group(name: str, default: str = "") -> str:
+                return f"${{{name}}}" if f"(?<{name}>" in form else default
+
+            clock = f"${{hour}}:${{minute}}:{group('second', '00')}{group('fraction')}"
+            local = _respell(text, form, f"${{year}}-${{month}}-${{day}}T{clock}")
+            offset = F.nullif(_respell(text, form, group("offset")), F.lit(""))
+            return F.concat(local, F.coalesce(offset, F.lit(f" {self.zone}"))).try_cast("timestamp")
+
+        return list(map(read, self.times))
+
+
+def _respell(text: Column, form: str, template: str) -> Column:
+    whole = rf"\A(?:{form})\z"
+    return F.when(text.rlike(whole), F.regexp_replace(text, whole, template))
+
+
 def format_instant(instant: Column, pattern: str, zone: str = UTC) -> Column:
     """Like ``date_format``, but in a given zone. The pattern must not produce a comma."""
     text = F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": zone})

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from accountwire.concurrency import map_concurrently
+from accountwire.functions.times import TimeForms
 from accountwire.jobs.publish import run_feed
 from accountwire.operators.joins import union_all
 from accountwire.operators.latest import distinct_dates, last_per_key
@@ -20,9 +22,9 @@ from accountwire.schemas import ACCOUNTS, DATE, FEEDS, LANDING_LINES, LONG, TEXT
 from accountwire.settings import Environment
 from accountwire.sinks.tables import KeyedTable, replace_partitions
 from accountwire.sinks.topics import Topic
-from accountwire.sources.csv_files import MalformedRecords
-from accountwire.sources.records import DIALECT, header_line
-from accountwire.storage import materialize, scratch_folder, scratch_scope
+from accountwire.sources.csv_files import MalformedRecords, feed_folder
+from accountwire.sources.records import DIALECT, STRICT, header_line
+from accountwire.storage import materialize, scratch_folder, scratch_scope, touch
 
 log = logging.getLogger(__name__)
 
@@ -45,43 +47,62 @@ class DeliveryRun:
     failure: str | None = None
 
 
-def lay_out_delivery(lines: DataFrame, delivery_date: date, root: str) -> None:
-    """Write a delivery's records, verbatim, as three new CSV folders for the main job.
+def lay_out_deliveries(lines: DataFrame, root: str) -> dict[date, str]:
+    """Write the records, verbatim, as three CSV folders per delivery; gives each one's CSV root.
 
-    Every part file starts with the feed's header, however the records fall into files.
+    Each feed's lines are written once for all deliveries. Every part file starts with the feed's
+    header, however the records fall into files.
     """
-    delivered = lines.where((F.col("delivery_date") == delivery_date) & landing.is_record())
+    spark = lines.sparkSession
     # Readers skip a line of white space. In quotes it stays what it is, a record of one field.
     text = F.regexp_replace("line_text", r"\A[\x00-\x20]+\z", '"$0"')
-    for feed, schema in FEEDS.items():
-        verbatim = delivered.where(F.col("feed") == feed).select(text.alias(header_line(schema)))
-        verbatim.write.options(**_WHOLE_LINES, header=True).csv(f"{root}/{feed}")
+
+    def write(feed: str) -> None:
+        records = lines.where((F.col("feed") == feed) & landing.is_record())
+        verbatim = records.select("delivery_date", text.alias(header_line(FEEDS[feed])))
+        writer = verbatim.write.partitionBy("delivery_date").options(**_WHOLE_LINES, header=True)
+        writer.csv(f"{root}/{feed}")
+
+    map_concurrently(spark, write, FEEDS)
+    days = distinct_dates(lines, "delivery_date")
+    roots = {day: f"{root}/{{feed}}/delivery_date={day}" for day in days}
+    for csv_root, feed in itertools.product(roots.values(), FEEDS):
+        # This also makes the folder of a feed that the delivery has no records of.
+        touch(spark, f"{feed_folder(csv_root, feed)}/_SUCCESS")
+    return roots
 
 
-def publish_deliveries(lines: DataFrame, topic: Topic) -> list[DeliveryRun]:
+def publish_deliveries(
+    lines: DataFrame, topic: Topic, forms: TimeForms = STRICT
+) -> list[DeliveryRun]:
     """Run the main job once per delivery. A malformed record fails its own run and no other."""
     spark = lines.sparkSession
 
-    def run(day: date) -> DeliveryRun:
+    def run(delivery: tuple[date, str]) -> DeliveryRun:
+        day, csv_root = delivery
+        environment = Environment("delivery", topic, csv_root=csv_root, csv_forms=forms)
         try:
-            with scratch_scope(spark):
-                root = scratch_folder(spark, "delivery")
-                lay_out_delivery(lines, day, root)
-                run_id = run_feed(spark, Environment("delivery", topic, csv_root=root), day)
-            return DeliveryRun(day, run_id=run_id)
+            return DeliveryRun(day, run_id=run_feed(spark, environment, day))
         except MalformedRecords as error:
             log.warning("The delivery of %s was not published. %s", day, error)
             return DeliveryRun(day, failure=str(error))
 
-    return map_concurrently(spark, run, distinct_dates(lines, "delivery_date"))
+    with scratch_scope(spark):
+        roots = lay_out_deliveries(lines, scratch_folder(spark, "deliveries"))
+        return map_concurrently(spark, run, roots.items())
 
 
 @dataclass(frozen=True)
 class LandingArea:
-    """One typed table per feed and a quarantine under ``root``, all divided by delivery date."""
+    """One typed table per feed and a quarantine under ``root``, all divided by delivery date.
+
+    A loaded record's ``other_form`` says whether it needed one of the further ``forms``.
+    """
 
     spark: SparkSession
     root: str
+    forms: TimeForms = STRICT
+    check_headers: bool = True
 
     def load(self, lines: DataFrame) -> None:
         """Load whole deliveries, in place of what earlier loads of the same deliveries left."""
@@ -94,7 +115,7 @@ class LandingArea:
             replace_partitions(rows, f"{self.root}/{name}", "delivery_date", deliveries)
 
         with scratch_scope(self.spark):
-            judged = landing.judged_records(lines)
+            judged = landing.judged_records(lines, self.forms, self.check_headers)
             tables = {feed: records.where(is_loaded) for feed, records in judged.items()}
             tables[QUARANTINE] = union_all(
                 records.where(~is_loaded).select(QUARANTINED.names) for records in judged.values()
@@ -107,7 +128,9 @@ class LandingArea:
 
     @staticmethod
     def _schema(name: str) -> StructType:
-        return QUARANTINED if name == QUARANTINE else StructType([*_POSITION, *FEEDS[name]])
+        if name == QUARANTINE:
+            return QUARANTINED
+        return StructType([*_POSITION, *FEEDS[name]]).add("other_form", BooleanType())
 
 
 class AccountTable:

@@ -68,3 +68,13 @@ class Outbox:
         topic.send(messages.select(MESSAGES.names), f"{self.run_id}-{name}")
         touch(self.spark, self._mark(name, "sent"))
         log.info("Sent slice %s of %s", name, self.run_id)
+
+
+def send_once(
+    spark: SparkSession, build_messages: Callable[[], DataFrame], topic: Topic, path: str, name: str
+) -> None:
+    """Send a batch that may have been sent before, whole or in part; ``path`` keeps an outbox."""
+    if topic.atomic:
+        topic.send(build_messages(), name)
+    else:
+        Outbox(spark, path, name, slices=1).publish(build_messages, topic)

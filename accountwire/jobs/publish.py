@@ -7,16 +7,15 @@ import uuid
 from dataclasses import dataclass, field, replace
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountwire import layout
-from accountwire.functions.json_text import to_json_text
 from accountwire.jobs.outbox import Outbox
 from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope, open_messages
-from accountwire.operators.joins import skew_join
-from accountwire.operators.nesting import LARGEST_PAGE
+from accountwire.operators.joins import union_all
 from accountwire.plans import changes, contracts, regression
 from accountwire.schemas import Extract
 from accountwire.settings import Environment
@@ -28,6 +27,15 @@ from accountwire.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# Spark holds a string in one Java array of under 2 GiB, and needs room to grow it.
+LARGEST_EVENT_BYTES = 1 << 30
+
+_RESCUE_PAGE_SIZE = 10_000
+
+
+class EventTooLarge(ValueError):
+    """An account has so many relations and addresses that no single message can hold them."""
+
 
 class MissingExtract(LookupError):
     """The input has no extract of a load date that a job needs."""
@@ -60,25 +68,38 @@ class FeedOptions:
     mask_secret: str | None = field(default=None, repr=False)
     page_size: int | None = None
 
-    def messages(self, extract: Extract, envelope: Envelope = CONTRACT) -> DataFrame:
-        """The messages of a run over ``extract``."""
+    def select(self, extract: Extract) -> Extract:
+        """The rows and values of ``extract`` that a run publishes."""
         if self.deduplicate:
             extract = contracts.deduplicated(extract)
         if self.active_only:
             extract = extract.active_only()
         if self.mask_secret is not None:
             extract = contracts.masked(extract, self.mask_secret)
-        if self.page_size is None:
-            return contracts.contract_messages(extract, envelope)
-        paged = replace(envelope, always_paged=True)
-        return contracts.contract_messages(extract, paged, self.page_size)
+        return extract
+
+    def messages(self, extract: Extract, envelope: Envelope = CONTRACT) -> DataFrame:
+        """The messages of a run over ``extract``."""
+        envelope = replace(envelope, always_paged=True)
+        return contracts.contract_messages(self.select(extract), envelope, self.page_size)
+
+    def refuse_huge_events(self, extract: Extract, envelope: Envelope = CONTRACT) -> None:
+        """Raise :class:`EventTooLarge` if an event of the run could not be built."""
+        if self.page_size is not None:
+            return
+        sized = contracts.sized_accounts(self.select(extract), envelope.zone)
+        if huge := sized.where(F.col("payload_bytes") > LARGEST_EVENT_BYTES).first():
+            raise EventTooLarge(
+                f"The event of account {huge.account_id} would have {huge.payload_bytes} bytes. "
+                "Nothing was sent; publish in pages, with --page-size."
+            )
 
 
 def read_input(spark: SparkSession, environment: Environment) -> Extract:
     """The environment's catalog tables, or its strictly checked CSV folders if it names none."""
     if environment.database:
         return read_catalog_extract(spark, environment.database)
-    return load_csv_extract(spark, environment.csv_root)
+    return load_csv_extract(spark, environment.csv_root, environment.csv_forms)
 
 
 def run_feed(
@@ -99,18 +120,31 @@ def run_feed(
     run_id = new_run_id()
     log.info("Starting %s in environment %s for load date %s", run_id, environment.name, load_date)
 
-    def messages() -> DataFrame:
+    topic, envelope = environment.topic, environment.envelope
+
+    def read() -> Extract:
         extract = read_input(spark, environment)
-        if only_load_date:
-            extract = extract.on_date(load_date)
-        return options.messages(extract, environment.envelope)
+        return extract.on_date(load_date) if only_load_date else extract
+
+    def messages() -> DataFrame:
+        extract = read()
+        if not topic.atomic:
+            options.refuse_huge_events(extract, envelope)
+        return options.messages(extract, envelope)
 
     with scratch_scope(spark):
-        if outbox_dir is None:
-            environment.topic.send(messages(), f"{load_date}-{run_id}")
-        else:
-            outbox = Outbox(spark, outbox_dir, f"{load_date}-{environment.name}")
-            outbox.publish(messages, environment.topic)
+        try:
+            if outbox_dir is None:
+                topic.send(messages(), f"{load_date}-{run_id}")
+            else:
+                Outbox(
+                    spark, outbox_dir, f"{load_date}-{environment.name}"
+                ).publish(messages, topic)
+        except (Py4JJavaError, PySparkException):
+            # An atomic topic shows nothing of a failed run, so sizes can wait until one has failed.
+            if topic.atomic:
+                options.refuse_huge_events(read(), envelope)
+            raise
     log.info("Finished %s", run_id)
     return run_id
 
@@ -125,12 +159,13 @@ def publish_changes(
 ) -> DataFrame:
     """Publish the contracts that are new or different, and tombstones for those that are gone.
 
-    Returns the ``account_id`` and ``change_kind`` of what was sent.
+    Returns the ``key``, ``value`` and ``change_kind`` of what was sent.
     """
-    changed = materialize(changes.changed_contracts(old, new))
-    with scratch_scope(changed.sparkSession):
-        topic.send(changes.change_messages(changed, new, envelope), new_run_id())
-    return changed.select("account_id", "change_kind")
+    with scratch_scope(new.accounts.sparkSession) as outlasting:
+        changed = materialize(changes.changed_contracts(old, new))
+        messages = outlasting(changes.change_messages(changed, new, envelope))
+    topic.send(messages, new_run_id())
+    return messages
 
 
 def run_changes(
@@ -157,61 +192,44 @@ def repair_topic(
 
     This is the way back after lost runs or a faulty release, which a comparison of two extracts
     cannot see. Only keys whose last message is wrong or missing are sent. Returns their comparison.
+    ``retained`` is an archive of the topic, or what ``KafkaTopic.read`` gives.
     """
-    compared = regression.compare_with_published(extract, retained)
-    outdated = materialize(compared.where(F.col("status") != regression.SAME))
+    retained = retained.withColumnsRenamed({"key": "msg_key", "value": "msg_value"})
+    outdated = materialize(regression.outdated_keys(extract, retained))
     with scratch_scope(outdated.sparkSession):
         topic.send(regression.corrections(extract, outdated, envelope), new_run_id())
     return outdated
 
 
-def _with_totals_over_pages(pages: DataFrame) -> DataFrame:
-    """Give each page the element count and size of the one payload that all its pages make."""
-    paged = pages.where("page_count > 1").select("key", "page_no", "element_count", "list_bytes")
-    totals = paged.distinct().groupBy("key").agg(
-        F.expr("sum(element_count) AS all_elements"),
-        # Joining two lists replaces a closing and an opening bracket by one comma.
-        F.expr("sum(list_bytes) - count(*) + 1 AS all_list_bytes"),
-    )
-    return skew_join(pages, materialize(totals), ["key"], "left").withColumns(
-        {
-            "element_count": F.coalesce("all_elements", "element_count"),
-            "payload_bytes": F.expr("payload_bytes + coalesce(all_list_bytes - list_bytes, 0)"),
-        }
-    )
-
-
 def publish_within_limit(
     extract: Extract,
     topic: Topic,
     oversize_dir: str,
     limit: int,
-    page_size: int = LARGEST_PAGE,
     envelope: Envelope = CONTRACT,
+    largest_event: int = LARGEST_EVENT_BYTES,
 ) -> DataFrame:
     """Publish the events whose payload has at most ``limit`` bytes, and store the others whole.
 
-    An event of more than ``page_size`` elements is stored as all of its pages. Returns each event's
-    ``key``, ``element_count``, ``payload_bytes`` and ``route``.
+    Events are sized from flat rows before any is built, so no account can fail the run: one that no
+    string could hold is stored as numbered pages. Returns each event's ``key``, ``element_count``,
+    ``payload_bytes`` and ``route``.
     """
-    elements = F.col(f"payload.{layout.RELATION_LIST}")
-    list_bytes = F.octet_length(to_json_text(elements, envelope.zone))
-    encoded = envelope.encode(
-        contracts.contract_events(extract, envelope, page_size),
-        F.coalesce(F.array_size(elements), F.lit(0)).cast("long").alias("element_count"),
-        F.when(F.col("eventHeader.pageCount") > 1, list_bytes).alias("list_bytes"),
-    )
-    payload_bytes = F.octet_length("payload").cast("long").alias("payload_bytes")
-    pages = materialize(
-        open_messages(encoded).select(*encoded.columns, "page_no", "page_count", payload_bytes)
-    )
-    if not pages.where("page_no > 1").isEmpty():
-        pages = _with_totals_over_pages(pages)
-
-    fits = F.col("payload_bytes") <= limit
-    oversize = pages.where(~fits).select("key", "value", "page_no", "page_count", "payload_bytes")
-    run_id = new_run_id()
-    set_aside(oversize, oversize_dir, run_id)
-    topic.send(pages.where(fits), run_id)
-    route = F.when(fits, "topic").otherwise("oversize").alias("route")
-    return pages.where("page_no = 1").select("key", "element_count", "payload_bytes", route)
+    size, run_id = F.col("payload_bytes"), new_run_id()
+    sized = materialize(contracts.sized_accounts(extract, envelope.zone))
+    is_huge = size > max(limit, largest_event)
+    with scratch_scope(sized.sparkSession):
+        whole, pages = extract._replace(accounts=sized.where(~is_huge)), []
+        if not sized.where(is_huge).isEmpty():
+            whole = contracts.narrowed_to_accounts(whole)
+            huge = contracts.narrowed_to_accounts(extract._replace(accounts=sized.where(is_huge)))
+            paged = replace(envelope, always_paged=True)
+            pages.append(contracts.contract_messages(huge, paged, _RESCUE_PAGE_SIZE))
+        opened = open_messages(contracts.contract_messages(whole, envelope))
+        fits = (F.octet_length("payload") <= limit).alias("fits")
+        messages = materialize(opened.select("key", "value", fits))
+        oversize = union_all([messages.where("NOT fits").drop("fits"), *pages])
+        set_aside(oversize, oversize_dir, run_id)
+        topic.send(messages.where("fits"), run_id)
+    route = F.when(size <= limit, "topic").otherwise("oversize").alias("route")
+    return sized.select(F.col("account_id").alias("key"), "element_count", size, route)

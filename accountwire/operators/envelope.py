@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,8 @@ _HEADER_DDL = """eventHeader struct<eventIdentifier string, eventType string,
 class Envelope:
     """What all events of one kind have in common.
 
-    ``zone`` is the time zone in which times are written. The header carries ``pageNumber`` and
-    ``pageCount`` for an entity that needs several pages, or always if ``always_paged`` is set.
+    ``zone`` is the time zone in which times are written. Where a feed is paged, the header carries
+    ``pageNumber`` and ``pageCount`` for an entity of several pages, or for all if ``always_paged``.
     """
 
     event_type: str
@@ -35,10 +36,11 @@ class Envelope:
     zone: str = UTC
     always_paged: bool = False
 
-    def header(self, event_id: Column | None = None, event_time: Column | None = None) -> Column:
-        """The header of a nested row. By default it has a new UUID and the time of the run."""
+    def header(
+        self, event_id: Column | None = None, event_time: Column | None = None, paged: bool = False
+    ) -> Column:
+        """The header of an event. By default it has a new UUID and the time of the run."""
         event_time = F.current_timestamp() if event_time is None else event_time
-        paged = F.lit(True) if self.always_paged else F.col("page_count") > 1
         return record(
             {
                 "eventIdentifier": F.expr("uuid()") if event_id is None else event_id,
@@ -46,11 +48,15 @@ class Envelope:
                 "majorSchemaVersion": F.lit(self.major_version),
                 "minorSchemaVersion": F.lit(self.minor_version),
                 "eventDateTime": format_instant(event_time, HEADER_TIME_PATTERN, self.zone),
-                "pageNumber": F.when(paged, F.col("page_no")),
-                "pageCount": F.when(paged, F.col("page_count")),
+                **(self._page_fields() if paged else {}),
             }
         )
 
+    def _page_fields(self) -> dict[str, Column]:
+        shown = F.lit(True) if self.always_paged else F.col("page_count") > 1
+        numbers = {"pageNumber": "page_no", "pageCount": "page_count"}
+        return {field: F.when(shown, F.col(name)) for field, name in numbers.items()}
+
     def keys(self, key: str) -> Column:
         """The list of business keys, which has one entry."""
         entry = {"keyField": F.lit(self.key_field), "keyValue": F.col(key).cast("string")}
@@ -63,14 +69,14 @@ class Envelope:
         payload: Column,
         event_id: Column | None = None,
         event_time: Column | None = None,
+        keep: Sequence[str] = (),
     ) -> DataFrame:
-        """One event of ``eventHeader``, ``keys`` and ``payload`` per nested row."""
-        header = self.header(event_id, event_time)
-        return nested.select(
-            *named({"eventHeader": header, "keys": self.keys(key), "payload": payload})
-        )
+        """One event of ``eventHeader``, ``keys`` and ``payload`` per nested row, and ``keep``."""
+        header = self.header(event_id, event_time, paged="page_no" in nested.columns)
+        parts = {"eventHeader": header, "keys": self.keys(key), "payload": payload}
+        return nested.select(*named(parts), *keep)
 
-    def encode(self, events: DataFrame, *extra: Column) -> DataFrame:
+    def encode(self, events: DataFrame, *extra: Column | str) -> DataFrame:
         """Events as the ``key`` and JSON ``value`` that a topic takes, and any extra columns."""
         return events.select(
             F.expr("keys[0].keyValue AS key"),

@@ -44,20 +44,6 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     return union_all([skew_join(left, right, on), unmatched])
 
 
-def largest_groups(*tables: tuple[DataFrame, Sequence[str]]) -> list[int]:
-    """For each ``(table, keys)``, an upper bound on the rows that share one key, null included.
-
-    Runs one job that reads only the key columns and counts before it shuffles. Keys are counted by
-    their 64-bit hashes, so the bound is the exact figure unless two of them collide.
-    """
-    counts = union_all(
-        table.groupBy(F.xxhash64(*keys)).count().select(F.lit(position).alias("table"), "count")
-        for position, (table, keys) in enumerate(tables)
-    )
-    largest = dict(counts.groupBy("table").max("count").collect())
-    return [largest.get(position, 0) for position in range(len(tables))]
-
-
 def as_of_join(
     rows: DataFrame, versions: DataFrame, on: Sequence[str], day: str, valid_from: str, value: str
 ) -> DataFrame:

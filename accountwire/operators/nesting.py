@@ -1,8 +1,9 @@
-"""Nesting child rows under their parents as ordered lists of bounded length.
+"""Nesting child rows under their parents as ordered lists.
 
-A list longer than the page size continues on further pages, so nothing is cut and no row grows
-without bound. Most keys are sorted and cut in the task that collects them. A key with more than
-``task_limit`` children is *crowded*: it is sorted across tasks and collected page by page.
+By default every list is whole, and nesting is one lazy plan that reads each input once. On request
+lists are cut into pages, so that no row grows without bound. Most keys are then sorted and cut in
+the task that collects them; a key with more than ``task_limit`` children is *crowded*, and only its
+rows are sorted across tasks and collected page by page.
 """
 
 from __future__ import annotations
@@ -13,16 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.functions.columns import record
-from accountwire.operators.joins import largest_groups, left_join_many, skew_join, union_all
+from accountwire.operators.joins import left_join_many, skew_join
 from accountwire.operators.latest import without_null_keys
 from accountwire.operators.numbering import number_rows
 from accountwire.storage import materialize
 
 TASK_LIMIT = 100_000
 
-# About the longest list whose JSON still fits comfortably into one Spark string.
-LARGEST_PAGE = 1_000_000
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -32,7 +30,11 @@ class Lookup:
     on: str
 
     def enrich(self, children: DataFrame, has_hot_key: bool = False) -> DataFrame:
-        """One row per child and match, or one with nulls for a child that has none."""
+        """One row per child and match, or one with nulls for a child that has none.
+
+        A key that is hot among the children is always split. ``has_hot_key`` also splits one that
+        is hot in this table, at the price of reading both sides twice.
+        """
         rows = without_null_keys(self.rows, [self.on])
         if has_hot_key:
             return left_join_many(children, rows, [self.on])
@@ -44,85 +46,78 @@ class Nesting:
     """How child rows become the list column ``name`` of the parent whose ``on`` they share.
 
     ``element`` builds one list element from a child's columns; lists ascend by it, nulls first.
-    Repeated children stay, and a null key matches nothing. Both methods run one narrow job at
-    once to measure the largest groups, and return a lazy plan unless they find a crowded key.
+    Repeated elements stay unless ``distinct`` is set, and a null key matches nothing.
     """
 
     on: str
     name: str
     element: Column
-    page_size: int = LARGEST_PAGE
+    distinct: bool = False
+
+    def collect(self, children: DataFrame) -> DataFrame:
+        """One row per key, with its whole list."""
+        return _lists(self, without_null_keys(children, [self.on]), [self.on])
+
+    def attach(
+        self, parents: DataFrame, children: DataFrame, lookup: Lookup | None = None
+    ) -> DataFrame:
+        """One row per parent row, with its whole list, which is null if it has no children.
+
+        Children without a parent are dropped. Children are collected before the join, so parent
+        columns are not repeated per child, and the join reuses the shuffle that collected them.
+        """
+
+        def spread(rows: DataFrame, by: Column) -> DataFrame:
+            """Rows without a key match nothing, so they need not meet in one task."""
+            return rows.withColumn("_spread", F.when(F.isnull(self.on), by).otherwise(0))
+
+        children = without_null_keys(children, [self.on])
+        children = children if lookup is None else lookup.enrich(children)
+        keys = [self.on, "_spread"]
+        lists = _lists(self, spread(children, F.lit(1).cast("long")), keys)
+        return spread(parents, F.xxhash64(*parents.columns)).join(lists, keys, "left").drop(keys[1])
+
+
+@dataclass(frozen=True)
+class Paging:
+    """A nesting whose lists continue on further rows, numbered by ``page_no`` and ``page_count``.
+
+    Both methods run one narrow job at once, to find the crowded keys.
+    """
+
+    nesting: Nesting
+    page_size: int
     task_limit: int = TASK_LIMIT
 
     def __post_init__(self) -> None:
         if self.page_size < 1:
             raise ValueError(f"The page size must be positive, not {self.page_size}.")
 
-    def collect(self, children: DataFrame, most_children: int | None = None) -> DataFrame:
-        """One row per key and page: the key, the list, ``page_no`` and ``page_count``.
-
-        A caller who knows an upper bound on the children of one key can save the measuring job.
-        """
-        children = without_null_keys(children, [self.on])
-        if most_children is None:
-            [most_children] = largest_groups((children, [self.on]))
-        if most_children <= self._most_in_one_task:
-            return self._pages_in_one_task(children, most_children)
-        ordinary, crowded, _ = self._pages_by_crowding(children)
-        return ordinary.unionByName(crowded)
+    def collect(self, children: DataFrame) -> DataFrame:
+        """One row per key and page."""
+        on = [self.nesting.on]
+        children = without_null_keys(children, on)
+        counts = children.groupBy(*on).count()
+        crowded = materialize(counts.where(F.col("count") > self.task_limit).select(on))
+        if crowded.isEmpty():
+            return self._in_one_task(children)
+        ordinary = self._in_one_task(skew_join(children, crowded, on, "anti"))
+        return ordinary.unionByName(self._across_tasks(skew_join(children, crowded, on, "semi")))
 
     def attach(
         self, parents: DataFrame, children: DataFrame, lookup: Lookup | None = None
     ) -> DataFrame:
-        """One row per parent row and page, with the list, ``page_no`` and ``page_count`` added.
-
-        A parent without children has one page whose list is null. Children without a parent are
-        dropped. Children are collected before the join, so parent columns are not repeated per
-        child, and the join reuses the shuffle that collected them.
-        """
-        on = [self.on]
-        children = without_null_keys(children, on)
-        if lookup is None:
-            copies, most_children = largest_groups((parents, on), (children, on))
-        else:
-            details = without_null_keys(lookup.rows, [lookup.on])
-            copies, most_children, matches = largest_groups(
-                (parents, on), (children, on), (details, [lookup.on])
-            )
-            most_children *= max(matches, 1)
-            children = lookup.enrich(children, has_hot_key=matches > self.task_limit)
-
-        if most_children > self._most_in_one_task:
-            ordinary, crowded, crowded_keys = self._pages_by_crowding(children)
-            others = skew_join(parents, crowded_keys, on, "anti")
-            nested = union_all(
-                [skew_join(others, ordinary, on, "left"), skew_join(parents, crowded, on)]
-            )
-        else:
-            pages = self._pages_in_one_task(children, most_children)
-            if copies > self.task_limit:
-                nested = skew_join(parents, pages, on, "left")
-            else:
-                nested = parents.join(pages, on, "left")
+        """One row per parent row and page. A parent without children has one, with a null list."""
+        children = children if lookup is None else lookup.enrich(children, has_hot_key=True)
+        nested = left_join_many(parents, self.collect(children), [self.nesting.on])
         return nested.fillna(1, ["page_no", "page_count"])
 
-    @property
-    def _most_in_one_task(self) -> int:
-        return max(self.task_limit, self.page_size)
-
     def _page_count(self, length: Column) -> Column:
         return F.ceil(length / self.page_size).cast("int")
 
-    def _pages_in_one_task(self, children: DataFrame, most_children: int) -> DataFrame:
-        # Collecting does not shrink rows, so they are shuffled flat and made elements afterwards.
-        lists = (
-            children.repartition(self.on)
-            .groupBy(self.on)
-            .agg(F.sort_array(F.collect_list(self.element)).alias(self.name))
-        )
-        if most_children <= self.page_size:
-            return lists.withColumns({"page_no": F.lit(1), "page_count": F.lit(1)})
-        elements, length = F.col(self.name), F.size(self.name)
+    def _in_one_task(self, children: DataFrame) -> DataFrame:
+        name = self.nesting.name
+        elements, length = F.col(name), F.size(name)
         page_count = self._page_count(length)
 
         def page(number: Column) -> Column:
@@ -130,24 +125,26 @@ class Nesting:
             start = (number - 1) * self.page_size
             positions = F.sequence(start, F.least(start + self.page_size, length) - 1)
             content = F.transform(positions, lambda position: elements[position])
-            return record({self.name: content, "page_no": number, "page_count": page_count})
+            return record({name: content, "page_no": number, "page_count": page_count})
 
-        return lists.select(self.on, F.inline(F.transform(F.sequence(F.lit(1), page_count), page)))
+        pages = F.inline(F.transform(F.sequence(F.lit(1), page_count), page))
+        return self.nesting.collect(children).select(self.nesting.on, pages)
 
-    def _pages_across_tasks(self, children: DataFrame) -> DataFrame:
-        elements = children.select(self.on, self.element.alias("_element"))
+    def _across_tasks(self, children: DataFrame) -> DataFrame:
+        on = self.nesting.on
+        elements = children.select(on, self.nesting.element.alias("_element"))
+        elements = elements.distinct() if self.nesting.distinct else elements
         page_no = (F.floor(F.col("position") / self.page_size) + 1).cast("int")
         page_count = self._page_count(F.col("group_size"))
         return (
-            number_rows(elements, [self.on], ["_element"])
-            .groupBy(self.on, page_no.alias("page_no"), page_count.alias("page_count"))
-            .agg(F.sort_array(F.collect_list("_element")).alias(self.name))
+            number_rows(elements, [on], ["_element"])
+            .groupBy(on, page_no.alias("page_no"), page_count.alias("page_count"))
+            .agg(F.sort_array(F.collect_list("_element")).alias(self.nesting.name))
         )
 
-    def _pages_by_crowding(self, children: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The pages of ordinary keys, the pages of crowded keys, and the crowded keys."""
-        on, limit = [self.on], self._most_in_one_task
-        children = materialize(children)
-        keys = materialize(children.groupBy(*on).count().where(F.col("count") > limit).select(on))
-        ordinary = self._pages_in_one_task(children.join(keys, on, "anti"), limit)
-        return ordinary, self._pages_across_tasks(children.join(keys, on, "semi")), keys
+
+def _lists(nesting: Nesting, children: DataFrame, keys: list[str]) -> DataFrame:
+    # Collecting does not shrink rows, so they are shuffled flat and made elements afterwards.
+    gather = F.collect_set if nesting.distinct else F.collect_list
+    ordered = F.sort_array(gather(nesting.element)).alias(nesting.name)
+    return children.repartition(*keys).groupBy(*keys).agg(ordered)

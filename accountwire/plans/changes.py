@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from accountwire.functions.cells import DELETE, UPDATE, operation
 from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, format_instant
-from accountwire.layout import CONTRACT
+from accountwire.layout import CONTRACT, contract_payload
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import differing_keys, side_by_side
-from accountwire.plans.contracts import RELATION_KEY, contract_messages, narrowed_to_accounts
+from accountwire.plans.contracts import RELATION_KEY, contract_documents
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, ACCOUNTS, INSTANT, Extract
 
 PUBLISHED_ATTRIBUTES = [name for name in ACCOUNT_ATTRIBUTES if name != "active_ind"]
@@ -135,15 +135,14 @@ def changed_contracts(old: Extract, new: Extract) -> DataFrame:
 
 
 def change_messages(changes: DataFrame, new: Extract, envelope: Envelope = CONTRACT) -> DataFrame:
-    """For materialized :func:`changed_contracts`, whole events and tombstones.
+    """For materialized :func:`changed_contracts`, whole events and tombstones with their kind.
 
     Each distinct element appears once in an event, so repeated input rows change nothing.
     """
-    gone = F.col("change_kind") == DELETE
-    affected = narrowed_to_accounts(new._replace(accounts=changes.where(~gone)))
-    distinct = affected._replace(
-        relations=_published_relations(affected.relations).distinct(),
-        addresses=affected.addresses.drop("load_date").distinct(),
-    )
-    tombstones = changes.where(gone).selectExpr("account_id AS key")
-    return union_all([contract_messages(distinct, envelope), tombstones])
+    remains, kind = F.col("change_kind") != DELETE, ["change_kind"]
+    ids = changes.where(remains).select("account_id")
+    relations = skew_join(_published_relations(new.relations), ids, ["account_id"], "semi")
+    affected = Extract(changes, relations, new.addresses)
+    documents = contract_documents(affected, distinct=True, keep=kind)
+    events = envelope.wrap(documents, "account_id", contract_payload(), keep=kind)
+    return envelope.encode(events, *kind).withColumn("value", F.when(remains, F.col("value")))

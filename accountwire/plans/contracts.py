@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire import layout
 from accountwire.functions.cells import insert_cells
-from accountwire.functions.columns import named
+from accountwire.functions.columns import hidden_literal, named
+from accountwire.functions.json_text import to_json_text
 from accountwire.functions.text import keyed_digest, mask_all_but_last
+from accountwire.functions.times import UTC, cut_to_millis
 from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import last_per_key, without_null_keys
-from accountwire.operators.nesting import LARGEST_PAGE, Lookup, Nesting
+from accountwire.operators.nesting import Lookup, Nesting, Paging
 from accountwire.schemas import TEXT, Extract
 from accountwire.storage import materialize
 
@@ -50,7 +54,8 @@ def masked(extract: Extract, secret: str) -> Extract:
     """The extract with names pseudonymised, tax ids starred out and street addresses removed."""
     if not secret:
         raise ValueError("Masking needs a secret; without one, names can be guessed from digests.")
-    titles = {name: keyed_digest(name, secret) for name in layout.TITLE_LINES.values()}
+    key = hidden_literal(extract.accounts.sparkSession, secret)
+    titles = {name: keyed_digest(name, key) for name in layout.TITLE_LINES.values()}
     hidden = dict.fromkeys(
         ["address_line_1", "address_line_2", "postal_code"], F.lit(None).cast(TEXT)
     )
@@ -82,29 +87,33 @@ def address_lookup(addresses: DataFrame) -> Lookup:
     return Lookup(addresses.select("party_id", layout.address_value().alias("address")), "party_id")
 
 
-def relation_nesting(page_size: int = LARGEST_PAGE) -> Nesting:
+def relation_nesting(distinct: bool = False) -> Nesting:
     """How relations, each with one of its party's addresses, become an account's list."""
-    return Nesting("account_id", layout.RELATION_LIST, layout.relation_element(), page_size)
+    return Nesting("account_id", layout.RELATION_LIST, layout.relation_element(), distinct)
 
 
-def contract_documents(extract: Extract, page_size: int = LARGEST_PAGE) -> DataFrame:
-    """Per account row its id, its six cells and its relation list, with page numbers.
+def contract_documents(
+    extract: Extract, page_size: int | None = None, distinct: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per account row its id, its six cells, its whole relation list and the columns ``keep``.
 
-    The list has one element per relation and address of the relation's party. An account with more
-    than ``page_size`` elements has one row per page, each with all of the account's cells.
+    The list has one element per relation and address of the relation's party, or each element once
+    if ``distinct``. Only with a ``page_size`` does a long list take several rows, each with all of
+    the account's cells and with ``page_no`` and ``page_count``.
     """
-    nested = relation_nesting(page_size).attach(
+    nesting = relation_nesting(distinct)
+    if page_size is not None:
+        nesting, keep = Paging(nesting, page_size), [*keep, "page_no", "page_count"]
+    nested = nesting.attach(
         extract.accounts, extract.relations.drop("load_date"), address_lookup(extract.addresses)
     )
-    return nested.select(
-        "account_id", *account_cells(), layout.RELATION_LIST, "page_no", "page_count"
-    )
+    return nested.select("account_id", *account_cells(), layout.RELATION_LIST, *keep)
 
 
 def contract_events(
     extract: Extract,
     envelope: Envelope = CONTRACT,
-    page_size: int = LARGEST_PAGE,
+    page_size: int | None = None,
     event_id: Column | None = None,
     event_time: Column | None = None,
 ) -> DataFrame:
@@ -114,7 +123,47 @@ def contract_events(
 
 
 def contract_messages(
-    extract: Extract, envelope: Envelope = CONTRACT, page_size: int = LARGEST_PAGE
+    extract: Extract, envelope: Envelope = CONTRACT, page_size: int | None = None
 ) -> DataFrame:
     """Each contract event as a JSON ``value`` with the account id as its ``key``."""
     return envelope.encode(contract_events(extract, envelope, page_size))
+
+
+def repeatable_events(extract: Extract, event_time: Column) -> DataFrame:
+    """Like :func:`contract_events`, with ids that are the same on every run.
+
+    An id is a UUID made of a digest of the account row and of its number among that row's copies.
+    """
+    accounts = extract.accounts.withColumn(
+        "account_start_date", cut_to_millis("account_start_date")
+    )
+    rows = accounts.groupBy(accounts.columns).count()
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    digest = F.md5(F.concat(to_json_text(F.struct(*accounts.columns)), "copy"))
+    event_id = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})", "$1-$2-3$3-8$4-")
+    accounts = rows.withColumn("event_id", event_id)
+    documents = contract_documents(extract._replace(accounts=accounts), keep=["event_id"])
+    payload = layout.contract_payload()
+    return CONTRACT.wrap(documents, "account_id", payload, F.col("event_id"), event_time)
+
+
+def sized_accounts(extract: Extract, zone: str = UTC) -> DataFrame:
+    """The account rows with the ``element_count`` and ``payload_bytes`` that their events have.
+
+    Elements are measured one by one and added up, so no list is built, however long it would be.
+    """
+
+    def size_of(value: Column) -> Column:
+        return F.octet_length(to_json_text(value, zone)).cast("long")
+
+    relations = without_null_keys(extract.relations, ["account_id"])
+    elements = address_lookup(extract.addresses).enrich(relations, has_hot_key=True)
+    # Every element is followed by a comma or by the closing bracket.
+    list_bytes = F.sum(size_of(layout.relation_element()) + 1) + len(f',"{layout.RELATION_LIST}":[')
+    lists = elements.groupBy("account_id").agg(
+        F.count("*").alias("element_count"), list_bytes.alias("list_bytes")
+    )
+    sized = skew_join(extract.accounts, lists, ["account_id"], "left")
+    sized = sized.fillna(0, ["element_count", "list_bytes"])
+    own = F.struct(*named(insert_cells({layout.CONTRACT_ID: "account_id"})), *account_cells())
+    return sized.withColumn("payload_bytes", size_of(own) + F.col("list_bytes")).drop("list_bytes")

@@ -28,7 +28,7 @@ from accountwire.functions.times import cut_to_millis
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import side_by_side
-from accountwire.operators.nesting import Nesting
+from accountwire.operators.nesting import Nesting, Paging
 from accountwire.plans.changes import RELATION_ATTRIBUTES, published_account_pairs
 from accountwire.plans.contracts import RELATION_KEY
 from accountwire.schemas import ADDRESS_ATTRIBUTES, Extract
@@ -98,7 +98,7 @@ def delta_messages(old: Extract, new: Extract, page_size: int = 1000) -> DataFra
     """One message per changed contract, or per page of ``page_size`` changed relations."""
     accounts = materialize(published_account_pairs(old.accounts, new.accounts))
     relations = materialize(_changed_relations(old, new, accounts))
-    nesting = Nesting("account_id", layout.RELATION_LIST, _relation_delta(), page_size)
+    nesting = Paging(Nesting("account_id", layout.RELATION_LIST, _relation_delta()), page_size)
     own_change = operation(F.col("old"), F.col("new"))
     changed = nesting.attach(accounts, relations).where(
         own_change.isNotNull() | F.isnotnull(layout.RELATION_LIST)

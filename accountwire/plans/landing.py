@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountwire.functions.times import TimeForms
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.schemas import FEEDS
-from accountwire.sources.records import header_line, parse_lines
+from accountwire.sources.records import STRICT, header_line, parse_lines
 from accountwire.storage import materialize
 
 FILE = ["delivery_date", "feed", "file_name"]
@@ -28,17 +29,23 @@ def _is_right_header() -> Column:
     return (F.col("line_no") == 1) & (F.col("line_text") == F.coalesce(*declared))
 
 
-def records(lines: DataFrame, feed: str) -> DataFrame:
+def records(lines: DataFrame, feed: str, forms: TimeForms = STRICT) -> DataFrame:
     """One feed's records with their typed fields, ``problem`` and ``bad_column``."""
-    return parse_lines(lines.where((F.col("feed") == feed) & is_record()), "line_text", FEEDS[feed])
+    chosen = lines.where((F.col("feed") == feed) & is_record())
+    return parse_lines(chosen, "line_text", FEEDS[feed], forms)
 
 
-def judged_records(lines: DataFrame) -> dict[str, DataFrame]:
+def judged_records(
+    lines: DataFrame, forms: TimeForms = STRICT, check_headers: bool = True
+) -> dict[str, DataFrame]:
     """Each feed's :func:`records` with a ``status``. A file without its header loads nothing.
 
-    Such files are listed first. They are normally few, which Spark can see from the stored list,
-    so it joins them to the lines without shuffling those.
+    Unless ``check_headers`` is off, such files are listed first. They are normally few, which Spark
+    can see from the stored list, so it joins them to the lines without shuffling those.
     """
+    if not check_headers:
+        status = F.coalesce("problem", F.lit(LOADED))
+        return {feed: records(lines, feed, forms).withColumn("status", status) for feed in FEEDS}
     files = lines.groupBy(FILE).agg((~F.bool_or(_is_right_header())).alias("is_headless"))
     marked = skew_join(lines, materialize(files.where("is_headless")), FILE, "left")
     is_headless = F.isnotnull("is_headless")
@@ -46,7 +53,7 @@ def judged_records(lines: DataFrame) -> dict[str, DataFrame]:
         "status": F.when(is_headless, BAD_HEADER).otherwise(F.coalesce("problem", F.lit(LOADED))),
         "bad_column": F.when(~is_headless, F.col("bad_column")),
     }
-    return {feed: records(marked, feed).withColumns(verdict) for feed in FEEDS}
+    return {feed: records(marked, feed, forms).withColumns(verdict) for feed in FEEDS}
 
 
 def strict_check(lines: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from accountwire.functions.cells import insert_cell, insert_cells
 from accountwire.functions.columns import record
 from accountwire.operators.envelope import Envelope
-from accountwire.operators.joins import largest_groups, skew_join
+from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import without_null_keys
-from accountwire.operators.nesting import Lookup, Nesting
+from accountwire.operators.nesting import Lookup, Nesting, Paging
 from accountwire.plans.contracts import RELATION_KEY, current_accounts
 
 PARTY = Envelope(event_type="Party", key_field="partyIdentifier", always_paged=True)
@@ -30,9 +30,8 @@ def party_messages(accounts: DataFrame, relations: DataFrame, page_size: int = 1
         "sourceSystemIdentifier": "source_sys",
         "activeIndicator": "active_ind",
     }
-    [most_entries] = largest_groups((held, ["party_id"]))
-    nesting = Nesting("party_id", PARTY_LIST, record(insert_cells(fields)), page_size)
-    pages = nesting.collect(entries, most_entries)
+    nesting = Nesting("party_id", PARTY_LIST, record(insert_cells(fields)))
+    pages = Paging(nesting, page_size).collect(entries)
     payload = record({"partyIdentifier": insert_cell("party_id"), PARTY_LIST: PARTY_LIST})
     return PARTY.encode(PARTY.wrap(pages, "party_id", payload))
 
@@ -50,7 +49,7 @@ def order_messages(orders: DataFrame, lines: DataFrame, suppliers: DataFrame) ->
         }
     )
     nested = Nesting("o_orderkey", "orderLines", line).attach(
-        orders,
+        orders.select("o_orderkey", "o_orderstatus", "o_orderdate"),
         lines.selectExpr("l_orderkey AS o_orderkey", "l_linenumber", "l_partkey", "l_suppkey"),
         Lookup(known_suppliers, "l_suppkey"),
     )

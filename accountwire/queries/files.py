@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwire.functions.json_text import to_json_text
+from accountwire.functions.times import TimeForms
 from accountwire.jobs import datasets
 from accountwire.jobs.deliveries import QUARANTINE, AccountTable, LandingArea
 from accountwire.operators.joins import union_all
@@ -16,6 +17,20 @@ from accountwire.sources.csv_files import read_csv_extract
 from accountwire.sources.tables import read_extract, read_table
 from accountwire.storage import scratch_folder
 
+_DAY_FIRST = r"(?<day>\d\d)/(?<month>\d\d)/(?<year>\d{4})"
+_MINUTE = r"(?<hour>\d\d):(?<minute>\d\d)"
+
+# The forms of the environment ``lenient`` in the example settings.
+LENIENT_FORMS = TimeForms(
+    dates=[_DAY_FIRST],
+    times=[
+        f"{_DAY_FIRST} {_MINUTE}",
+        rf"(?<year>\d{{4}})-(?<month>\d\d)-(?<day>\d\d)[T ]{_MINUTE}:(?<second>\d\d)"
+        r"(?<fraction>\.\d{1,6})?(?<offset>Z|[+-]\d\d:?\d\d)?",
+    ],
+    zone="+05:30",
+)
+
 
 def _feed_and_record(feed: str) -> list[Column]:
     record = to_json_text(F.struct(*FEEDS[feed].names))
@@ -43,6 +58,23 @@ def csv_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_load_other_time_forms(
+    spark: SparkSession, data_dir: str, forms: TimeForms = LENIENT_FORMS
+) -> DataFrame:
+    """Load the deliveries with an environment's ``csv_forms``, and show which records need them."""
+    area = LandingArea(spark, scratch_folder(spark, "landing"), forms, check_headers=False)
+    area.load(read_table(spark, data_dir, "landing_lines"))
+    status = F.when(F.col("other_form"), "other_form").otherwise("strict")
+    loaded = [
+        area.read(feed).withColumns({"feed": F.lit(feed), "status": status}) for feed in FEEDS
+    ]
+    malformed = area.read(QUARANTINE).withColumn("status", F.lit("malformed"))
+    start_time = F.coalesce("account_start_date", "relation_start_date").alias("start_time")
+    return union_all([*loaded, malformed]).select(
+        *landing.LINE, "status", "load_date", start_time, "address_start_date"
+    )
+
+
 def upsert_landed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current accounts, merge the delivered account records in, and show the table."""
     table = AccountTable(spark, scratch_folder(spark, "accounts"))

@@ -74,7 +74,7 @@ def address_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _relations_with_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     _, relations, addresses = read_extract(spark, data_dir)
-    return contracts.address_lookup(addresses).enrich(relations)
+    return contracts.address_lookup(addresses).enrich(relations, has_hot_key=True)
 
 
 def party_address_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +100,8 @@ def entity_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repeatable_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.contract_events(
-        read_extract(spark, data_dir),
-        event_id=F.md5("account_id"),
-        event_time=F.lit(_PREVIEW_TIME).cast("timestamp"),
-    )
+    event_time = F.lit(_PREVIEW_TIME).cast("timestamp")
+    return contracts.repeatable_events(read_extract(spark, data_dir), event_time)
 
 
 def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +118,4 @@ def keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def kafka_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the records that the Kafka connector would be given. No broker is contacted."""
     topic = KafkaTopic("contracts", {"bootstrap.servers": "broker.invalid:9092"})
-    return topic.records(keyed_json(spark, data_dir))
+    return topic.records(contracts.contract_messages(read_extract(spark, data_dir)))

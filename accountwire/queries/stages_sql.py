@@ -48,15 +48,23 @@ FROM {elements("parties", "party_address")} WHERE account_id IS NOT NULL GROUP B
 
 ASSEMBLED_CONTRACTS_SQL = f"SELECT account_id, {_CELLS}, party_relations FROM {contracts()}"
 
-_HEADER = json_text("""{eventIdentifier: md5(account_id), eventType: 'Contract',
+_ROW = json_text(f"""{{load_date: load_date, active_ind: active_ind, account_id: account_id,
+    source_sys: source_sys, account_start_date: {time_text("account_start_date")},
+    legal_title_1: legal_title_1, legal_title_2: legal_title_2, tax_id_type: tax_id_type,
+    tax_id: tax_id, branch_code: branch_code, country: country}}""")
+_WITH_IDS = contracts(rf"""(SELECT *, regexp_replace(
+    md5({_ROW} || row_number() OVER (PARTITION BY {_ROW})),
+    '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})', '\1-\2-3\3-8\4-') AS event_id FROM accounts)""")
+_HEADER = json_text("""{eventIdentifier: event_id, eventType: 'Contract',
     majorSchemaVersion: 1, minorSchemaVersion: 0, eventDateTime: '2025-06-30T02:00:00+0000'}""")
 
-EVENT_PARTS_SQL = f"SELECT {_HEADER} AS event_header, event_keys, payload FROM {contracts()}"
+EVENT_PARTS_SQL = f"SELECT {_HEADER} AS event_header, event_keys, payload FROM {_WITH_IDS}"
 
 MESSAGES_SQL = f"""
 SELECT account_id AS key,
     '{{"eventHeader":' || {_HEADER} || ',"keys":' || event_keys || ',"payload":' || payload || '}}'
         AS value
-FROM {contracts()}"""
+FROM {_WITH_IDS}"""
 
-KAFKA_RECORDS_SQL = f"SELECT 'contracts' AS topic, * FROM ({MESSAGES_SQL})"
+KAFKA_RECORDS_SQL = f"""
+SELECT 'contracts' AS topic, account_id AS key, event_keys, payload FROM {contracts()}"""

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from accountwire.functions.times import UTC
+from accountwire.functions.times import UTC, TimeForms
 from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope
 from accountwire.sinks.topics import Credentials, FolderTopic, KafkaTopic, Topic
@@ -16,7 +16,7 @@ from accountwire.sinks.topics import Credentials, FolderTopic, KafkaTopic, Topic
 KEY_VARIABLE = "KAFKA_API_KEY"
 SECRET_VARIABLE = "KAFKA_API_SECRET"
 
-_SETTINGS = {"database", "csv_root", "zone", "event_type", "topic", "spark"}
+_SETTINGS = {"database", "csv_root", "csv_forms", "zone", "event_type", "topic", "spark"}
 
 
 class SettingsError(ValueError):
@@ -34,6 +34,7 @@ class Environment:
     zone: str = UTC
     event_type: str = CONTRACT.event_type
     spark: Mapping[str, Any] = field(default_factory=dict)
+    csv_forms: TimeForms = TimeForms()
 
     def __post_init__(self) -> None:
         if not self.database and not self.csv_root:
@@ -51,7 +52,12 @@ class Environment:
         """Build an environment from its table of settings. Credentials come from ``secrets``."""
         if unknown := sorted(set(settings) - _SETTINGS):
             raise SettingsError(f"Environment {name} has unknown settings: {', '.join(unknown)}.")
-        return cls(name, **{**settings, "topic": _topic(settings.get("topic", {}), secrets)})
+        try:
+            forms = TimeForms(**settings.get("csv_forms", {}))
+        except (TypeError, ValueError) as error:
+            raise SettingsError(f"Environment {name} has unusable csv_forms: {error}") from None
+        topic = _topic(settings.get("topic", {}), secrets)
+        return cls(name, **{**settings, "topic": topic, "csv_forms": forms})
 
 
 def _topic(settings: Mapping[str, Any], secrets: Mapping[str, str]) -> Topic:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from accountwire.concurrency import map_concurrently
+from accountwire.functions.times import TimeForms
+from accountwire.operators.joins import union_all
 from accountwire.schemas import FEEDS, Extract
-from accountwire.sources.records import SPLIT_OPTIONS, apply_types, text_ddl
-from accountwire.storage import materialize
+from accountwire.sources.records import SPLIT_OPTIONS, STRICT, apply_types, text_ddl
 
 
 class MalformedRecords(ValueError):
@@ -22,7 +22,11 @@ class MalformedRecords(ValueError):
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType, check_header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    check_header: bool = False,
+    forms: TimeForms = STRICT,
 ) -> DataFrame:
     """The records under ``path`` with ``problem`` and ``bad_column``; blank lines are skipped.
 
@@ -32,35 +36,52 @@ def scan_csv(
     reader = spark.read.schema(text_ddl(schema)).options(
         **SPLIT_OPTIONS, header=True, enforceSchema=not check_header, columnPruning=False
     )
-    return apply_types(reader.csv(path), schema)
+    return apply_types(reader.csv(path), schema, forms)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, check_header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    check_header: bool = False,
+    forms: TimeForms = STRICT,
 ) -> DataFrame:
     """A lazy strict read: an action fails on a malformed record, whichever columns it uses."""
     message = F.concat_ws(" ", F.lit(f"Malformed record in {path}:"), "problem", "bad_column")
     checked = F.assert_true(F.isnull("problem"), message).isNull()
-    return scan_csv(spark, path, schema, check_header).where(checked).select(schema.names)
+    return scan_csv(spark, path, schema, check_header, forms).where(checked).select(schema.names)
 
 
-def read_csv_extract(spark: SparkSession, root: str) -> Extract:
-    """Lazy strict reads of the three feed folders under ``root``."""
-    return Extract(*(read_csv(spark, f"{root}/{feed}", schema) for feed, schema in FEEDS.items()))
+def feed_folder(root: str, feed: str) -> str:
+    """Where a feed's files lie: under ``root``, or at it if it has the placeholder ``{feed}``."""
+    return root.replace("{feed}", feed) if "{feed}" in root else f"{root}/{feed}"
 
 
-def load_csv_extract(spark: SparkSession, root: str) -> Extract:
-    """Check every field of the three feed folders now, or raise :class:`MalformedRecords`.
+def read_csv_extract(spark: SparkSession, root: str, forms: TimeForms = STRICT) -> Extract:
+    """Lazy strict reads of the three feed folders of ``root``."""
+    return Extract(
+        *(read_csv(spark, feed_folder(root, feed), FEEDS[feed], forms=forms) for feed in FEEDS)
+    )
+
+
+def refuse_malformed(records: dict[str, DataFrame]) -> None:
+    """Count the malformed records of all feeds in one job, and raise if there are any."""
+    malformed = union_all(
+        rows.where("problem IS NOT NULL").select(F.lit(feed).alias("feed"))
+        for feed, rows in records.items()
+    )
+    if counts := dict(malformed.groupBy("feed").count().collect()):
+        raise MalformedRecords({feed: counts[feed] for feed in records if feed in counts})
 
-    A job that starts this way cannot fail on its input after it has begun to publish. The checked
-    rows are kept as Parquet in scratch, so the text is parsed only once.
-    """
 
-    def load(feed: str) -> tuple[DataFrame, int]:
-        records = materialize(scan_csv(spark, f"{root}/{feed}", FEEDS[feed]))
-        return records.select(FEEDS[feed].names), records.where(F.isnotnull("problem")).count()
+def load_csv_extract(spark: SparkSession, root: str, forms: TimeForms = STRICT) -> Extract:
+    """Check every field of the three feed folders now, or raise :class:`MalformedRecords`.
 
-    tables, counts = zip(*map_concurrently(spark, load, FEEDS))
-    if any(counts):
-        raise MalformedRecords({feed: count for feed, count in zip(FEEDS, counts) if count})
-    return Extract(*tables)
+    A job that starts this way cannot fail on its input after it has begun to publish. The check
+    writes nothing, so no copy of the rows is left anywhere before a job has masked them.
+    """
+    scans = {
+        feed: scan_csv(spark, feed_folder(root, feed), FEEDS[feed], forms=forms) for feed in FEEDS
+    }
+    refuse_malformed(scans)
+    return Extract(*(rows.select(FEEDS[feed].names) for feed, rows in scans.items()))

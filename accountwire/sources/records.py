@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, StructType
 
 from accountwire.functions.columns import computed_once, named, record
-from accountwire.functions.times import MILLISECOND_FORM, parse_date, parse_instant
+from accountwire.functions.times import MILLISECOND_FORM, TimeForms, parse_date, parse_instant
 from accountwire.schemas import DATE, INSTANT, TEXT
 
 DIALECT = {
@@ -27,6 +27,7 @@ SPLIT_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": U
 
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
+STRICT = TimeForms()
 
 
 def text_ddl(schema: StructType) -> str:
@@ -49,32 +50,45 @@ def _parse(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def apply_types(split: DataFrame, schema: StructType) -> DataFrame:
-    """Convert split records to ``schema``, adding ``problem`` and ``bad_column``.
+def _other_readings(text: Column, data_type: DataType, forms: TimeForms) -> list[Column]:
+    if data_type == DATE:
+        return forms.date(text)
+    return forms.instant(text) if data_type == INSTANT else []
+
+
+def apply_types(split: DataFrame, schema: StructType, forms: TimeForms = STRICT) -> DataFrame:
+    """Convert split records to ``schema``, adding ``problem``, ``bad_column`` and ``other_form``.
 
     ``problem`` is null for a well-formed record, else ``field_count`` or ``bad_value``.
-    ``bad_column`` names the first invalid column of a ``bad_value`` record.
+    ``bad_column`` names the first invalid column of a ``bad_value`` record. ``other_form`` says
+    whether a date or time could be read only by one of the further ``forms``.
     """
-    typed = {
-        field.name: _parse(F.col(field.name), field.dataType)
-        for field in schema
-        if field.dataType != TEXT
-    }
-    converted = split.select("*", computed_once(record(typed)).alias("_typed"))
+    typed, other_form = {}, F.lit(False)
+    for field in (field for field in schema if field.dataType != TEXT):
+        text = F.col(field.name)
+        typed[field.name] = strict = _parse(text, field.dataType)
+        if others := _other_readings(text, field.dataType, forms):
+            typed[field.name] = F.coalesce(strict, *others)
+            other_form |= strict.isNull() & F.coalesce(*others).isNotNull()
+    parsed = record({**typed, "other_form": other_form})
+    converted = split.select("*", computed_once(parsed).alias("_typed"))
     invalid = [F.when(F.isnotnull(name) & F.isnull(f"_typed.{name}"), name) for name in typed]
     fits = F.isnull(UNSPLIT)
     bad_column = F.when(fits, F.coalesce(*invalid, F.lit(None).cast(TEXT)))
     problem = F.when(~fits, FIELD_COUNT).when(bad_column.isNotNull(), BAD_VALUE)
-    values = {name: F.col(f"_typed.{name}") for name in typed}
+    values = {name: F.col(f"_typed.{name}") for name in [*typed, "other_form"]}
     judged = converted.withColumns({**values, "problem": problem, "bad_column": bad_column})
     return judged.drop(UNSPLIT, "_typed")
 
 
-def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, text: str, schema: StructType, forms: TimeForms = STRICT
+) -> DataFrame:
     """Add the typed fields of the record in column ``text``, as :func:`apply_types` gives them."""
     # from_csv ends a record at U+FFFF, not at a line feed. No line has one, so it can stand in.
     awkward, stand_in = F.lit("\uffff"), F.lit("\n")
     fields = F.from_csv(F.replace(text, awkward, stand_in), text_ddl(schema), SPLIT_OPTIONS)
     split = lines.select("*", computed_once(fields).alias("_split"))
     restored = {name: F.replace(f"_split.{name}", stand_in, awkward) for name in schema.names}
-    return apply_types(split.select(*lines.columns, *named(restored), f"_split.{UNSPLIT}"), schema)
+    split = split.select(*lines.columns, *named(restored), f"_split.{UNSPLIT}")
+    return apply_types(split, schema, forms)

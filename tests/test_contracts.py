@@ -146,3 +146,30 @@ def test_the_plan_shuffles_only_flat_rows_and_runs_no_python(spark, sample_dir):
     assert plan.count("Exchange hashpartitioning") == 4
     assert "EqualTo(active_ind,1)" in plan
     assert not re.search("Python|Arrow|Broadcast", plan)
+    assert plan.count("FileScan parquet") == 3
+
+
+def test_building_the_feed_starts_no_job(spark, sample_dir):
+    spark.sparkContext.setJobGroup("building", "Building a plan")
+    try:
+        publishing.contract_events(spark, sample_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("building") == []
+
+
+def test_an_account_with_over_a_million_relations_is_one_row(spark):
+    tables = extract(spark, [ACCOUNT], [HOLDER])
+    many = spark.range(1_000_001).crossJoin(tables.relations).withColumn("party_id", F.hex("id"))
+    documents = contracts.contract_documents(tables._replace(relations=many.drop("id")))
+    assert "page_no" not in documents.columns
+    assert bag(documents.select("account_id", F.size("partyRelations"))) == {
+        ("0000000001", 1_000_001): 1
+    }
+
+
+def test_the_masking_secret_shows_in_no_plan(spark):
+    masked = contracts.masked(extract(spark, [ACCOUNT]), "made-up-secret")
+    messages = contracts.contract_messages(masked)
+    assert "sha2" in final_plan(messages)
+    assert "made-up-secret" not in messages._jdf.queryExecution().toString()

@@ -5,17 +5,20 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from accountwire.jobs.deliveries import lay_out_delivery
+from accountwire.jobs.deliveries import lay_out_deliveries
+from accountwire.queries import files
 from accountwire.schemas import ADDRESSES, LANDING_LINES, RELATIONS
+from accountwire.settings import load_environment
 from accountwire.sinks.files import write_csv
-from accountwire.sources.csv_files import MalformedRecords, load_csv_extract, read_csv
+from accountwire.sources.csv_files import MalformedRecords, feed_folder, load_csv_extract, read_csv
 from accountwire.sources.records import header_line, parse_lines
 from tests.awkward import csv_line
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, write_tables
 
 GOOD = "2025-06-30,007,1,F-N,2020-01-31T09:00:00.000+05:30"
 
@@ -53,8 +56,9 @@ def test_every_tricky_text_survives_laying_a_delivery_out(spark, tmp_path):
         (day, "party_address", "file", line_no, csv_line({"city": text}, "party_address"))
         for line_no, text in enumerate(TRICKY, 2)
     ]
-    lay_out_delivery(frame(spark, lines, LANDING_LINES), day, str(tmp_path))
-    cities = bag(read_csv(spark, f"{tmp_path}/party_address", ADDRESSES, check_header=True), "city")
+    root = lay_out_deliveries(frame(spark, lines, LANDING_LINES), str(tmp_path))[day]
+    addresses = read_csv(spark, feed_folder(root, "party_address"), ADDRESSES, check_header=True)
+    cities = bag(addresses, "city")
     assert cities == Counter((text,) for text in TRICKY)
 
 
@@ -101,3 +105,49 @@ def test_writing_replaces_the_folder_and_can_make_one_file(spark, tmp_path):
     write_csv(rows.where("party_id = '4'"), str(tmp_path), single_file=True)
     [file] = tmp_path.glob("*.csv")
     assert file.read_text() == f"{header_line(RELATIONS)}\n,,4,,\n"
+
+
+def configured_forms():
+    settings = Path(__file__).parents[1] / "conf" / "environments.toml"
+    return load_environment(str(settings), "lenient").csv_forms
+
+
+@pytest.mark.parametrize(
+    "forms", [configured_forms(), files.LENIENT_FORMS], ids=["file", "default"]
+)
+def test_further_forms_of_dates_and_times(spark, tmp_path, forms):
+    readable = {
+        "2020-01-31T09:00:00.000-05:00": ("strict", "2020-01-31T14:00:00Z"),
+        "31/01/2020 09:00": ("other_form", "2020-01-31T03:30:00Z"),
+        "2020-01-31 09:00:00": ("other_form", "2020-01-31T03:30:00Z"),
+        "2020-01-31T09:00:00Z": ("other_form", "2020-01-31T09:00:00Z"),
+        "2020-01-31T09:00:00.5-0500": ("other_form", "2020-01-31T14:00:00.500Z"),
+        "2020-01-31T09:00:00.000001": ("other_form", "2020-01-31T03:30:00.000001Z"),
+    }
+    invalid = ["31/02/2020 09:00", "1/1/2020 09:00", "2020-01-31T24:00:00", "2020-01-31t09:00:00"]
+    invalid += ["2020-01-31T09:00:00.1234567", " 31/01/2020 09:00", "2020-01-31T09:00:00+25:00"]
+    texts = [f"2025-06-30,1,1,F-N,{time}" for time in [*readable, *invalid]]
+    texts += ["30/06/2025,,,,", "31/06/2025,,,,", ",,,,"]
+    lines = [(date(2025, 7, 1), "parties", "a.csv", no, text) for no, text in enumerate(texts, 2)]
+    data_dir = write_tables(tmp_path, {"landing_lines": lines})
+    loaded = files.csv_load_other_time_forms(spark, data_dir, forms)
+    day, malformed = date(2025, 6, 30), ("malformed", None, None)
+    assert [
+        row[1:] for row in sorted(bag(loaded, "line_no", "status", "load_date", "start_time"))
+    ] == [
+        *((status, day, at(time)) for status, time in readable.values()),
+        *[malformed] * len(invalid),
+        ("other_form", day, None),
+        malformed,
+        ("strict", None, None),
+    ]
+
+
+def test_the_main_read_takes_further_forms_only_if_given_them(spark, tmp_path):
+    folder(tmp_path, "30/06/2025,007,1,F-N,2020-01-31T09:00:00Z")
+    for name in ("accounts", "party_address"):
+        folder(tmp_path, name=name)
+    with pytest.raises(MalformedRecords):
+        load_csv_extract(spark, str(tmp_path))
+    relations = load_csv_extract(spark, str(tmp_path), configured_forms()).relations
+    assert bag(relations) == {(date(2025, 6, 30), "007", "1", "F-N", at("2020-01-31T09:00:00Z")): 1}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from accountwire.operators.joins import largest_groups, left_join_many, skew_join
+from accountwire.operators.joins import left_join_many, skew_join
 from accountwire.operators.latest import last_per_key, most_frequent
 from accountwire.plans.contracts import current_accounts
 from accountwire.sources.tables import read_table
@@ -48,11 +48,6 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark):
         assert bag(joined) == bag(left.join(hot_rows(spark), "key", "left"))
 
 
-def test_largest_groups_counts_nulls_and_empty_tables(spark):
-    rows = frame(spark, [(None, 1), (None, 2), (None, 2), ("a", 1)], "key string, value int")
-    assert largest_groups((rows, ["key"]), (rows, ["value"]), (rows.limit(0), ["key"])) == [3, 2, 0]
-
-
 def test_last_per_key_ranks_nulls_first_and_breaks_ties_in_column_order(spark):
     rows = frame(
         spark,

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from accountwire.operators.nesting import Lookup, Nesting
+from accountwire.operators.nesting import Lookup, Nesting, Paging
 from accountwire.operators.numbering import number_rows
 from tests.support import bag, final_plan, frame, records, session_settings
 
@@ -55,7 +55,7 @@ def as_tuples(rows, *columns):
     "page_size, task_limit", [(7, 10), (7, 10_000), (1, 1), (10_000, 10), (120, 1)]
 )
 def test_attach_equals_brute_force(spark, page_size, task_limit):
-    nesting = Nesting("key", "items", F.struct("value", "detail"), page_size, task_limit)
+    nesting = Paging(Nesting("key", "items", F.struct("value", "detail")), page_size, task_limit)
     with session_settings(spark, MANY_TASKS):
         nested = nesting.attach(
             frame(spark, PARENTS, "key string, own int"),
@@ -84,7 +84,7 @@ def test_attach_equals_brute_force(spark, page_size, task_limit):
 
 @pytest.mark.parametrize("task_limit", [10, 10_000])
 def test_collect_equals_brute_force(spark, task_limit):
-    nesting = Nesting("key", "items", F.struct("value"), 9, task_limit)
+    nesting = Paging(Nesting("key", "items", F.struct("value")), 9, task_limit)
     with session_settings(spark, MANY_TASKS):
         actual = as_tuples(
             records(nesting.collect(frame(spark, CHILDREN, "key string, value int"))), "key"
@@ -102,7 +102,7 @@ def test_no_task_collects_a_crowded_key_alone(spark, value):
         "'hot' AS key", f"{value} AS value"
     )
     with session_settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        nesting = Nesting("key", "items", F.col("value"), page_size=10, task_limit=100)
+        nesting = Paging(Nesting("key", "items", F.col("value")), page_size=10, task_limit=100)
         pages = nesting.collect(children)
         per_task = records(
             pages.groupBy(F.spark_partition_id()).agg(F.sum(F.size("items")).alias("n"))
@@ -111,9 +111,39 @@ def test_no_task_collects_a_crowded_key_alone(spark, value):
     assert max(row["n"] for row in per_task) < 2000
 
 
+@pytest.mark.parametrize("distinct", [False, True])
+def test_without_paging_every_parent_row_gets_one_whole_list(spark, distinct):
+    nested = Nesting("key", "items", F.struct("value"), distinct).attach(
+        frame(spark, PARENTS, "key string, own int"), frame(
+            spark, CHILDREN, "key string, value int"
+        )
+    )
+    assert nested.columns == ["key", "own", "items"]
+
+    def whole_list(key):
+        elements = [(value,) for owner, value in CHILDREN if key is not None and owner == key]
+        return tuple(sorted(set(elements) if distinct else elements, key=nulls_first))
+
+    actual = Counter((row.key, row.own, tuple(row["items"] or ())) for row in nested.collect())
+    assert actual == Counter((key, own, whole_list(key)) for key, own in PARENTS)
+
+
+def test_parents_without_a_key_are_spread_over_tasks(spark):
+    parents = spark.range(8000).selectExpr("string(NULL) AS missing", "id AS own")
+    parents = parents.selectExpr("if(own = 0, 'few', missing) AS key", "own")
+    with session_settings(spark, {**MANY_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nested = Nesting("key", "items", F.col("value")).attach(
+            parents, frame(spark, CHILDREN, "key string, value int")
+        )
+        per_task = records(
+            nested.groupBy(F.spark_partition_id()).agg(F.count("own"), F.max("items"))
+        )
+    assert max(row["count(own)"] for row in per_task) < 2000
+
+
 def test_a_page_does_not_carry_the_whole_list_along(spark):
     children = spark.range(50).selectExpr("'long' AS key", "id AS value")
-    pages = Nesting("key", "items", F.col("value"), page_size=10).collect(children)
+    pages = Paging(Nesting("key", "items", F.col("value")), page_size=10).collect(children)
     [generator] = [line for line in final_plan(pages).splitlines() if "Generate" in line]
     assert re.search(r", \[key#\d+\], false, ", generator)
 
@@ -133,4 +163,4 @@ def test_number_rows_counts_through_each_key_in_order(spark):
 
 def test_a_page_must_hold_something():
     with pytest.raises(ValueError, match="page size"):
-        Nesting("key", "items", None, page_size=0)
+        Paging(Nesting("key", "items", None), page_size=0)

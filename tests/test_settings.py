@@ -9,11 +9,13 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from accountwire import cli
+from accountwire.jobs.publish import repair_topic
 from accountwire.operators.envelope import open_messages
 from accountwire.schemas import TOPIC_MESSAGES
 from accountwire.settings import Environment, SettingsError, load_environment
 from accountwire.sinks.topics import MESSAGES, Credentials, FolderTopic, KafkaTopic
-from tests.support import at, bag, frame, records
+from tests.brokers import FlakyBroker
+from tests.support import at, bag, extract, frame, records
 
 EXAMPLE = str(Path(__file__).parents[1] / "conf" / "environments.toml")
 SECRETS = {"KAFKA_API_KEY": "made-up-key", "KAFKA_API_SECRET": 'made"up\\secret'}
@@ -93,7 +95,10 @@ def test_reading_subscribes_and_decodes_the_connectors_records(spark, monkeypatc
     monkeypatch.setattr(reader, "load", lambda self: received)
     topic = KafkaTopic("contracts", {"bootstrap.servers": "broker.invalid:9092"})
     if reader is DataFrameReader:
-        assert bag(topic.read(spark)) == {("1", "é"): 1, ("2", None): 1}
+        assert bag(topic.read(spark)) == {("1", "é", 7, 3, sent): 1, ("2", None, 8, 0, sent): 1}
+        repairs = FlakyBroker()
+        repair_topic(extract(spark), topic.read(spark), repairs)
+        assert repairs.received == [{"key": "1", "value": None}]
     else:
         messages = topic.stream(spark)
         assert messages.schema == TOPIC_MESSAGES
@@ -151,6 +156,21 @@ def test_a_run_with_an_outbox_publishes_its_load_date_once(
     )
 
 
+def test_a_masked_run_on_csv_writes_no_clear_value(spark, config, tmp_path, monkeypatch):
+    written, write_parquet = [], DataFrameWriter.parquet
+
+    def noting_contents(writer, path):
+        write_parquet(writer, path)
+        written.append(str(spark.read.parquet(path).collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_contents)
+    monkeypatch.setenv(cli.MASK_SECRET_VARIABLE, "made-up-secret")
+    cli.main(["publish", "local", "2025-06-30", "--mask", "--config", config])
+    accounts = spark.read.csv(str(tmp_path / "input" / "accounts"), header=True)
+    clear = {value for row in accounts.select("legal_title_1", "tax_id").collect() for value in row}
+    assert written and not any(value in text for value in clear for text in written)
+
+
 def test_a_malformed_record_ends_the_run_before_anything_is_published(config, tmp_path):
     (tmp_path / "input" / "parties" / "extra.csv").write_text("header\ntoo,few\n")
     with pytest.raises(SystemExit, match="1 in parties"):
