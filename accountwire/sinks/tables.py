@@ -7,20 +7,28 @@ that repeats a step can tell. A table has one writer at a time.
 
 from __future__ import annotations
 
-import functools
 import itertools
-import operator
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
-from accountwire.operators.latest import last_per_key
+from accountwire.operators.joins import skew_join
 from accountwire.schemas import LONG, TEXT
 from accountwire.storage import exists, partition_values
 
 DELETED = "_deleted"
+BUCKETS = 16
+
+_PART = "_part"
+_VERSION = "_version"
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """One of ``buckets`` numbers for each value of a key, to divide a table into parts by."""
+    return F.pmod(F.xxhash64(key), buckets)
 
 
 def write_complete(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -62,7 +70,11 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class BatchTable:
-    """A table made of named batches, which are its partitions under the column ``batch_column``."""
+    """A table made of named batches, which are its partitions under the column ``batch_column``.
+
+    With ``part``, an expression of few values over the rows, each batch is divided further, so that
+    a read for some rows opens only their parts.
+    """
 
     def __init__(
         self,
@@ -71,18 +83,21 @@ class BatchTable:
         schema: StructType,
         batch_column: str = "batch",
         batch_type: DataType = LONG,
+        part: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.batch_field = StructField(batch_column, batch_type)
+        self.part = None if part is None else part.cast(TEXT)
 
-    def _folder(self, batch: object) -> str:
+    def folder(self, batch: object) -> str:
+        """Where a batch lies."""
         return f"{self.path}/{self.batch_field.name}={batch}"
 
     def has(self, batch: object) -> bool:
         """Whether the batch is complete."""
-        return is_complete(self.spark, self._folder(batch))
+        return is_complete(self.spark, self.folder(batch))
 
     def batches(self) -> list[str]:
         """The names of the complete batches."""
@@ -97,20 +112,35 @@ class BatchTable:
 
     def replace(self, rows: DataFrame, batch: object) -> None:
         """Write a batch in place of any earlier one of that name, leaving the others alone."""
-        write_complete(rows.select(self.schema.names), self._folder(batch))
+        rows = rows.select(self.schema.names)
+        if self.part is None:
+            write_complete(rows, self.folder(batch))
+        else:
+            divided = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
+            write_complete(divided, self.folder(batch), [_PART])
 
     def append(self, rows: DataFrame, batch: object) -> None:
         """Write a batch unless it is complete already."""
         if not self.has(batch):
             self.replace(rows, batch)
 
-    def read(self, batches: Iterable[object] | None = None) -> DataFrame:
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts into which the rows would fall."""
+        return [row[0] for row in rows.select(self.part).distinct().collect()]
+
+    def read(
+        self, batches: Iterable[object] | None = None, parts: list[str] | None = None
+    ) -> DataFrame:
         """The rows of the given batches, by default all complete ones, with the batch column."""
         schema = StructType([*self.schema, self.batch_field])
-        folders = [self._folder(name) for name in (self.batches() if batches is None else batches)]
+        folders = [self.folder(name) for name in (self.batches() if batches is None else batches)]
         if not folders:
             return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.option("basePath", self.path)
+        if self.part is None:
+            return reader.schema(schema).parquet(*folders)
+        rows = reader.schema(StructType([*schema]).add(_PART, TEXT)).parquet(*folders)
+        return (rows if parts is None else rows.where(F.col(_PART).isin(parts))).drop(_PART)
 
 
 def set_aside(rows: DataFrame, path: str, run_id: str) -> None:
@@ -119,11 +149,12 @@ def set_aside(rows: DataFrame, path: str, run_id: str) -> None:
 
 
 class KeyedTable:
-    """A table with one row per key, changed by numbered merges that insert, update and delete.
+    """A table changed by numbered merges, each of which replaces or deletes the rows of its keys.
 
     A merge writes only its own rows, so its cost does not grow with the table. A read lays the
     later merges over the newest snapshot, and every ``snapshot_every`` merges a new snapshot keeps
-    reads short. Older folders are no longer read; removing them is left to the retention policy.
+    reads short and files few. Without ``keys`` merges only add rows. ``part`` divides the table as
+    in :class:`BatchTable`, and must follow from the keys.
     """
 
     def __init__(
@@ -133,13 +164,14 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        part: Column | None = None,
     ) -> None:
         stored = StructType([*schema, StructField(DELETED, BooleanType())])
         self.schema = schema
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._merges = BatchTable(spark, f"{path}/merges", stored, "_version")
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored, "_version")
+        self._merges = BatchTable(spark, f"{path}/merges", stored, _VERSION, part=part)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored, _VERSION, part=part)
 
     def has(self, version: int) -> bool:
         """Whether that merge is complete."""
@@ -150,30 +182,57 @@ class KeyedTable:
         return next(self._merges.newest_first(), -1) + 1
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        """Apply at most one change per key; a row whose ``_deleted`` is true removes its key.
+        """Apply the changes; a row whose ``_deleted`` is true removes its key.
 
         Versions must ascend. Repeating a version that is complete does nothing.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._merges.append(changes, version)
-        if (version + 1) % self.snapshot_every == 0:
-            self._snapshots.append(self.read().withColumn(DELETED, F.lit(False)), version)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot = next(self._snapshots.newest_first(), -1)
-        merges = self._merges.newest_first()
-        versions = sorted(itertools.takewhile(lambda version: version > snapshot, merges))
+        if len(self._layers(version + 1)[1]) >= self.snapshot_every:
+            rows = self.read(before=version + 1)
+            self._snapshots.append(rows.withColumn(DELETED, F.lit(False)), version)
+
+    def merged_in(self, version: int) -> DataFrame:
+        """The rows that one merge brought."""
+        return self._merges.read([version]).where(~F.col(DELETED)).select(self.schema.names)
+
+    def _layers(self, before: float) -> tuple[int, list[int]]:
+        """The newest snapshot before a version, or -1, and the merges between the two."""
+        snapshot = next((v for v in self._snapshots.newest_first() if v < before), -1)
+        merges = itertools.takewhile(lambda v: v > snapshot, self._merges.newest_first())
+        return snapshot, sorted(version for version in merges if version < before)
+
+    def superseded(self) -> list[str]:
+        """The folders that only reads of earlier versions need, for a retention job to remove."""
+        snapshots = list(self._snapshots.newest_first())
+        merges = [v for v in self._merges.newest_first() if snapshots and v < snapshots[0]]
+        old = [(self._snapshots, snapshots[1:]), (self._merges, merges)]
+        return [table.folder(version) for table, versions in old for version in versions]
+
+    def read(self, touching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The rows as they were ``before`` a version, by default the current ones.
+
+        With ``touching``, only the parts into which those rows would fall are read.
+        """
+        snapshot, versions = self._layers(before)
+        is_narrow = touching is not None and (snapshot >= 0 or versions)
+        parts = self._merges.parts_of(touching) if is_narrow else None
         if snapshot >= 0:
-            rows = self._snapshots.read([snapshot])
+            rows = self._snapshots.read([snapshot], parts)
         else:
-            rows, versions = self._merges.read(versions[:1]), versions[1:]
+            rows, versions = self._merges.read(versions[:1], parts), versions[1:]
         if versions:
-            later = self._merges.read(versions)
-            same_key = functools.reduce(
-                operator.and_, (rows[key].eqNullSafe(later[key]) for key in self.keys)
-            )
-            newest = last_per_key(later, self.keys, by=["_version"])
-            rows = rows.join(later, same_key, "anti").unionByName(newest)
+            later = self._merges.read(versions, parts)
+            if self.keys:
+                newest = later.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
+                rows = _matching(rows, newest, self.keys, "anti")
+                later = _matching(later, newest, [*self.keys, _VERSION], "semi")
+            rows = rows.unionByName(later)
         return rows.where(~F.col(DELETED)).select(self.schema.names)
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    others = others.select(F.struct(*keys).alias("_key"))
+    return skew_join(rows.withColumn("_key", F.struct(*keys)), others, ["_key"], how).drop("_key")

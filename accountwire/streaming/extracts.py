@@ -1,7 +1,9 @@
 """Streaming jobs on extracts and deliveries.
 
 Their state is in tables rather than in Spark's state store: a batch is matched against what is
-stored with ordinary joins, which can split a hot key where a stateful operator cannot.
+stored with ordinary joins, which can split a hot key where a stateful operator cannot. The tables
+are divided by date and into ``buckets`` by id, and a batch reads only the parts that it touches.
+Choose ``buckets`` before the first start, well above the number of ids in a small batch.
 """
 
 from __future__ import annotations
@@ -9,18 +11,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from accountwire.concurrency import map_concurrently
-from accountwire.jobs.outbox import Outbox
+from accountwire.jobs.outbox import send_once
 from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope
-from accountwire.operators.joins import left_join_many, skew_join, union_all
-from accountwire.operators.latest import distinct_dates, without_null_keys
+from accountwire.operators.joins import skew_join, union_all
+from accountwire.operators.latest import without_null_keys
 from accountwire.plans import history, landing
-from accountwire.plans.contracts import contract_messages, narrowed_to_accounts
+from accountwire.plans.contracts import contract_messages
 from accountwire.schemas import (
     ACCOUNTS,
     ADDRESS_ATTRIBUTES,
@@ -35,24 +38,27 @@ from accountwire.schemas import (
     Extract,
     schema_of,
 )
-from accountwire.sinks.tables import BatchTable, KeyedTable
+from accountwire.sinks.tables import BUCKETS, DELETED, KeyedTable, bucket_of
 from accountwire.sinks.topics import Topic
-from accountwire.storage import materialize
+from accountwire.storage import materialize, scratch_folder
 from accountwire.streaming.base import MicroBatchJob
 
 
-def _append_all(
-    spark: SparkSession, writes: Iterable[tuple[BatchTable, DataFrame]], batch_id: int
+def _merge_all(
+    spark: SparkSession, merges: Iterable[tuple[KeyedTable, DataFrame]], batch_id: int
 ) -> None:
-    def append(write: tuple[BatchTable, DataFrame]) -> None:
-        table, rows = write
-        table.append(rows, batch_id)
+    map_concurrently(spark, lambda merge: merge[0].merge(merge[1], batch_id), merges)
 
-    map_concurrently(spark, append, writes)
+
+def _by_date_and_bucket(day: str, key: str, buckets: int) -> Column:
+    return F.concat_ws("-", day, bucket_of(key, buckets))
 
 
 class ContractPublisher(MicroBatchJob):
-    """Publishes each account row's event as it arrives, with its stored parties and addresses."""
+    """Publishes each account row's event as it arrives, with its stored parties and addresses.
+
+    Each start copies those two tables into buckets, so that a batch need not scan them.
+    """
 
     def __init__(
         self,
@@ -62,44 +68,64 @@ class ContractPublisher(MicroBatchJob):
         addresses: DataFrame,
         topic: Topic,
         envelope: Envelope = CONTRACT,
+        buckets: int = BUCKETS,
     ) -> None:
         super().__init__(spark, root)
-        self.relations = relations
-        self.addresses = addresses
         self.topic = topic
         self.envelope = envelope
 
+        def bucketed(schema: StructType, key: str) -> KeyedTable:
+            path = scratch_folder(spark, "buckets")
+            return KeyedTable(spark, path, schema, [], part=bucket_of(key, buckets))
+
+        self.relations = bucketed(RELATIONS, "account_id")
+        self.addresses = bucketed(ADDRESSES, "party_id")
+        self._copies = [(self.relations, relations), (self.addresses, addresses)]
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        _merge_all(self.spark, self._copies, 0)
+        return super()._writer(source)
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        def reached(table: KeyedTable, owners: DataFrame, key: str) -> DataFrame:
+            return skew_join(table.read(owners), owners.select(key).distinct(), [key], "semi")
+
         def messages() -> DataFrame:
-            arrived = Extract(materialize(batch, self.spark), self.relations, self.addresses)
-            return contract_messages(narrowed_to_accounts(arrived), self.envelope)
+            accounts = materialize(batch, self.spark)
+            relations = materialize(reached(self.relations, accounts, "account_id"))
+            addresses = reached(self.addresses, relations, "party_id")
+            return contract_messages(Extract(accounts, relations, addresses), self.envelope)
 
         # Several streams may share a topic, so a batch's name includes its stream.
         name = f"stream-{hashlib.sha256(self.root.encode()).hexdigest()[:12]}-{batch_id}"
-        if self.topic.atomic:
-            self.topic.send(messages(), name)
-        else:
-            Outbox(self.spark, f"{self.root}/outbox", name, slices=1).publish(messages, self.topic)
+        send_once(self.spark, messages, self.topic, f"{self.root}/outbox", name)
 
     def result(self) -> DataFrame:
         return self.topic.read(self.spark)
 
 
 class LandingIngest(MicroBatchJob):
-    """Loads CSV lines into one typed table per feed, with a quarantine and totals per delivery."""
+    """Loads CSV lines into one typed table per feed, with a quarantine and totals per delivery.
+
+    Distinct counts do not add up, so a table of the files and ids seen so far tells which are new.
+    """
 
     _DELIVERY = ["delivery_date", "feed"]
+    _COUNTS = ["file_count", "loaded", "quarantined", "distinct_ids"]
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, root)
         position = schema_of(delivery_date=DATE, file_name=TEXT, line_no=LONG)
         self.tables = {
-            feed: BatchTable(spark, f"{root}/{feed}", StructType([*position, *schema]))
+            feed: KeyedTable(spark, f"{root}/{feed}", StructType([*position, *schema]), [])
             for feed, schema in FEEDS.items()
         }
         set_aside = StructType([*LANDING_LINES, *schema_of(problem=TEXT, bad_column=TEXT)])
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", set_aside)
-        counts = dict.fromkeys(["file_count", "loaded", "quarantined", "distinct_ids"], LONG)
+        self.quarantine = KeyedTable(spark, f"{root}/quarantine", set_aside, [])
+        seen = schema_of(delivery_date=DATE, feed=TEXT, counter=TEXT, value=TEXT)
+        part = _by_date_and_bucket("delivery_date", "value", buckets)
+        self.seen = KeyedTable(spark, f"{root}/seen", seen, [], part=part)
+        counts = dict.fromkeys(self._COUNTS, LONG)
         totals = schema_of(delivery_date=DATE, feed=TEXT, **counts, max_load_date=DATE)
         self.totals = KeyedTable(spark, f"{root}/totals", totals, self._DELIVERY)
 
@@ -111,26 +137,41 @@ class LandingIngest(MicroBatchJob):
             for rows in records.values()
         )
         writes = [*zip(self.tables.values(), loaded), (self.quarantine, malformed)]
-        _append_all(self.spark, writes, batch_id)
-        self.totals.merge(self._totals_of_deliveries_in(batch_id), batch_id)
+        _merge_all(self.spark, writes, batch_id)
 
-    def _totals_of_deliveries_in(self, batch_id: int) -> DataFrame:
-        """Distinct counts do not add up, so the deliveries that a batch touches are recounted."""
+        arrived = self._stored_by(batch_id)
+        counted = "stack(2, 'file_count', file_name, 'distinct_ids', id) AS (counter, value)"
+        values = arrived.selectExpr(*self._DELIVERY, counted).dropna()
+        known = self.seen.read(values, before=batch_id)
+        self.seen.merge(values.distinct().join(known, values.columns, "anti"), batch_id)
+        self.totals.merge(self._new_totals(arrived, batch_id), batch_id)
 
+    def _stored_by(self, batch_id: int) -> DataFrame:
         def loaded(feed: str) -> DataFrame:
             tags = {"feed": F.lit(feed), "id": F.col(FEED_IDS[feed])}
-            rows = self.tables[feed].read().withColumns(tags)
-            return rows.select("batch", *landing.FILE, "load_date", "id")
-
-        malformed = self.quarantine.read().select("batch", *landing.FILE, "problem")
-        stored = union_all([*map(loaded, FEEDS), malformed])
-        touched = distinct_dates(stored.where(F.col("batch") == batch_id), "delivery_date")
-        return stored.where(F.col("delivery_date").isin(touched)).groupBy(self._DELIVERY).agg(
-            F.count_distinct("file_name").alias("file_count"),
-            F.count_if(F.isnull("problem")).alias("loaded"),
-            F.count("problem").alias("quarantined"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.max("load_date").alias("max_load_date"),
+            rows = self.tables[feed].merged_in(batch_id).withColumns(tags)
+            return rows.select(*landing.FILE, "load_date", "id")
+
+        malformed = self.quarantine.merged_in(batch_id).select(*landing.FILE, "problem")
+        return union_all([*map(loaded, FEEDS), malformed])
+
+    def _new_totals(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier totals of the deliveries that a batch touches, plus what it adds."""
+        records = arrived.selectExpr(
+            *self._DELIVERY,
+            "bigint(problem IS NULL) AS loaded",
+            "bigint(problem IS NOT NULL) AS quarantined",
+            "load_date AS max_load_date",
+        )
+        firsts = self.seen.merged_in(batch_id).selectExpr(
+            *self._DELIVERY,
+            *(f"bigint(counter = '{name}') AS {name}" for name in ("file_count", "distinct_ids")),
+        )
+        touched = arrived.select(self._DELIVERY).distinct()
+        earlier = self.totals.read(before=batch_id).join(touched, self._DELIVERY, "semi")
+        return union_all([earlier, records, firsts]).groupBy(self._DELIVERY).agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self._COUNTS),
+            F.max("max_load_date").alias("max_load_date"),
         )
 
     def result(self) -> DataFrame:
@@ -146,10 +187,10 @@ class AccountChangeLog(MicroBatchJob):
 
     _ENTRY = schema_of(operation=TEXT, previous_load_date=DATE, changed_fields=TEXT)
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, root)
-        schema = StructType([*ACCOUNTS, *self._ENTRY])
-        self.table = KeyedTable(spark, f"{root}/table", schema, history.APPEARANCE_KEY)
+        schema, part = StructType([*ACCOUNTS, *self._ENTRY]), bucket_of("account_id", buckets)
+        self.table = KeyedTable(spark, f"{root}/table", schema, history.APPEARANCE_KEY, part=part)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
@@ -158,7 +199,9 @@ class AccountChangeLog(MicroBatchJob):
             changes = history.account_change_log(history.appearances(batch))
         else:
             arrived = materialize(history.appearances(batch), self.spark)
-            stored = self.table.read().join(arrived.select("account_id"), "account_id", "semi")
+            stored = self.table.read(arrived).join(
+                arrived.select("account_id"), "account_id", "semi"
+            )
             stored = materialize(stored.select(self.table.schema.names))
             known = history.appearances(arrived.unionByName(stored.select(ACCOUNTS.names)))
             changes = history.account_change_log(known).select(stored.columns).subtract(stored)
@@ -172,19 +215,21 @@ class AccountChangeLog(MicroBatchJob):
 class RelationAddressMatcher(MicroBatchJob):
     """Matches relations with the addresses of their party and load date, whichever comes first.
 
-    A batch adds the pairs that it completes. A relation without a partner is stored as well, and
-    shown without an address for as long as none has come.
+    A batch adds the pairs that it completes to ``matches``. A relation without a partner is kept in
+    ``waiting``, from which the batch that brings its first address deletes it.
     """
 
     _ON = ["party_id", "load_date"]
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, root)
-        address = [ADDRESSES[name] for name in ADDRESS_ATTRIBUTES]
-        matched = StructType([*RELATIONS, *schema_of(has_address=BooleanType()), *address])
-        self.relations = BatchTable(spark, f"{root}/relations", RELATIONS)
-        self.addresses = BatchTable(spark, f"{root}/addresses", ADDRESSES)
-        self.matches = BatchTable(spark, f"{root}/matches", matched)
+        part = _by_date_and_bucket("load_date", "party_id", buckets)
+        self.relations = KeyedTable(spark, f"{root}/relations", RELATIONS, [], part=part)
+        self.addresses = KeyedTable(spark, f"{root}/addresses", ADDRESSES, [], part=part)
+        arrivals, keys = StructType([*RELATIONS]).add("batch", LONG), [*self._ON, "batch"]
+        self.waiting = KeyedTable(spark, f"{root}/waiting", arrivals, keys, part=part)
+        matched = StructType([*RELATIONS, *(ADDRESSES[name] for name in ADDRESS_ATTRIBUTES)])
+        self.matches = KeyedTable(spark, f"{root}/matches", matched, [])
 
     @staticmethod
     def source(relations: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -201,34 +246,29 @@ class RelationAddressMatcher(MicroBatchJob):
             (self.relations, batch.where("is_relation")),
             (self.addresses, without_null_keys(batch.where("NOT is_relation"), self._ON)),
         ]
-        _append_all(self.spark, arrivals, batch_id)
-
-        def found(addresses: DataFrame) -> DataFrame:
-            return addresses.withColumn("has_address", F.lit(True))
-
-        new_relations = self.relations.read([batch_id]).drop("batch")
-        new_addresses = self.addresses.read([batch_id]).drop("batch")
-        old_relations = self._earlier(self.relations, batch_id, new_addresses)
-        all_addresses = self._earlier(self.addresses, batch_id, new_relations).union(new_addresses)
-        completed = union_all(
-            [
-                left_join_many(new_relations, found(all_addresses), self._ON),
-                skew_join(old_relations, found(new_addresses), self._ON),
-            ]
+        _merge_all(self.spark, arrivals, batch_id)
+        new_relations, new_addresses = (table.merged_in(batch_id) for table, _ in arrivals)
+        old_relations = self.relations.read(new_addresses, before=batch_id)
+        addresses = self.addresses.read(new_relations, before=batch_id).union(new_addresses)
+        completed = skew_join(new_relations, addresses, self._ON).unionByName(
+            skew_join(old_relations, new_addresses, self._ON)
         )
-        self.matches.append(completed.fillna(False, ["has_address"]), batch_id)
 
-    @staticmethod
-    def _earlier(table: BatchTable, batch_id: int, partners: DataFrame) -> DataFrame:
-        """The rows of earlier batches on the partners' load dates; the scan skips other dates."""
-        batches = [name for name in table.batches() if int(name) < batch_id]
-        dates = distinct_dates(partners, "load_date") if batches else []
-        return table.read(batches).drop("batch").where(F.col("load_date").isin(dates))
+        def keys(rows: DataFrame) -> DataFrame:
+            return rows.select(self._ON).distinct()
+
+        alone = skew_join(new_relations, keys(addresses), self._ON, "anti")
+        alone = alone.withColumns({"batch": F.lit(batch_id).cast(LONG), DELETED: F.lit(False)})
+        waited = self.waiting.read(new_addresses, before=batch_id)
+        found = skew_join(waited, keys(new_addresses), self._ON, "semi").select(self.waiting.keys)
+        changes = union_all([alone, found.distinct().withColumn(DELETED, F.lit(True))])
+        _merge_all(self.spark, [(self.matches, completed), (self.waiting, changes)], batch_id)
 
     def result(self) -> DataFrame:
-        batches = self.matches.batches()
-        rows = self.matches.read(batches).drop("batch")
-        # A relation stored without an address can only have been matched by a later batch.
-        later = self.addresses.read(sorted(batches, key=int)[1:]).select(self._ON).distinct()
-        waiting = skew_join(rows.where("NOT has_address"), later, self._ON, "anti")
-        return rows.where("has_address").unionByName(waiting)
+        # A stop between a batch's two merges must not show one of them without the other.
+        complete = min(table.next_version() for table in (self.matches, self.waiting))
+        rows = union_all(
+            table.read(before=complete).withColumn("has_address", F.lit(table is self.matches))
+            for table in (self.matches, self.waiting)
+        )
+        return rows.select(*RELATIONS.names, "has_address", *ADDRESS_ATTRIBUTES)

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from accountwire.functions.columns import named
 from accountwire.functions.times import utc_hour
-from accountwire.operators.copies import drop_copies
 from accountwire.operators.latest import without_null_keys
 from accountwire.plans.topic import SUMMARY_PAYLOAD, is_readable_contract
 from accountwire.schemas import INSTANT, INT, LONG, TEXT, schema_of
@@ -126,7 +125,7 @@ class UniqueEvents(StreamJob):
         messages = without_null_keys(source, ["msg_value"]).select(
             "msg_key", "msg_value", F.unhex(F.sha2(identity, 256)).alias("digest")
         )
-        unique = drop_copies(messages, "digest")
+        unique = messages.dropDuplicates(["digest"])
         events = parse_events(unique, payload_part()).select(self.schema.names)
         return events.writeStream.format("parquet").option("path", f"{self.root}/events")
 

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from accountwire.concurrency import map_concurrently
 from accountwire.schemas import INT, TEXT, schema_of
-from accountwire.sinks.tables import BatchTable, KeyedTable
+from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of
 from accountwire.storage import materialize, scratch_folder, scratch_scope
 from tests.support import bag, frame
 
@@ -78,3 +78,13 @@ def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     assert bag(table.read()) == {("0", 7): 1}
     table.merge(frame(spark, [("0", 8)], ROWS), table.next_version())
     assert bag(table.read()) == {("0", 8): 1}
+
+
+def test_a_merge_replaces_all_rows_of_a_key_and_earlier_versions_stay_readable(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ROWS, ["key"], 2, part=bucket_of("key", 4))
+    merges = [[("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("a", 4)], [("b", 5)]]
+    for version, rows in enumerate(merges):
+        table.merge(frame(spark, rows, ROWS), 10 * version)
+    assert bag(table.read()) == {("a", 4): 2, ("b", 5): 1}
+    assert bag(table.read(before=10)) == Counter(merges[0])
+    assert table.superseded() == [f"{tmp_path}/merges/_version=0"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from accountwire.operators.envelope import open_messages
 from accountwire.queries import publishing_sql, streams_sql
+from accountwire.sinks.tables import BatchTable
 from accountwire.sinks.topics import FolderTopic
 from accountwire.sources.tables import read_extract, stream_table
 from accountwire.streaming.extracts import (
@@ -21,7 +23,7 @@ from accountwire.streaming.extracts import (
 )
 from accountwire.streaming.topic import HourlyVolume, LatestContracts, UniqueEvents
 from tests.brokers import FlakyBroker
-from tests.support import assert_matches_sql, bag
+from tests.support import SCHEMAS, arrow_table, assert_matches_sql, bag, extract
 
 PARTS = 3
 
@@ -110,3 +112,74 @@ def test_a_broker_that_fails_mid_batch_gets_each_event_once(spark, tmp_path, awk
         new_job(spark, str(tmp_path)).catch_up(source)
     published = open_messages(new_job(spark, str(tmp_path)).catch_up(source))
     assert_matches_sql(published, awkward_dir, publishing_sql.CONTRACT_PAYLOADS_SQL)
+
+
+def deliver(spark, inbox: Path, name: str, rows: list):
+    """Add a file to a table, and return the table as a stream."""
+    folder = inbox / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), file)
+    return stream_table(spark, str(inbox), name)
+
+
+@pytest.fixture
+def first_batch_rows_read(monkeypatch):
+    """The number of rows in each read of what a divided table got from its first batch."""
+    counts, read = [], BatchTable.read
+
+    def counting(table, batches=None, parts=None):
+        rows = read(table, batches, parts)
+        if table.part is not None and 0 in batches:
+            counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(BatchTable, "read", counting)
+    return counts
+
+
+DAY = date(2025, 6, 9)
+MANY = [{"load_date": DAY, "account_id": str(n), "party_id": str(n)} for n in range(800)]
+
+
+def test_a_matched_relation_leaves_the_waiting_table_and_little_is_read(
+    spark, tmp_path, first_batch_rows_read
+):
+    job = RelationAddressMatcher(spark, str(tmp_path / "job"))
+    for relations, addresses in ((MANY, []), ([], MANY[:1])):
+        first_batch_rows_read.clear()
+        sources = (
+            deliver(spark, tmp_path, "party_history", relations),
+            deliver(spark, tmp_path, "address_history", addresses),
+        )
+        job.start(job.source(*sources), availableNow=True).awaitTermination()
+    assert 0 < max(first_batch_rows_read) < 100
+    assert bag(job.matches.read(), "party_id") == {("0",): 1}
+    assert set(bag(job.waiting.read(), "party_id")) == {(str(n),) for n in range(1, 800)}
+
+
+@pytest.mark.parametrize("table", ["account_history", "accounts", "landing_lines"])
+def test_a_small_batch_reads_only_the_state_that_it_touches(
+    spark, tmp_path, first_batch_rows_read, table
+):
+    root, rows = str(tmp_path / "job"), MANY
+    if table == "account_history":
+        job = AccountChangeLog(spark, root)
+    elif table == "accounts":
+        _, relations, addresses = extract(spark, [], MANY, MANY)
+        job = ContractPublisher(spark, root, relations, addresses, FolderTopic(f"{root}/topic"))
+    else:
+        job = LandingIngest(spark, root)
+        rows = [(DAY, "parties", "a.csv", n + 2, f",,{n},,") for n in range(800)]
+    for arrivals in (rows, rows[:1]):
+        first_batch_rows_read.clear()
+        job.start(deliver(spark, tmp_path, table, arrivals), availableNow=True).awaitTermination()
+    assert 0 < max(first_batch_rows_read) < 150
+
+
+def test_dropping_copies_runs_no_python(spark, tmp_path, awkward_dir):
+    source = stream_table(spark, awkward_dir, "topic_messages")
+    query = UniqueEvents(spark, str(tmp_path)).start(source, availableNow=True)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
