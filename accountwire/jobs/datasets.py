@@ -1,4 +1,4 @@
-"""Jobs that leave a data set behind: event bodies, test subsets and quarantined messages."""
+"""Jobs that leave a data set behind: event bodies, test subsets, quarantines and archives."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from accountwire.functions.json_text import to_json_text
 from accountwire.jobs.publish import new_run_id
 from accountwire.operators.joins import skew_join
-from accountwire.plans import topic
+from accountwire.plans import archive, topic
 from accountwire.plans.contracts import contract_events
-from accountwire.schemas import FEEDS, Extract
+from accountwire.schemas import FEEDS, TOPIC_MESSAGES, Extract
 from accountwire.sinks.files import write_json_lines
 from accountwire.sinks.tables import set_aside
 from accountwire.sources.tables import read_table, table_path
@@ -60,3 +60,29 @@ def validate_topic(messages: DataFrame, quarantine_dir: str) -> DataFrame:
     verdicts = materialize(judged.withColumn("msg_value", F.when(is_bad, F.col("msg_value"))))
     set_aside(verdicts.where(is_bad), quarantine_dir, new_run_id())
     return verdicts.select("msg_partition", "msg_offset", "status")
+
+
+def migrate_archive(messages: DataFrame, archive_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write events in the current layout and tombstones to a new archive, and the rest aside, raw.
+
+    Returns every message with its ``status`` and its new value. ``archive_dir`` must not exist.
+    """
+    is_rejected = F.col("status") == archive.REJECTED
+    value = F.when(is_rejected, F.col("msg_value")).otherwise(F.col("new_value"))
+    rows = materialize(archive.migrated(messages).withColumn("msg_value", value).drop("new_value"))
+    rows.where(~is_rejected).select(TOPIC_MESSAGES.names).write.parquet(archive_dir)
+    set_aside(rows.where(is_rejected), quarantine_dir, new_run_id())
+    return rows.withColumn("msg_value", F.when(~is_rejected, F.col("msg_value")))
+
+
+def erase_from_archive(messages: DataFrame, extract: Extract, archive_dir: str) -> DataFrame:
+    """Write a new archive without the personal data of those who are no longer in the extract.
+
+    Returns every message with what was done to it. ``archive_dir`` must not exist, and nothing that
+    is written here holds an erased value; retiring the old archive is left to the caller.
+    """
+    cleaned = archive.without_former_customers(messages, extract.accounts, extract.relations)
+    rows = materialize(cleaned)
+    kept = rows.where(F.col("action") != archive.DROPPED)
+    kept.select(TOPIC_MESSAGES.names).write.parquet(archive_dir)
+    return rows

@@ -12,6 +12,7 @@ from accountwire.functions.json_text import to_json_text
 from accountwire.jobs import backfill, datasets, deliveries, publish
 from accountwire.jobs.outbox import Outbox
 from accountwire.jobs.publish import FeedOptions, new_run_id
+from accountwire.jobs.refresh import RefreshedFeed
 from accountwire.operators.envelope import open_messages
 from accountwire.plans import changes, contracts, deltas, other_entities, quality
 from accountwire.settings import Environment
@@ -126,12 +127,18 @@ def publish_with_size_limit(spark: SparkSession, data_dir: str, limit: int = 819
 
 def publish_changed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only what differs from the previous extract: whole events, or tombstones."""
-    topic = scratch_topic(spark)
     old = changes.previous_extract(read_history(spark, data_dir))
-    sent = publish.publish_changes(old, read_extract(spark, data_dir), topic)
-    published = open_messages(topic.read(spark)).select("msg_key", "payload")
-    kinds = sent.withColumnRenamed("account_id", "msg_key")
-    return published.join(kinds, "msg_key").select("msg_key", "change_kind", "payload")
+    sent = publish.publish_changes(old, read_extract(spark, data_dir), scratch_topic(spark))
+    return open_messages(sent).select("msg_key", "change_kind", "payload")
+
+
+def refresh_contracts_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each sound delivery into stored tables, and publish the contracts that it changes."""
+    feed = RefreshedFeed(spark, scratch_folder(spark, "feed"), scratch_topic(spark))
+    feed.initialize(read_extract(spark, data_dir))
+    feed.apply_deliveries(read_table(spark, data_dir, "landing_lines"))
+    sent = open_messages(feed.sent.read())
+    return sent.select("delivery_date", "msg_key", "change_kind", "payload")
 
 
 def republish_outdated_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

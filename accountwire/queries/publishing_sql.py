@@ -5,6 +5,8 @@ from __future__ import annotations
 from accountwire.queries.quality_sql import CONTROL_TOTALS_SQL
 from accountwire.queries.shared_sql import (
     ADDRESS_VALUES,
+    HEADERS,
+    MESSAGES,
     account_cells,
     cell,
     contracts,
@@ -15,6 +17,7 @@ from accountwire.queries.shared_sql import (
     kept_relations,
     landed_records,
     last_extract,
+    last_rows,
 )
 from accountwire.queries.topic_sql import PAYLOAD_COMPARISON_SQL
 
@@ -96,7 +99,12 @@ WHERE o.payload IS DISTINCT FROM n.payload"""
 CORRECTIONS_SQL = f"""
 SELECT account_id AS msg_key, status AS reason, payload
 FROM ({PAYLOAD_COMPARISON_SQL}) LEFT JOIN {contracts(kept_accounts())} USING (account_id)
-WHERE status != 'same'"""
+WHERE status != 'same'
+UNION ALL
+SELECT msg_key, 'unreadable', NULL
+FROM {last_rows(MESSAGES, "msg_key", "msg_time, msg_partition, msg_offset")}
+    ANTI JOIN accounts ON msg_key = account_id
+WHERE msg_value IS NOT NULL AND event IS NULL"""
 
 RECONCILED_TOTALS_SQL = f"""
 SELECT source_sys, total_name, expected, expected AS published, true AS matches
@@ -143,3 +151,40 @@ SELECT account_id, {json_text(account_cells()["contractTitle"])} AS title_cell,
     {json_text(account_cells()["taxIdentifier"])} AS tax_cell, party_relations,
     element_count::INT AS element_count
 FROM {contracts()}"""
+
+
+def _refreshed(day: str) -> str:
+    """Every payload after the sound deliveries whose date meets the condition ``day``."""
+
+    def state(feed: str, key: str) -> str:
+        rows = f"""SELECT {HEADERS[feed]}, DATE '0001-01-01' AS as_of FROM {feed} UNION ALL
+            SELECT {HEADERS[feed]}, delivery_date FROM {feed}_records
+            SEMI JOIN sound USING (delivery_date) WHERE delivery_date {day}"""
+        return f"(FROM ({rows}) QUALIFY as_of = max(as_of) OVER (PARTITION BY {key}))"
+
+    return _distinct_payloads(
+        state("accounts", "account_id"),
+        state("parties", "account_id"),
+        state("party_address", "party_id"),
+    )
+
+
+def _delivery_changes(day: str) -> str:
+    """What the delivery of one date changes."""
+    records = ", ".join(
+        f"{feed}_records AS MATERIALIZED {landed_records(feed)}" for feed in HEADERS
+    )
+    verdicts = each_feed(lambda feed: f"SELECT delivery_date, malformed FROM {feed}_records")
+    return f"""
+WITH {records},
+sound AS (SELECT delivery_date FROM ({verdicts}) GROUP BY ALL HAVING NOT bool_or(malformed))
+SELECT DATE '{day}' AS delivery_date, account_id AS msg_key,
+    if(o.payload IS NULL, 'INSERT', 'UPDATE') AS change_kind, n.payload
+FROM {_refreshed(f"<= '{day}'")} n LEFT JOIN {_refreshed(f"< '{day}'")} o USING (account_id)
+WHERE o.payload IS DISTINCT FROM n.payload"""
+
+
+# For the four delivery dates of the sample tables.
+REFRESHED_PAYLOADS_SQL = " UNION ALL ".join(
+    f"({_delivery_changes(f'2025-07-0{day}')})" for day in range(1, 5)
+)

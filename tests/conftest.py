@@ -36,16 +36,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, with about two thousand accounts."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The sample tables at a size where shares and accuracies can be measured."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The sample tables with nulls, repeated rows and repeated keys mixed in, where they exist."""
+    if not os.path.isdir(folder := _data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd.")
+    return folder
 
 
 @pytest.fixture(scope="session")

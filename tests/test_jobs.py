@@ -14,12 +14,14 @@ from accountwire.jobs import datasets, publish
 from accountwire.jobs.backfill import backfill, event_archive
 from accountwire.jobs.deliveries import QUARANTINE, AccountTable, LandingArea, publish_deliveries
 from accountwire.jobs.outbox import Outbox
+from accountwire.jobs.refresh import RefreshedFeed
 from accountwire.operators.envelope import open_messages
 from accountwire.plans.contracts import contract_messages
 from accountwire.queries.files_sql import MERGED_ACCOUNTS_SQL
 from accountwire.queries.publishing_sql import (
     CONTRACT_PAYLOADS_SQL,
     PAST_PAYLOADS_SQL,
+    REFRESHED_PAYLOADS_SQL,
     SIZE_ROUTES_SQL,
 )
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, LANDING_LINES, RELATIONS
@@ -104,11 +106,11 @@ def test_backfill_does_only_what_is_missing_or_asked_for(spark, awkward_dir, tmp
     )
 
 
-@pytest.mark.parametrize("page_size", [10**6, 9])
-def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_path, page_size):
+@pytest.mark.parametrize("largest", [10**9, 20_000])
+def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_path, largest):
     topic, oversize = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "oversize")
     routes = publish.publish_within_limit(
-        read_extract(spark, awkward_dir), topic, oversize, 8192, page_size
+        read_extract(spark, awkward_dir), topic, oversize, 8192, largest_event=largest
     )
     assert_matches_sql(routes.withColumnRenamed("key", "msg_key"), awkward_dir, SIZE_ROUTES_SQL)
 
@@ -126,6 +128,36 @@ def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_pat
     )
 
 
+def test_an_event_too_large_to_build_is_named_before_anything_is_sent(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(publish, "LARGEST_EVENT_BYTES", 20_000)
+    broker = FlakyBroker()
+    with mounted_database(spark, awkward_dir) as database:
+        environment = Environment("test", broker, database)
+        with pytest.raises(publish.EventTooLarge, match=r"(?s)account .* bytes.*--page-size"):
+            publish.run_feed(spark, environment, "2025-06-30")
+        assert broker.received == []
+        publish.run_feed(spark, environment, "2025-06-30", publish.FeedOptions(page_size=5))
+    assert broker.received
+
+
+def test_a_refresh_that_dies_while_sending_goes_on_where_it_was(spark, awkward_dir, tmp_path):
+    broker, lines = FlakyBroker(stop_after=3), read_table(spark, awkward_dir, "landing_lines")
+
+    def run():
+        feed = RefreshedFeed(spark, str(tmp_path), broker)
+        feed.initialize(read_extract(spark, awkward_dir))
+        return feed.apply_deliveries(lines)
+
+    with pytest.raises(Stopped):
+        run()
+    assert [bool(delivery.failure) for delivery in run()] == [False, True, True, False]
+    assert run() == []
+    expected = f"SELECT msg_key, payload FROM ({REFRESHED_PAYLOADS_SQL})"
+    assert_matches_sql(open_messages(broker.read(spark)), awkward_dir, expected)
+
+
 def test_oversize_events_of_earlier_runs_are_kept(spark, tmp_path):
     for account_id in ("first", "second"):
         tables = extract(spark, [{"account_id": account_id}])
@@ -137,7 +169,7 @@ def test_a_contract_that_is_gone_gets_a_tombstone(spark):
     old = extract(spark, [{"account_id": "gone"}, {"account_id": "same", "active_ind": 1}])
     new = extract(spark, [{"account_id": "same", "active_ind": 0}] * 2)
     broker = FlakyBroker()
-    assert bag(publish.publish_changes(old, new, broker)) == {("gone", "DELETE"): 1}
+    assert bag(publish.publish_changes(old, new, broker)) == {("gone", None, "DELETE"): 1}
     assert broker.received == [{"key": "gone", "value": None}]
 
 

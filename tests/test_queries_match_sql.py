@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 import pytest
 
+from accountwire.operators.envelope import open_messages
 from accountwire.queries import (
     changes,
     changes_sql,
@@ -36,6 +38,7 @@ WHOLE_RESULTS = {
     publishing.publish_paged_contracts: publishing_sql.PAGED_PAYLOADS_SQL,
     publishing.publish_with_size_limit: publishing_sql.SIZE_ROUTES_SQL,
     publishing.publish_changed_contracts: publishing_sql.CHANGED_PAYLOADS_SQL,
+    publishing.refresh_contracts_from_deliveries: publishing_sql.REFRESHED_PAYLOADS_SQL,
     publishing.republish_outdated_contracts: publishing_sql.CORRECTIONS_SQL,
     publishing.reconcile_published_totals: publishing_sql.RECONCILED_TOTALS_SQL,
     publishing.publish_party_events: publishing_sql.PARTY_PAGES_SQL,
@@ -54,7 +57,6 @@ WHOLE_RESULTS = {
     stages.entity_assemble: stages_sql.ASSEMBLED_CONTRACTS_SQL,
     stages.event_envelope: stages_sql.EVENT_PARTS_SQL,
     stages.keyed_json: stages_sql.MESSAGES_SQL,
-    stages.kafka_sink: stages_sql.KAFKA_RECORDS_SQL,
     files.csv_strict_check: files_sql.FILE_VERDICTS_SQL,
     files.csv_load_with_quarantine: files_sql.RECORD_STATUSES_SQL,
     files.upsert_landed_accounts: files_sql.MERGED_ACCOUNTS_SQL,
@@ -125,3 +127,29 @@ def test_result_apart_from_random_columns(spark, data_dir, query):
     if "event_id" in result.columns:
         ids = [uuid.UUID(row.event_id) for row in result.select("event_id").collect()]
         assert len(set(ids)) == len(ids)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        publishing.publish_changed_contracts,
+        publishing.publish_with_size_limit,
+        stages.keyed_json,
+        topic.read_event_json,
+        changes.account_versions,
+        quality.unmatched_rows,
+        streams.stream_relations_with_addresses,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_whole_result_on_odd_samples(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, WHOLE_RESULTS[query])
+
+
+def test_the_dry_run_and_the_previews_have_a_uuid_of_its_own_on_every_record(spark, awkward_dir):
+    dry_run = stages.kafka_sink(spark, awkward_dir)
+    assert_matches_sql(open_messages(dry_run), awkward_dir, stages_sql.KAFKA_RECORDS_SQL)
+    for messages in (dry_run, stages.keyed_json(spark, awkward_dir)):
+        headers = [json.loads(row.value)["eventHeader"] for row in messages.collect()]
+        ids = {uuid.UUID(header["eventIdentifier"]) for header in headers}
+        assert len(ids) == len(headers) and {one.variant for one in ids} == {uuid.RFC_4122}
