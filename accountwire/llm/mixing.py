@@ -177,8 +177,19 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Each row of ``docs``, unchanged, as often as the plan takes it. Ids must be unique."""
-    wanted = plan.where("copies > 0").select("doc_id", "copies")
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row"))
-    joined = rows.join(wanted.hint("shuffle_hash"), "doc_id")
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Each row of ``docs``, unchanged, as often as the plan takes it.
+
+    Rows that share an id, null included, share its copies evenly.
+    """
+    wanted = plan.groupBy(F.struct("doc_id").alias("key")).agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("rows")
+    )
+    key = F.struct(F.col(id_column).alias("doc_id")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    joined = rows.join(wanted.where("copies > 0").hint("shuffle_hash"), "key")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    share = F.floor((F.col("copies") + F.col("rows") - number) / F.col("rows")).cast("int")
+    repeats = joined.select("row", share.alias("share"))
+    return repeats.select(
+        "row", F.explode(F.array_repeat(F.lit(0), F.col("share")))
+    ).select("row.*")
