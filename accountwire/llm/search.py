@@ -124,6 +124,7 @@ def top_k(
     a null id or vector, or with a null or non-finite component, takes no part. A shorter vector
     counts as padded with zeros. Rows that repeat are separate candidates, and queries that share an
     id share one ranking. Other columns are ignored, and an empty side gives an empty result.
+    Integers so large that a score might not fit into a long raise an error instead of wrapping.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -138,8 +138,13 @@ def _published(uri: str) -> Iterator[pa.NativeFile]:
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_COPY_BYTES) as sink:
-        yield sink
+    sink = file_system.open_output_stream(draft, compression=None, buffer_size=_COPY_BYTES)
+    try:
+        with sink:
+            yield sink
+    except Exception:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
 
 

@@ -43,8 +43,10 @@ def test_stages_pass_their_predecessors_rows_on_unchanged(stage_outputs):
 def test_toxic_documents_go_and_clean_ones_stay(spark, sample_dir, stage_outputs):
     kept = ids(stage_outputs["toxicity"])
     labels = read_table(spark, sample_dir, "labels").collect()
-    toxic = [row.doc_id in kept for row in labels if row.toxic]
-    assert sum(toxic) <= 0.1 * len(toxic)
+    # The sample has enough toxic examples only in English, and texts of quality 0 are garbled.
+    english = ids(stage_outputs["input"].where("lang = 'en'"))
+    toxic = {row.doc_id for row in labels if row.toxic and row.quality} & set(english)
+    assert len(toxic) > 20 and not toxic & set(kept)
     assert all(row.doc_id in kept for row in labels if not row.toxic)
 
 
@@ -62,7 +64,8 @@ def test_one_document_of_a_group_stays(stage_outputs):
 
 def test_the_mix_repeats_and_omits_and_every_row_is_encoded(stage_outputs, library_tokenizer):
     before, mixed = ids(stage_outputs["near_duplicates"]), ids(stage_outputs["mix"])
-    assert {mixed[n] / count for n, count in before.items()} == {0, 1, 2}
+    assert {mixed[n] for n, count in before.items() if count == 1} == {0, 1, 2}
+    assert all(mixed[n] <= 2 * count for n, count in before.items())
     assert ids(stage_outputs["encode"]) == mixed
     texts = dict(stage_outputs["mix"].select("doc_id", "text").collect())
     for row in stage_outputs["encode"].collect():

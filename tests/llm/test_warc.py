@@ -58,7 +58,7 @@ def test_a_damaged_archive_is_named_and_leaves_no_result(spark, tmp_path, conten
     (tmp_path / "broken.gz").write_bytes(content)
     with pytest.raises(Exception, match="broken.gz is damaged"):
         warc.normalise_archives(spark, str(tmp_path), str(tmp_path / "out"))
-    assert not list((tmp_path / "out").glob("[!.]*"))
+    assert not list((tmp_path / "out").iterdir())
 
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
