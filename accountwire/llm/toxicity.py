@@ -51,13 +51,15 @@ _FILTER_SIZE = 1 << 18
 class Training:
     """How the model is fitted. The sample has at most ``documents_per_grade`` rows of a grade.
 
-    A feature is kept if its G statistic reaches ``min_evidence``, up to the ``max_features`` best.
-    Labels that only flag a text are split into ``flag_grades`` grades above 0.
+    A feature is kept if toxic texts have it ``min_ratio`` times as often as clean ones and its G
+    statistic reaches ``min_evidence``, up to the ``max_features`` best. Labels that only flag a
+    text are split into ``flag_grades`` grades above 0.
     """
 
     documents_per_grade: int = 8000
     max_features: int = 2000
     min_evidence: float = 15.0
+    min_ratio: float = 2.0
     flag_grades: int = 3
 
 
@@ -149,7 +151,8 @@ def _screen(sample: DataFrame, toxic: int, total: int, training: Training) -> np
         (total - toxic - has + hit, (total - has) * (1 - share)),
     ]
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / due)).otherwise(0) for n, due in cells)
-    kept = counts.where((hit > has * share) & (evidence >= training.min_evidence))
+    is_typical = hit / toxic >= training.min_ratio * (has - hit) / (total - toxic)
+    kept = counts.where(is_typical & (evidence >= training.min_evidence))
     best = kept.orderBy(evidence.desc(), "feature").limit(training.max_features)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
