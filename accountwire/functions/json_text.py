@@ -47,6 +47,11 @@ def _with_variant_leaves(data_type: DataType) -> DataType:
     return VariantType() if data_type == StringType() else data_type
 
 
+def _each(items: Column, sql: str) -> Column:
+    """``transform`` by SQL over ``item``, which is quicker to build than nested columns."""
+    return F.call_function("transform", items, F.expr(f"item -> {sql}"))
+
+
 def _as_declared(value: str, data_type: DataType) -> str:
     """SQL that turns the variant leaves of ``value`` into text, and containers there into null."""
     if data_type == _with_variant_leaves(data_type):
@@ -63,39 +68,56 @@ def _as_declared(value: str, data_type: DataType) -> str:
     return f"if({is_scalar}, {text}, NULL)"
 
 
+def _may_hold_container(value: str, data_type: DataType) -> str:
+    """SQL that says whether a text leaf of ``value`` starts like an object or a list."""
+    if data_type == _with_variant_leaves(data_type):
+        return "false"
+    if isinstance(data_type, StructType):
+        return " OR ".join(
+            _may_hold_container(f"{value}.`{f.name}`", f.dataType) for f in data_type
+        )
+    if isinstance(data_type, ArrayType):
+        return f"exists({value}, item -> {_may_hold_container('item', data_type.elementType)})"
+    return f"startswith({value}, '{{') OR startswith({value}, '[')"
+
+
 def parse_json_object(text: Column, schema: StructType) -> Column:
     """The text as a struct if it is exactly one complete JSON object, otherwise null.
 
-    A member that does not fit its field of ``schema`` is null and spoils no other; a number or a
-    boolean fits a text field. Of a repeated member the last counts, given
-    :func:`let_last_member_win`.
+    The struct has the fields of ``schema`` and an unused ``_seal``. A member that does not fit its
+    field is null and spoils no other; a number or a boolean fits a text field. Of a repeated member
+    the last counts, given :func:`let_last_member_win`.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
     as a list item between two seals, its own hash, which must both come out in place. ``from_json``
-    is fast but cannot tell a misfit from broken syntax, so the few texts that it stumbles over are
-    read again as variants.
+    is fast but cannot tell a misfit from broken syntax, nor a container from text that spells one,
+    so the few texts that leave a doubt are read again as variants.
     """
     seal = F.xxhash64(text)
     seal_item = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
     sealed = F.concat(
         F.lit('{"items":['), seal_item, F.lit(","), text, F.lit(","), seal_item, F.lit("]}")
     )
-    items_type = ArrayType(_with_variant_leaves(schema).add("_seal", LongType()))
+    items_type = ArrayType(StructType([*schema]).add("_seal", LongType()))
     sealed_type = StructType().add("items", items_type).add("misfit", StringType())
     first_try = F.from_json(sealed, sealed_type, _STRICT_JSON)
-    second_try = F.try_variant_get(F.try_parse_json(sealed), "$.items", items_type.simpleString())
+    variant_type = _with_variant_leaves(items_type).simpleString()
+    second_try = _each(
+        F.try_variant_get(F.try_parse_json(sealed), "$.items", variant_type),
+        _as_declared("item", items_type.elementType),
+    )
+    doubt = f"item.misfit IS NOT NULL OR {_may_hold_container('get(item.items, 1)', schema)}"
+    judged = _each(F.array(first_try), f"struct(({doubt}) AS is_doubtful, item.items AS items)")
 
     def items_of(parsed: Column) -> Column:
-        return F.when(parsed["misfit"].isNull(), parsed["items"]).otherwise(second_try)
+        return F.when(parsed["is_doubtful"], second_try).otherwise(parsed["items"])
 
     def unseal(items: Column) -> Column:
         intact = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
         return F.when(intact, items[1])
 
     # Lambdas over a list of one name each result, so that it is computed once.
-    found = F.transform(F.transform(F.array(first_try), items_of), unseal)
-    declared = F.expr(f"found -> {_as_declared('found', schema)}")
-    return F.call_function("transform", found, declared)[0]
+    return F.transform(F.transform(judged, items_of), unseal)[0]
 
 
 def json_integer(value: Column) -> Column:
