@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.functions.columns import record
-from accountwire.operators.joins import left_join_many, skew_join
+from accountwire.operators.joins import left_join_many, skew_join, union_all
 from accountwire.operators.latest import without_null_keys
 from accountwire.operators.numbering import number_rows
 from accountwire.storage import materialize
@@ -108,8 +108,11 @@ class Paging:
         self, parents: DataFrame, children: DataFrame, lookup: Lookup | None = None
     ) -> DataFrame:
         """One row per parent row and page. A parent without children has one, with a null list."""
+        on = [self.nesting.on]
+        childless = skew_join(parents, children.select(on).distinct(), on, "anti")
         children = children if lookup is None else lookup.enrich(children, has_hot_key=True)
-        nested = left_join_many(parents, self.collect(children), [self.nesting.on])
+        # Unlike a left join, an inner join can split the pages of one key over several tasks.
+        nested = union_all([skew_join(parents, self.collect(children), on), childless])
         return nested.fillna(1, ["page_no", "page_count"])
 
     def _page_count(self, length: Column) -> Column:
