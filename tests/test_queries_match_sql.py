@@ -146,7 +146,7 @@ def test_whole_result_on_odd_samples(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), odd_dir, WHOLE_RESULTS[query])
 
 
-def test_the_dry_run_and_the_previews_have_a_uuid_of_its_own_on_every_record(spark, awkward_dir):
+def test_the_dry_run_and_the_previews_give_every_record_its_own_uuid(spark, awkward_dir):
     dry_run = stages.kafka_sink(spark, awkward_dir)
     assert_matches_sql(open_messages(dry_run), awkward_dir, stages_sql.KAFKA_RECORDS_SQL)
     for messages in (dry_run, stages.keyed_json(spark, awkward_dir)):
