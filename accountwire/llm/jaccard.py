@@ -2,7 +2,8 @@
 
 Copies, which have equal sets, are joined as one representative. Representatives that share enough
 shingles are indexed by token-combination prefixes, and candidates are verified on their shared
-shingles. Nothing is capped or sampled; the only approximation is that shingles are 64-bit hashes.
+shingles. Nothing is capped or sampled; the only approximation is that shingles are 64-bit hashes
+and that copies are known by a 128-bit digest of them.
 
 Components do not need every link. Each signature first pairs its documents with one leader, which
 joins a family of near copies in as many steps as it has members. Of the remaining candidates only

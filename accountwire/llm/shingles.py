@@ -40,9 +40,9 @@ MAX_HOT_SHINGLES = 200_000
 
 _SLAB_BYTES = 4 << 20
 _SLAB_REPEATS = 4
-_PROFILE = pa.schema(
-    (name, pa.int64()) for name in ("doc_id", "size", "digest", "scatter", "shingle", "documents")
-)
+_PER_TEXT = ("doc_id", "size", "sum", "mixed_sum", "scatter")
+_PER_SHINGLE = ("shingle", "documents")
+_PROFILE = pa.schema((name, pa.int64()) for name in _PER_TEXT + _PER_SHINGLE)
 _PACKED = "part int, doc_ids array<long>, lengths array<int>, shingles array<long>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -86,6 +86,17 @@ def _sets(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, np.ndarray
             first += len(slab)
 
 
+def set_digests(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Two independent 64-bit sums of each set.
+
+    Sets with equal digests count as copies unverified, and among tens of billions of documents one
+    sum alone would sooner or later agree by chance.
+    """
+    ends = offsets_of(sizes)
+    totals = (np.append(np.uint64(0), np.cumsum(each)) for each in (shingles, mix(shingles)))
+    return [np.diff(total[ends]).view(np.int64) for total in totals]
+
+
 def _scatter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(33)).view(np.int64)
 
@@ -137,14 +148,15 @@ def count_shingles(
 
     def profile(batches: Batches) -> Batches:
         for ids, shingles, sizes in _sets(batches, width):
-            sums = np.append(np.uint64(0), np.cumsum(shingles))[offsets_of(sizes)]
-            per_text = [ids, sizes, np.diff(sums).view(np.int64), _scatter(mix(ids))]
-            yield pa.record_batch(per_text + [pa.nulls(len(ids), pa.int64())] * 2, _PROFILE)
+            per_text = [ids, sizes, *set_digests(shingles, sizes), _scatter(mix(ids))]
+            blanks = [pa.nulls(len(ids), pa.int64())] * len(_PER_SHINGLE)
+            yield pa.record_batch(per_text + blanks, _PROFILE)
             shingles.sort()
             starts, counts = runs(shingles)
             often = counts >= _SLAB_REPEATS
             repeated = [shingles[starts[often]].view(np.int64), counts[often]]
-            yield pa.record_batch([pa.nulls(often.sum(), pa.int64())] * 4 + repeated, _PROFILE)
+            blanks = [pa.nulls(often.sum(), pa.int64())] * len(_PER_TEXT)
+            yield pa.record_batch(blanks + repeated, _PROFILE)
 
     profiled = stored(texts.mapInArrow(profile, ", ".join(f"{n} long" for n in _PROFILE.names)))
     total = profiled.agg(F.sum("size")).first()[0] or 0
@@ -180,6 +192,7 @@ def count_shingles(
 
     dealt = texts.mapInArrow(deal, _PACKED).repartition(parts, "part").groupBy("part")
     part = F.shiftright(F.col("scatter") * parts, 31).cast("int").alias("part")
-    documents = profiled.where("doc_id IS NOT NULL").select("doc_id", "size", "digest", part)
+    digest = F.struct("sum", "mixed_sum").alias("digest")
+    documents = profiled.where("doc_id IS NOT NULL").select("doc_id", "size", digest, part)
     shared = dealt.applyInArrow(keep_shared, f"{_PACKED}, levels array<byte>")
     return SharedShingles(documents, shared, parts)

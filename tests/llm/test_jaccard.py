@@ -15,7 +15,7 @@ from accountwire.llm import queries, queries_sql
 from accountwire.llm.arrays import mix
 from accountwire.llm.jaccard import JaccardJoin, Tuning, drop_near_duplicates
 from accountwire.llm.prefixes import OrderedSets, signatures
-from accountwire.llm.shingles import frequency_level
+from accountwire.llm.shingles import frequency_level, set_digests
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, documents, prose, values, words_of
 
 SMALL = Tuning(shard_shingles=20_000, hot_documents=20, class_limits=(3, 12))
@@ -100,15 +100,23 @@ def test_links_counts_and_components_match_brute_force(spark, width, threshold,
     assert values(join.link_counts(), "n_links") == [degrees[n] for n in range(len(sets))]
 
 
+def test_sets_with_equal_sums_have_different_digests():
+    shingles, sizes = np.array([1, 4, 2, 3, 1, 4], np.uint64), np.array([2, 2, 0, 2])
+    first, same_sum, empty, copy = zip(*set_digests(shingles, sizes))
+    assert first == copy != same_sum and first[0] == same_sum[0]
+    assert empty == (0, 0)
+
+
 def test_a_large_family_of_near_copies_is_joined_without_pairing_it(spark, monkeypatch):
     base, verified = prose(random.Random(0), 150).split(), []
     texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(900)]
     verify = JaccardJoin._verified
-    monkeypatch.setattr(
-        JaccardJoin, "_verified", lambda self, pairs: verified.append(
-            pairs.count()
-        ) or verify(self, pairs)
-    )
+
+    def counting(self, pairs):
+        verified.append(pairs.count())
+        return verify(self, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     components = JaccardJoin(documents(spark, texts), 4, 0.85, tuning=SMALL).components()
     assert values(components, "component_id") == [0] * 900
     assert sum(verified) < 10 * 900
