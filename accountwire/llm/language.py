@@ -169,8 +169,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` with at least ``min_score``.
 
-    By default any learned language will do. Undetermined texts never stay.
+    By default any learned language will do. A text that is null or has no letter never stays. A
+    model that has learned no language has no ground to reject any other, so by default those stay.
     """
+    if languages is None and not model.languages:
+        return docs.where(has_letter(text_column))
     wanted = model.languages if languages is None else languages
     prediction = model.predict(text_column)
     known = prediction["lang"].isin([name for name in wanted if name != UNDETERMINED])

@@ -107,3 +107,10 @@ def test_the_sample_is_bounded_per_class_and_ignores_partitioning(spark):
     sample = sorted(class_sample(rows, "kind", F.col("id"), 500).collect())
     assert Counter((row.kind, row.weight) for row in sample) == {("rare", 1): 20, ("hot", 9.8): 500}
     assert sample == sorted(class_sample(rows.repartition(3), "kind", F.col("id"), 500).collect())
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark):
+    docs = documents(spark, ["some words", None, "7", "mots"])
+    unfitted = fit_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert values(keep_languages(docs, unfitted), "doc_id") == [0, 3]
+    assert keep_languages(docs, unfitted, ["en"]).isEmpty()
