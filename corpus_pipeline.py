@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep texts that are mostly in one of the languages which the ``lang`` column teaches.
 
     Null texts and those without a letter go. A null ``lang`` only keeps a row from being an
-    example; if every row has one, no language is known and nothing stays.
+    example; if no row has a language, there is nothing to judge by and all other texts stay.
     """
     return keep_languages(docs, fit_language_model(docs))
 
