@@ -10,6 +10,7 @@ from accountwire.functions.text import null_if_empty, replace_line_breaks
 from accountwire.functions.times import UTC
 from accountwire.schemas import TEXT, Extract
 from accountwire.sources.records import DIALECT
+from accountwire.storage import require_replaceable
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -17,8 +18,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     A record never spans lines, so that files can be split between tasks: line breaks become spaces.
     Empty strings become null and times are cut to milliseconds; all else survives unchanged.
-    ``single_file`` writes with one task and is meant for small fixtures.
+    ``single_file`` writes with one task and is meant for small fixtures. A folder that holds
+    anything but an earlier export is refused.
     """
+    require_replaceable(df.sparkSession, path, "csv")
     one_line = {
         field.name: null_if_empty(replace_line_breaks(field.name, " "))
         for field in df.schema
@@ -30,13 +33,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def write_csv_extract(extract: Extract, root: str, single_file: bool = False) -> None:
-    """Replace the three feed folders under ``root``."""
-    tables = dict(extract.feeds())
-    map_concurrently(
-        extract.accounts.sparkSession,
-        lambda feed: write_csv(tables[feed], f"{root}/{feed}", single_file),
-        tables,
-    )
+    """Replace the three feed folders under ``root``, or none if one of them is refused."""
+    spark = extract.accounts.sparkSession
+    tables = {f"{root}/{feed}": rows for feed, rows in extract.feeds()}
+    for path in tables:
+        require_replaceable(spark, path, "csv")
+    map_concurrently(spark, lambda path: write_csv(tables[path], path, single_file), tables)
 
 
 def write_json_lines(df: DataFrame, text: str, path: str) -> None:

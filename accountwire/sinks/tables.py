@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
 from accountwire.operators.joins import skew_join
 from accountwire.schemas import LONG, TEXT
-from accountwire.storage import exists, partition_values
+from accountwire.storage import exists, partition_values, require_replaceable
 
 DELETED = "_deleted"
 BUCKETS = 16
@@ -44,7 +44,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, and return the stored table."""
+    """Replace the table at ``path`` with ``df``, and return the stored table.
+
+    A folder that holds anything but an earlier such table is refused.
+    """
+    require_replaceable(df.sparkSession, path, "parquet")
     write_complete(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -5,6 +5,7 @@ Everything goes through Hadoop's file system API, so paths may name HDFS or an o
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -49,6 +50,22 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
 
 
+def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
+    """Raise unless ``path`` is absent, or a folder of nothing but Spark's files of that extension.
+
+    A job that replaces its earlier output asks this first, so a mistyped path costs no one's data.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    if not file_system.getFileStatus(location).isDirectory():
+        raise FileExistsError(f"{path} is a file, and is not replaced.")
+    own = re.compile(rf"part-.*\.{extension}|_SUCCESS|_temporary|\..*\.crc")
+    for status in file_system.listStatus(location):
+        if not own.fullmatch(name := status.getPath().getName()):
+            raise FileExistsError(f"{path} is not replaced, as {name} in it is no earlier output.")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:

@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 
 from accountwire.concurrency import map_concurrently
 from accountwire.schemas import INT, TEXT, schema_of
-from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of
+from accountwire.sinks.files import write_csv
+from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of, store
 from accountwire.storage import materialize, scratch_folder, scratch_scope
 from tests.support import bag, frame
 
@@ -43,6 +44,22 @@ def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("write", [store, write_csv])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write):
+    rows, folder = frame(spark, [("a", 1)], ROWS), tmp_path / "out"
+    write(rows, str(folder))
+    first = set(folder.glob("part-*"))
+    write(rows, str(folder))
+    assert first and not first & set(folder.glob("part-*"))
+
+    (folder / "notes.txt").write_text("kept")
+    before = set(folder.iterdir())
+    for path in (folder, folder / "notes.txt", tmp_path):
+        with pytest.raises(FileExistsError, match="not replaced"):
+            write(rows, str(path))
+    assert set(folder.iterdir()) == before
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), ROWS)
     assert bag(table.read()) == {}
