@@ -5,7 +5,8 @@ documents are counted by exact length. The bulk is taken in proportion from ever
 bounded knapsack over the remaining counts closes the gap to the token. Which documents of a length
 are taken is then decided by a seeded hash, so reruns agree on any partitioning.
 
-Only ids and sizes are shuffled. A task sees a source's length counts, never its documents.
+A plan shuffles only ids and sizes. A task sees a source's length counts, never its documents, and
+no task sees all sources, so there may be as many of them as there are hosts on the web.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.llm.tables import stored
@@ -82,28 +83,29 @@ def fit_budget(
     return taken + nearest_subset_sum(lengths, counts - taken, budget - spent, random)
 
 
-def _targets(sources: DataFrame, budget_share: float, max_passes: float) -> DataFrame:
+def _target(sources: DataFrame, budget_share: float, max_passes: float) -> Column:
     """Share the budget by weight, and what a full source cannot take among the others.
 
-    Sources fill up in order of limit per weight. Supposing the first few are full gives a level
-    per weight for the rest, and the true level is the highest of these.
+    Each pass sums the stored ``sources`` to raise the level per weight, until no more fill up.
     """
-    weight, limit = F.col("weight"), F.col("source_size") * float(max_passes)
-    everything = Window.partitionBy()
-    filling = everything.orderBy(F.try_divide(limit, weight), "source")
-    usable = F.when(weight > 0, limit).otherwise(0)
-    full = F.sum(usable).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - usable
-    rest = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    budget = F.sum("source_size").over(everything) * float(budget_share)
-    levels = sources.withColumn("level", F.when(weight > 0, (budget - full) / rest))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levels.select("source", "source_size", F.least(limit, weight * level).alias("target"))
+    weight, size = F.col("weight"), F.col("source_size")
+    limit = size * float(max_passes)
+    budget = budget_share * (sources.agg(F.sum(size)).first()[0] or 0)
+    level, filled = 0.0, None
+    while True:
+        is_full = limit <= weight * level
+        # Decimals add up alike in any order, so the level does not depend on partitioning.
+        open_weight = F.when(~is_full, weight).cast("decimal(28, 12)")
+        sums = F.count_if(is_full), F.sum(F.when(is_full, size)), F.sum(open_weight)
+        full, full_size, rest = sources.where(weight > 0).agg(*sums).first()
+        if full == filled or not rest:
+            return F.least(limit, weight * level)
+        level, filled = max(level, (budget - max_passes * (full_size or 0)) / float(rest)), full
 
 
 def cyclic_weights(weights: Sequence[float]) -> Column:
     """Weights dealt out in turn to the sources in order of their names, the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.array(*map(F.lit, weights))[place % len(weights)]
+    return F.array(*map(F.lit, weights))[F.col("position") % len(weights)]
 
 
 def named_weights(weights: dict[str | None, float]) -> Column:
@@ -125,8 +127,9 @@ def plan_mix(
     """Per row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     The sources share ``budget_share`` times all sizes by ``weight``, an expression over a table
-    with one row per ``source``; none gets more than ``max_passes`` times its size. ``size`` is the
-    number of words of ``text`` unless given. ``taken`` is ``copies`` times ``size``.
+    with one row per ``source``, its ``source_size`` and its ``position`` by name, from 0. None gets
+    more than ``max_passes`` times its size. ``size`` is the number of words of ``text`` unless
+    given. ``taken`` is ``copies`` times ``size``.
 
     Null is a source like any other. A null or negative size counts as 0, and a row of size 0 is
     never taken. Repeated rows are separate documents, ties between equal sizes go by the seeded
@@ -140,14 +143,16 @@ def plan_mix(
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         )
     )
-    # Joins and numbering need a key that is never null.
+    # Joins and numbering need a key that is never null. This one sorts the null source last.
     key = F.concat_ws(":", F.isnull("source").cast("string"), "source").alias("key")
     histogram = stored(sizes.groupBy("source", "size").count())
     sources = histogram.groupBy("source").agg(
         F.sum(F.col("size") * F.col("count")).alias("source_size")
     )
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    targets = _targets(sources, budget_share, max_passes).select(key, "source_size", "target")
+    sources = number_rows(sources.select("*", key), [], ["key"])
+    sources = stored(sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+    target = _target(sources, budget_share, max_passes)
+    targets = sources.select("key", "source_size", target.alias("target"))
 
     def fit_source(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("size")
@@ -179,17 +184,19 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Each row of ``docs``, unchanged, as often as the plan takes it.
 
-    Rows that share an id, null included, share its copies evenly.
+    Rows that share an id, null included, share its copies evenly, however many they are.
     """
+    copies, holders = F.col("copies"), F.col("holders")
     wanted = plan.groupBy(F.struct("doc_id").alias("key")).agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("rows")
+        F.sum("copies").alias("copies"), F.count("*").alias("holders")
     )
+    wanted = stored(wanted.where(copies > 0)).hint("shuffle_hash")
     key = F.struct(F.col(id_column).alias("doc_id")).alias("key")
     rows = docs.select(key, F.struct("*").alias("row"))
-    joined = rows.join(wanted.where("copies > 0").hint("shuffle_hash"), "key")
-    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    share = F.floor((F.col("copies") + F.col("rows") - number) / F.col("rows")).cast("int")
-    repeats = joined.select("row", share.alias("share"))
-    return repeats.select(
-        "row", F.explode(F.array_repeat(F.lit(0), F.col("share")))
-    ).select("row.*")
+    taken = rows.join(wanted.where(holders == 1), "key").select("row", copies)
+    if not (shared := wanted.where(holders > 1)).isEmpty():
+        numbered = number_rows(rows.join(shared, "key"), ["key"], [])
+        share = F.floor((copies + holders - 1 - F.col("position")) / holders)
+        taken = taken.union(numbered.select("row", share))
+    repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return taken.select("row", repeats).select("row.*")
