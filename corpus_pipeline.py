@@ -18,10 +18,11 @@ from accountwire.llm.jaccard import drop_near_duplicates
 from accountwire.llm.language import fit_language_model, keep_languages
 from accountwire.llm.mixing import apply_mix
 from accountwire.llm.queries import TOKENIZER_FILE, plan_training_mix
-from accountwire.llm.tables import stored
+from accountwire.llm.tables import releasing_shuffles
 from accountwire.llm.toxicity import drop_toxic, fit_toxicity_model
 from accountwire.session import build_session
 from accountwire.sources.tables import read_table
+from accountwire.storage import scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,12 +77,24 @@ STAGES = [
 ]
 
 
+def _input_of(position: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table that a stage works on. What it was made from is removed once it is written."""
+    if position == 0:
+        return read_table(spark, sf_dir, "documents")
+    _, earlier = STAGES[position - 1]
+    with scratch_scope(spark) as outlasting:
+        kept = earlier(spark, _input_of(position - 1, spark, sf_dir), sf_dir)
+        with releasing_shuffles(spark):
+            return outlasting(kept)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, with a Parquet table between each two."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to the folder's ``documents``, with a Parquet table between each two.
+
+    Scratch space holds the input, working tables and output of one stage at a time.
+    """
+    _, last = STAGES[-1]
+    return last(spark, _input_of(len(STAGES) - 1, spark, sf_dir), sf_dir)
 
 
 def main() -> None:

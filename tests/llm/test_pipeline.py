@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
 from accountwire.llm.tables import stored
 from accountwire.sources.tables import read_table
+from accountwire.storage import scratch_folder
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
 NO_LETTERS, ORIGINAL, COPY, NEAR_COPY = range(10**6, 10**6 + 4)
@@ -74,6 +77,20 @@ def test_the_mix_repeats_and_omits_and_every_row_is_encoded(stage_outputs, libra
         ) == texts[row.doc_id]
 
 
+def test_a_run_keeps_only_the_table_of_the_stage_before(spark, sample_dir, monkeypatch):
+    scratch, held = Path(urlparse(scratch_folder(spark, "probe")).path).parent, []
+    before = set(scratch.iterdir())
+
+    def drop_first(spark, docs, sf_dir):
+        held.append(len(set(scratch.iterdir()) - before))
+        return stored(docs.select("doc_id").orderBy("doc_id").offset(1))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 4)
+    result = corpus_pipeline.run(spark, sample_dir)
+    assert result.count() == read_table(spark, sample_dir, "documents").count() - 4
+    assert held == [0, 1, 1, 1]
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(
