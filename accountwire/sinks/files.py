@@ -10,7 +10,7 @@ from accountwire.functions.text import null_if_empty, replace_line_breaks
 from accountwire.functions.times import UTC
 from accountwire.schemas import TEXT, Extract
 from accountwire.sources.records import DIALECT
-from accountwire.storage import require_replaceable
+from accountwire.storage import replacing, require_replaceable
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -19,7 +19,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     A record never spans lines, so that files can be split between tasks: line breaks become spaces.
     Empty strings become null and times are cut to milliseconds; all else survives unchanged.
     ``single_file`` writes with one task and is meant for small fixtures. A folder that holds
-    anything but an earlier export is refused.
+    anything but an earlier export is refused, and an earlier export is kept in ``_replaced``.
     """
     require_replaceable(df.sparkSession, path, "csv")
     one_line = {
@@ -29,7 +29,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     }
     rows = df.withColumns(one_line)
     rows = rows.repartition(1) if single_file else rows
-    rows.write.mode("overwrite").options(**DIALECT, header=True, timeZone=UTC).csv(path)
+    with replacing(df.sparkSession, path) as folder:
+        rows.write.mode("append").options(**DIALECT, header=True, timeZone=UTC).csv(folder)
 
 
 def write_csv_extract(extract: Extract, root: str, single_file: bool = False) -> None:

@@ -2,7 +2,8 @@
 
 Each step is written to a folder of its own and counts only once Spark has left its ``_SUCCESS``
 marker there. A job that stops partway therefore leaves the earlier contents readable, and a job
-that repeats a step can tell. A table has one writer at a time.
+that repeats a step can tell. A folder that is replaced is kept in ``_replaced`` beside it. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +18,15 @@ from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
 from accountwire.operators.joins import skew_join
 from accountwire.schemas import LONG, TEXT
-from accountwire.storage import exists, partition_values, require_replaceable
+from accountwire.storage import (
+    draft_beside,
+    exists,
+    move,
+    partition_values,
+    replacing,
+    require_replaceable,
+    retire,
+)
 
 DELETED = "_deleted"
 BUCKETS = 16
@@ -33,9 +42,9 @@ def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
 
 def write_complete(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet folder at ``path``, and mark it complete at the end."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    with replacing(df.sparkSession, path) as folder:
+        writer.mode("append").partitionBy(*partition_by).parquet(folder)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -56,16 +65,19 @@ def store(df: DataFrame, path: str) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
     """Replace those partitions of the table at ``path`` with ``df``, and leave all others.
 
-    A partition for which ``df`` has no rows ends up empty, which Spark alone would not see to.
+    A partition for which ``df`` has no rows ends up empty. None changes until all are written.
     """
     spark = df.sparkSession
-    emptied = set(partition_values(spark, path, column)) & set(map(str, values))
-    if emptied:
-        emptied -= {str(row[0]) for row in df.select(column).distinct().collect()}
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
-    for value in emptied:
-        write_complete(_no_rows(spark, df.drop(column).schema), f"{path}/{column}={value}")
+    if not exists(spark, path):
+        df.write.partitionBy(column).parquet(path)
+        return
+    with draft_beside(spark, path) as draft:
+        df.write.partitionBy(column).parquet(draft)
+        written = set(partition_values(spark, draft, column))
+        for value in sorted(written | set(map(str, values))):
+            retire(spark, f"{path}/{column}={value}")
+            if value in written:
+                move(spark, f"{draft}/{column}={value}", f"{path}/{column}={value}")
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

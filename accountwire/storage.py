@@ -11,9 +11,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's readers skip a folder whose name starts with an underscore.
+REPLACED = "_replaced"
+
 _SCRATCH_NAME = f"accountwire-{uuid.uuid4().hex}"
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -53,7 +57,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
     """Raise unless ``path`` is absent, or a folder of nothing but Spark's files of that extension.
 
-    A job that replaces its earlier output asks this first, so a mistyped path costs no one's data.
+    A job that replaces its earlier output asks this first, so a mistyped path moves no one's data.
     """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
@@ -66,6 +70,50 @@ def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
             raise FileExistsError(f"{path} is not replaced, as {name} in it is no earlier output.")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not taken."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"{path} could not be moved to {new_path}.")
+    spark.catalog.refreshByPath(new_path)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Free ``path`` by keeping what is there, under its name and the time, in ``_replaced``."""
+    if exists(spark, path):
+        parent, _, name = qualified(spark, path).rpartition("/")
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        move(spark, path, f"{parent}/{REPLACED}/{name}-{stamp}")
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden path next to ``path``. What the block leaves there is removed."""
+    draft = f"{qualified(spark, path).rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An absent or empty folder to append to, which is at ``path`` once the block has ended well.
+
+    Earlier contents stay in place until then, and are retired rather than removed.
+    """
+    file_system, location = _locate(spark, path)
+    if not (file_system.exists(location) and len(file_system.listStatus(location))):
+        yield path
+        return
+    with draft_beside(spark, path) as draft:
+        yield draft
+        retire(spark, path)
+        move(spark, draft, path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:

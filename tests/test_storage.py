@@ -13,8 +13,8 @@ from pyspark.errors import PySparkException
 from accountwire.concurrency import map_concurrently
 from accountwire.schemas import INT, TEXT, schema_of
 from accountwire.sinks.files import write_csv
-from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of, store
-from accountwire.storage import materialize, scratch_folder, scratch_scope
+from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of, replace_partitions, store
+from accountwire.storage import REPLACED, materialize, scratch_folder, scratch_scope
 from tests.support import bag, frame
 
 ROWS = schema_of(key=TEXT, value=INT)
@@ -60,6 +60,36 @@ def test_only_earlier_output_is_replaced(spark, tmp_path, write):
     assert set(folder.iterdir()) == before
 
 
+@pytest.mark.parametrize("write", [store, write_csv])
+def test_earlier_output_outlasts_a_failed_run_and_is_kept_after_a_good_one(spark, tmp_path, write):
+    def parts(folder):
+        return {file.name: file.read_bytes() for file in folder.glob("part-*")}
+
+    folder = tmp_path / "out"
+    write(frame(spark, [("a", 1)], ROWS), str(folder))
+    first = parts(folder)
+    with pytest.raises(PySparkException, match="stop"):
+        write(failing(spark).coalesce(1), str(folder))
+    assert parts(folder) == first and list(tmp_path.iterdir()) == [folder]
+
+    write(frame(spark, [("b", 2)], ROWS), str(folder))
+    assert parts(folder) and parts(folder) != first
+    assert [parts(kept) for kept in (tmp_path / REPLACED).iterdir()] == [first]
+
+
+def test_replaced_partitions_are_kept_where_readers_do_not_look(spark, tmp_path):
+    path = tmp_path / "table"
+    first = frame(spark, [("stays", 1), ("changes", 2), ("goes", 3)], ROWS)
+    replace_partitions(first, str(path), "value", [1, 2, 3])
+    second = frame(spark, [("changed", 2), ("new", 4)], ROWS)
+    replace_partitions(second, str(path), "value", [2, 3, 4])
+    assert bag(spark.read.parquet(str(path))) == {("stays", 1): 1, ("changed", 2): 1, ("new", 4): 1}
+    kept = spark.read.option("recursiveFileLookup", True).parquet(
+        *map(str, (path / REPLACED).iterdir())
+    )
+    assert bag(kept) == {("changes",): 1, ("goes",): 1}
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), ROWS)
     assert bag(table.read()) == {}
