@@ -65,12 +65,16 @@ def side_by_side(
     return last.select(*keys, *sides)
 
 
-def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The non-null keys whose sets of rows differ between two snapshots, possibly repeated."""
+def compared_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows with filled keys of two snapshots, and whether each is ``one_sided``."""
     both = old.withColumn("_side", F.lit(0)).unionByName(new.withColumn("_side", F.lit(1)))
     rows = without_null_keys(both, keys).groupBy(*new.columns)
-    one_sided = (F.min("_side") == F.max("_side")).alias("_one_sided")
-    return rows.agg(one_sided).where("_one_sided").select(*keys)
+    return rows.agg((F.min("_side") == F.max("_side")).alias("one_sided"))
+
+
+def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null keys whose sets of rows differ between two snapshots, possibly repeated."""
+    return compared_rows(old, new, keys).where("one_sided").select(*keys)
 
 
 def most_frequent(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

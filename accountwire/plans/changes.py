@@ -12,8 +12,8 @@ from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, format_instant
 from accountwire.layout import CONTRACT, contract_payload
 from accountwire.operators.envelope import Envelope
-from accountwire.operators.joins import skew_join, union_all
-from accountwire.operators.latest import differing_keys, side_by_side
+from accountwire.operators.joins import skew_join
+from accountwire.operators.latest import compared_rows, differing_keys, side_by_side
 from accountwire.plans.contracts import RELATION_KEY, contract_documents
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, ACCOUNTS, INSTANT, Extract
 
@@ -83,17 +83,15 @@ def relation_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _relations_with_new_addresses(old_addresses: DataFrame, new: Extract) -> DataFrame:
-    moved = differing_keys(
-        old_addresses.drop("load_date"), new.addresses.drop("load_date"), ["party_id"]
-    )
-    return skew_join(new.relations.select(RELATION_KEY), moved.distinct(), ["party_id"], "semi")
+def _moved_parties(old: DataFrame, new: DataFrame) -> DataFrame:
+    return differing_keys(old.drop("load_date"), new.drop("load_date"), ["party_id"]).distinct()
 
 
 def address_change_fanout(old_addresses: DataFrame, new: Extract) -> DataFrame:
     """The accounts with a party whose set of addresses has changed, and how many such parties."""
-    affected = _relations_with_new_addresses(old_addresses, new).groupBy("account_id")
-    counted = affected.agg(
+    moved = _moved_parties(old_addresses, new.addresses)
+    affected = skew_join(new.relations.select(RELATION_KEY), moved, ["party_id"], "semi")
+    counted = affected.groupBy("account_id").agg(
         F.count_distinct("party_id").alias("changed_parties"),
         F.min("party_id").alias("first_party_id"),
     )
@@ -122,11 +120,12 @@ def changed_contracts(old: Extract, new: Extract) -> DataFrame:
     A payload differs exactly if the account's cells, its set of relations or the set of addresses
     of one of its parties does. Those are compared flat, so unchanged accounts are never nested.
     """
-    relinked = differing_keys(
+    relations = compared_rows(
         _published_relations(old.relations), _published_relations(new.relations), ["account_id"]
     )
-    readdressed = _relations_with_new_addresses(old.addresses, new).select("account_id")
-    touched = union_all([relinked, readdressed]).distinct().withColumn("_touched", F.lit(True))
+    moved = _moved_parties(old.addresses, new.addresses).withColumn("moved", F.lit(True))
+    touched = skew_join(relations, moved, ["party_id"], "left").where("one_sided OR moved")
+    touched = touched.select("account_id").distinct().withColumn("_touched", F.lit(True))
     pairs = published_account_pairs(old.accounts, new.accounts).join(touched, "account_id", "left")
     kind = F.coalesce(_operation(), F.when(F.col("_touched"), UPDATE))
     return pairs.select("account_id", kind.alias("change_kind"), "new.*").where(
