@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,7 @@ from accountwire.storage import materialize
 
 MAX_CLASSES = 1000
 
+_DRAWS = 1 << 53
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,22 +37,28 @@ def stored(df: DataFrame) -> DataFrame:
 def class_sample(df: DataFrame, label: str, key: Column, rows_per_class: int) -> DataFrame:
     """At most ``rows_per_class`` rows for each non-null ``label``, chosen by a hash of ``key``.
 
-    The choice does not depend on partitioning. Each row gets ``weight``, the number of rows that it
-    stands for. Rows are thinned in the scan, so only about the sample itself is shuffled.
+    The choice does not depend on partitioning, and rows of one class and key stay or go together.
+    Each row gets ``weight``, the number of rows that it stands for. Labels and keys alone give each
+    class its highest admitted hash, so the sample is a filter and its rows are never shuffled.
     """
     labelled = df.where(F.isnotnull(label))
     counts = labelled.groupBy(label).agg(F.count("*").alias("_rows"))
-    classes = counts.limit(MAX_CLASSES + 1).collect()
+    classes = dict(counts.limit(MAX_CLASSES + 1).collect())
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for classes.")
     if not classes:
         return labelled.withColumn("weight", F.lit(1.0))
-    weights = F.create_map(
-        *(F.lit(x) for name, rows in classes for x in (name, max(1.0, rows / rows_per_class)))
-    )
-    draw = F.pmod(F.xxhash64(key), 1 << 53) / float(1 << 53)
-    thinned = labelled.withColumns({"weight": weights[F.col(label)], "_draw": draw})
-    thinned = thinned.where(F.col("_draw") * F.col("weight") < 1.1)
-    rank = F.expr(f"row_number() OVER (PARTITION BY `{label}` ORDER BY _draw)")
-    ranked = thinned.withColumn("_rank", rank)
-    return ranked.where(F.col("_rank") <= rows_per_class).drop("_draw", "_rank")
+
+    def of_class(values: dict) -> Column:
+        return F.create_map(*(F.lit(x) for item in values.items() for x in item))[F.col(label)]
+
+    weight = of_class({name: max(1.0, rows / rows_per_class) for name, rows in classes.items()})
+    draw = F.pmod(F.xxhash64(key), _DRAWS)
+    # A tenth more draws than the sample needs are looked at, however large the class is.
+    lowest = labelled.where(draw * weight < 1.1 * _DRAWS).groupBy(label, draw).count()
+    seen, highest = Counter(), dict.fromkeys(classes, -1)
+    for name, drawn, rows in sorted(lowest.collect()):
+        seen[name] += rows
+        if seen[name] <= rows_per_class:
+            highest[name] = drawn
+    return labelled.where(draw <= of_class(highest)).withColumn("weight", weight)

@@ -51,6 +51,10 @@ def values(df: DataFrame, column) -> list:
     return [row[1] for row in sorted(df.select("doc_id", column).collect(), key=lambda r: r[0])]
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, *tables: str) -> None:
     """The result has the rows of a DuckDB statement in the columns that the statement names."""
     connection = duckdb.connect()

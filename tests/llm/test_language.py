@@ -13,7 +13,7 @@ from accountwire.llm import queries
 from accountwire.llm.gru import ByteGru
 from accountwire.llm.language import Training, fit_language_model, keep_languages
 from accountwire.llm.tables import class_sample
-from tests.llm.corpora import ODD_TEXTS, documents, values, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, values, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,13 @@ def test_the_sample_is_bounded_per_class_and_ignores_partitioning(spark):
     assert sample == sorted(class_sample(rows.repartition(3), "kind", F.col("id"), 500).collect())
 
 
+def test_the_sample_is_a_filter_and_stays_bounded_when_keys_repeat(spark):
+    rows = spark.range(6000).selectExpr("id % 2000 AS id", "'hot' AS kind")
+    sample = class_sample(rows, "kind", F.col("id"), 1000)
+    assert Counter(Counter(row.id for row in sample.collect()).values()) == {3: 333}
+    assert "Exchange" not in physical_plan(sample)
+
+
 def test_a_corpus_without_labels_is_not_emptied(spark):
     docs = documents(spark, ["some words", None, "7", "mots"])
     unfitted = fit_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
