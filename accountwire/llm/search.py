@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 from accountwire.llm.arrays import flat, owners, positions
 
 PIVOTS = 32
-BLOCK_ROWS = 8192
-BLOCK_QUERIES = 1024
+# Each side is sent once per block of the other, so equal blocks shuffle least for their memory.
+BLOCK_ROWS = 16_384
+BLOCK_QUERIES = 16_384
 
 # Bounds are kept in single precision and lowered by this share of the largest distance, so that a
 # rounding error can only cause extra work.
@@ -156,7 +157,8 @@ def top_k(
         return pa.table(hits, pa.schema(zip(hits, types)))
 
     query_blocks = max(1, math.ceil(queries.count() / block_queries))
-    row_blocks = max(1, math.ceil(rows.count() / block_rows))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    row_blocks = max(math.ceil(cores / query_blocks), math.ceil(rows.count() / block_rows))
     cell = ["query_block", "row_block"]
     asked = usable(queries).select("*", block_of(query_blocks).alias(cell[0]))
     asked = asked.withColumn(cell[1], every(row_blocks))
