@@ -127,7 +127,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Per slab, how many toxic and how many clean documents have each feature."""
     for batch in batches:
         is_toxic, first = batch["grade"].to_numpy() > 0, 0
-        for slab in slabs(batch["text"], 4 << 20):
+        for slab in slabs(batch["text"]):
             text, feature = _features(slab)
             pairs = np.sort(feature << 63 - _FEATURE_BITS | text)
             feature, text = np.divmod(pairs[run_heads(pairs)], 1 << 63 - _FEATURE_BITS)
