@@ -6,16 +6,18 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountwire.llm import bpe, mixing, search, warc
+from accountwire.llm import bpe, lines, mixing, phrases, search, warc
 from accountwire.llm.jaccard import JaccardJoin
 from accountwire.llm.language import fit_language_model
 from accountwire.llm.tables import stored
 from accountwire.llm.texts import text_or_empty
 from accountwire.llm.token_counts import load_encoder, token_count
 from accountwire.llm.toxicity import fit_toxicity_model
+from accountwire.llm.whitening import Moments, Whitening, moments
 from accountwire.operators.joins import skew_join
 from accountwire.sources.tables import read_table
 from accountwire.storage import scratch_folder
@@ -121,3 +123,73 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = responses.selectExpr("page_id AS refers_to", "payload_bytes", "payload_digest")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     return responses.unionByName(skew_join(revisits, payloads.distinct(), ["refers_to"], "left"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur at least 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    counts = phrases.count_phrases(read_table(spark, data_dir, "documents"), 100, max_words=5)
+    return (
+        phrases.score_collocations(counts, absorb_percent=100)
+        .where("rank <= 2000")
+        .withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "total": "n"})
+        .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of the text that is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs, min_chars=10))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return kept.select("row.doc_id", "n_lines", "n_dropped", digest)
+
+
+def _scaled_deviation(vector: Column, fitted: Moments) -> Column:
+    """The sum of ``(count * x - sum) ** 2`` as a decimal, exact to 38 digits and else null."""
+
+    def dot(other: Column) -> Column:
+        def product(*factors: Column) -> Column:
+            return F.try_multiply(*(F.coalesce(factor, F.lit(0)) for factor in factors))
+
+        products = F.zip_with(vector, other, lambda x, y: product(x, y))
+        return F.aggregate(products, F.lit(0).cast("long"), F.try_add).cast("decimal(19, 0)")
+
+    def exactly(number: int) -> Column:
+        return F.lit(str(number)).try_cast("decimal(38, 0)")
+
+    sums = F.array(*(exactly(total).try_cast("long") for total in fitted.sums)).cast("array<long>")
+    squares = F.try_multiply(exactly(fitted.count**2), dot(vector))
+    mixed = F.try_multiply(exactly(2 * fitted.count), dot(sums))
+    return F.try_add(F.try_subtract(squares, mixed), exactly(sum(x * x for x in fitted.sums)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantised vector's first four whitened components, fitted on the distinct vectors.
+
+    ``deviation`` is ``n`` squared times the squared distance from the mean. From about ten million
+    vectors on it fits no long and is null; ``wide_deviation`` then still has it exactly.
+    ``identity_error`` is measured on the whitened values themselves.
+    """
+    vector = F.col("embedding")
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", search.quantize(vector, 256).alias("embedding"))
+    model = Whitening.of(moments(vectors, distinct=True), components=4)
+    digest = F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
+    marks = {"wide_deviation": _scaled_deviation(vector, model.moments), "digest": digest}
+    whitened = stored(model.apply(vectors.withColumns(marks)))
+    spread = moments(whitened.groupBy("digest").agg(F.min(vector).alias("embedding"))).covariance
+    error = float(np.abs(spread - np.eye(len(spread))).max(initial=0))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode(vector).alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained[F.col("index")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+        "wide_deviation",
+    )

@@ -56,3 +56,52 @@ SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM originals
 """
+
+FREQUENT_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(translate(coalesce(text, ''),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), words AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, w, count(*) AS f FROM (
+        SELECT lang, unnest(list_transform(
+            range(1, len(w) - size + 2), lambda i: w[i:i + size - 1])) AS w
+        FROM words, range(1, 6) AS sizes(size))
+    GROUP BY ALL HAVING f >= 100
+), cuts AS (
+    SELECT c.lang, c.w, array_to_string(c.w, ' ') AS phrase, c.f AS a, l.f AS l, r.f AS r, n,
+        (1000 * c.f::HUGEINT * n // (l.f::HUGEINT * r.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(w))) AS k FROM counts) c
+    JOIN counts l ON l.lang = c.lang AND l.w = c.w[:k]
+    JOIN counts r ON r.lang = c.lang AND r.w = c.w[k + 1:]
+    JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM words GROUP BY ALL) t ON t.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.w ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts c
+WHERE NOT EXISTS (
+    FROM counts o WHERE o.lang = c.lang AND len(o.w) > len(c.w) AND o.f >= c.a
+        AND contains(' ' || array_to_string(o.w, ' ') || ' ', ' ' || c.phrase || ' '))
+QUALIFY rank <= 2000
+"""
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

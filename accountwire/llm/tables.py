@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountwire.storage import materialize
+from accountwire.storage import materialize, scratch_folder
 
 MAX_CLASSES = 1000
 
 _DRAWS = 1 << 53
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 @contextmanager
@@ -34,6 +39,13 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def stored_blocks(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`stored`, for rows of megabytes, which readers must not load by the thousand."""
+    path = scratch_folder(df.sparkSession, "blocks")
+    df.write.options(**_SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def class_sample(df: DataFrame, label: str, key: Column, rows_per_class: int) -> DataFrame:
     """At most ``rows_per_class`` rows for each non-null ``label``, chosen by a hash of ``key``.
 
