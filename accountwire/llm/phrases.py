@@ -1,13 +1,14 @@
 """Mining collocations: phrases whose words go together more often than their parts explain.
 
-Texts are read once, into blocks that each have a dictionary of their own. The dictionaries add up
-to the frequent words, which get dense ids, and a join tells each block the ids of its words. So the
+Texts are read once, into blocks that each have a dictionary of their own. The dictionaries are
+shuffled by word, where the frequent words get ids, and the ids go back to the blocks. So the
 vocabulary is never collected or broadcast, however large it is.
 
-Each block counts its n-grams of frequent words in counting quotient filters. These are sorted, so
-they are cut into shards by their top bits and merged. Where there are more shards than one filter
-is worth cutting into, they are merged in several levels, each of which cuts further. A merge never
-holds more than about one shard, and the most frequent phrase is one counter in it.
+Phrases are then counted one length at a time. Each block puts its n-grams into a counting quotient
+filter, except those that a rare shorter part rules out. Filters are sorted, so they are cut into
+shards by their top bits and merged. Where there are more shards than one filter is worth cutting
+into, they are merged in several levels, each of which cuts further. A merge never holds more than
+about one shard, and the most frequent phrase is one counter in it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +27,7 @@ from accountwire.llm.arrays import offsets_of, struct_of, to_lists
 from accountwire.llm.quotient import Counted, QuotientFilter, key_bits, to_ids, to_keys
 from accountwire.llm.tables import stored, stored_blocks
 from accountwire.llm.texts import Slab, slabs, text_or_empty, word_spans
-from accountwire.operators.joins import skew_join
+from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.numbering import number_rows
 
 NO_LANGUAGE = "und"
@@ -39,7 +40,7 @@ _IN_WORD = bytes(byte not in _BREAKS + _BLANKS for byte in range(256))
 
 _MAX_TASKS = 100_000
 _FILTER_ROWS = pa.schema(
-    [(name, pa.int64()) for name in ("n_words", "lane", *QuotientFilter._fields[:4])]
+    [(name, pa.int64()) for name in ("lane", *QuotientFilter._fields[:4])]
     + [(name, pa.binary()) for name in QuotientFilter._fields[4:]]
 )
 _BLOCK_ROWS = (
@@ -54,6 +55,7 @@ class Tuning:
     block_bytes: int = 8 << 20
     shard_words: int = 2 << 20
     fan_out_bits: int = 8
+    sieve_bytes: int = 32 << 20
 
 
 def _block(slab: Slab, langs: pa.Array) -> pa.RecordBatch:
@@ -95,82 +97,133 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     return stored_blocks(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _filter_rows(n_words: int, lane: int, filters: Iterable[QuotientFilter]) -> pa.Table:
-    rows = [{"n_words": n_words, "lane": lane, **one._asdict()} for one in filters]
-    return pa.Table.from_pylist(rows, _FILTER_ROWS)
+def _grouped(rows: DataFrame, shards: int, *keys: str) -> GroupedData:
+    return rows.repartition(min(shards, _MAX_TASKS), *keys).groupBy(*keys)
 
 
-def _merged(rows: pa.Table) -> tuple[int, int, Counted]:
-    filters = (QuotientFilter(**row) for row in rows.select(QuotientFilter._fields).to_pylist())
-    return rows["n_words"][0].as_py(), rows["lane"][0].as_py(), Counted.merged(filters)
+def _frequent_entries(entries: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """The ``word_id`` of each entry of a frequent word. Its first entry also has the ``word``.
 
+    A word has at most one entry per block. Shards take ids in turn, which leaves few gaps.
+    """
+    shards = min(shards, _MAX_TASKS)
+    entries = entries.withColumn("shard", F.pmod(F.xxhash64("lang", "word"), shards))
+    same_word = Window.partitionBy("shard", "word", "lang")
+    summed = entries.repartition(shards, "shard").withColumns(
+        {"count": F.sum("count").over(same_word), "first": F.min("block").over(same_word)}
+    )
+    number = F.dense_rank().over(Window.partitionBy("shard").orderBy("word", "lang")) - 1
+    return summed.where(F.col("count") >= min_count).select(
+        "block",
+        "code",
+        (number.cast("long") * shards + F.col("shard")).alias("word_id"),
+        F.when(F.col("block") == F.col("first"), F.struct("lang", "word", "count")).alias("word"),
+    )
+
+
+def _with_ids(block: pa.Table, known: pa.Table, token_type: np.dtype) -> pa.Table:
+    """The block with each word's id plus 1 in place of its code, and 0 for a rare word."""
+    [row] = block.to_pylist()
+    tokens = _unpacked(row, np.dtype(np.int32))
+    numbers = np.zeros(tokens.max() // 2 + 1, token_type)
+    numbers[known["code"].to_numpy()] = known["word_id"].to_numpy() + 1
+    tokens = pa.compress(numbers[tokens >> 1] << 1 | tokens & 1, "zstd", asbytes=True)
+    return pa.Table.from_pylist([{**row, "tokens": tokens}], block.schema)
 
-@dataclass(frozen=True)
-class _NgramCounter:
-    """Counts n-grams of ids in ``2 ** shard_bits`` shards.
 
-    Blocks are dealt to as many lanes. A level that has cut the filters by some number of bits
-    merges the lanes that differ only in that many bits, so the last one merges all.
+def _unpacked(block: dict, token_type: np.dtype) -> np.ndarray:
+    size = block["length"] * token_type.itemsize
+    return np.frombuffer(pa.decompress(block["tokens"], size, "zstd"), token_type)
+
+
+def _sieve(ngrams: DataFrame, max_bytes: int) -> np.ndarray:
+    """A bitmap with a bit set for the ``key`` of each n-gram, as 64-bit words.
+
+    It is never larger than ``max_bytes``. More n-grams only make it rule out less.
     """
+    words = np.zeros(min(ngrams.count(), max_bytes // 8), np.int64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("key", 64).cast("int"))
+    if len(words):
+        place = (F.shiftrightunsigned("key", 6) % len(words)).alias("place")
+        found = ngrams.groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow()
+        words[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return words.view(np.uint64)
+
+
+def _filter_rows(lane: int, filters: Iterable[QuotientFilter]) -> pa.Table:
+    return pa.Table.from_pylist([{"lane": lane, **one._asdict()} for one in filters], _FILTER_ROWS)
+
+
+def _merged(rows: pa.Table) -> Counted:
+    filters = rows.select(QuotientFilter._fields).to_pylist()
+    return Counted.merged(QuotientFilter(**fields) for fields in filters)
 
-    max_words: int
+
+@dataclass(frozen=True)
+class _NgramCounter:
+    """Counts the n-grams of ``n_words`` ids whose two longest parts pass the ``sieve``."""
+
+    n_words: int
+    sieve: np.ndarray | None
     min_count: int
     id_bits: int
-    shard_bits: int
-    fan_out_bits: int
-
-    def count(self, blocks: DataFrame, known: DataFrame) -> DataFrame:
-        """The ``ids`` and ``count`` of the frequent n-grams; ``known`` gives each block's ids."""
-        levels = max(math.ceil(self.shard_bits / self.fan_out_bits), 1)
-        cuts = [math.ceil(self.shard_bits * level / levels) for level in range(1, levels + 1)]
-        lane = F.pmod(F.xxhash64("block"), 1 << self.shard_bits).alias("lane")
-        blocks = self._grouped(blocks.select("block", lane, "length", "tokens"), "block")
+    token_type: np.dtype
+
+    def count(self, blocks: DataFrame, shard_bits: int, fan_out_bits: int) -> DataFrame:
+        """The ``ids``, ``count`` and permuted ``key`` of the frequent ones.
+
+        Blocks are dealt to as many lanes as there are shards. A level that has cut the filters by
+        some bits merges the lanes that differ only in that many bits, so the last one merges all.
+        """
+        levels, shards = max(math.ceil(shard_bits / fan_out_bits), 1), 1 << shard_bits
+        cuts = [math.ceil(shard_bits * level / levels) for level in range(1, levels + 1)]
         schema = from_arrow_schema(_FILTER_ROWS)
-        filters = blocks.cogroup(self._grouped(known, "in_block")).applyInArrow(
-            lambda block, words: self._count_block(block, words, cuts[0]), schema
-        )
+
+        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (block for batch in batches for block in batch.to_pylist()):
+                counted = self._counted(_unpacked(block, self.token_type))
+                yield from _filter_rows(block["lane"], counted.filters(cuts[0])).to_batches()
+
+        def by_shard(filters: DataFrame, cut: int) -> GroupedData:
+            filters = filters.withColumn("lanes", F.shiftright("lane", cut))
+            return _grouped(filters, shards, "prefix", "lanes")
+
+        def cut_further(merging: GroupedData, cut: int) -> DataFrame:
+            return merging.applyInArrow(
+                lambda rows: _filter_rows(rows["lane"][0].as_py(), _merged(rows).filters(cut)),
+                schema,
+            )
+
+        dealt = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), shards))
+        filters = dealt.mapInArrow(count_blocks, schema)
         for done, further in zip(cuts, cuts[1:]):
-            filters = self._shards(filters, done).applyInArrow(self._cutter(further), schema)
-        return self._shards(filters, cuts[-1]).applyInArrow(
-            lambda rows: self._frequent(rows), "ids array<long>, count long"
+            filters = cut_further(by_shard(filters, done), further)
+        return by_shard(filters, cuts[-1]).applyInArrow(
+            lambda rows: self._frequent(_merged(rows)), "ids array<long>, count long, key long"
         )
 
-    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
-        return rows.repartition(min(1 << self.shard_bits, _MAX_TASKS), *keys).groupBy(*keys)
+    def _counted(self, tokens: np.ndarray) -> Counted:
+        ids = (tokens >> 1) - 1
 
-    def _shards(self, filters: DataFrame, prefix_bits: int) -> GroupedData:
-        filters = filters.withColumn("lanes", F.shiftright("lane", prefix_bits))
-        return self._grouped(filters, "n_words", "prefix", "lanes")
+        def keys_at(starts: np.ndarray, size: int) -> np.ndarray:
+            return to_keys([ids[starts + place] for place in range(size)], self.id_bits)
 
-    def _count_block(self, block: pa.Table, known: pa.Table, prefix_bits: int) -> pa.Table:
-        [row] = block.to_pylist()
-        tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * row["length"], "zstd"), np.int32)
-        id_of = np.full(tokens.max() // 2 + 1, -1)
-        id_of[known["code"].to_numpy()] = known["word_id"].to_numpy()
-        ids = id_of[tokens >> 1]
         continues = np.append((ids >= 0) & (tokens & 1 == 0), False)
-        starts, found = np.flatnonzero(ids >= 0), [_FILTER_ROWS.empty_table()]
-        for n_words in range(2, self.max_words + 1):
-            starts = starts[continues[starts + n_words - 1]]
-            keys = to_keys([ids[starts + place] for place in range(n_words)], self.id_bits)
-            counted = Counted.of(keys, key_bits(n_words, self.id_bits))
-            found.append(_filter_rows(n_words, row["lane"], counted.filters(prefix_bits)))
-        return pa.concat_tables(found)
-
-    @staticmethod
-    def _cutter(prefix_bits: int):
-        def merge_and_cut(rows: pa.Table) -> pa.Table:
-            n_words, lane, counted = _merged(rows)
-            return _filter_rows(n_words, lane, counted.filters(prefix_bits))
-
-        return merge_and_cut
-
-    def _frequent(self, rows: pa.Table) -> pa.Table:
-        n_words, _, (keys, counts, _) = _merged(rows)
-        often = counts >= self.min_count
-        ids = to_ids(keys[:, often], n_words, self.id_bits).T.ravel()
-        offsets = np.arange(0, len(ids) + 1, n_words)
-        return pa.table({"ids": to_lists(offsets, ids), "count": counts[often]})
+        starts = np.flatnonzero(ids >= 0)
+        for place in range(1, self.n_words - 1):
+            starts = starts[continues[starts + place]]
+        if self.sieve is not None:
+            keys = keys_at(starts, self.n_words - 1)[0]
+            starts = starts[self.sieve[(keys >> 6) % len(self.sieve)] >> (keys & 63) & 1 == 1]
+        starts = starts[:-1][(np.diff(starts) == 1) & continues[starts[1:]]]
+        return Counted.of(keys_at(starts, self.n_words), key_bits(self.n_words, self.id_bits))
+
+    def _frequent(self, counted: Counted) -> pa.Table:
+        often = counted.counts >= self.min_count
+        keys = counted.keys[:, often]
+        ids = to_ids(keys, self.n_words, self.id_bits).T.ravel()
+        ids = to_lists(np.arange(0, len(ids) + 1, self.n_words), ids)
+        return pa.table({"ids": ids, "count": counted.counts[often], "key": keys[0].view(np.int64)})
 
 
 def count_phrases(
@@ -191,25 +244,35 @@ def count_phrases(
     other columns are ignored, and an empty table has no phrases. A very long text is read whole, as
     a block of its own, for which a task needs about twenty bytes per byte.
     """
-    if min_count < 1 or max_words < 1:
-        raise ValueError("min_count and max_words must be at least 1.")
+    if min_count < 1 or max_words < 2:
+        raise ValueError("min_count must be at least 1, and max_words at least 2.")
     lang = F.coalesce(F.col(language_column).cast("string"), F.lit(NO_LANGUAGE))
     texts = docs.select(lang.alias("lang"), text_or_empty(text_column).alias("text"))
     blocks = _blocks(texts, tuning.block_bytes)
     entries = blocks.select("block", F.posexplode("dictionary").alias("code", "entry"))
     entries = entries.select("block", "code", "entry.*")
-    words = entries.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    numbered = number_rows(stored(words.where(F.col("count") >= min_count)), [], ["lang", "word"])
-    vocabulary = stored(numbered.selectExpr("lang", "word", "count", "position AS word_id"))
-
-    shards = math.ceil((blocks.agg(F.sum("length")).first()[0] or 1) / tuning.shard_words)
-    id_bits, shard_bits = vocabulary.count().bit_length(), (shards - 1).bit_length()
-    known = skew_join(entries.drop("count"), vocabulary, ["lang", "word"])
-    known = known.selectExpr("block AS in_block", "code", "word_id")
-    counter = _NgramCounter(max_words, min_count, id_bits, shard_bits, tuning.fan_out_bits)
-    ngrams = stored(counter.count(blocks, known))
-
-    places = ngrams.select("*", F.posexplode("ids").alias("place", "word_id"))
+    n_words = blocks.agg(F.sum("length")).first()[0] or 1
+    shard_bits = (math.ceil(n_words / tuning.shard_words) - 1).bit_length()
+    known = stored(_frequent_entries(entries, min_count, 1 << shard_bits))
+    vocabulary = known.where("word IS NOT NULL").select("word.*", "word_id")
+    id_bits = (vocabulary.agg(F.max("word_id")).first()[0] or 0).bit_length()
+    token_type = np.dtype(np.int32 if id_bits < 30 else np.int64)
+
+    sides = blocks.select("block", "length", "tokens"), known.drop("word")
+    coded, answers = (_grouped(side, 1 << shard_bits, "block") for side in sides)
+    numbered = stored_blocks(
+        coded.cogroup(answers).applyInArrow(
+            lambda block, ids: _with_ids(block, ids, token_type), sides[0].schema
+        )
+    )
+    found, sieve = [], None
+    for size in range(2, max_words + 1):
+        if found and not len(sieve := _sieve(found[-1], tuning.sieve_bytes)):
+            break
+        counter = _NgramCounter(size, sieve, min_count, id_bits, token_type)
+        found.append(stored(counter.count(numbered, shard_bits, tuning.fan_out_bits)))
+
+    places = union_all(found).select("ids", "count", F.posexplode("ids").alias("place", "word_id"))
     spelt = skew_join(places, vocabulary.drop("count"), ["word_id"]).groupBy("lang", "ids", "count")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     phrases = spelt.agg(F.array_join(in_order, " ").alias("phrase"))

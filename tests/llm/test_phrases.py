@@ -99,7 +99,9 @@ def test_a_filter_with_its_counters_is_smaller_than_the_packed_ids_alone():
 
 
 @pytest.mark.parametrize(
-    "tuning", [Tuning(), Tuning(2000, shard_words=12_000, fan_out_bits=1)], ids=["flat", "levels"]
+    "tuning",
+    [Tuning(), Tuning(block_bytes=2000, shard_words=12_000, fan_out_bits=1, sieve_bytes=8)],
+    ids=["one shard", "three levels and a full sieve"],
 )
 def test_counts_equal_brute_force(spark, corpus, tuning):
     docs = with_clashing_columns(spark.createDataFrame(corpus, "lang string, text string"))
