@@ -1,9 +1,9 @@
 """Mixing sources to target weights, fitting each budget exactly by subset sums.
 
 A source's target is met by whole passes over it, plus a part of one more. For that part its
-documents are counted by exact length. The bulk is taken in proportion from every length, and a
-bounded knapsack over the remaining counts closes the gap to the token. Which documents of a length
-are taken is then decided by a seeded hash, so reruns agree on any partitioning.
+documents are counted by exact length, and a bounded knapsack over these counts comes as near as any
+choice of documents can. Which documents of a length are taken is then decided by a seeded hash, so
+reruns agree on any partitioning.
 
 A plan shuffles only ids and sizes. A task sees a source's length counts, never its documents, and
 no task sees all sources, so there may be as many of them as there are hosts on the web.
@@ -18,71 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountwire.llm.knapsack import fit_budget
 from accountwire.llm.tables import stored
 from accountwire.llm.texts import word_count
 from accountwire.operators.numbering import number_rows
 
-KNAPSACK_TOKENS = 1 << 16
-
 _QUOTAS = "key string, size long, source_size long, target double, passes long, quota long"
 
 
-def nearest_subset_sum(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
-) -> np.ndarray:
-    """How many documents of each length give the sum nearest to ``budget``; ties go below.
-
-    A count is split into bundles of 1, 2, 4, ... documents, which can make up any part of it.
-    Bundles are tried in random order, and each sum remembers the one that first reached it.
-    """
-    bundles = []
-    for at, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist())):
-        left, size = min(count, 2 * budget // length), 1
-        while left:
-            bundles.append((at, min(size, left)))
-            left, size = left - min(size, left), 2 * size
-    is_reached = np.arange(2 * budget + 1) == 0
-    reached_by = np.zeros(len(is_reached), np.int32)
-    for bundle in random.permutation(len(bundles)):
-        if is_reached[budget]:
-            break
-        at, size = bundles[bundle]
-        tokens = size * lengths[at]
-        new = tokens + np.flatnonzero(is_reached[:-tokens] & ~is_reached[tokens:])
-        is_reached[new], reached_by[new] = True, bundle
-
-    sums = np.flatnonzero(is_reached)
-    total, taken = sums[np.abs(sums - budget).argmin()], np.zeros_like(counts)
-    while total:
-        at, size = bundles[reached_by[total]]
-        taken[at] += size
-        total -= size * lengths[at]
-    return taken
-
-
-def fit_budget(
-    lengths: np.ndarray,
-    counts: np.ndarray,
-    budget: int,
-    seed: int = 0,
-    knapsack_tokens: int = KNAPSACK_TOKENS,
-) -> np.ndarray:
-    """How many documents to take of each of the ascending positive ``lengths``.
-
-    All but about ``knapsack_tokens`` of the budget is taken in proportion, which keeps the length
-    distribution and bounds the knapsack's table however large the source is.
-    """
-    bulk, whole = max(budget - knapsack_tokens, 0), int(lengths @ counts)
-    taken, seen, spent = np.zeros_like(counts), 0, 0
-    for at in reversed(range(len(lengths))):
-        length, count = int(lengths[at]), int(counts[at])
-        seen += length * count
-        taken[at] = min(count, (seen * bulk // whole - spent) // length)
-        spent += length * int(taken[at])
-    random = np.random.default_rng(seed)
-    return taken + nearest_subset_sum(lengths, counts - taken, budget - spent, random)
-
-
 def _target(sources: DataFrame, budget_share: float, max_passes: float) -> Column:
     """Share the budget by weight, and what a full source cannot take among the others.
 
