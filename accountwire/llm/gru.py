@@ -13,6 +13,9 @@ import numpy as np
 
 from accountwire.llm.optimizer import Parameters
 
+# UTF-8 never has this byte, so it can fill up a window.
+PADDING = 0xFF
+
 
 class _Step(NamedTuple):
     """What one time step computes, and backpropagation needs again."""
@@ -39,6 +42,8 @@ class ByteGru:
         }
         # An update gate that starts half closed lets early gradients travel far.
         self.parameters["inputs"][1] += 1.5
+        # Padding closes it fully, so it leaves the state as it is and gets no gradient.
+        self.parameters["inputs"][1, [PADDING, 256 + PADDING]] = 1000
 
     @staticmethod
     def _symbols(windows: np.ndarray) -> np.ndarray:

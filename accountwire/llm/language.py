@@ -1,14 +1,20 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-The network is fitted on excerpts of a bounded sample of labelled documents. It then reads every
-text whole, in windows counted from the text's start, and labels each byte. A document's language is
-the one with the highest mean probability over its bytes. Prediction shuffles nothing.
+The network is fitted on windows from all over the texts of a bounded sample of labelled documents,
+and grows with the number of languages. It then reads every text whole, in windows counted from the
+text's start, and labels each byte. A document's language is the one with the highest mean
+probability over its bytes. Prediction shuffles nothing.
+
+Languages that resemble others get lower probabilities, so the score from which a text counts as
+being in a language is set for each, on documents that were held out from fitting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,31 +22,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.llm.arrays import owners, positions, runs, struct_of, to_lists
-from accountwire.llm.gru import ByteGru
+from accountwire.llm.gru import PADDING, ByteGru
 from accountwire.llm.optimizer import minimize
-from accountwire.llm.tables import class_sample
-from accountwire.llm.texts import Slab, map_text, text_or_empty
+from accountwire.llm.tables import SAMPLE_ROWS, class_sample, stored
+from accountwire.llm.texts import Slab, map_text, slabs, text_or_empty
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
-_PADDING = ord(" ")
+# A text with this mean probability is mostly in one language, whatever its held-out texts scored.
+SUFFICIENT_SCORE = 0.5
+
 _WINDOWS_AT_ONCE = 512
+_SCORES_AT_ONCE = 1 << 21
+_HELD_OUT_ONE_IN = 5
+_FEWEST_HELD_OUT = 4
+_CUTS = "map<string, double>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the network is fitted. The sample has at most ``documents_per_language`` excerpts."""
+    """How the network is fitted, on at most ``documents_per_language`` and ``total_documents``.
+
+    Unless given, ``units`` and ``steps`` follow from the number of languages. About ``steps`` times
+    ``batch_windows`` windows are collected, and no text.
+    """
 
     documents_per_language: int = 2000
-    excerpt_chars: int = 1000
-    units: int = 8
-    steps: int = 300
+    total_documents: int = SAMPLE_ROWS
+    units: int | None = None
+    steps: int | None = None
     batch_windows: int = 64
     window_bytes: int = 48
     rate: float = 0.04
     seed: int = 0
 
+    def sized_for(self, languages: int) -> Training:
+        """These settings with ``units`` and ``steps`` filled in."""
+        return replace(
+            self,
+            units=self.units or max(8, 4 * math.ceil(math.log2(languages))),
+            steps=self.steps or 300 * math.ceil(math.sqrt(languages / 4)),
+        )
+
 
 def has_letter(text: Column | str) -> Column:
     """Whether a text holds a letter of any script; false for null."""
@@ -51,7 +75,7 @@ def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int):
     """Padded windows from ``starts``, and which of their positions lie before ``ends``."""
     places = starts[:, None] + np.arange(width)
     inside = places < ends[:, None]
-    return np.where(inside, data.take(places, mode="clip"), _PADDING), inside
+    return np.where(inside, data.take(places, mode="clip"), PADDING), inside
 
 
 @dataclass(frozen=True)
@@ -60,14 +84,16 @@ class LanguageModel:
 
     languages: list[str]
     network: ByteGru | None
+    min_scores: Mapping[str, float] = field(default_factory=dict)
 
     def _read(self, slab: Slab) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of windows: their texts' numbers, probabilities and real positions."""
         counts = -(-slab.lengths // WINDOW_BYTES)
         text = owners(counts)
         starts, ends = slab.offsets[text] + WINDOW_BYTES * positions(counts), slab.offsets[text + 1]
-        for first in range(0, len(text), _WINDOWS_AT_ONCE):
-            batch = slice(first, first + _WINDOWS_AT_ONCE)
+        at_once = min(_WINDOWS_AT_ONCE, _SCORES_AT_ONCE // WINDOW_BYTES // len(self.languages) + 1)
+        for first in range(0, len(text), at_once):
+            batch = slice(first, first + at_once)
             windows, inside = _cut(slab.data, starts[batch], ends[batch], WINDOW_BYTES)
             yield text[batch], self.network.probabilities(windows), inside
 
@@ -114,24 +140,55 @@ class LanguageModel:
         return map_text(text, self._spans, returns)
 
 
-def fit_network(texts: list[str], labels: list[str], training: Training) -> LanguageModel:
-    """Fit on random windows of non-empty texts, drawing every language equally often."""
-    languages, classes = np.unique(labels, return_inverse=True)
+def fit_network(windows: pa.Table, training: Training) -> LanguageModel:
+    """Fit on rows of ``label`` and ``window``, drawing every language equally often."""
+    languages, classes = np.unique(windows["label"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(training.seed)
     network = ByteGru(len(languages), training.units, random)
-    slab, chances = Slab.of(texts), 1 / (len(languages) * np.bincount(classes)[classes])
+    [slab] = slabs(windows["window"].combine_chunks(), windows.nbytes)
+    chances = 1 / (len(languages) * np.bincount(classes)[classes])
+    batches = iter(random.choice(len(slab), (training.steps, training.batch_windows), p=chances))
 
     def gradients():
-        drawn = random.choice(len(slab), training.batch_windows, p=chances)
-        room = np.maximum(slab.lengths[drawn] - training.window_bytes, 0)
-        starts = slab.offsets[drawn] + random.integers(room + 1)
-        windows, inside = _cut(slab.data, starts, slab.offsets[drawn + 1], training.window_bytes)
-        return network.loss_and_gradients(windows, classes[drawn], inside)[1]
+        drawn = next(batches)
+        starts, ends = slab.offsets[drawn], slab.offsets[drawn + 1]
+        padded, inside = _cut(slab.data, starts, ends, training.window_bytes)
+        return network.loss_and_gradients(padded, classes[drawn], inside)[1]
 
     minimize(network.parameters, gradients, training.steps, training.rate)
     return LanguageModel(languages.tolist(), network)
 
 
+def _draw_windows(examples: DataFrame, sizes: Mapping[str, int], training: Training) -> pa.Table:
+    """Equally many windows for each language, around letters drawn from its whole texts."""
+    width, wanted = training.window_bytes, training.steps * training.batch_windows / len(sizes)
+
+    def windows_of(text: str, label: str, key: int) -> list[bytes]:
+        raw, random = text.encode(), np.random.default_rng([training.seed, key % (1 << 64)])
+        characters = np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)
+        letters = characters[np.strings.isalpha(np.frombuffer(text.encode("utf-32-le"), "<U1"))]
+        # The JVM, which found a letter in this text, may know more of Unicode than Python does.
+        letters = letters if len(letters) else characters
+        middles = random.choice(letters, math.ceil(wanted / sizes[label]))
+        starts = np.clip(middles - width // 2, 0, max(len(raw) - width, 0))
+        return [raw[start : start + width] for start in starts.tolist()]
+
+    def draw(*columns: pa.Array) -> pa.Array:
+        found = map(windows_of, *(column.to_pylist() for column in columns))
+        return pa.array(found, pa.list_(pa.binary()))
+
+    window = F.explode(F.arrow_udf(draw, "array<binary>")("text", "label", "key")).alias("window")
+    windows = examples.select("label", window).toArrow()
+    return windows.sort_by([("label", "ascending"), ("window", "ascending")])
+
+
+def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
+    """A language's least score is three quarters of what all but a twentieth of its texts reach."""
+    scores = examples.select("label", model.predict("text")["score"].alias("score"))
+    least = F.least(0.75 * F.percentile("score", 0.05), F.lit(SUFFICIENT_SCORE))
+    return replace(model, min_scores=dict(scores.groupBy("label").agg(least).collect()))
+
+
 def fit_language_model(
     docs: DataFrame,
     training: Training = Training(),
@@ -139,42 +196,54 @@ def fit_language_model(
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
-    """Learn from the rows that have a label and a letter; the id only picks the sample.
+    """Learn every label that some text with a letter has; the id only picks the sample.
 
-    Other columns are ignored, and without such rows the model calls every text undetermined.
+    A fifth of a language's sample is held out to set its least score, unless that would be only a
+    few texts; it is then set on the others. Repeated rows count once, other columns are ignored,
+    and without a labelled text that has a letter the model calls every text undetermined.
     """
+    text = text_or_empty(text_column)
     rows = docs.select(
-        F.col(id_column).alias("id"),
         F.col(label_column).cast("string").alias("label"),
-        text_or_empty(text_column).alias("text"),
-    )
-    room = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    start = F.pmod(F.xxhash64("id", F.lit(training.seed)), room + 1).cast("int") + 1
-    excerpt = F.substring("text", start, training.excerpt_chars)
-    excerpts = rows.select("id", "label", excerpt.alias("text"))
-    sample = class_sample(excerpts, "label", F.col("id"), training.documents_per_language)
-    found = sorted(sample.select("text", "label", has_letter("text")).collect())
-    usable = [(text, label) for text, label, lettered in found if lettered]
-    if not usable:
+        F.xxhash64(id_column, text).alias("key"),
+        text.alias("text"),
+    ).where("label IS NOT NULL")
+    keys = stored(rows.where(has_letter("text")).drop("text").distinct())
+    # The sample of keys is bounded by total_documents, so the corpus need not be shuffled.
+    bounds = training.documents_per_language, training.total_documents
+    chosen = F.broadcast(class_sample(keys, "label", F.col("key"), *bounds))
+    sample = stored(rows.join(chosen, ["label", "key"], "semi").distinct())
+
+    is_spare, label = F.pmod("key", _HELD_OUT_ONE_IN) == 0, F.col("label")
+    counts = sample.groupBy(label).agg(F.count_if(~is_spare), F.count_if(is_spare)).collect()
+    if not counts:
         return LanguageModel([], None)
-    return fit_network(*map(list, zip(*usable)), training)
+    ample = {name for name, *parts in counts if min(parts) >= _FEWEST_HELD_OUT}
+    sizes = {name: used + spare * (name not in ample) for name, used, spare in counts}
+    is_scarce, training = ~label.isin(*ample), training.sized_for(len(counts))
+    windows = _draw_windows(sample.where(~is_spare | is_scarce), sizes, training)
+    return _calibrated(fit_network(windows, training), sample.where(is_spare | is_scarce))
 
 
 def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     languages: list[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float | None = None,
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` with at least ``min_score``.
 
-    By default any learned language will do. A text that is null or has no letter never stays. A
-    model that has learned no language has no ground to reject any other, so by default those stay.
+    By default any learned language will do, with the least score that the model has for it. A text
+    that is null or has no letter never stays. A model that has learned no language has no ground to
+    reject any other, so by default those stay.
     """
     if languages is None and not model.languages:
         return docs.where(has_letter(text_column))
-    wanted = model.languages if languages is None else languages
-    prediction = model.predict(text_column)
-    known = prediction["lang"].isin([name for name in wanted if name != UNDETERMINED])
-    return docs.where(known & (prediction["score"] >= min_score))
+    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
+    cuts = {
+        name: model.min_scores.get(name, SUFFICIENT_SCORE) if min_score is None else min_score
+        for name in sorted(wanted)
+    }
+    prediction, cut = model.predict(text_column), F.from_json(F.lit(json.dumps(cuts)), _CUTS)
+    return docs.where(prediction["score"] >= cut[prediction["lang"]])

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accountwire.operators.joins import skew_join
 from accountwire.storage import materialize, scratch_folder
 
-MAX_CLASSES = 1000
+SAMPLE_ROWS = 100_000
 
 _DRAWS = 1 << 53
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -47,31 +47,27 @@ def stored_blocks(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def class_sample(df: DataFrame, label: str, key: Column, rows_per_class: int) -> DataFrame:
+def class_sample(
+    df: DataFrame, label: str, key: Column, rows_per_class: int, total_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """At most ``rows_per_class`` rows for each non-null ``label``, chosen by a hash of ``key``.
 
-    The choice does not depend on partitioning, and rows of one class and key stay or go together.
-    Each row gets ``weight``, the number of rows that it stands for. Labels and keys alone give each
-    class its highest admitted hash, so the sample is a filter and its rows are never shuffled.
+    Where that would make more than ``total_rows``, the classes share those evenly, but each keeps
+    at least one key. The choice does not depend on partitioning, and rows of one class and key stay
+    or go together. Each row gets ``weight``, the number of rows that it stands for. Labels and keys
+    alone give a table of each class's highest admitted hash, by which the rows are then filtered.
     """
-    labelled = df.where(F.isnotnull(label))
-    counts = labelled.groupBy(label).agg(F.count("*").alias("_rows"))
-    classes = dict(counts.limit(MAX_CLASSES + 1).collect())
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for classes.")
-    if not classes:
-        return labelled.withColumn("weight", F.lit(1.0))
-
-    def of_class(values: dict) -> Column:
-        return F.create_map(*(F.lit(x) for item in values.items() for x in item))[F.col(label)]
-
-    weight = of_class({name: max(1.0, rows / rows_per_class) for name, rows in classes.items()})
+    labelled, rows = df.where(F.isnotnull(label)), F.col("_rows")
+    classes = stored(labelled.groupBy(label).agg(F.count("*").alias("_rows")))
+    quota = max(min(rows_per_class, total_rows // max(classes.count(), 1)), 1)
+
     draw = F.pmod(F.xxhash64(key), _DRAWS)
-    # A tenth more draws than the sample needs are looked at, however large the class is.
-    lowest = labelled.where(draw * weight < 1.1 * _DRAWS).groupBy(label, draw).count()
-    seen, highest = Counter(), dict.fromkeys(classes, -1)
-    for name, drawn, rows in sorted(lowest.collect()):
-        seen[name] += rows
-        if seen[name] <= rows_per_class:
-            highest[name] = drawn
-    return labelled.where(draw <= of_class(highest)).withColumn("weight", weight)
+    # Only a few more draws than the sample needs are ranked, however large the class is.
+    drawn = skew_join(labelled.select(label, draw.alias("_draw")), classes, [label])
+    lowest = drawn.where(F.col("_draw") / _DRAWS * rows < 1.1 * quota + 50)
+    seen = F.sum("count").over(Window.partitionBy(label).orderBy("_draw"))
+    ranked = lowest.groupBy(label, "_rows", "_draw").count().withColumn("seen", seen)
+    admitted = ranked.where(f"seen <= {quota} OR seen = count").groupBy(label, "_rows")
+    limits = stored(admitted.agg(F.max("_draw").alias("_highest")))
+    sample = skew_join(labelled, limits, [label]).where(draw <= F.col("_highest"))
+    return sample.select(*df.columns, F.greatest(rows / quota, F.lit(1.0)).alias("weight"))

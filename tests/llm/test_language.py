@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from accountwire.llm import queries
 from accountwire.llm.gru import ByteGru
-from accountwire.llm.language import Training, fit_language_model, keep_languages
+from accountwire.llm.language import WINDOW_BYTES, Training, fit_language_model, keep_languages
 from accountwire.llm.tables import class_sample
+from accountwire.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, values, with_clashing_columns
 
 
@@ -109,11 +112,11 @@ def test_the_sample_is_bounded_per_class_and_ignores_partitioning(spark):
     assert sample == sorted(class_sample(rows.repartition(3), "kind", F.col("id"), 500).collect())
 
 
-def test_the_sample_is_a_filter_and_stays_bounded_when_keys_repeat(spark):
+def test_the_sample_is_not_shuffled_and_stays_bounded_when_keys_repeat(spark):
     rows = spark.range(6000).selectExpr("id % 2000 AS id", "'hot' AS kind")
     sample = class_sample(rows, "kind", F.col("id"), 1000)
     assert Counter(Counter(row.id for row in sample.collect()).values()) == {3: 333}
-    assert "Exchange" not in physical_plan(sample)
+    assert "Exchange" not in physical_plan(sample).replace("BroadcastExchange", "")
 
 
 def test_a_corpus_without_labels_is_not_emptied(spark):
@@ -121,3 +124,62 @@ def test_a_corpus_without_labels_is_not_emptied(spark):
     unfitted = fit_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
     assert values(keep_languages(docs, unfitted), "doc_id") == [0, 3]
     assert keep_languages(docs, unfitted, ["en"]).isEmpty()
+
+
+def test_pooled_scores_equal_a_plain_recurrence(spark, model, prose_in):
+    inputs, recurrent, outputs, bias = model.network.parameters.values()
+
+    def states(symbols: bytes, direction: int):
+        state = np.zeros(inputs.shape[-1])
+        for symbol in symbols:
+            given, recalled = inputs[:, 256 * direction + symbol], state @ recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    text = prose_in["fr"][:200] + prose_in["en"][:90]
+    raw, found = text.encode(), []
+    for start in range(0, len(raw), WINDOW_BYTES):
+        window = raw[start : start + WINDOW_BYTES]
+        for forward, backward in zip(states(window, 0), reversed([*states(window[::-1], 1)])):
+            odds = np.exp(outputs[0] @ forward + outputs[1] @ backward + bias[:, 0])
+            found.append(odds / odds.sum())
+    pooled = np.mean(found, axis=0)
+    [predicted] = values(documents(spark, [text]), model.predict("text"))
+    assert predicted == (model.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-4))
+
+
+def test_a_language_is_learned_from_letters_anywhere_in_its_only_text(spark):
+    rows = [(n, "abab baba " * 20, "latin") for n in range(30)]
+    rows += [(n, "1 2 3", "greek") for n in range(30, 90)]
+    rows.append((90, "0 " * 50_000 + "αβγ δεζ " * 8 + "0 " * 50_000, "greek"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    fitted = fit_language_model(docs, Training(documents_per_language=5, steps=40))
+    assert values(documents(spark, ["δεζ αβγ"]), fitted.predict("text"))[0].lang == "greek"
+
+
+def test_any_number_of_labels_shares_a_bounded_sample(spark):
+    docs = spark.range(20_020).selectExpr("id AS doc_id", "'ab' AS text", "id % 1001 AS lang")
+    sample = class_sample(docs, "lang", F.col("doc_id"), 2000, total_rows=3100)
+    assert Counter(Counter(row.lang for row in sample.collect()).values()) == {3: 1001}
+    fitted = fit_language_model(docs, Training(total_documents=500, units=2, steps=2))
+    assert len(fitted.languages) == len(fitted.min_scores) == 1001
+
+
+def test_clean_texts_stay_among_forty_close_languages_and_a_jumble_goes(spark, large_dir):
+    """The languages are made up, by swapping letters in the sample's own four."""
+    draw = random.Random(0)
+    swaps = [draw.sample(string.ascii_lowercase, 10) for _ in range(10)]
+    tables = [str.maketrans(dict(zip(letters, letters[::-1]))) for letters in swaps]
+    texts = read_table(spark, large_dir, "documents").where("n_chars BETWEEN 400 AND 1500")
+    rows = [
+        (row.doc_id, row.text.translate(tables[row.doc_id % 10]), f"{row.lang}{row.doc_id % 10}")
+        for row in texts.collect()
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    fitted = fit_language_model(docs)
+    assert len(fitted.languages) == 40
+    clean = docs.join(read_table(spark, large_dir, "labels").where("quality = 1"), "doc_id")
+    assert keep_languages(clean, fitted).count() >= 0.98 * clean.count() > 1000
+    jumble = " ".join(text[:130] for text in {lang: text for _, text, lang in rows}.values())
+    assert keep_languages(documents(spark, [jumble]), fitted).isEmpty()
