@@ -15,9 +15,8 @@ from accountwire.llm.arrays import GOLDEN, mix, offsets_of, positions
 
 SLAB_BYTES = 1 << 20
 
-# For each byte value, whether it belongs to a word: all but white space, or letters only.
+# For each byte value, whether it belongs to a word.
 NON_SPACE = bytes(byte not in b" \t\n\x0b\x0c\r" for byte in range(256))
-LETTERS = bytes(byte >= 0x80 or chr(byte).isalpha() for byte in range(256))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 

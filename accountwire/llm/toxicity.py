@@ -1,9 +1,13 @@
 """Toxicity as a severity grade, by ordinal regression on sparse text features.
 
-A text's features are its hashed words and their first four to seven bytes, which carry a stem over
-to endings that were never labelled. Spark counts them in a bounded sample of labelled documents and
-keeps those that go significantly with toxicity. The model is fitted on these and then scores every
-text whole, without a shuffle.
+A text is folded in case and form, and split into words by the letters of any script. Its features
+are its hashed words and their first three to seven letters, which carry a stem over to endings that
+were never labelled. Scripts without spaces give all their runs of up to three characters instead.
+
+Spark counts the features in a bounded sample of labelled documents and keeps all that go
+significantly with toxicity. It then counts again without the toxic texts that these account for, so
+that the abuse of a rare language is not drowned out by that of a common one. The model is fitted on
+the kept features and then scores every text whole, without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,71 +24,80 @@ from pyspark.sql import functions as F
 from accountwire.llm.arrays import (
     find,
     flat,
-    mix,
     offsets_of,
     owners,
+    positions,
     run_heads,
     runs,
     struct_of,
     to_lists,
 )
+from accountwire.llm.letters import Letters
 from accountwire.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from accountwire.llm.shingles import shingle_sets
-from accountwire.llm.tables import class_sample, stored
-from accountwire.llm.texts import (
-    LETTERS,
-    Slab,
-    map_text,
-    slabs,
-    span_hashes,
-    text_or_empty,
-    word_spans,
-)
+from accountwire.llm.tables import SAMPLE_ROWS, class_sample, stored
+from accountwire.llm.texts import Slab, map_text, slabs, text_or_empty
 
-STEM_BYTES = (4, 5, 6, 7)
+STEM_LETTERS = range(3, 8)
+RUN_CHARACTERS = 3
 
+# A feature marks toxicity if at least this share of the texts that have it are toxic.
+_MARKER_SHARE = 0.9
+# About 120 words give this many features.
+_SHORT_TEXT_FEATURES = 400
 _FEATURE_BITS = 40
 _FILTER_SIZE = 1 << 18
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. The sample has at most ``documents_per_grade`` rows of a grade.
+    """How the model is fitted, on at most ``documents_per_grade`` and ``total_documents`` rows.
 
     A feature is kept if toxic texts have it ``min_ratio`` times as often as clean ones and its G
-    statistic reaches ``min_evidence``, up to the ``max_features`` best. Labels that only flag a
-    text are split into ``flag_grades`` grades above 0.
+    statistic reaches ``min_evidence``. Labels that only flag a text are split into ``flag_grades``
+    grades above 0.
     """
 
     documents_per_grade: int = 8000
-    max_features: int = 2000
+    total_documents: int = SAMPLE_ROWS
     min_evidence: float = 15.0
     min_ratio: float = 2.0
     flag_grades: int = 3
 
 
 def _features(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the feature of every word and stem of a slab. A to Z lose their case."""
-    raw = slab.raw.lower()
-    starts, lengths, counts = word_spans(slab, LETTERS)
-    text = owners(counts)
-    texts, hashes = [text], [span_hashes(raw, starts, lengths)]
-    for stem in STEM_BYTES:
-        words = np.flatnonzero(lengths >= stem)
-        texts.append(text[words])
-        hashes.append(mix(span_hashes(raw, starts[words], np.full(len(words), stem))))
-    return np.concatenate(texts), (np.concatenate(hashes) >> (64 - _FEATURE_BITS)).view(np.int64)
+    """The text number and the feature of every word, stem and short unspaced run of a slab."""
+    letters = Letters.of(slab)
+    starts, lengths = letters.runs()
+    text = letters.texts_at(starts)
+    found = [(text, letters.hashes(starts, lengths))]
+    stems = letters.beginnings(starts, lengths, max(STEM_LETTERS))
+    found += [(text[words], hashes) for size, words, hashes in stems if size in STEM_LETTERS]
+
+    starts, lengths = letters.runs(unspaced=True)
+    skipped = positions(lengths)
+    starts, lengths = np.repeat(starts, lengths) + skipped, np.repeat(lengths, lengths) - skipped
+    text, short_runs = letters.texts_at(starts), letters.beginnings(starts, lengths, RUN_CHARACTERS)
+    found += [(text[places], hashes) for _, places, hashes in short_runs]
+    text, hashes = map(np.concatenate, zip(*found))
+    return text, (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
 
 
 def _counts(slab: Slab, vocabulary: np.ndarray) -> SparseRows:
-    """How often each text has each feature of a sorted vocabulary."""
+    """How often each text has each feature of a sorted vocabulary.
+
+    A use counts up to twice in a short text, which is less likely to hold a stem by chance. It
+    never counts less than once, so no amount of harmless text can hide it.
+    """
     text, feature = _features(slab)
+    brevity = _SHORT_TEXT_FEATURES / np.maximum(np.bincount(text), _SHORT_TEXT_FEATURES)
     is_possible = np.zeros(_FILTER_SIZE, bool)
     is_possible[vocabulary % _FILTER_SIZE] = True
     possible = np.flatnonzero(is_possible[feature & _FILTER_SIZE - 1])
     text, column = text[possible], find(vocabulary, feature[possible])
     cells, counts = np.unique((text * len(vocabulary) + column)[column >= 0], return_counts=True)
-    return SparseRows(len(slab), *np.divmod(cells, max(len(vocabulary), 1)), counts)
+    text, column = np.divmod(cells, max(len(vocabulary), 1))
+    return SparseRows(len(slab), text, column, counts * (1 + brevity[text]))
 
 
 def _damped(counts: SparseRows) -> SparseRows:
@@ -111,7 +124,8 @@ class ToxicityModel:
         """A struct of the expected ``severity``, the median ``grade`` and ``p_toxic``.
 
         ``p_toxic`` is the probability of a grade above 0. A null or empty text has zeros. Only the
-        text is read, all of it, so equal texts get equal answers.
+        text is read, all of it, so equal texts get equal answers. A task needs about sixty bytes
+        for each byte of its longest text.
         """
         return map_text(text, self._score, "severity double, grade int, p_toxic double")
 
@@ -137,30 +151,61 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"feature": feature[starts], "toxic": toxic, "total": total})
 
 
-def _screen(sample: DataFrame, toxic: int, total: int, training: Training) -> np.ndarray:
-    """The features that toxic documents have significantly more often, by a G-test."""
+def _feature_counts(sample: DataFrame) -> DataFrame:
+    """For each feature of a toxic text, how many toxic and how many ``clean`` texts have it."""
     counts = sample.select("text", "grade").mapInArrow(
         _document_counts, "feature long, toxic long, total long"
     )
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("hit"), F.sum("total").alias("has"))
-    hit, has, share = F.col("hit"), F.col("has"), toxic / total
+    clean = F.sum(F.col("total") - F.col("toxic")).alias("clean")
+    return counts.groupBy("feature").agg(F.sum("toxic").alias("hit"), clean).where("hit > 0")
+
+
+def _significant(counts: DataFrame, toxic: int, clean: int, training: Training) -> dict[int, float]:
+    """The features that pass a G-test, each with the share of its texts that are toxic."""
+    hit, miss = F.col("hit"), F.col("clean")
+    has, total, share = hit + miss, toxic + clean, toxic / (toxic + clean)
     cells = [
         (hit, has * share),
-        (has - hit, has * (1 - share)),
+        (miss, has * (1 - share)),
         (toxic - hit, (total - has) * share),
-        (total - toxic - has + hit, (total - has) * (1 - share)),
+        (clean - miss, (total - has) * (1 - share)),
     ]
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / due)).otherwise(0) for n, due in cells)
-    is_typical = hit / toxic >= training.min_ratio * (has - hit) / (total - toxic)
+    is_typical = hit * clean >= training.min_ratio * miss * toxic
     kept = counts.where(is_typical & (evidence >= training.min_evidence))
-    best = kept.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    return dict(kept.select("feature", hit / has).collect())
+
+
+def _has_any(features: list[int]) -> Column:
+    vocabulary = np.array(sorted(features), np.int64)
+
+    def found(slab: Slab) -> pa.Array:
+        return pa.array(np.bincount(_counts(slab, vocabulary).row, minlength=len(slab)) > 0)
+
+    return map_text("text", found, "boolean")
+
+
+def _screen(sample: DataFrame, toxic: int, clean: int, training: Training) -> np.ndarray:
+    """The features of all toxic texts, then of those without a marker, until no marker is new.
+
+    Few texts are left for the later tests, so these only admit features that are mostly toxic.
+    """
+    counts = stored(_feature_counts(sample))
+    kept = new = _significant(counts, toxic, clean, training)
+    unexplained = sample.where("grade > 0")
+    while markers := [feature for feature, share in new.items() if share >= _MARKER_SHARE]:
+        unexplained = stored(unexplained.where(~_has_any(markers)))
+        again = _feature_counts(unexplained).drop("clean").join(counts.drop("hit"), "feature")
+        found = _significant(again.where("hit >= clean"), unexplained.count(), clean, training)
+        new = {feature: share for feature, share in found.items() if feature not in kept}
+        kept = kept | new
+    return np.array(sorted(kept), np.int64)
 
 
 def _grade_flags(counts: SparseRows, flags: np.ndarray, levels: int) -> np.ndarray:
     """Grade flagged documents by the quantile of their uses of features that mark the flag."""
     flagged = np.bincount(counts.column, flags[counts.row], 1)
-    is_marker = flagged >= 0.9 * np.bincount(counts.column, minlength=1)
+    is_marker = flagged >= _MARKER_SHARE * np.bincount(counts.column, minlength=1)
     uses = _damped(counts).times(is_marker)
     cuts = np.quantile(uses[flags > 0], np.arange(1, levels) / levels)
     return flags * (1 + np.searchsorted(cuts, uses))
@@ -183,9 +228,10 @@ def fit_toxicity_model(
     """
     key = F.col(id_column).alias("id")
     grades = labels.select(key, F.col(grade_column).cast("int").alias("grade")).where("grade >= 0")
-    grades = grades.groupBy("id").agg(F.max("grade").alias("grade"))
-    # The sample of ids is bounded by documents_per_grade, so the corpus need not be shuffled.
-    chosen = F.broadcast(class_sample(grades, "grade", F.col("id"), training.documents_per_grade))
+    grades = stored(grades.groupBy("id").agg(F.max("grade").alias("grade")))
+    # The sample of ids is bounded by total_documents, so the corpus need not be shuffled.
+    bounds = training.documents_per_grade, training.total_documents
+    chosen = F.broadcast(class_sample(grades, "grade", F.col("id"), *bounds))
     texts = docs.select(key, text_or_empty(text_column).alias("text")).join(chosen, "id")
     texts = texts.withColumn("family", map_text("text", _least_shingle, "long"))
     families = texts.groupBy("family", "grade", "weight").agg(F.min("text").alias("text"))
@@ -194,7 +240,7 @@ def fit_toxicity_model(
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if toxic in (0, total):
         return ToxicityModel(np.zeros(0, np.int64), OrdinalModel(np.zeros(0), np.array([np.inf])))
-    vocabulary = _screen(sample, toxic, total, training)
+    vocabulary = _screen(sample, toxic, total - toxic, training)
 
     def kept_features(slab: Slab) -> pa.Array:
         counts = _counts(slab, vocabulary)
@@ -203,7 +249,7 @@ def fit_toxicity_model(
             columns=to_lists(offsets, counts.column), counts=to_lists(offsets, counts.value)
         )
 
-    found = map_text("text", kept_features, "columns array<long>, counts array<long>")
+    found = map_text("text", kept_features, "columns array<long>, counts array<double>")
     table = sample.withColumn("found", found).select("family", "grade", "weight", "found.*")
     table = table.toArrow().sort_by([("family", "ascending"), ("grade", "ascending")])
     row = owners(pc.list_value_length(table["columns"]).to_numpy())

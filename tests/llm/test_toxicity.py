@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
+import unicodedata
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from accountwire.llm import ordinal, queries
+from accountwire.llm import ordinal, queries, toxicity
+from accountwire.llm.texts import Slab
 from accountwire.llm.toxicity import Training, drop_toxic, fit_toxicity_model
 from accountwire.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, values, with_clashing_columns
@@ -92,9 +96,60 @@ def test_held_out_flags_are_found_from_a_bounded_sample(spark, large_dir):
     assert len(fitted.regression.thresholds) == 3
     # Texts of quality 0 were garbled after labelling, which can leave no trace of their abuse.
     held_out = docs.join(labels.where("doc_id % 3 = 0 AND (quality = 1 OR toxic = 0)"), "doc_id")
-    rows = held_out.select("toxic", fitted.score("text")["p_toxic"] > 0.5).collect()
-    assert np.mean([flagged for toxic, flagged in rows if toxic]) >= 0.95
-    assert np.mean([flagged for toxic, flagged in rows if not toxic]) <= 0.005
+    rows = held_out.select("lang", "toxic", fitted.score("text")["p_toxic"] > 0.5).collect()
+    assert np.mean([flagged for _, toxic, flagged in rows if toxic]) >= 0.95
+    assert np.mean([flagged for _, toxic, flagged in rows if not toxic]) <= 0.005
+    for language in {row.lang for row in rows}:
+        assert np.mean([row[2] for row in rows if row.toxic and row.lang == language]) >= 0.9
+
+
+def test_typography_case_and_width_change_no_score(spark, model):
+    words = ["café", "straße", "grumbik", "snarvok"]
+    plain = " ".join(words)
+    spellings = [
+        plain,
+        " ".join(f"\u201c{word}\u201d" for word in words),
+        "\xa0".join(words),
+        "\u2014".join(words) + "😀",
+        plain.upper(),
+        unicodedata.normalize("NFD", plain),
+        plain.replace("mb", "m\xadb"),
+        plain.translate({code: code + 0xFEE0 for code in range(ord("a"), ord("z") + 1)}),
+    ]
+    [score] = set(values(documents(spark, spellings), model.score("text")))
+    assert score.grade == 2
+
+
+def test_scores_equal_a_plain_sum_over_words_and_stems(spark, model):
+    text = "Grumbik, grumbiks and a SNARVOK; grum snar vexdral!"
+    weights = dict(zip(model.vocabulary.tolist(), model.regression.weights))
+    counts = Counter()
+    for word in re.findall("[a-z]+", text.lower()):
+        whole, *stems = toxicity._features(Slab.of([word]))[1].tolist()
+        assert len(stems) == len(word[2:7])
+        counts.update([(word, whole), *((word[:n] + "*", stem) for n, stem in enumerate(stems, 3))])
+    assert len({name for name, _ in counts}) == len({code for _, code in counts}) == len(counts)
+    total = sum(weights.get(code, 0) * np.log(1 + 2 * n) for (_, code), n in counts.items())
+    above = 1 / (1 + np.exp(model.regression.thresholds - total))
+    chances = -np.diff([1, *above, 0])
+    [score] = values(documents(spark, [text]), model.score("text"))
+    assert score.severity == pytest.approx(chances @ range(4), abs=1e-5)
+    assert score.p_toxic == pytest.approx(above[0], abs=1e-5)
+
+
+def test_rare_abuse_in_a_script_without_spaces_is_learned_beside_common_abuse(spark):
+    """The characters are drawn at random, and two arbitrary ones stand for the abuse."""
+    draw = random.Random(0)
+
+    def unspaced() -> str:
+        return "".join(chr(0x4E00 + draw.randrange(300)) for _ in range(15))
+
+    texts = [f"{n} grumbik" for n in range(200)] + [f"{n} {unspaced()}" for n in range(200)]
+    texts += [f"{unspaced()}龘靐{unspaced()}" for _ in range(4)]
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", "int(doc_id NOT BETWEEN 200 AND 399) AS toxic")
+    unseen = documents(spark, [unspaced(), f"{unspaced()}龘靐{unspaced()}"])
+    assert values(drop_toxic(unseen, fit_toxicity_model(docs, labels)), "doc_id") == [0]
 
 
 def test_the_query_scores_every_document(spark, sample_dir, sample_docs):
