@@ -163,7 +163,8 @@ def publish_changes(
     """
     with scratch_scope(new.accounts.sparkSession) as outlasting:
         changed = materialize(changes.changed_contracts(old, new))
-        messages = outlasting(changes.change_messages(changed, new, envelope))
+        affected = changes.as_far_as_changed(changed, new)
+        messages = outlasting(changes.change_messages(affected, envelope))
     topic.send(messages, new_run_id())
     return messages
 

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from accountwire.concurrency import map_concurrently
 from accountwire.functions.times import TimeForms
 from accountwire.jobs.deliveries import DeliveryRun
 from accountwire.jobs.outbox import send_once
 from accountwire.layout import CONTRACT
+from accountwire.operators.bloom import KeySet
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import distinct_dates, without_null_keys
 from accountwire.plans import changes, landing
+from accountwire.plans.contracts import RELATION_KEY
 from accountwire.schemas import DATE, FEEDS, TEXT, Extract, schema_of
-from accountwire.sinks.tables import BatchTable, KeyedTable
+from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of
 from accountwire.sinks.topics import Topic
 from accountwire.sources.csv_files import MalformedRecords, refuse_malformed
 from accountwire.sources.records import STRICT
@@ -28,6 +33,9 @@ log = logging.getLogger(__name__)
 
 # A delivery's records replace all stored rows of their feed that have the same id.
 REPLACED_BY = {"accounts": "account_id", "parties": "account_id", "party_address": "party_id"}
+BUCKET_ROWS = 2_000_000
+
+_HOLDINGS = "holdings"
 
 
 class RefreshedFeed:
@@ -35,6 +43,9 @@ class RefreshedFeed:
 
     A delivery is merged under its date as the version, so the tables can be read as they were
     before it. Every step may be repeated, and a stopped run goes on where it was.
+
+    The tables are divided into buckets by id, and a further one lists the accounts that each party
+    has ever had. A delivery reads only the buckets of the accounts and parties that it reaches.
     """
 
     def __init__(
@@ -47,68 +58,99 @@ class RefreshedFeed:
     ) -> None:
         self.spark, self.root = spark, root
         self.topic, self.envelope, self.forms = topic, envelope, forms
-        self.tables = {
-            feed: KeyedTable(spark, f"{root}/{feed}", FEEDS[feed], [key])
-            for feed, key in REPLACED_BY.items()
-        }
         messages = schema_of(key=TEXT, value=TEXT, change_kind=TEXT)
         self.sent = BatchTable(spark, f"{root}/sent", messages, "delivery_date", DATE)
 
-    def initialize(self, extract: Extract) -> None:
-        """Start from an extract, unless the tables have been started before. Nothing is sent."""
+    @cached_property
+    def tables(self) -> dict[str, KeyedTable]:
+        """The table of each feed, and that of the parties' accounts."""
+        if not (marks := self._marked("layout", "buckets")):
+            raise LookupError(f"The feed under {self.root} has not been initialized.")
+        [buckets] = map(int, marks)
+
+        def table(name: str, schema: StructType, keys: list[str], by: str) -> KeyedTable:
+            part = bucket_of(by, buckets) if buckets > 1 else None
+            return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys, part=part)
+
+        feeds = {feed: table(feed, FEEDS[feed], [key], key) for feed, key in REPLACED_BY.items()}
+        pairs = schema_of(party_id=TEXT, account_id=TEXT)
+        return feeds | {_HOLDINGS: table(_HOLDINGS, pairs, [], "party_id")}
+
+    def initialize(self, extract: Extract, bucket_rows: int = BUCKET_ROWS) -> None:
+        """Start from an extract, unless the tables have been started before. Nothing is sent.
+
+        The number of buckets is fixed now, so that each has about ``bucket_rows`` relations.
+        """
+        if not self._marked("layout", "buckets"):
+            buckets = max(math.ceil(extract.relations.count() / bucket_rows), 1)
+            touch(self.spark, f"{self.root}/layout/buckets={buckets}")
         self._merge(extract, version=0)
 
     def apply_deliveries(self, lines: DataFrame) -> list[DeliveryRun]:
-        """Apply, in order, the deliveries after the last complete one, and say how each ended."""
-        last = max(partition_values(self.spark, f"{self.root}/done", "delivery_date"), default="")
+        """Apply, in order, the deliveries that are not complete yet, and say how each ended.
+
+        A malformed delivery is reported once, and applied when it comes back corrected. Once a
+        later one has begun, that would undo newer records: it is then reported on every run, as
+        is a delivery that arrives that late, until its records are sent under a new date.
+        """
+        done, refused = (self._marked(state, "delivery_date") for state in ("done", "refused"))
         runs = []
         for day in distinct_dates(lines, "delivery_date"):
-            if day.isoformat() <= last:
+            if day.isoformat() in done:
                 continue
             try:
                 with scratch_scope(self.spark):
-                    run_id = self._apply(lines.where(F.col("delivery_date") == day), day)
-                runs.append(DeliveryRun(day, run_id=run_id))
+                    runs.append(self._apply(lines.where(F.col("delivery_date") == day), day))
             except MalformedRecords as error:
-                log.warning("The delivery of %s was refused. %s", day, error)
-                runs.append(DeliveryRun(day, failure=str(error)))
-            touch(self.spark, f"{self.root}/done/delivery_date={day}")
+                if day.isoformat() not in refused:
+                    runs.append(DeliveryRun(day, failure=str(error)))
+        for run in (run for run in runs if run.failure):
+            log.warning("The delivery of %s was refused. %s", run.delivery_date, run.failure)
+            touch(self.spark, f"{self.root}/refused/delivery_date={run.delivery_date}")
         return runs
 
-    def _merge(self, extract: Extract, version: int) -> None:
-        def merge(table: tuple[str, DataFrame]) -> None:
-            feed, rows = table
-            self.tables[feed].merge(without_null_keys(rows, [REPLACED_BY[feed]]), version)
+    def _marked(self, folder: str, name: str) -> list[str]:
+        return partition_values(self.spark, f"{self.root}/{folder}", name)
 
-        map_concurrently(self.spark, merge, extract.feeds())
+    def _merge(self, extract: Extract, version: int) -> None:
+        rows = {feed: without_null_keys(df, [REPLACED_BY[feed]]) for feed, df in extract.feeds()}
+        rows[_HOLDINGS] = without_null_keys(extract.relations, RELATION_KEY)
+        tables = self.tables
+        map_concurrently(self.spark, lambda name: tables[name].merge(rows[name], version), rows)
 
-    def _apply(self, lines: DataFrame, day: date) -> str:
+    def _apply(self, lines: DataFrame, day: date) -> DeliveryRun:
         records = {feed: landing.records(lines, feed, self.forms) for feed in FEEDS}
         refuse_malformed(records)
         version, run_id = day.toordinal(), f"delivery-{day}"
+        latest = max(table.next_version() for table in self.tables.values()) - 1
+        if version < latest:
+            later = date.fromordinal(latest)
+            return DeliveryRun(day, failure=f"It is sound, but comes after that of {later}.")
         self._merge(Extract(*records.values()), version)
         if not self.sent.has(day):
             self.sent.replace(self._change_messages(version), day)
         messages = self.sent.read([day])
         send_once(self.spark, lambda: messages, self.topic, f"{self.root}/outbox", run_id)
-        return run_id
+        touch(self.spark, f"{self.root}/done/delivery_date={day}")
+        return DeliveryRun(day, run_id=run_id)
 
     def _change_messages(self, version: int) -> DataFrame:
         """Only the accounts that a delivery names, or reaches through a party, are compared."""
-        tables = self.tables.values()
+        *tables, holdings = self.tables.values()
         delivered = Extract(*(table.merged_in(version) for table in tables))
-        old, new = (Extract(*(t.read(before=v) for t in tables)) for v in (version, version + 1))
-        parties = delivered.addresses.select("party_id").distinct()
-        reached = skew_join(new.relations, parties, ["party_id"], "semi")
-        named = (rows.select("account_id") for rows in (*delivered[:2], reached))
-        ids = materialize(union_all(named).distinct())
-
-        def affected(state: Extract) -> Extract:
-            return Extract(
-                skew_join(state.accounts, ids, ["account_id"], "semi"),
-                skew_join(state.relations, ids, ["account_id"], "semi"),
-                skew_join(state.addresses, parties, ["party_id"], "semi"),
-            )
-
-        changed = materialize(changes.changed_contracts(affected(old), affected(new)))
-        return changes.change_messages(changed, new, self.envelope)
+        moved = KeySet.of(delivered.addresses, ["party_id"])
+        named = (rows.select("account_id") for rows in (*delivered[:2], holdings.lookup(moved)))
+        affected = KeySet.of(union_all(named), ["account_id"])
+        wanted = dict(zip(tables, (affected, affected, moved)))
+        old = Extract(*map_concurrently(self.spark, lambda t: t.lookup(wanted[t], version), tables))
+        new = Extract(*map(_replaced, old, delivered, REPLACED_BY.values()))
+
+        changed = materialize(changes.changed_contracts(old, new))
+        related = KeySet.of(old.relations.unionByName(delivered.relations), ["party_id"])
+        relations = skew_join(new.relations, changed.select("account_id"), ["account_id"], "semi")
+        addresses = self.tables["party_address"].lookup(related, version + 1)
+        return changes.change_messages(Extract(changed, relations, addresses), self.envelope)
+
+
+def _replaced(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    return delivered.unionByName(skew_join(stored, delivered.select(key).distinct(), [key], "anti"))

@@ -14,7 +14,7 @@ from accountwire.layout import CONTRACT, contract_payload
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import compared_rows, differing_keys, side_by_side
-from accountwire.plans.contracts import RELATION_KEY, contract_documents
+from accountwire.plans.contracts import RELATION_KEY, contract_documents, narrowed_to_accounts
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, ACCOUNTS, INSTANT, Extract
 
 PUBLISHED_ATTRIBUTES = [name for name in ACCOUNT_ATTRIBUTES if name != "active_ind"]
@@ -109,7 +109,8 @@ def published_account_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.withColumns({side: as_published(side) for side in ("old", "new")})
 
 
-def _published_relations(relations: DataFrame) -> DataFrame:
+def published_relations(relations: DataFrame) -> DataFrame:
+    """Relations as far and as exactly as events show them."""
     start = cut_to_millis("relation_start_date")
     return relations.drop("load_date").withColumn("relation_start_date", start)
 
@@ -121,7 +122,7 @@ def changed_contracts(old: Extract, new: Extract) -> DataFrame:
     of one of its parties does. Those are compared flat, so unchanged accounts are never nested.
     """
     relations = compared_rows(
-        _published_relations(old.relations), _published_relations(new.relations), ["account_id"]
+        published_relations(old.relations), published_relations(new.relations), ["account_id"]
     )
     moved = _moved_parties(old.addresses, new.addresses).withColumn("moved", F.lit(True))
     touched = skew_join(relations, moved, ["party_id"], "left").where("one_sided OR moved")
@@ -133,15 +134,19 @@ def changed_contracts(old: Extract, new: Extract) -> DataFrame:
     )
 
 
-def change_messages(changes: DataFrame, new: Extract, envelope: Envelope = CONTRACT) -> DataFrame:
-    """For materialized :func:`changed_contracts`, whole events and tombstones with their kind.
+def as_far_as_changed(changes: DataFrame, new: Extract) -> Extract:
+    """Materialized :func:`changed_contracts` as accounts, with the rows that their events need."""
+    remaining = changes.where(F.col("change_kind") != DELETE)
+    return narrowed_to_accounts(new._replace(accounts=remaining))._replace(accounts=changes)
+
+
+def change_messages(changed: Extract, envelope: Envelope = CONTRACT) -> DataFrame:
+    """For an extract :func:`as_far_as_changed`, whole events and tombstones with their kind.
 
     Each distinct element appears once in an event, so repeated input rows change nothing.
     """
     remains, kind = F.col("change_kind") != DELETE, ["change_kind"]
-    ids = changes.where(remains).select("account_id")
-    relations = skew_join(_published_relations(new.relations), ids, ["account_id"], "semi")
-    affected = Extract(changes, relations, new.addresses)
-    documents = contract_documents(affected, distinct=True, keep=kind)
+    changed = changed._replace(relations=published_relations(changed.relations))
+    documents = contract_documents(changed, distinct=True, keep=kind)
     events = envelope.wrap(documents, "account_id", contract_payload(), keep=kind)
     return envelope.encode(events, *kind).withColumn("value", F.when(remains, F.col("value")))

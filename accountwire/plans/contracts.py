@@ -14,6 +14,7 @@ from accountwire.functions.json_text import to_json_text
 from accountwire.functions.text import keyed_digest, mask_all_but_last
 from accountwire.functions.times import UTC, cut_to_millis
 from accountwire.layout import CONTRACT
+from accountwire.operators.bloom import KeySet
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import last_per_key, without_null_keys
@@ -66,14 +67,13 @@ def masked(extract: Extract, secret: str) -> Extract:
 
 
 def narrowed_to_accounts(extract: Extract) -> Extract:
-    """The extract with only the relations and addresses that its accounts reach, materialized.
+    """The extract with only its accounts' relations, materialized, and hardly any other address.
 
-    For a few accounts this takes one scan of each large table, and shuffles neither of them.
+    Each large table is scanned once and passes a Bloom filter before any shuffle, so what is
+    shuffled follows the number of accounts. These are read several times and should be stored.
     """
-    ids = extract.accounts.select("account_id").distinct()
-    relations = materialize(skew_join(extract.relations, ids, ["account_id"], "semi"))
-    parties = relations.select("party_id").distinct()
-    addresses = materialize(skew_join(extract.addresses, parties, ["party_id"], "semi"))
+    relations = materialize(KeySet.of(extract.accounts, ["account_id"]).matching(extract.relations))
+    addresses = KeySet.of(relations, ["party_id"]).thin(extract.addresses)
     return Extract(extract.accounts, relations, addresses)
 
 

@@ -12,14 +12,16 @@ from accountwire import layout
 from accountwire.functions.cells import insert_cell, insert_cells
 from accountwire.functions.json_text import to_json_text
 from accountwire.layout import CONTRACT
-from accountwire.plans import contracts
+from accountwire.plans import changes, contracts
 from accountwire.sinks.topics import KafkaTopic
 from accountwire.sources.tables import (
     mounted_database,
     read_catalog_extract,
     read_extract,
+    read_history,
     read_table,
 )
+from accountwire.storage import materialize
 
 _CELL_NAMES = ["source_cell", "start_cell", "title_cell", "tax_cell", "branch_cell", "country_cell"]
 _PREVIEW_TIME = "2025-06-30T02:00:00Z"
@@ -84,6 +86,17 @@ def party_address_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def changed_party_address_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elements of only those contracts that are new or different since the previous extract."""
+    old = changes.previous_extract(read_history(spark, data_dir))
+    new = read_extract(spark, data_dir)
+    changed = materialize(changes.changed_contracts(old, new))
+    _, relations, addresses = changes.as_far_as_changed(changed, new)
+    return contracts.address_lookup(addresses).enrich(relations, has_hot_key=True).select(
+        "account_id", "party_id", *_as_json({"element": layout.relation_element()})
+    )
+
+
 def collect_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relation list of each account id in the relations, whether or not the account exists."""
     lists = contracts.relation_nesting().collect(_relations_with_addresses(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from accountwire.queries.publishing_sql import CHANGED_PAYLOADS_SQL
 from accountwire.queries.shared_sql import (
     ADDRESS_CELL,
     account_cells,
@@ -42,6 +43,10 @@ ADDRESS_CELLS_SQL = f"SELECT party_id, {json_text(ADDRESS_CELL)} AS address_cell
 
 ELEMENTS_SQL = f"SELECT account_id, party_id, element FROM {elements('parties', 'party_address')}"
 
+CHANGED_ELEMENTS_SQL = f"""
+{ELEMENTS_SQL}
+WHERE account_id IN (SELECT msg_key FROM ({CHANGED_PAYLOADS_SQL}) WHERE change_kind != 'DELETE')"""
+
 RELATION_LISTS_SQL = f"""
 SELECT account_id, '[' || string_agg(element, ',' ORDER BY position) || ']' AS party_relations
 FROM {elements("parties", "party_address")} WHERE account_id IS NOT NULL GROUP BY account_id"""

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
+from accountwire.operators.bloom import KeySet
 from accountwire.operators.joins import skew_join
 from accountwire.schemas import LONG, TEXT
 from accountwire.storage import (
     draft_beside,
     exists,
+    materialize,
     move,
     partition_values,
     replacing,
@@ -169,7 +171,8 @@ class KeyedTable:
 
     A merge writes only its own rows, so its cost does not grow with the table. A read lays the
     later merges over the newest snapshot, and every ``snapshot_every`` merges a new snapshot keeps
-    reads short and files few. Without ``keys`` merges only add rows. ``part`` divides the table as
+    reads short and files few. Without ``keys`` merges only add rows, and a snapshot holds only
+    those since the one before, so no row is written more than twice. ``part`` divides the table as
     in :class:`BatchTable`, and must follow from the keys.
     """
 
@@ -205,25 +208,28 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._merges.append(changes, version)
-        if len(self._layers(version + 1)[1]) >= self.snapshot_every:
-            rows = self.read(before=version + 1)
+        if len(recent := self._layers(version + 1)[1]) >= self.snapshot_every:
+            rows = self.read(before=version + 1) if self.keys else self._merges.read(recent)
             self._snapshots.append(rows.withColumn(DELETED, F.lit(False)), version)
 
     def merged_in(self, version: int) -> DataFrame:
         """The rows that one merge brought."""
         return self._merges.read([version]).where(~F.col(DELETED)).select(self.schema.names)
 
-    def _layers(self, before: float) -> tuple[int, list[int]]:
-        """The newest snapshot before a version, or -1, and the merges between the two."""
-        snapshot = next((v for v in self._snapshots.newest_first() if v < before), -1)
-        merges = itertools.takewhile(lambda v: v > snapshot, self._merges.newest_first())
-        return snapshot, sorted(version for version in merges if version < before)
+    def _layers(self, before: float) -> tuple[list[int], list[int]]:
+        """The snapshots that hold the rows before a version, and the merges after the newest."""
+        earlier = (version for version in self._snapshots.newest_first() if version < before)
+        snapshots = list(itertools.islice(earlier, 1 if self.keys else None))
+        newest = max(snapshots, default=-1)
+        merges = itertools.takewhile(lambda v: v > newest, self._merges.newest_first())
+        return snapshots, sorted(version for version in merges if version < before)
 
     def superseded(self) -> list[str]:
         """The folders that only reads of earlier versions need, for a retention job to remove."""
-        snapshots = list(self._snapshots.newest_first())
-        merges = [v for v in self._merges.newest_first() if snapshots and v < snapshots[0]]
-        old = [(self._snapshots, snapshots[1:]), (self._merges, merges)]
+        current, _ = self._layers(math.inf)
+        snapshots = [v for v in self._snapshots.newest_first() if v not in current]
+        merges = [v for v in self._merges.newest_first() if v < max(current, default=-1)]
+        old = [(self._snapshots, snapshots), (self._merges, merges)]
         return [table.folder(version) for table, versions in old for version in versions]
 
     def read(self, touching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
@@ -231,22 +237,41 @@ class KeyedTable:
 
         With ``touching``, only the parts into which those rows would fall are read.
         """
-        snapshot, versions = self._layers(before)
-        is_narrow = touching is not None and (snapshot >= 0 or versions)
-        parts = self._merges.parts_of(touching) if is_narrow else None
-        if snapshot >= 0:
-            rows = self._snapshots.read([snapshot], parts)
-        else:
-            rows, versions = self._merges.read(versions[:1], parts), versions[1:]
-        if versions:
-            later = self._merges.read(versions, parts)
+        rows, later = self._first_and_later(touching, before)
+        if later is not None:
             if self.keys:
-                newest = later.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
-                rows = _matching(rows, newest, self.keys, "anti")
-                later = _matching(later, newest, [*self.keys, _VERSION], "semi")
+                rows = _matching(rows, self._newest(later), self.keys, "anti")
+                later = _matching(later, self._newest(later), [*self.keys, _VERSION], "semi")
             rows = rows.unionByName(later)
         return rows.where(~F.col(DELETED)).select(self.schema.names)
 
+    def lookup(self, wanted: KeySet, before: float = math.inf) -> DataFrame:
+        """Only the rows with those values in some of their keys, which must decide their part.
+
+        They are cut out now, in all their versions, and no other row is shuffled.
+        """
+        rows, later = self._first_and_later(wanted.keys, before)
+        rows = materialize(wanted.matching(rows if later is None else rows.unionByName(later)))
+        if self.keys and later is not None:
+            rows = _matching(rows, self._newest(rows), [*self.keys, _VERSION], "semi")
+        return rows.where(~F.col(DELETED)).select(self.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
+
+    def _first_and_later(
+        self, touching: DataFrame | None, before: float
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the snapshots or of the first merge, and those of any merges after that."""
+        snapshots, versions = self._layers(before)
+        is_divided = self._merges.part is not None and (snapshots or versions)
+        parts = self._merges.parts_of(touching) if is_divided and touching is not None else None
+        if snapshots:
+            rows = self._snapshots.read(snapshots, parts)
+        else:
+            rows, versions = self._merges.read(versions[:1], parts), versions[1:]
+        return rows, self._merges.read(versions, parts) if versions else None
+
 
 def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null equals null."""

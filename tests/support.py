@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from accountwire import schemas
 from accountwire.schemas import INT, LONG, TEXT, Extract, schema_of
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SCHEMAS = {
     **schemas.FEEDS,
     "account_history": schemas.ACCOUNTS,
@@ -121,3 +122,21 @@ def final_plan(df: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffles(df: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a DataFrame and return the columns and the number of rows of each of its shuffles."""
+    df.collect()
+    found, pending = [], [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((set(node.schema().fieldNames()), rows))
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return found

@@ -53,6 +53,7 @@ WHOLE_RESULTS = {
     stages.party_cells: stages_sql.RELATION_CELLS_SQL,
     stages.address_cells: stages_sql.ADDRESS_CELLS_SQL,
     stages.party_address_join: stages_sql.ELEMENTS_SQL,
+    stages.changed_party_address_join: stages_sql.CHANGED_ELEMENTS_SQL,
     stages.collect_relations: stages_sql.RELATION_LISTS_SQL,
     stages.entity_assemble: stages_sql.ASSEMBLED_CONTRACTS_SQL,
     stages.event_envelope: stages_sql.EVENT_PARTS_SQL,

@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -135,3 +136,14 @@ def test_a_merge_replaces_all_rows_of_a_key_and_earlier_versions_stay_readable(s
     assert bag(table.read()) == {("a", 4): 2, ("b", 5): 1}
     assert bag(table.read(before=10)) == Counter(merges[0])
     assert table.superseded() == [f"{tmp_path}/merges/_version=0"]
+
+
+def test_a_table_that_only_grows_writes_no_row_more_than_twice(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ROWS, [], snapshot_every=4)
+    for version in range(22):
+        table.merge(frame(spark, [("a", version)], ROWS), version)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 22 + 20
+    assert bag(table.read(before=14), "value") == Counter((n,) for n in range(14))
+    needed = {str(file.parent) for file in files_of(table.read())}
+    assert bag(table.read(), "value") == Counter((n,) for n in range(22))
+    assert len(needed) == 5 + 2 and not needed & set(table.superseded())
