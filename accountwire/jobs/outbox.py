@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,21 +10,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountwire.operators.envelope import open_messages
+from accountwire.operators.envelope import in_page_order
 from accountwire.sinks.tables import is_complete, write_complete
-from accountwire.sinks.topics import MESSAGES, Topic
-from accountwire.storage import exists, partition_values, touch
+from accountwire.sinks.topics import MESSAGES, Log, Offsets, Topic
+from accountwire.storage import (
+    exists,
+    materialize,
+    partition_values,
+    read_note,
+    scratch_scope,
+    touch,
+    write_note,
+)
 
 log = logging.getLogger(__name__)
 
 
+def _with_digest(messages: DataFrame) -> DataFrame:
+    """An event's id makes its text unique, and a tombstone is known by its key."""
+    return messages.withColumn("digest", F.struct("key", F.unhex(F.sha2("value", 256))))
+
+
 @dataclass(frozen=True)
 class Outbox:
     """One run's events, stored under ``path`` before any is sent, with a ledger of what is out.
 
     Storing the events fixes their ids. They leave in slices, each marked in the ledger before and
-    after it is sent. A slice that was begun but not confirmed may be partly out, so on restart its
-    events are checked against the topic and only the missing ones are sent.
+    after it is sent. The first mark holds the offsets at which the topic then ended. A slice that
+    was begun but not confirmed may be partly out, so a restart reads the topic from those offsets,
+    and sends only what it does not find. All pages of a key are in one slice and leave in order.
     """
 
     spark: SparkSession
@@ -39,7 +54,7 @@ class Outbox:
         ``build_messages`` is called only if the run's events have not been stored yet.
         """
         if not is_complete(self.spark, self._events):
-            slice_no = F.pmod(F.xxhash64("value"), self.slices).alias("slice")
+            slice_no = F.pmod(F.xxhash64(F.coalesce("key", "value")), self.slices).alias("slice")
             sliced = build_messages().select(*MESSAGES.names, slice_no)
             write_complete(sliced, self._events, partition_by=["slice"])
         due = self.pending()[:max_slices]
@@ -52,6 +67,15 @@ class Outbox:
         stored = partition_values(self.spark, self._events, "slice")
         return [name for name in stored if not exists(self.spark, self._mark(name, "sent"))]
 
+    def receipts(self, topic: Log) -> DataFrame:
+        """The run's messages as the topic holds them, read from where the run began to send."""
+        slices = partition_values(self.spark, self._events, "slice")
+        if not slices or not exists(self.spark, self._mark(slices[0], "begun")):
+            return topic.read(self.spark).limit(0)
+        arrived = _with_digest(topic.read(self.spark, self._start_of(slices[0])))
+        stored = _with_digest(self.spark.read.schema(MESSAGES).parquet(self._events))
+        return arrived.join(stored, "digest", "semi").drop("digest")
+
     @property
     def _events(self) -> str:
         return f"{self.path}/{self.run_id}/events"
@@ -59,13 +83,23 @@ class Outbox:
     def _mark(self, name: str, state: str) -> str:
         return f"{self.path}/{self.run_id}/ledger/{name}.{state}"
 
+    def _start_of(self, name: str) -> Offsets:
+        noted = json.loads(read_note(self.spark, self._mark(name, "begun")) or "{}")
+        return {int(partition): offset for partition, offset in noted.items()}
+
+    def _unsent(self, messages: DataFrame, name: str, topic: Log) -> DataFrame:
+        if not exists(self.spark, begun := self._mark(name, "begun")):
+            write_note(self.spark, begun, json.dumps(topic.end_offsets(self.spark)))
+            return messages
+        arrived = _with_digest(topic.read(self.spark, self._start_of(name)))
+        return materialize(_with_digest(messages).join(arrived, "digest", "anti").drop("digest"))
+
     def _send(self, name: str, topic: Topic) -> None:
         messages = self.spark.read.schema(MESSAGES).parquet(f"{self._events}/slice={name}")
-        if not topic.atomic and exists(self.spark, self._mark(name, "begun")):
-            delivered = open_messages(topic.read(self.spark)).select("event_id")
-            messages = open_messages(messages).join(delivered, "event_id", "anti")
-        touch(self.spark, self._mark(name, "begun"))
-        topic.send(messages.select(MESSAGES.names), f"{self.run_id}-{name}")
+        with scratch_scope(self.spark):
+            if not topic.atomic:
+                messages = in_page_order(self._unsent(messages, name, topic))
+            topic.send(messages, f"{self.run_id}-{name}")
         touch(self.spark, self._mark(name, "sent"))
         log.info("Sent slice %s of %s", name, self.run_id)
 

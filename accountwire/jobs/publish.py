@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accountwire.jobs.outbox import Outbox
 from accountwire.layout import CONTRACT
-from accountwire.operators.envelope import Envelope, open_messages
+from accountwire.operators.envelope import Envelope, in_page_order, open_messages
 from accountwire.operators.joins import union_all
 from accountwire.plans import changes, contracts, regression
 from accountwire.schemas import Extract
@@ -135,7 +135,9 @@ def run_feed(
     with scratch_scope(spark):
         try:
             if outbox_dir is None:
-                topic.send(messages(), f"{load_date}-{run_id}")
+                is_ordered = options.page_size is not None and not topic.atomic
+                batch = in_page_order(materialize(messages())) if is_ordered else messages()
+                topic.send(batch, f"{load_date}-{run_id}")
             else:
                 Outbox(
                     spark, outbox_dir, f"{load_date}-{environment.name}"

@@ -115,3 +115,15 @@ def open_messages(messages: DataFrame) -> DataFrame:
         "event_keys",
         "payload",
     )
+
+
+def in_page_order(stored: DataFrame) -> DataFrame:
+    """Stored messages, arranged so that one task sends all pages of a key, from first to last.
+
+    A topic keeps that order, as it puts a key into one partition. Messages of a single page or
+    without a key need no order, and stay in the task that reads them.
+    """
+    opened, is_page = open_messages(stored), (F.col("page_count") > 1) & F.isnotnull("key")
+    pages = opened.where(is_page).select(*stored.columns, "page_no")
+    pages = pages.repartition("key").sortWithinPartitions("key", "page_no")
+    return opened.where(~is_page).select(stored.columns).union(pages.drop("page_no"))

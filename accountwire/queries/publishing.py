@@ -14,10 +14,11 @@ from accountwire.jobs.outbox import Outbox
 from accountwire.jobs.publish import FeedOptions, new_run_id
 from accountwire.jobs.refresh import RefreshedFeed
 from accountwire.operators.envelope import open_messages
+from accountwire.operators.numbering import number_rows
 from accountwire.plans import changes, contracts, deltas, other_entities, quality
 from accountwire.settings import Environment
 from accountwire.sinks.tables import store
-from accountwire.sinks.topics import FolderTopic
+from accountwire.sinks.topics import FolderLog, FolderTopic
 from accountwire.sources.tables import mounted_database, read_extract, read_history, read_table
 from accountwire.storage import scratch_folder
 
@@ -118,6 +119,27 @@ def publish_paged_contracts(spark: SparkSession, data_dir: str, page_size: int =
     return _published(messages).select("msg_key", "page_no", "page_count", "payload")
 
 
+def publish_pages_in_order(spark: SparkSession, data_dir: str, page_size: int = 20) -> DataFrame:
+    """Add the paged feed to a copy of the topic, with a restart, and show the order of arrival.
+
+    ``arrival_no`` counts a key's messages of this run by their offsets. Those without a key have no
+    order, and are numbered by page.
+    """
+    topic = FolderLog(scratch_folder(spark, "topic"))
+    topic.restore(read_table(spark, data_dir, "topic_messages"))
+    outbox = Outbox(spark, scratch_folder(spark, "outbox"), new_run_id(), slices=2)
+    options = FeedOptions(page_size=page_size)
+    for max_slices in (1, None):
+        outbox.publish(lambda: options.messages(read_extract(spark, data_dir)), topic, max_slices)
+    place = F.when(F.isnull("key"), F.col("page_no")).otherwise(F.col("msg_offset"))
+    arrived = open_messages(outbox.receipts(topic)).select(
+        F.struct("key").alias("group"), place.alias("place"), "page_no", "page_count"
+    )
+    return number_rows(arrived, ["group"], ["place"]).selectExpr(
+        "group.key AS msg_key", "position + 1 AS arrival_no", "page_no", "page_count"
+    )
+
+
 def publish_with_size_limit(spark: SparkSession, data_dir: str, limit: int = 8192) -> DataFrame:
     """Publish the events that fit ``limit`` bytes, set the others aside, and show their routes."""
     extract, oversize_dir = read_extract(spark, data_dir), scratch_folder(spark, "oversize")

@@ -67,6 +67,11 @@ SELECT account_id AS msg_key, coalesce(page, 1)::INT AS page_no,
     coalesce(pages, 1)::INT AS page_count, payload
 FROM {contracts(page_size=20)}"""
 
+PAGE_ARRIVALS_SQL = f"""
+SELECT msg_key, row_number() OVER (PARTITION BY msg_key ORDER BY page_no) AS arrival_no, page_no,
+    page_count
+FROM ({PAGED_PAYLOADS_SQL})"""
+
 SIZE_ROUTES_SQL = f"""
 SELECT account_id AS msg_key, coalesce(element_count, 0) AS element_count,
     strlen(payload) AS payload_bytes, if(payload_bytes <= 8192, 'topic', 'oversize') AS route

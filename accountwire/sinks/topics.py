@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountwire.schemas import TEXT, schema_of
+from accountwire.operators.numbering import number_rows
+from accountwire.schemas import TEXT, TOPIC_MESSAGES, schema_of
 from accountwire.sinks.tables import BatchTable
+from accountwire.storage import materialize, scratch_scope
 
 MESSAGES = schema_of(key=TEXT, value=TEXT)
 
+# For each partition of a topic, an offset in it. A partition that is missing counts from its start.
+Offsets = Mapping[int, int]
+
+_RAW_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 _ARRIVAL = ["offset AS msg_offset", "partition AS msg_partition", "timestamp AS msg_time"]
 _LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
@@ -35,6 +43,16 @@ class Topic(Protocol):
         """All messages that the destination holds."""
 
 
+class Log(Topic, Protocol):
+    """What every topic that is not atomic must be: partitions that number messages as they come."""
+
+    def end_offsets(self, spark: SparkSession) -> Offsets:
+        """The offset that each partition's next message will get."""
+
+    def read(self, spark: SparkSession, since: Offsets | None = None) -> DataFrame:
+        """The messages from those offsets on, with ``msg_partition`` and ``msg_offset``."""
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder of Parquet batches, for local runs, test environments and archives."""
@@ -54,6 +72,55 @@ class FolderTopic:
         return self._table(spark).read()
 
 
+@dataclass(frozen=True)
+class FolderLog:
+    """A folder that gives messages partitions and offsets, for environments without a broker.
+
+    Its files have the columns of an archive of the topic, so all consumers and monitors can read
+    them. Like Kafka, it keeps the order in which a task sends a key, and takes a batch again.
+    """
+
+    path: str
+    partitions: int = 12
+    atomic: ClassVar[bool] = False
+
+    def _table(self, spark: SparkSession) -> BatchTable:
+        return BatchTable(spark, self.path, TOPIC_MESSAGES)
+
+    @staticmethod
+    def _offset_in(offsets: Offsets) -> Column:
+        cases = (F.when(F.col("msg_partition") == number, at) for number, at in offsets.items())
+        return F.coalesce(*cases, F.lit(0))
+
+    def restore(self, archive: DataFrame) -> None:
+        """Add the messages of an archive under the partitions and offsets that they have."""
+        table = self._table(archive.sparkSession)
+        table.append(archive, next(table.newest_first(), -1) + 1)
+
+    def send(self, messages: DataFrame, batch: str) -> None:
+        """Append each message to its key's partition, or to any if it has no key."""
+        spark, serial = messages.sparkSession, F.monotonically_increasing_id().alias("serial")
+        spread = F.when(F.isnull("msg_key"), F.col("serial")).otherwise(F.hash("msg_key"))
+        with scratch_scope(spark):
+            sent = messages.select(*MESSAGES.names, serial).toDF("msg_key", "msg_value", "serial")
+            sent = sent.withColumn("msg_partition", F.pmod(spread, self.partitions).cast("int"))
+            placed = number_rows(materialize(sent), ["msg_partition"], ["serial"])
+            offset = self._offset_in(self.end_offsets(spark)) + F.col("position")
+            self.restore(placed.withColumns({"msg_offset": offset, "msg_time": F.now()}))
+
+    def end_offsets(self, spark: SparkSession) -> Offsets:
+        """The offset that each partition's next message will get."""
+        partitions = self._table(spark).read().groupBy("msg_partition")
+        return dict(partitions.agg(F.max("msg_offset") + 1).collect())
+
+    def read(self, spark: SparkSession, since: Offsets | None = None) -> DataFrame:
+        """The messages from those offsets on. Files that end before them are not read."""
+        messages = self._table(spark).read()
+        for number, offset in (since or {}).items():
+            messages = messages.where(f"msg_partition != {number} OR msg_offset >= {offset}")
+        return messages.drop("batch").withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+
+
 @dataclass(frozen=True)
 class Credentials:
     """A SASL user name and password, kept out of logs and error messages."""
@@ -76,6 +143,11 @@ class Credentials:
         return f'{_LOGIN_MODULES[mechanism]} required username="{key}" password="{secret}";'
 
 
+def _kafka_classes(spark: SparkSession):
+    """Kafka's Java client, which comes with Spark's connector."""
+    return spark._jvm.org.apache.kafka
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, written by the executors through Spark's Kafka connector.
@@ -109,9 +181,27 @@ class KafkaTopic:
         """Publish the messages. Kafka has no use for the batch name."""
         self.records(messages).write.format("kafka").options(**self.options()).save()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic retains, with their places and times, as a repair needs."""
-        reader = spark.read.format("kafka").options(**self.options(), subscribe=self.name)
+    def end_offsets(self, spark: SparkSession) -> Offsets:
+        """The offset that each partition's next message will get. No message is fetched."""
+        client = {name.removeprefix("kafka."): value for name, value in self.options().items()}
+        client |= {"key.deserializer": _RAW_BYTES, "value.deserializer": _RAW_BYTES}
+        kafka = _kafka_classes(spark)
+        with closing(kafka.clients.consumer.KafkaConsumer(client)) as consumer:
+            numbers = [info.partition() for info in consumer.partitionsFor(self.name)]
+            ends = consumer.endOffsets([kafka.common.TopicPartition(self.name, n) for n in numbers])
+            return {place.partition(): offset for place, offset in ends.items()}
+
+    def read(self, spark: SparkSession, since: Offsets | None = None) -> DataFrame:
+        """The messages that the topic retains from those offsets on, with their places and times.
+
+        The read fails if messages from there on have expired, rather than passing for complete.
+        """
+        options = {**self.options(), "subscribe": self.name}
+        if since:
+            # The connector needs every partition named, also new ones, and takes -2 as the start.
+            starts = {number: since.get(number, -2) for number in self.end_offsets(spark)}
+            options["startingOffsets"] = json.dumps({self.name: starts})
+        reader = spark.read.format("kafka").options(**options)
         return reader.load().selectExpr("string(key) AS key", "string(value) AS value", *_ARRIVAL)
 
     def stream(self, spark: SparkSession) -> DataFrame:

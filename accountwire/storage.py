@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
@@ -45,6 +45,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Leave a small new text file, which is either there in full or not at all."""
+    with draft_beside(spark, path) as draft:
+        file_system, location = _locate(spark, draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly under ``path``, sorted as text."""
     file_system, location = _locate(spark, path)
@@ -71,7 +87,7 @@ def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a folder a path that is not taken."""
+    """Give a file or folder a path that is not taken."""
     file_system, target = _locate(spark, new_path)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):

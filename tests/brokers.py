@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import ClassVar
 
+from pyspark.sql import functions as F
+
 from accountwire.sinks.topics import MESSAGES
 from tests.support import frame, records
 
@@ -15,17 +17,28 @@ class Stopped(Exception):
 
 @dataclass
 class FlakyBroker:
-    """Like Kafka, keeps whatever reached it. Fails once after ``stop_after`` messages in all."""
+    """Like Kafka, keeps whatever reached it. Fails once after ``stop_after`` messages in all.
+
+    It has one partition, takes a message from each sending task in turn, and notes in ``fetched``
+    the offsets that are read from it.
+    """
 
     stop_after: int | None = None
     received: list[dict] = field(default_factory=list)
+    fetched: list[int] = field(default_factory=list)
     atomic: ClassVar[bool] = False
 
     def send(self, messages, batch):
-        for message in records(messages.select(MESSAGES.names)):
+        sent = records(messages.select(*MESSAGES.names, F.monotonically_increasing_id().alias("n")))
+        for message in sorted(sent, key=lambda message: message.pop("n") % 2**33):
             self.received.append(message)
             if len(self.received) == self.stop_after:
                 raise Stopped
 
-    def read(self, spark):
-        return frame(spark, self.received, MESSAGES)
+    def end_offsets(self, spark):
+        return {0: len(self.received)}
+
+    def read(self, spark, since=None):
+        start = (since or {}).get(0, 0)
+        self.fetched += range(start, len(self.received))
+        return frame(spark, self.received[start:], MESSAGES)
