@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from accountwire.jobs import publish
+from accountwire.jobs import datasets, publish
 from accountwire.jobs.backfill import backfill, event_archive
 from accountwire.plans.synthetic import Generator
 from accountwire.queries.catalog import find_queries
@@ -60,6 +60,17 @@ def _backfill(args: argparse.Namespace) -> None:
         print(day)
 
 
+def _export(args: argparse.Namespace) -> None:
+    spark, environment = _start(args)
+    write_csv_extract(publish.read_input(spark, environment), args.folder, multi_line=True)
+
+
+def _load(args: argparse.Namespace) -> None:
+    spark, environment = _start(args)
+    for day in datasets.load_into_catalog(spark, environment, args.folder, args.dates):
+        print(day or "no date")
+
+
 def _generate(args: argparse.Namespace) -> None:
     spark = build_session("accountwire-generate")
     generator = Generator(spark, args.accounts, args.load_date, args.seed)
@@ -114,6 +125,13 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("archive", help="the archive's folder")
     archive.add_argument("--redo", type=_load_date, nargs="+", default=[], help="dates to do again")
 
+    export = job("export", _export, "Write the input as three CSV folders, keeping line breaks.")
+    export.add_argument("folder", help="where the three folders are made or replaced")
+
+    load = job("load", _load, "Load exported CSV folders into the catalog, by load date.")
+    load.add_argument("folder", help="where the three folders are")
+    load.add_argument("--dates", type=_load_date, nargs="+", help="replace only these extracts")
+
     generate = command("generate", _generate, "Write an invented data set as three CSV folders.")
     generate.add_argument("accounts", type=int, help="the number of accounts")
     generate.add_argument("load_date", type=_load_date)

@@ -1,8 +1,11 @@
-"""Jobs that leave a data set behind: event bodies, test subsets, quarantines and archives."""
+"""Jobs that leave a data set behind: catalog tables, test subsets, quarantines and archives."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwire.functions.json_text import to_json_text
@@ -11,12 +14,31 @@ from accountwire.operators.joins import skew_join
 from accountwire.plans import archive, topic
 from accountwire.plans.contracts import contract_events
 from accountwire.schemas import FEEDS, TOPIC_MESSAGES, Extract
+from accountwire.settings import Environment, SettingsError
+from accountwire.sinks.catalog import ExtractTables
 from accountwire.sinks.files import write_json_lines
 from accountwire.sinks.tables import set_aside
+from accountwire.sources.csv_files import load_csv_extract
 from accountwire.sources.tables import read_table, table_path
 from accountwire.storage import materialize
 
 
+def load_into_catalog(
+    spark: SparkSession, environment: Environment, root: str, dates: Sequence[date] | None = None
+) -> list[date | None]:
+    """Load CSV folders, whose records may span lines, into the environment's catalog tables.
+
+    The extracts of ``dates``, by default all in the files, are replaced, and their dates returned.
+    A malformed record of any date fails the load before a table is created or changed.
+    """
+    if not environment.database:
+        raise SettingsError(f"Environment {environment.name} names no database to load.")
+    extract = load_csv_extract(spark, root, environment.csv_forms, multi_line=True)
+    tables = ExtractTables(spark, environment.database)
+    tables.create(environment.buckets)
+    return tables.load(extract, dates)
+
+
 def write_event_bodies(extract: Extract, path: str, zone: str) -> None:
     """Write each event's keys and payload as JSON Lines, with times in ``zone``.
 

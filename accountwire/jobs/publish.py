@@ -17,12 +17,13 @@ from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope, in_page_order, open_messages
 from accountwire.operators.joins import union_all
 from accountwire.plans import changes, contracts, regression
+from accountwire.plans.contracts import Placement
 from accountwire.schemas import Extract
 from accountwire.settings import Environment
 from accountwire.sinks.tables import set_aside
 from accountwire.sinks.topics import Topic
 from accountwire.sources.csv_files import load_csv_extract
-from accountwire.sources.tables import read_catalog_extract
+from accountwire.sources.tables import bucket_counts, read_catalog_extract
 from accountwire.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -78,10 +79,17 @@ class FeedOptions:
             extract = contracts.masked(extract, self.mask_secret)
         return extract
 
-    def messages(self, extract: Extract, envelope: Envelope = CONTRACT) -> DataFrame:
+    @property
+    def can_use_buckets(self) -> bool:
+        """Whether the run has only those joins that know a way around a bucket's hot key."""
+        return self.page_size is None and not self.deduplicate
+
+    def messages(
+        self, extract: Extract, envelope: Envelope = CONTRACT, placement: Placement = Placement()
+    ) -> DataFrame:
         """The messages of a run over ``extract``."""
-        envelope = replace(envelope, always_paged=True)
-        return contracts.contract_messages(self.select(extract), envelope, self.page_size)
+        envelope, extract = replace(envelope, always_paged=True), self.select(extract)
+        return contracts.contract_messages(extract, envelope, self.page_size, placement)
 
     def refuse_huge_events(self, extract: Extract, envelope: Envelope = CONTRACT) -> None:
         """Raise :class:`EventTooLarge` if an event of the run could not be built."""
@@ -120,17 +128,22 @@ def run_feed(
     run_id = new_run_id()
     log.info("Starting %s in environment %s for load date %s", run_id, environment.name, load_date)
 
-    topic, envelope = environment.topic, environment.envelope
+    topic, envelope, database = environment.topic, environment.envelope, environment.database
 
-    def read() -> Extract:
-        extract = read_input(spark, environment)
+    def dated(extract: Extract) -> Extract:
         return extract.on_date(load_date) if only_load_date else extract
 
+    def read() -> Extract:
+        return dated(read_input(spark, environment))
+
     def messages() -> DataFrame:
-        extract = read()
+        extract, placement = read(), Placement()
         if not topic.atomic:
             options.refuse_huge_events(extract, envelope)
-        return options.messages(extract, envelope)
+        if database and options.can_use_buckets and (counts := bucket_counts(spark, database)):
+            extract = dated(read_catalog_extract(spark, database, in_buckets=True))
+            placement = Placement.of(extract, counts)
+        return options.messages(extract, envelope, placement)
 
     with scratch_scope(spark):
         try:

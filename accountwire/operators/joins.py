@@ -16,7 +16,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by the keys."""
     return df.withColumns({key: F.greatest(key, key) for key in keys})
 
 
@@ -30,8 +31,8 @@ def skew_join(
     the hot key to one task. Passing the keys through an identity expression prevents both.
     Nothing is hinted: Spark still broadcasts a side whose size it finds to be small.
     """
-    joined = left.join(_forget_partitioning(right, on), list(on), how)
-    return _forget_partitioning(joined, on)
+    joined = left.join(forget_partitioning(right, on), list(on), how)
+    return forget_partitioning(joined, on)
 
 
 def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

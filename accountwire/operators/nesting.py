@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.functions.columns import record
+from accountwire.operators.buckets import Buckets
 from accountwire.operators.joins import left_join_many, skew_join, union_all
 from accountwire.operators.latest import without_null_keys
 from accountwire.operators.numbering import number_rows
@@ -24,10 +25,14 @@ TASK_LIMIT = 100_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is left-joined to the children before they are collected."""
+    """A table that is left-joined to the children before they are collected.
+
+    ``buckets`` says that both are stored in buckets of ``on``.
+    """
 
     rows: DataFrame
     on: str
+    buckets: Buckets | None = None
 
     def enrich(self, children: DataFrame, has_hot_key: bool = False) -> DataFrame:
         """One row per child and match, or one with nulls for a child that has none.
@@ -38,6 +43,8 @@ class Lookup:
         rows = without_null_keys(self.rows, [self.on])
         if has_hot_key:
             return left_join_many(children, rows, [self.on])
+        if self.buckets is not None:
+            return self.buckets.left_join(children, rows, self.on)
         return skew_join(children, rows, [self.on], "left")
 
 
@@ -46,13 +53,15 @@ class Nesting:
     """How child rows become the list column ``name`` of the parent whose ``on`` they share.
 
     ``element`` builds one list element from a child's columns; lists ascend by it, nulls first.
-    Repeated elements stay unless ``distinct`` is set, and a null key matches nothing.
+    Repeated elements stay unless ``distinct`` is set, and a null key matches nothing. With
+    ``buckets``, in which the parents are stored, lists are collected where their parents lie.
     """
 
     on: str
     name: str
     element: Column
     distinct: bool = False
+    buckets: Buckets | None = None
 
     def collect(self, children: DataFrame) -> DataFrame:
         """One row per key, with its whole list."""
@@ -73,6 +82,8 @@ class Nesting:
 
         children = without_null_keys(children, [self.on])
         children = children if lookup is None else lookup.enrich(children)
+        if self.buckets is not None:
+            return self.buckets.left_join(parents, _lists(self, children, [self.on]), self.on)
         keys = [self.on, "_spread"]
         lists = _lists(self, spread(children, F.lit(1).cast("long")), keys)
         return spread(parents, F.xxhash64(*parents.columns)).join(lists, keys, "left").drop(keys[1])
@@ -150,4 +161,5 @@ def _lists(nesting: Nesting, children: DataFrame, keys: list[str]) -> DataFrame:
     # Collecting does not shrink rows, so they are shuffled flat and made elements afterwards.
     gather = F.collect_set if nesting.distinct else F.collect_list
     ordered = F.sort_array(gather(nesting.element)).alias(nesting.name)
-    return children.repartition(*keys).groupBy(*keys).agg(ordered)
+    tasks = [] if nesting.buckets is None else [nesting.buckets.count]
+    return children.repartition(*tasks, *keys).groupBy(*keys).agg(ordered)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from accountwire.functions.text import keyed_digest, mask_all_but_last
 from accountwire.functions.times import UTC, cut_to_millis
 from accountwire.layout import CONTRACT
 from accountwire.operators.bloom import KeySet
+from accountwire.operators.buckets import HOT_ROWS, Buckets
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import last_per_key, without_null_keys
@@ -25,6 +27,21 @@ from accountwire.storage import materialize
 RELATION_KEY = ["account_id", "party_id"]
 
 
+class Placement(NamedTuple):
+    """The buckets of an extract's accounts, and those that its relations and addresses share."""
+
+    by_account: Buckets | None = None
+    by_party: Buckets | None = None
+
+    @classmethod
+    def of(cls, extract: Extract, counts: Mapping[str, int], hot_rows: int = HOT_ROWS) -> Placement:
+        """For an extract whose feeds are stored in as many buckets. Its hot keys are sought now."""
+        return cls(
+            Buckets.of(extract.accounts, "account_id", counts["accounts"], hot_rows),
+            Buckets.of(extract.relations, "party_id", counts["parties"], hot_rows),
+        )
+
+
 def current_accounts(accounts: DataFrame, *keep: str) -> DataFrame:
     """One row per account id, the last by load date; all columns, or the id and ``keep``."""
     rows = without_null_keys(accounts, ["account_id"])
@@ -82,18 +99,23 @@ def account_cells() -> list[Column]:
     return named(insert_cells(layout.account_values()))
 
 
-def address_lookup(addresses: DataFrame) -> Lookup:
+def address_lookup(addresses: DataFrame, buckets: Buckets | None = None) -> Lookup:
     """Addresses as one ``address`` value per row, to be matched to relations by party."""
-    return Lookup(addresses.select("party_id", layout.address_value().alias("address")), "party_id")
+    rows = addresses.select("party_id", layout.address_value().alias("address"))
+    return Lookup(rows, "party_id", buckets)
 
 
-def relation_nesting(distinct: bool = False) -> Nesting:
+def relation_nesting(distinct: bool = False, buckets: Buckets | None = None) -> Nesting:
     """How relations, each with one of its party's addresses, become an account's list."""
-    return Nesting("account_id", layout.RELATION_LIST, layout.relation_element(), distinct)
+    return Nesting("account_id", layout.RELATION_LIST, layout.relation_element(), distinct, buckets)
 
 
 def contract_documents(
-    extract: Extract, page_size: int | None = None, distinct: bool = False, keep: Sequence[str] = ()
+    extract: Extract,
+    page_size: int | None = None,
+    distinct: bool = False,
+    keep: Sequence[str] = (),
+    placement: Placement = Placement(),
 ) -> DataFrame:
     """Per account row its id, its six cells, its whole relation list and the columns ``keep``.
 
@@ -101,12 +123,11 @@ def contract_documents(
     if ``distinct``. Only with a ``page_size`` does a long list take several rows, each with all of
     the account's cells and with ``page_no`` and ``page_count``.
     """
-    nesting = relation_nesting(distinct)
+    nesting = relation_nesting(distinct, placement.by_account)
     if page_size is not None:
         nesting, keep = Paging(nesting, page_size), [*keep, "page_no", "page_count"]
-    nested = nesting.attach(
-        extract.accounts, extract.relations.drop("load_date"), address_lookup(extract.addresses)
-    )
+    addresses = address_lookup(extract.addresses, placement.by_party)
+    nested = nesting.attach(extract.accounts, extract.relations.drop("load_date"), addresses)
     return nested.select("account_id", *account_cells(), layout.RELATION_LIST, *keep)
 
 
@@ -116,17 +137,21 @@ def contract_events(
     page_size: int | None = None,
     event_id: Column | None = None,
     event_time: Column | None = None,
+    placement: Placement = Placement(),
 ) -> DataFrame:
     """Each contract document as an event of ``eventHeader``, ``keys`` and ``payload``."""
-    documents = contract_documents(extract, page_size)
+    documents = contract_documents(extract, page_size, placement=placement)
     return envelope.wrap(documents, "account_id", layout.contract_payload(), event_id, event_time)
 
 
 def contract_messages(
-    extract: Extract, envelope: Envelope = CONTRACT, page_size: int | None = None
+    extract: Extract,
+    envelope: Envelope = CONTRACT,
+    page_size: int | None = None,
+    placement: Placement = Placement(),
 ) -> DataFrame:
     """Each contract event as a JSON ``value`` with the account id as its ``key``."""
-    return envelope.encode(contract_events(extract, envelope, page_size))
+    return envelope.encode(contract_events(extract, envelope, page_size, placement=placement))
 
 
 def repeatable_events(extract: Extract, event_time: Column) -> DataFrame:

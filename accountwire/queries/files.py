@@ -11,11 +11,19 @@ from accountwire.jobs import datasets
 from accountwire.jobs.deliveries import QUARANTINE, AccountTable, LandingArea
 from accountwire.operators.joins import union_all
 from accountwire.plans import landing
+from accountwire.queries.publishing import scratch_topic
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, FEEDS
+from accountwire.settings import Environment
 from accountwire.sinks.files import write_csv_extract
 from accountwire.sources.csv_files import read_csv_extract
-from accountwire.sources.tables import read_extract, read_table
-from accountwire.storage import scratch_folder
+from accountwire.sources.tables import (
+    read_catalog_extract,
+    read_extract,
+    read_history,
+    read_table,
+    scratch_database,
+)
+from accountwire.storage import scratch_folder, scratch_scope
 
 _DAY_FIRST = r"(?<day>\d\d)/(?<month>\d\d)/(?<year>\d{4})"
 _MINUTE = r"(?<hour>\d\d):(?<minute>\d\d)"
@@ -91,6 +99,20 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(table.select(_feed_and_record(feed)) for feed, table in written.feeds())
 
 
+def transfer_extracts_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the past extracts as CSV into the catalog, load the last again, and show the rows."""
+    history = read_history(spark, data_dir)
+    with scratch_scope(spark) as outlasting, scratch_database(spark) as database:
+        root = scratch_folder(spark, "export")
+        target = Environment("target", scratch_topic(spark), database)
+        write_csv_extract(history, root, multi_line=True)
+        if dates := list(filter(None, datasets.load_into_catalog(spark, target, root))):
+            datasets.load_into_catalog(spark, target, root, dates[-1:])
+        tables = read_catalog_extract(spark, database).feeds()
+        rows = union_all(table.select("load_date", *_feed_and_record(f)) for f, table in tables)
+        return outlasting(rows.select("feed", "load_date", "record_json"))
+
+
 def linked_test_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one account in sixteen with all its relations and addresses, and list the rows."""
     subset = datasets.write_linked_subset(

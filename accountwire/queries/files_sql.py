@@ -70,6 +70,13 @@ EXPORTED_RECORDS_SQL = each_feed(
         FROM {feed}"""
 )
 
+_PAST = dict(zip(HEADERS, ["account_history", "party_history", "address_history"]))
+
+TRANSFERRED_RECORDS_SQL = each_feed(
+    lambda feed: f"""SELECT '{feed}' AS feed, load_date,
+        {_record_json(feed, "nullif({}, '')")} AS record_json FROM {_PAST[feed]}"""
+)
+
 SUBSET_ROWS_SQL = """
 WITH chosen AS (FROM accounts WHERE md5(account_id) LIKE '0%'),
 related AS (FROM parties SEMI JOIN chosen USING (account_id))

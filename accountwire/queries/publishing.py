@@ -17,9 +17,16 @@ from accountwire.operators.envelope import open_messages
 from accountwire.operators.numbering import number_rows
 from accountwire.plans import changes, contracts, deltas, other_entities, quality
 from accountwire.settings import Environment
+from accountwire.sinks.catalog import ExtractTables
 from accountwire.sinks.tables import store
 from accountwire.sinks.topics import FolderLog, FolderTopic
-from accountwire.sources.tables import mounted_database, read_extract, read_history, read_table
+from accountwire.sources.tables import (
+    mounted_database,
+    read_extract,
+    read_history,
+    read_table,
+    scratch_database,
+)
 from accountwire.storage import scratch_folder
 
 CURRENT_LOAD_DATE = date(2025, 6, 30)
@@ -75,6 +82,19 @@ def publish_contracts_for_load_date(
     return published.select("msg_key", "event_id", "payload")
 
 
+def publish_contracts_from_buckets(
+    spark: SparkSession, data_dir: str, load_date: date = PAST_LOAD_DATE
+) -> DataFrame:
+    """Load the past extracts into bucketed catalog tables, and run the daily job for one date."""
+    with scratch_database(spark) as database:
+        environment = Environment("scratch", scratch_topic(spark), database)
+        tables = ExtractTables(spark, database)
+        tables.create(environment.buckets)
+        tables.load(read_history(spark, data_dir))
+        publish.run_feed(spark, environment, load_date, only_load_date=True)
+    return open_messages(environment.topic.read(spark)).select("msg_key", "payload")
+
+
 def publish_contracts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on each delivery's CSV files. A malformed record fails its whole run."""
     topic = scratch_topic(spark)

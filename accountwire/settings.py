@@ -16,7 +16,7 @@ from accountwire.sinks.topics import Credentials, FolderTopic, KafkaTopic, Topic
 KEY_VARIABLE = "KAFKA_API_KEY"
 SECRET_VARIABLE = "KAFKA_API_SECRET"
 
-_SETTINGS = {"database", "csv_root", "csv_forms", "zone", "event_type", "topic", "spark"}
+_SETTINGS = {"database", "buckets", "csv_root", "csv_forms", "zone", "event_type", "topic", "spark"}
 
 
 class SettingsError(ValueError):
@@ -25,7 +25,10 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Environment:
-    """One place to run the feed. It reads ``database`` if one is named, otherwise ``csv_root``."""
+    """One place to run the feed. It reads ``database`` if one is named, otherwise ``csv_root``.
+
+    Tables that a load creates in the database get ``buckets`` buckets.
+    """
 
     name: str
     topic: Topic
@@ -35,6 +38,7 @@ class Environment:
     event_type: str = CONTRACT.event_type
     spark: Mapping[str, Any] = field(default_factory=dict)
     csv_forms: TimeForms = TimeForms()
+    buckets: int = 8
 
     def __post_init__(self) -> None:
         if not self.database and not self.csv_root:

@@ -2,44 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.concurrency import map_concurrently
 from accountwire.functions.text import null_if_empty, replace_line_breaks
 from accountwire.functions.times import UTC
 from accountwire.schemas import TEXT, Extract
-from accountwire.sources.records import DIALECT
+from accountwire.sources.records import DIALECT, MULTI_LINE
 from accountwire.storage import replacing, require_replaceable
 
+# A file whose records span lines is read by one task, so it must not grow without bound.
+MULTI_LINE_RECORDS = 1_000_000
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+
+def write_csv(
+    df: DataFrame, path: str, single_file: bool = False, multi_line: bool = False
+) -> None:
     """Replace ``path`` with CSV files in the feeds' dialect, each with a header.
 
-    A record never spans lines, so that files can be split between tasks: line breaks become spaces.
-    Empty strings become null and times are cut to milliseconds; all else survives unchanged.
-    ``single_file`` writes with one task and is meant for small fixtures. A folder that holds
-    anything but an earlier export is refused, and an earlier export is kept in ``_replaced``.
+    Line breaks become spaces, so that files can be split between tasks, unless ``multi_line`` keeps
+    them inside quotes. Empty strings become null and times are cut to milliseconds; all else
+    survives unchanged. ``single_file`` writes with one task and is meant for small fixtures. An
+    earlier export is kept in ``_replaced``, and a folder that holds anything else is refused.
     """
     require_replaceable(df.sparkSession, path, "csv")
-    one_line = {
-        field.name: null_if_empty(replace_line_breaks(field.name, " "))
-        for field in df.schema
-        if field.dataType == TEXT
-    }
-    rows = df.withColumns(one_line)
-    rows = rows.repartition(1) if single_file else rows
+
+    def written(name: str) -> Column:
+        return null_if_empty(F.col(name) if multi_line else replace_line_breaks(name, " "))
+
+    rows = df.withColumns({f.name: written(f.name) for f in df.schema if f.dataType == TEXT})
+    writer = (rows.repartition(1) if single_file else rows).write.mode("append")
+    if multi_line:
+        writer = writer.options(**MULTI_LINE, maxRecordsPerFile=MULTI_LINE_RECORDS)
     with replacing(df.sparkSession, path) as folder:
-        rows.write.mode("append").options(**DIALECT, header=True, timeZone=UTC).csv(folder)
+        writer.options(**DIALECT, header=True, timeZone=UTC).csv(folder)
 
 
-def write_csv_extract(extract: Extract, root: str, single_file: bool = False) -> None:
+def write_csv_extract(
+    extract: Extract, root: str, single_file: bool = False, multi_line: bool = False
+) -> None:
     """Replace the three feed folders under ``root``, or none if one of them is refused."""
     spark = extract.accounts.sparkSession
-    tables = {f"{root}/{feed}": rows for feed, rows in extract.feeds()}
-    for path in tables:
+    tables = [(rows, f"{root}/{feed}") for feed, rows in extract.feeds()]
+    for _, path in tables:
         require_replaceable(spark, path, "csv")
-    map_concurrently(spark, lambda path: write_csv(tables[path], path, single_file), tables)
+    map_concurrently(spark, lambda table: write_csv(*table, single_file, multi_line), tables)
 
 
 def write_json_lines(df: DataFrame, text: str, path: str) -> None:

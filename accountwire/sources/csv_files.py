@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from accountwire.functions.times import TimeForms
 from accountwire.operators.joins import union_all
 from accountwire.schemas import FEEDS, Extract
-from accountwire.sources.records import SPLIT_OPTIONS, STRICT, apply_types, text_ddl
+from accountwire.sources.records import MULTI_LINE, SPLIT_OPTIONS, STRICT, apply_types, text_ddl
 
 
 class MalformedRecords(ValueError):
@@ -27,15 +27,18 @@ def scan_csv(
     schema: StructType,
     check_header: bool = False,
     forms: TimeForms = STRICT,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The records under ``path`` with ``problem`` and ``bad_column``; blank lines are skipped.
 
     The first line of each file is its header. With ``check_header``, names that differ from the
-    schema's fail the read; otherwise fields bind by position whatever the header says.
+    schema's fail the read; otherwise fields bind by position whatever the header says. With
+    ``multi_line``, a quoted field may hold line breaks, and each file is read by one task.
     """
     reader = spark.read.schema(text_ddl(schema)).options(
         **SPLIT_OPTIONS, header=True, enforceSchema=not check_header, columnPruning=False
     )
+    reader = reader.options(**MULTI_LINE) if multi_line else reader
     return apply_types(reader.csv(path), schema, forms)
 
 
@@ -45,11 +48,13 @@ def read_csv(
     schema: StructType,
     check_header: bool = False,
     forms: TimeForms = STRICT,
+    multi_line: bool = False,
 ) -> DataFrame:
     """A lazy strict read: an action fails on a malformed record, whichever columns it uses."""
     message = F.concat_ws(" ", F.lit(f"Malformed record in {path}:"), "problem", "bad_column")
     checked = F.assert_true(F.isnull("problem"), message).isNull()
-    return scan_csv(spark, path, schema, check_header, forms).where(checked).select(schema.names)
+    records = scan_csv(spark, path, schema, check_header, forms, multi_line)
+    return records.where(checked).select(schema.names)
 
 
 def feed_folder(root: str, feed: str) -> str:
@@ -74,14 +79,24 @@ def refuse_malformed(records: dict[str, DataFrame]) -> None:
         raise MalformedRecords({feed: counts[feed] for feed in records if feed in counts})
 
 
-def load_csv_extract(spark: SparkSession, root: str, forms: TimeForms = STRICT) -> Extract:
+def scan_csv_extract(
+    spark: SparkSession, root: str, forms: TimeForms = STRICT, multi_line: bool = False
+) -> dict[str, DataFrame]:
+    """The records of each feed folder of ``root``, as :func:`scan_csv` gives them."""
+    return {
+        feed: scan_csv(spark, feed_folder(root, feed), schema, forms=forms, multi_line=multi_line)
+        for feed, schema in FEEDS.items()
+    }
+
+
+def load_csv_extract(
+    spark: SparkSession, root: str, forms: TimeForms = STRICT, multi_line: bool = False
+) -> Extract:
     """Check every field of the three feed folders now, or raise :class:`MalformedRecords`.
 
     A job that starts this way cannot fail on its input after it has begun to publish. The check
     writes nothing, so no copy of the rows is left anywhere before a job has masked them.
     """
-    scans = {
-        feed: scan_csv(spark, feed_folder(root, feed), FEEDS[feed], forms=forms) for feed in FEEDS
-    }
+    scans = scan_csv_extract(spark, root, forms, multi_line)
     refuse_malformed(scans)
     return Extract(*(rows.select(FEEDS[feed].names) for feed, rows in scans.items()))

@@ -22,6 +22,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# For records that span lines. A fixed line end keeps Spark from guessing one and rewriting others.
+MULTI_LINE = {"multiLine": "true", "lineSep": "\n", "quoteAll": "true"}
 UNSPLIT = "_unsplit"
 SPLIT_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNSPLIT}
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwire import schemas
-from accountwire.schemas import FEEDS, Extract
+from accountwire.operators.joins import forget_partitioning
+from accountwire.schemas import FEED_IDS, FEEDS, Extract
 from accountwire.storage import qualified, scratch_folder
 
 HISTORY_TABLES = {
@@ -60,29 +61,63 @@ def read_history(spark: SparkSession, data_dir: str) -> Extract:
     return Extract(*(read_table(spark, data_dir, HISTORY_TABLES[feed]) for feed in FEEDS))
 
 
-def read_catalog_extract(spark: SparkSession, database: str) -> Extract:
-    """Each feed from the table of its name, in the declared column order and types."""
+def sql_text(text: str) -> str:
+    """A string literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", r"\'") + "'"
+
+
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says of a table, or of a partition of it, by heading."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {heading: value for heading, value, _ in reversed(rows)}
+
+
+def bucket_counts(spark: SparkSession, database: str) -> dict[str, int]:
+    """The number of buckets of each feed's table; empty unless all are in buckets of their ids."""
+    counts = {}
+    for feed, key in FEED_IDS.items():
+        details = table_details(spark, f"{database}.{feed}")
+        if details.get("Bucket Columns") != f"[`{key}`]":
+            return {}
+        counts[feed] = int(details["Num Buckets"])
+    return counts
+
+
+def read_catalog_extract(spark: SparkSession, database: str, in_buckets: bool = False) -> Extract:
+    """Each feed from the table of its name, in the declared column order and types.
+
+    Buckets would pin a hot key to one task, so they are hidden unless a plan that has a way around
+    that asks for the tables ``in_buckets``.
+    """
+    hides_buckets = not in_buckets and bucket_counts(spark, database)
 
     def read(feed: str) -> DataFrame:
         table = spark.table(f"{database}.{feed}")
-        return table.select(*(F.col(field.name).cast(field.dataType) for field in FEEDS[feed]))
+        table = table.select(*(F.col(field.name).cast(field.dataType) for field in FEEDS[feed]))
+        return forget_partitioning(table, [FEED_IDS[feed]]) if hides_buckets else table
 
     return Extract(*map(read, FEEDS))
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database in scratch, which is dropped when the block ends."""
+    database = f"accountwire_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(scratch_folder(spark, 'database'))}")
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 @contextmanager
 def mounted_database(spark: SparkSession, data_dir: str, history: bool = False) -> Iterator[str]:
     """Register a data folder's feeds as external tables of a new database, and yield its name.
 
     The database is dropped when the block ends; the files of external tables stay as they are.
     """
-    database = f"accountwire_{uuid.uuid4().hex[:12]}"
-    location = scratch_folder(spark, "database").replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-    try:
+    with scratch_database(spark) as database:
         for feed, schema in FEEDS.items():
             path = qualified(spark, table_path(data_dir, HISTORY_TABLES[feed] if history else feed))
             spark.catalog.createTable(f"{database}.{feed}", path, "parquet", schema)
         yield database
-    finally:
-        spark.sql(f"DROP DATABASE {database} CASCADE")

@@ -95,12 +95,15 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
     spark.catalog.refreshByPath(new_path)
 
 
+def _stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def retire(spark: SparkSession, path: str) -> None:
     """Free ``path`` by keeping what is there, under its name and the time, in ``_replaced``."""
     if exists(spark, path):
         parent, _, name = qualified(spark, path).rpartition("/")
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        move(spark, path, f"{parent}/{REPLACED}/{name}-{stamp}")
+        move(spark, path, f"{parent}/{REPLACED}/{name}-{_stamp()}")
 
 
 @contextmanager
@@ -114,6 +117,18 @@ def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def new_folder_in(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new path ``label=...`` under ``parent``. A block that fails leaves nothing there."""
+    path = f"{parent}/{label}={_stamp()}"
+    try:
+        yield path
+    except BaseException:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        raise
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """An absent or empty folder to append to, which is at ``path`` once the block has ended well.

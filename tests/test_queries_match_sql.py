@@ -35,6 +35,7 @@ from tests.support import assert_matches_sql
 WHOLE_RESULTS = {
     publishing.publish_deduplicated_contracts: publishing_sql.DEDUPLICATED_PAYLOADS_SQL,
     publishing.publish_masked_contracts: publishing_sql.MASKED_PAYLOADS_SQL,
+    publishing.publish_contracts_from_buckets: publishing_sql.ONE_DATE_PAYLOADS_SQL,
     publishing.publish_paged_contracts: publishing_sql.PAGED_PAYLOADS_SQL,
     publishing.publish_pages_in_order: publishing_sql.PAGE_ARRIVALS_SQL,
     publishing.publish_with_size_limit: publishing_sql.SIZE_ROUTES_SQL,
@@ -63,6 +64,7 @@ WHOLE_RESULTS = {
     files.csv_load_with_quarantine: files_sql.RECORD_STATUSES_SQL,
     files.upsert_landed_accounts: files_sql.MERGED_ACCOUNTS_SQL,
     files.export_snapshot_csv: files_sql.EXPORTED_RECORDS_SQL,
+    files.transfer_extracts_to_catalog: files_sql.TRANSFERRED_RECORDS_SQL,
     files.linked_test_subset: files_sql.SUBSET_ROWS_SQL,
     synthetic.generate_csv_dataset: synthetic_sql.DATASET_SUMMARY_SQL,
     changes.account_change_cells: changes_sql.FIELD_CHANGES_SQL,
