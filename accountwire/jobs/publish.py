@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from accountwire.jobs.outbox import Outbox
 from accountwire.layout import CONTRACT
-from accountwire.operators.envelope import Envelope, in_page_order, open_messages
-from accountwire.operators.joins import union_all
+from accountwire.operators.envelope import Envelope, in_page_order
+from accountwire.operators.fragments import FRAGMENT_BYTES
+from accountwire.operators.joins import skew_join
 from accountwire.plans import changes, contracts, regression
 from accountwire.plans.contracts import Placement
 from accountwire.schemas import Extract
@@ -31,8 +32,6 @@ log = logging.getLogger(__name__)
 # Spark holds a string in one Java array of under 2 GiB, and needs room to grow it.
 LARGEST_EVENT_BYTES = 1 << 30
 
-_RESCUE_PAGE_SIZE = 10_000
-
 
 class EventTooLarge(ValueError):
     """An account has so many relations and addresses that no single message can hold them."""
@@ -223,29 +222,22 @@ def publish_within_limit(
     oversize_dir: str,
     limit: int,
     envelope: Envelope = CONTRACT,
-    largest_event: int = LARGEST_EVENT_BYTES,
+    fragment_bytes: int = FRAGMENT_BYTES,
 ) -> DataFrame:
     """Publish the events whose payload has at most ``limit`` bytes, and store the others whole.
 
-    Events are sized from flat rows before any is built, so no account can fail the run: one that no
-    string could hold is stored as numbered pages. Returns each event's ``key``, ``element_count``,
-    ``payload_bytes`` and ``route``.
+    Events are sized from flat rows before any is built, and the oversize ones are stored as
+    :func:`~accountwire.plans.contracts.event_fragments`, so no account can fail the run. Returns
+    each event's ``key``, ``element_count``, ``payload_bytes`` and ``route``.
     """
     size, run_id = F.col("payload_bytes"), new_run_id()
     sized = materialize(contracts.sized_accounts(extract, envelope.zone))
-    is_huge = size > max(limit, largest_event)
     with scratch_scope(sized.sparkSession):
-        whole, pages = extract._replace(accounts=sized.where(~is_huge)), []
-        if not sized.where(is_huge).isEmpty():
-            whole = contracts.narrowed_to_accounts(whole)
-            huge = contracts.narrowed_to_accounts(extract._replace(accounts=sized.where(is_huge)))
-            paged = replace(envelope, always_paged=True)
-            pages.append(contracts.contract_messages(huge, paged, _RESCUE_PAGE_SIZE))
-        opened = open_messages(contracts.contract_messages(whole, envelope))
-        fits = (F.octet_length("payload") <= limit).alias("fits")
-        messages = materialize(opened.select("key", "value", fits))
-        oversize = union_all([messages.where("NOT fits").drop("fits"), *pages])
-        set_aside(oversize, oversize_dir, run_id)
-        topic.send(messages.where("fits"), run_id)
+        large = contracts.narrowed_to_accounts(extract._replace(accounts=sized.where(size > limit)))
+        set_aside(contracts.event_fragments(large, envelope, fragment_bytes), oversize_dir, run_id)
+    unsent = sized.groupBy("account_id").agg(F.min(size).alias("payload_bytes")).where(size > limit)
+    relations = skew_join(extract.relations, unsent, ["account_id"], "anti")
+    fitting = Extract(sized.where(size <= limit), relations, extract.addresses)
+    topic.send(contracts.contract_messages(fitting, envelope), run_id)
     route = F.when(size <= limit, "topic").otherwise("oversize").alias("route")
     return sized.select(F.col("account_id").alias("key"), "element_count", size, route)

@@ -1,32 +1,39 @@
-"""Row numbers within groups that are too large for a window function."""
+"""Row numbers and running totals within groups that are too large for a window function."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountwire.storage import materialize
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position`` (from 0, ascending by ``order``) and ``group_size`` within each key.
-
-    A window would send each key to one task. Here the rows are range-partitioned, so a large key
-    spans many tasks; each numbers its own run, and the runs' lengths give the offsets. Equal rows
-    are spread by the partition they came from. Keys must not be null.
-    """
-    runs = materialize(
+def _sorted_runs(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
+) -> DataFrame:
+    return materialize(
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
         .select(
             *df.columns,
+            *extra,
             F.spark_partition_id().alias("_run"),
             F.monotonically_increasing_id().alias("_serial"),
         )
     )
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position`` (from 0, ascending by ``order``) and ``group_size`` within each key.
+
+    A window would send each key to one task. Here the rows are range-partitioned, so a large key
+    spans many tasks; each numbers its own run, and the runs' lengths give the offsets. Equal rows
+    are spread by the partition they came from. Keys must not be null.
+    """
+    runs = _sorted_runs(df, keys, order)
     group = Window.partitionBy(*keys)
     earlier = F.sum("_length").over(group.orderBy("_run")) - F.col("_length")
     offsets = (
@@ -41,3 +48,23 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     )
     position = (F.col("_serial") + F.col("_offset")).alias("position")
     return runs.join(offsets, [*keys, "_run"]).select(*df.columns, position, "group_size")
+
+
+def prefix_sums(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], measure: Column
+) -> DataFrame:
+    """Add ``start``, the sum of ``measure`` over a key's earlier rows, and the key's ``total``.
+
+    As in :func:`number_rows`, a large key spans many runs, and each is summed on its own.
+    """
+    runs, amount = _sorted_runs(df, keys, order, measure.alias("_amount")), F.col("_amount")
+    group, run = Window.partitionBy(*keys), Window.partitionBy(*keys, "_run").orderBy("_serial")
+    offsets = runs.groupBy(*keys, "_run").agg(F.sum(amount).alias("_amount"))
+    offsets = offsets.select(
+        *keys,
+        "_run",
+        (F.sum(amount).over(group.orderBy("_run")) - amount).alias("_offset"),
+        F.sum(amount).over(group).alias("total"),
+    )
+    start = (F.col("_offset") + F.sum(amount).over(run) - amount).alias("start")
+    return runs.join(offsets, [*keys, "_run"]).select(*df.columns, start, "total")

@@ -18,6 +18,7 @@ from accountwire.layout import CONTRACT
 from accountwire.operators.bloom import KeySet
 from accountwire.operators.buckets import HOT_ROWS, Buckets
 from accountwire.operators.envelope import Envelope
+from accountwire.operators.fragments import FRAGMENT_BYTES, document_fragments
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import last_per_key, without_null_keys
 from accountwire.operators.nesting import Lookup, Nesting, Paging
@@ -154,19 +155,45 @@ def contract_messages(
     return envelope.encode(contract_events(extract, envelope, page_size, placement=placement))
 
 
-def repeatable_events(extract: Extract, event_time: Column) -> DataFrame:
-    """Like :func:`contract_events`, with ids that are the same on every run.
+def event_fragments(
+    extract: Extract,
+    envelope: Envelope = CONTRACT,
+    fragment_bytes: int = FRAGMENT_BYTES,
+    event_id: Column | None = None,
+    event_time: Column | None = None,
+) -> DataFrame:
+    """The messages of :func:`contract_messages`, of any size, each in one or more fragments.
 
-    An id is a UUID made of a digest of the account row and of its number among that row's copies.
+    A row has the message's ``key`` and ``event_id``, its ``total_bytes``, and as ``value`` its text
+    from ``byte_offset`` on. Ids and order are fixed now, in scratch tables.
     """
-    accounts = extract.accounts.withColumn(
-        "account_start_date", cut_to_millis("account_start_date")
-    )
+    no_list = F.lit(None).cast(TEXT).alias(layout.RELATION_LIST)
+    documents = extract.accounts.select("*", *account_cells(), no_list)
+    events = envelope.wrap(documents, "account_id", layout.contract_payload(), event_id, event_time)
+    heads = envelope.encode(events, F.col("eventHeader.eventIdentifier").alias("event_id"))
+    heads = materialize(heads.withColumnRenamed("key", "account_id"))
+    elements = address_lookup(extract.addresses).enrich(extract.relations, has_hot_key=True)
+    return document_fragments(
+        heads, elements, relation_nesting(), 2, fragment_bytes, envelope.zone
+    ).selectExpr("account_id AS key", "event_id", "byte_offset", "total_bytes", "value")
+
+
+def with_repeatable_ids(accounts: DataFrame) -> DataFrame:
+    """Add an ``event_id`` that is the same on every run.
+
+    It is a UUID made of a digest of the account row and of its number among that row's copies.
+    """
+    accounts = accounts.withColumn("account_start_date", cut_to_millis("account_start_date"))
     rows = accounts.groupBy(accounts.columns).count()
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     digest = F.md5(F.concat(to_json_text(F.struct(*accounts.columns)), "copy"))
     event_id = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})", "$1-$2-3$3-8$4-")
-    accounts = rows.withColumn("event_id", event_id)
+    return rows.withColumn("event_id", event_id)
+
+
+def repeatable_events(extract: Extract, event_time: Column) -> DataFrame:
+    """Like :func:`contract_events`, with the ids of :func:`with_repeatable_ids`."""
+    accounts = with_repeatable_ids(extract.accounts)
     documents = contract_documents(extract._replace(accounts=accounts), keep=["event_id"])
     payload = layout.contract_payload()
     return CONTRACT.wrap(documents, "account_id", payload, F.col("event_id"), event_time)

@@ -128,6 +128,17 @@ def keyed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return CONTRACT.encode(_repeatable_events(spark, data_dir))
 
 
+def keyed_json_fragments(spark: SparkSession, data_dir: str, size: int = 4096) -> DataFrame:
+    """The same messages in fragments of about ``size`` bytes, built without any list."""
+    extract = read_extract(spark, data_dir)
+    return contracts.event_fragments(
+        extract._replace(accounts=contracts.with_repeatable_ids(extract.accounts)),
+        fragment_bytes=size,
+        event_id=F.col("event_id"),
+        event_time=F.lit(_PREVIEW_TIME).cast("timestamp"),
+    )
+
+
 def kafka_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the records that the Kafka connector would be given. No broker is contacted."""
     topic = KafkaTopic("contracts", {"bootstrap.servers": "broker.invalid:9092"})

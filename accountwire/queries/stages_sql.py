@@ -71,5 +71,23 @@ SELECT account_id AS key,
         AS value
 FROM {_WITH_IDS}"""
 
+MESSAGE_FRAGMENTS_SQL = f"""
+WITH placed AS (
+    SELECT account_id, position, if(position = 1, '[', ',') || element AS piece,
+        sum(strlen(piece)) OVER (PARTITION BY account_id ORDER BY position)
+            - strlen(piece) AS start,
+        position = count(*) OVER (PARTITION BY account_id) AS is_last
+    FROM {elements("parties", "party_address")}),
+parts AS (
+    SELECT account_id, min(start) AS first,
+        string_agg(piece, '' ORDER BY position) || if(bool_or(is_last), ']}}}}', '') AS text
+    FROM placed GROUP BY account_id, start // 4096)
+SELECT key, value::JSON ->> '$.eventHeader.eventIdentifier' AS event_id,
+    if(first > 0, strlen(head) + first, 0)::BIGINT AS byte_offset, strlen(value) AS total_bytes,
+    CASE WHEN first IS NULL THEN value WHEN first = 0 THEN head || text ELSE text END AS value
+FROM (SELECT *, split_part(value, ',"partyRelations":[', 1) || ',"partyRelations":' AS head
+    FROM ({MESSAGES_SQL}))
+LEFT JOIN parts ON key = account_id"""
+
 KAFKA_RECORDS_SQL = f"""
 SELECT 'contracts' AS topic, account_id AS key, event_keys, payload FROM {contracts()}"""

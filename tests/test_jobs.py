@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from datetime import date
 
 import pytest
@@ -16,6 +14,7 @@ from accountwire.jobs.deliveries import QUARANTINE, AccountTable, LandingArea, p
 from accountwire.jobs.outbox import Outbox
 from accountwire.jobs.refresh import RefreshedFeed
 from accountwire.operators.envelope import open_messages
+from accountwire.operators.fragments import join_fragments
 from accountwire.plans.contracts import contract_messages
 from accountwire.queries.files_sql import MERGED_ACCOUNTS_SQL
 from accountwire.queries.publishing_sql import (
@@ -106,26 +105,22 @@ def test_backfill_does_only_what_is_missing_or_asked_for(spark, awkward_dir, tmp
     )
 
 
-@pytest.mark.parametrize("largest", [10**9, 20_000])
-def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_path, largest):
+@pytest.mark.parametrize("size", [10**9, 2000])
+def test_every_event_takes_one_route_and_none_is_cut(spark, awkward_dir, tmp_path, size):
     topic, oversize = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "oversize")
     routes = publish.publish_within_limit(
-        read_extract(spark, awkward_dir), topic, oversize, 8192, largest_event=largest
+        read_extract(spark, awkward_dir), topic, oversize, 8192, fragment_bytes=size
     )
     assert_matches_sql(routes.withColumnRenamed("key", "msg_key"), awkward_dir, SIZE_ROUTES_SQL)
 
-    def elements(rows):
-        parsed = ((key, json.loads(payload).get("partyRelations", [None])) for key, payload in rows)
-        return Counter((key, json.dumps(element)) for key, found in parsed for element in found)
-
+    fragments = spark.read.parquet(oversize)
     sent, set_aside = (
-        list(bag(open_messages(part.select("key", "value")), "key", "payload").elements())
-        for part in (topic.read(spark), spark.read.parquet(oversize))
+        bag(open_messages(part.select("key", "value")), "key", "payload")
+        for part in (topic.read(spark), join_fragments(fragments, ["key", "event_id"]))
     )
     assert set_aside and max(len(payload.encode()) for _, payload in sent) <= 8192
-    assert elements(sent + set_aside) == elements(
-        bag(run_sql(awkward_dir, CONTRACT_PAYLOADS_SQL)).elements()
-    )
+    assert sent + set_aside == bag(run_sql(awkward_dir, CONTRACT_PAYLOADS_SQL))
+    assert (fragments.count() == set_aside.total()) == (size == 10**9)
 
 
 def test_an_event_too_large_to_build_is_named_before_anything_is_sent(

@@ -60,6 +60,7 @@ WHOLE_RESULTS = {
     stages.entity_assemble: stages_sql.ASSEMBLED_CONTRACTS_SQL,
     stages.event_envelope: stages_sql.EVENT_PARTS_SQL,
     stages.keyed_json: stages_sql.MESSAGES_SQL,
+    stages.keyed_json_fragments: stages_sql.MESSAGE_FRAGMENTS_SQL,
     files.csv_strict_check: files_sql.FILE_VERDICTS_SQL,
     files.csv_load_with_quarantine: files_sql.RECORD_STATUSES_SQL,
     files.upsert_landed_accounts: files_sql.MERGED_ACCOUNTS_SQL,
