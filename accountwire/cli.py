@@ -40,10 +40,10 @@ def _publish(args: argparse.Namespace) -> None:
         raise SettingsError(f"Set {MASK_SECRET_VARIABLE} to publish a masked feed.")
     options = publish.FeedOptions(args.deduplicate, args.active_only, secret, args.page_size)
     spark, environment = _start(args)
-    run_id = publish.run_feed(
+    report = publish.run_feed(
         spark, environment, args.load_date, options, args.only_load_date, args.outbox
     )
-    print(run_id)
+    print(report.run_id)
 
 
 def _changes(args: argparse.Namespace) -> None:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import itertools
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from accountwire.schemas import ACCOUNTS, DATE, FEEDS, LANDING_LINES, LONG, TEXT
 from accountwire.settings import Environment
 from accountwire.sinks.tables import KeyedTable, replace_partitions
 from accountwire.sinks.topics import Topic
-from accountwire.sources.csv_files import MalformedRecords, feed_folder
+from accountwire.sources.csv_files import MalformedRecords, RecordCount, feed_folder
 from accountwire.sources.records import DIALECT, STRICT, header_line
 from accountwire.storage import materialize, scratch_folder, scratch_scope, touch
 
@@ -40,11 +41,16 @@ _WHOLE_LINES = {**DIALECT, "sep": "\n", "quote": "", "escapeQuotes": "false"}
 
 @dataclass(frozen=True)
 class DeliveryRun:
-    """How one delivery's run ended: with a run id, or with the reason it published nothing."""
+    """How one delivery's run ended: with a run id, or with the reason it published nothing.
+
+    A run of the main job also tells how many ``events`` it sent, and what the ``feeds`` held.
+    """
 
     delivery_date: date
     run_id: str | None = None
     failure: str | None = None
+    events: int | None = None
+    feeds: Mapping[str, RecordCount] = field(default_factory=dict)
 
 
 def lay_out_deliveries(lines: DataFrame, root: str) -> dict[date, str]:
@@ -82,10 +88,11 @@ def publish_deliveries(
         day, csv_root = delivery
         environment = Environment("delivery", topic, csv_root=csv_root, csv_forms=forms)
         try:
-            return DeliveryRun(day, run_id=run_feed(spark, environment, day))
+            report = run_feed(spark, environment, day)
         except MalformedRecords as error:
             log.warning("The delivery of %s was not published. %s", day, error)
-            return DeliveryRun(day, failure=str(error))
+            return DeliveryRun(day, failure=str(error), events=0, feeds=error.feeds)
+        return DeliveryRun(day, report.run_id, events=report.events, feeds=report.feeds)
 
     with scratch_scope(spark):
         roots = lay_out_deliveries(lines, scratch_folder(spark, "deliveries"))

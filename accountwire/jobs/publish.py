@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -17,13 +18,19 @@ from accountwire.layout import CONTRACT
 from accountwire.operators.envelope import Envelope, in_page_order
 from accountwire.operators.fragments import FRAGMENT_BYTES
 from accountwire.operators.joins import skew_join
+from accountwire.operators.observing import Observed
 from accountwire.plans import changes, contracts, regression
 from accountwire.plans.contracts import Placement
 from accountwire.schemas import Extract
 from accountwire.settings import Environment
 from accountwire.sinks.tables import set_aside
-from accountwire.sinks.topics import Topic
-from accountwire.sources.csv_files import load_csv_extract
+from accountwire.sinks.topics import FolderTopic, Topic
+from accountwire.sources.csv_files import (
+    ObservedRecords,
+    RecordCount,
+    load_csv_extract,
+    scan_csv_extract,
+)
 from accountwire.sources.tables import bucket_counts, read_catalog_extract
 from accountwire.storage import materialize, scratch_scope
 
@@ -109,6 +116,62 @@ def read_input(spark: SparkSession, environment: Environment) -> Extract:
     return load_csv_extract(spark, environment.csv_root, environment.csv_forms)
 
 
+@dataclass(frozen=True)
+class RunReport:
+    """A run's id and, if it took a single pass, what that pass counted on its way.
+
+    ``feeds`` is for CSV input. A stage that ran again, after the loss of an executor, counts again.
+    """
+
+    run_id: str
+    events: int | None = None
+    value_bytes: int | None = None
+    feeds: Mapping[str, RecordCount] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """One run of the daily job, over the rows of ``only_date`` or over all."""
+
+    spark: SparkSession
+    environment: Environment
+    options: FeedOptions
+    only_date: date | None
+
+    def _dated(self, extract: Extract) -> Extract:
+        return extract if self.only_date is None else extract.on_date(self.only_date)
+
+    def checked_input(self) -> Extract:
+        return self._dated(read_input(self.spark, self.environment))
+
+    def messages(self) -> DataFrame:
+        """Messages that can be sent as they are built, as nothing is left to refuse."""
+        database, envelope = self.environment.database, self.environment.envelope
+        extract, placement = self.checked_input(), Placement()
+        if not self.environment.topic.atomic:
+            self.options.refuse_huge_events(extract, envelope)
+        if database and self.options.can_use_buckets:
+            if counts := bucket_counts(self.spark, database):
+                extract = self._dated(read_catalog_extract(self.spark, database, in_buckets=True))
+                placement = Placement.of(extract, counts)
+        return self.options.messages(extract, envelope, placement)
+
+    def send_in_one_pass(self, topic: FolderTopic, batch: str, run_id: str) -> RunReport:
+        """Records are checked and counted as they become events, which are held back until then."""
+        environment, records = self.environment, None
+        if environment.database:
+            messages = self.messages()
+        else:
+            scans = scan_csv_extract(self.spark, environment.csv_root, environment.csv_forms)
+            records = ObservedRecords(scans)
+            messages = self.options.messages(self._dated(records.extract), environment.envelope)
+        size = F.coalesce(F.sum(F.octet_length("value")), F.lit(0))
+        sent = Observed(messages, F.count("*").alias("events"), size.alias("value_bytes"))
+        with topic.staged(sent.rows, batch):
+            feeds = {} if records is None else records.refuse_malformed()
+        return RunReport(run_id, **sent.totals(), feeds=feeds)
+
+
 def run_feed(
     spark: SparkSession,
     environment: Environment,
@@ -116,51 +179,41 @@ def run_feed(
     options: FeedOptions = FeedOptions(),
     only_load_date: bool = False,
     outbox_dir: str | None = None,
-) -> str:
-    """Publish one keyed JSON event per account row to the environment's topic; return the run id.
+) -> RunReport:
+    """Publish one keyed JSON event per account row to the environment's topic.
 
     The input is taken whole, late rows included. With ``only_load_date``, for tables that hold
     several extracts, only the rows of ``load_date`` count. With ``outbox_dir``, the load date is
     published once: running again finishes a run that stopped, and does nothing after that.
+
+    A malformed CSV record fails the run before anything is published. A folder topic can hold its
+    batch back, so an unpaged run to it reads each file once; other runs check the files first.
     """
     load_date = parse_load_date(load_date)
     run_id = new_run_id()
     log.info("Starting %s in environment %s for load date %s", run_id, environment.name, load_date)
 
-    topic, envelope, database = environment.topic, environment.envelope, environment.database
-
-    def dated(extract: Extract) -> Extract:
-        return extract.on_date(load_date) if only_load_date else extract
-
-    def read() -> Extract:
-        return dated(read_input(spark, environment))
-
-    def messages() -> DataFrame:
-        extract, placement = read(), Placement()
-        if not topic.atomic:
-            options.refuse_huge_events(extract, envelope)
-        if database and options.can_use_buckets and (counts := bucket_counts(spark, database)):
-            extract = dated(read_catalog_extract(spark, database, in_buckets=True))
-            placement = Placement.of(extract, counts)
-        return options.messages(extract, envelope, placement)
-
+    run = _Run(spark, environment, options, load_date if only_load_date else None)
+    topic, batch, report = environment.topic, f"{load_date}-{run_id}", RunReport(run_id)
+    is_paged = options.page_size is not None
     with scratch_scope(spark):
         try:
-            if outbox_dir is None:
-                is_ordered = options.page_size is not None and not topic.atomic
-                batch = in_page_order(materialize(messages())) if is_ordered else messages()
-                topic.send(batch, f"{load_date}-{run_id}")
+            if outbox_dir is not None:
+                outbox = Outbox(spark, outbox_dir, f"{load_date}-{environment.name}")
+                outbox.publish(run.messages, topic)
+            elif isinstance(topic, FolderTopic) and not is_paged:
+                report = run.send_in_one_pass(topic, batch, run_id)
+            elif is_paged and not topic.atomic:
+                topic.send(in_page_order(materialize(run.messages())), batch)
             else:
-                Outbox(
-                    spark, outbox_dir, f"{load_date}-{environment.name}"
-                ).publish(messages, topic)
+                topic.send(run.messages(), batch)
         except (Py4JJavaError, PySparkException):
             # An atomic topic shows nothing of a failed run, so sizes can wait until one has failed.
             if topic.atomic:
-                options.refuse_huge_events(read(), envelope)
+                options.refuse_huge_events(run.checked_input(), environment.envelope)
             raise
-    log.info("Finished %s", run_id)
-    return run_id
+    log.info("Finished: %s", report)
+    return report
 
 
 def batch_load_date() -> Column:

@@ -104,6 +104,19 @@ def publish_contracts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on each delivery, and show what its one pass over the files counted."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    return spark.createDataFrame(
+        [
+            (run.delivery_date, feed, *count, run.events)
+            for run in deliveries.publish_deliveries(lines, scratch_topic(spark))
+            for feed, count in run.feeds.items()
+        ],
+        "delivery_date date, feed string, record_count long, malformed_count long, run_events long",
+    )
+
+
 def publish_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the daily job halfway, start it again, and once more after it has finished."""
     topic, path, run_id = scratch_topic(spark), scratch_folder(spark, "outbox"), new_run_id()

@@ -43,6 +43,20 @@ WHERE delivery_date NOT IN (
     {each_feed(lambda feed: f"SELECT delivery_date FROM {landed_records(feed)} WHERE malformed")}
 )"""
 
+_VERDICTS = each_feed(
+    lambda feed: f"SELECT delivery_date, feed, malformed FROM {landed_records(feed)}"
+)
+
+RUN_COUNTS_SQL = f"""
+WITH counted AS (
+    SELECT delivery_date, feed, count(malformed) AS record_count,
+        count(*) FILTER (malformed) AS malformed_count
+    FROM (SELECT DISTINCT delivery_date, unnest({list(HEADERS)}) AS feed FROM landing_lines)
+    LEFT JOIN ({_VERDICTS}) USING (delivery_date, feed) GROUP BY ALL)
+SELECT *, if(max(malformed_count) OVER run > 0, 0,
+    max(if(feed = 'accounts', record_count, 0)) OVER run) AS run_events
+FROM counted WINDOW run AS (PARTITION BY delivery_date)"""
+
 DEDUPLICATED_PAYLOADS_SQL = f"""
 SELECT account_id AS msg_key, payload
 FROM {contracts(kept_accounts(), kept_relations(), kept_addresses())} WHERE active_ind = 1"""

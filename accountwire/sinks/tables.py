@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ from accountwire.storage import (
     replacing,
     require_replaceable,
     retire,
+    touch,
 )
 
 DELETED = "_deleted"
 BUCKETS = 16
 
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PART = "_part"
 _VERSION = "_version"
 
@@ -44,7 +47,7 @@ def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
 
 def write_complete(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet folder at ``path``, and mark it complete at the end."""
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = df.write.option(_MARKS_SUCCESS, "true")
     with replacing(df.sparkSession, path) as folder:
         writer.mode("append").partitionBy(*partition_by).parquet(folder)
 
@@ -142,6 +145,15 @@ class BatchTable:
         if not self.has(batch):
             self.replace(rows, batch)
 
+    @contextmanager
+    def staged(self, rows: DataFrame, batch: object) -> Iterator[None]:
+        """Write a new, undivided batch now, which joins the table if the block ends well."""
+        with draft_beside(self.spark, self.path) as draft:
+            rows.select(self.schema.names).write.option(_MARKS_SUCCESS, "false").parquet(draft)
+            yield
+            move(self.spark, draft, self.folder(batch))
+        touch(self.spark, f"{self.folder(batch)}/_SUCCESS")
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts into which the rows would fall."""
         return [row[0] for row in rows.select(self.part).distinct().collect()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
@@ -67,6 +67,10 @@ class FolderTopic:
         """Publish the messages, unless a batch of that name is there already."""
         self._table(messages.sparkSession).append(messages, batch)
 
+    def staged(self, messages: DataFrame, batch: str) -> AbstractContextManager[None]:
+        """Compute the messages now, and publish them as a new batch if the block ends well."""
+        return self._table(messages.sparkSession).staged(messages, batch)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages of all complete batches, each with the name of its ``batch``."""
         return self._table(spark).read()

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accountwire.functions.times import TimeForms
 from accountwire.operators.joins import union_all
+from accountwire.operators.observing import Observed
 from accountwire.schemas import FEEDS, Extract
 from accountwire.sources.records import MULTI_LINE, SPLIT_OPTIONS, STRICT, apply_types, text_ddl
 
 
+class RecordCount(NamedTuple):
+    """How many records a feed has, and how many of them are malformed."""
+
+    records: int = 0
+    malformed: int = 0
+
+
 class MalformedRecords(ValueError):
     """A strict read met records that do not fit the declared schema."""
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        self.counts = counts
-        found = ", ".join(f"{count} in {feed}" for feed, count in counts.items())
+    def __init__(self, feeds: Mapping[str, RecordCount]) -> None:
+        self.feeds = feeds
+        self.counts = {feed: count.malformed for feed, count in feeds.items() if count.malformed}
+        found = ", ".join(f"{count} in {feed}" for feed, count in self.counts.items())
         super().__init__(f"Malformed records: {found}.")
 
 
@@ -69,14 +81,36 @@ def read_csv_extract(spark: SparkSession, root: str, forms: TimeForms = STRICT)
     )
 
 
-def refuse_malformed(records: dict[str, DataFrame]) -> None:
-    """Count the malformed records of all feeds in one job, and raise if there are any."""
-    malformed = union_all(
-        rows.where("problem IS NOT NULL").select(F.lit(feed).alias("feed"))
-        for feed, rows in records.items()
+def _accepted(feeds: dict[str, RecordCount]) -> dict[str, RecordCount]:
+    if any(count.malformed for count in feeds.values()):
+        raise MalformedRecords(feeds)
+    return feeds
+
+
+def refuse_malformed(records: Mapping[str, DataFrame]) -> dict[str, RecordCount]:
+    """Count the records of all feeds in one job, and raise if any is malformed."""
+    problems = union_all(
+        rows.select(F.lit(feed).alias("feed"), "problem") for feed, rows in records.items()
     )
-    if counts := dict(malformed.groupBy("feed").count().collect()):
-        raise MalformedRecords({feed: counts[feed] for feed in records if feed in counts})
+    counts = problems.groupBy("feed").agg(F.count("*"), F.count("problem")).collect()
+    found = {feed: RecordCount(*numbers) for feed, *numbers in counts}
+    return _accepted({feed: found.get(feed, RecordCount()) for feed in records})
+
+
+class ObservedRecords:
+    """Records that are counted by the job that uses them, which spares a pass of their own.
+
+    That job must hold back what it makes of ``extract`` until :meth:`refuse_malformed` returns.
+    """
+
+    def __init__(self, records: Mapping[str, DataFrame]) -> None:
+        counts = F.count("*").alias("records"), F.count("problem").alias("malformed")
+        self._feeds = {feed: Observed(records[feed], *counts) for feed in FEEDS}
+        self.extract = Extract(*(self._feeds[f].rows.select(FEEDS[f].names) for f in FEEDS))
+
+    def refuse_malformed(self) -> dict[str, RecordCount]:
+        """Once the job has run, the counts of all feeds; raises if any record was malformed."""
+        return _accepted({feed: RecordCount(**one.totals()) for feed, one in self._feeds.items()})
 
 
 def scan_csv_extract(

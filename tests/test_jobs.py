@@ -43,7 +43,7 @@ def test_a_run_uses_its_environment_and_leaves_the_source_files(spark, awkward_d
     topic = FolderTopic(str(tmp_path))
     with mounted_database(spark, awkward_dir) as database:
         environment = Environment("test", topic, database, zone="Asia/Kolkata", event_type="Other")
-        run_id = publish.run_feed(spark, environment, "2025-06-30")
+        run_id = publish.run_feed(spark, environment, "2025-06-30").run_id
     assert not spark.catalog.databaseExists(database)
     published = records(open_messages(topic.read(spark)))
     assert len(published) == read_table(spark, awkward_dir, "accounts").count()

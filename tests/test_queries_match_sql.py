@@ -36,6 +36,7 @@ WHOLE_RESULTS = {
     publishing.publish_deduplicated_contracts: publishing_sql.DEDUPLICATED_PAYLOADS_SQL,
     publishing.publish_masked_contracts: publishing_sql.MASKED_PAYLOADS_SQL,
     publishing.publish_contracts_from_buckets: publishing_sql.ONE_DATE_PAYLOADS_SQL,
+    publishing.publish_run_counts: publishing_sql.RUN_COUNTS_SQL,
     publishing.publish_paged_contracts: publishing_sql.PAGED_PAYLOADS_SQL,
     publishing.publish_pages_in_order: publishing_sql.PAGE_ARRIVALS_SQL,
     publishing.publish_with_size_limit: publishing_sql.SIZE_ROUTES_SQL,
