@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -21,7 +22,7 @@ class Observed:
         Spark drops a scan that cannot affect a result, such as that of the relations once it has
         found no accounts. Nothing was observed then, so the totals are computed now.
         """
-        try:
-            return self._observation.get
-        except Py4JJavaError:
-            return self._on_their_own.first().asDict()
+        with suppress(Py4JJavaError):
+            if observed := self._observation.get:
+                return observed
+        return self._on_their_own.first().asDict()

@@ -115,8 +115,8 @@ def published_relations(relations: DataFrame) -> DataFrame:
     return relations.drop("load_date").withColumn("relation_start_date", start)
 
 
-def changed_contracts(old: Extract, new: Extract) -> DataFrame:
-    """The accounts whose payload is new, different or gone: id, ``change_kind``, new attributes.
+def changed_pairs(old: Extract, new: Extract) -> DataFrame:
+    """The accounts whose payload is new, different or gone: id, ``change_kind``, old and new.
 
     A payload differs exactly if the account's cells, its set of relations or the set of addresses
     of one of its parties does. Those are compared flat, so unchanged accounts are never nested.
@@ -129,11 +129,16 @@ def changed_contracts(old: Extract, new: Extract) -> DataFrame:
     touched = touched.select("account_id").distinct().withColumn("_touched", F.lit(True))
     pairs = published_account_pairs(old.accounts, new.accounts).join(touched, "account_id", "left")
     kind = F.coalesce(_operation(), F.when(F.col("_touched"), UPDATE))
-    return pairs.select("account_id", kind.alias("change_kind"), "new.*").where(
+    return pairs.select("account_id", kind.alias("change_kind"), "old", "new").where(
         F.isnotnull("change_kind")
     )
 
 
+def changed_contracts(old: Extract, new: Extract) -> DataFrame:
+    """The id and ``change_kind`` of :func:`changed_pairs`, with the new attributes as columns."""
+    return changed_pairs(old, new).select("account_id", "change_kind", "new.*")
+
+
 def as_far_as_changed(changes: DataFrame, new: Extract) -> Extract:
     """Materialized :func:`changed_contracts` as accounts, with the rows that their events need."""
     remaining = changes.where(F.col("change_kind") != DELETE)

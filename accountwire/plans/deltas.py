@@ -1,10 +1,9 @@
 """Change events that carry only what is altered, with old values, at every level of a contract.
 
-Deltas lead from one deduplicated extract to the next: a relation is identified by its party and
-has that party's latest address. A cell appears only where a value changed, as ``INSERT`` (it was
-null), ``DELETE`` (it became null) or ``UPDATE``. The contract, each relation and each address also
-say whether they were inserted, updated or deleted as a whole. Identifiers are bare, as they never
-change. Applying the events to the old contracts gives the new ones::
+Deltas lead from one extract's contracts to the next one's, each with its distinct list elements. A
+cell appears only where a value changed, as ``INSERT`` (it was null), ``DELETE`` (it became null) or
+``UPDATE``. The contract, each element and each address also say whether they were inserted, updated
+or deleted as a whole. Applying the events to the old contracts gives the new ones::
 
     {"contractIdentifier": "1", "operation": "UPDATE",
      "contractTitle": [{"contractTitleLineType": "lgl_ttl_ln_2",
@@ -12,6 +11,10 @@ change. Applying the events to the old contracts gives the new ones::
      "partyRelations": [{"partyIdentifier": "7", "operation": "UPDATE",
                          "partyAddress": {"operation": "UPDATE", "addressCity":
                              {"operation": "UPDATE", "newValue": "Here", "oldValue": "There"}}}]}
+
+Identifiers are bare, as they never change. An element is identified by its party, which may be
+null. Where a party has several elements in a contract, through several relations or addresses, all
+but the first in the list's order also have an ``occurrence`` from 1.
 """
 
 from __future__ import annotations
@@ -22,63 +25,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire import layout
-from accountwire.functions.cells import UPDATE, delta_cell, operation, tagged_lines
+from accountwire.functions.cells import delta_cell, operation, tagged_lines
 from accountwire.functions.columns import record
-from accountwire.functions.times import cut_to_millis
+from accountwire.operators.bloom import KeySet
 from accountwire.operators.envelope import Envelope
-from accountwire.operators.joins import skew_join
-from accountwire.operators.latest import side_by_side
+from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.nesting import Nesting, Paging
-from accountwire.plans.changes import RELATION_ATTRIBUTES, published_account_pairs
-from accountwire.plans.contracts import RELATION_KEY
-from accountwire.schemas import ADDRESS_ATTRIBUTES, Extract
+from accountwire.operators.numbering import number_rows
+from accountwire.plans.changes import RELATION_ATTRIBUTES, changed_pairs, published_relations
+from accountwire.plans.contracts import RELATION_KEY, address_lookup
+from accountwire.schemas import Extract
 from accountwire.storage import materialize
 
 CONTRACT_CHANGE = Envelope(event_type="ContractChange", key_field=layout.CONTRACT_ID)
+PAGE_SIZE = 1000
+
+# Wire names. The numbers are those of the new state, and of the change among its contract's.
+PARTY_ID = "partyIdentifier"
+OCCURRENCE = "occurrence"
+NUMBERS = {"stateNumber": "state_no", "changeNumber": "change_no"}
+RELATION_CELLS = {wire: name for wire, name in layout.RELATION_FIELDS.items() if wire != PARTY_ID}
 
 _SIDES = ("old", "new")
 
 
-def _delta_cells(fields: Mapping[str, str], within: str = "") -> dict[str, Column]:
+def _delta_cells(fields: Mapping[str, str]) -> dict[str, Column]:
     return {
-        field: delta_cell(F.col(f"old.{within}{source}"), F.col(f"new.{within}{source}"))
+        field: delta_cell(F.col(f"old.{source}"), F.col(f"new.{source}"))
         for field, source in fields.items()
     }
 
 
-def _changed_relations(old: Extract, new: Extract, accounts: DataFrame) -> DataFrame:
-    """Per account and party, the ``old`` and ``new`` relation with its address, if they differ."""
-    relations = side_by_side(old.relations, new.relations, RELATION_KEY, RELATION_ATTRIBUTES)
-    addresses = side_by_side(
-        old.addresses, new.addresses, ["party_id"], ADDRESS_ATTRIBUTES, by=["address_start_date"]
-    ).toDF("party_id", "old_address", "new_address")
-    presence = accounts.selectExpr(
-        "account_id", "old IS NOT NULL AS old_account", "new IS NOT NULL AS new_account"
-    )
+def _changed_elements(changed: DataFrame, old: Extract, new: Extract) -> DataFrame:
+    """The ``old`` and ``new`` element of each account, party and ``position`` where they differ."""
 
-    def as_published(side: str) -> Column:
-        relation = {
-            "relation_type": f"{side}.relation_type",
-            "relation_start_date": cut_to_millis(f"{side}.relation_start_date"),
-            "address": f"{side}_address",
-        }
-        return F.when(F.col(f"{side}_account") & F.isnotnull(side), record(relation)).alias(side)
+    def both(*sides: DataFrame) -> DataFrame:
+        return union_all(rows.withColumn("side", F.lit(name)) for name, rows in zip(_SIDES, sides))
 
-    known = skew_join(relations, presence, ["account_id"])
-    joined = skew_join(known, addresses, ["party_id"], "left")
-    return joined.select(*RELATION_KEY, *map(as_published, _SIDES)).where("NOT (old <=> new)")
+    present = both(*(changed.where(F.isnotnull(side)).select("account_id") for side in _SIDES))
+    relations = published_relations(both(old.relations, new.relations))
+    relations = KeySet.of(changed, ["account_id"]).thin(relations)
+    relations = materialize(skew_join(relations, present, ["account_id", "side"]).distinct())
+    addresses = both(*(address_lookup(state.addresses).rows for state in (old, new)))
+    addresses = KeySet.of(relations, ["party_id"]).thin(addresses).distinct()
+    elements = skew_join(relations, addresses, ["party_id", "side"], "left").select(
+        F.struct(*RELATION_KEY).alias("pair"),
+        F.struct(*RELATION_ATTRIBUTES, "address").alias("element"),
+        "side",
+    )
+    places = number_rows(elements, ["pair", "side"], ["element"]).groupBy("pair", "position")
+    sides = (F.max(F.when(F.col("side") == name, F.col("element"))).alias(name) for name in _SIDES)
+    return places.agg(*sides).select("pair.*", "position", *_SIDES).where("NOT (old <=> new)")
 
 
-def _relation_delta() -> Column:
-    fields = {field: name for field, name in layout.RELATION_FIELDS.items() if name != "party_id"}
+def _element_delta() -> Column:
     moved = operation(F.col("old.address"), F.col("new.address"))
-    address = record({"operation": moved, **_delta_cells(layout.ADDRESS_FIELDS, "address.")})
+    lines = _delta_cells({field: f"address.{field}" for field in layout.ADDRESS_FIELDS})
     return record(
         {
-            "partyIdentifier": "party_id",
+            PARTY_ID: "party_id",
+            OCCURRENCE: F.nullifzero("position"),
             "operation": operation(F.col("old"), F.col("new")),
-            **_delta_cells(fields),
-            layout.ADDRESS_CELL: F.when(moved.isNotNull(), address),
+            **_delta_cells(RELATION_CELLS),
+            layout.ADDRESS_CELL: F.when(moved.isNotNull(), record({"operation": moved, **lines})),
         }
     )
 
@@ -94,21 +103,23 @@ def _account_delta(source: str | Mapping[str, str]) -> Column:
     return F.when(F.coalesce(*cells.values()).isNotNull(), group)
 
 
-def delta_messages(old: Extract, new: Extract, page_size: int = 1000) -> DataFrame:
-    """One message per changed contract, or per page of ``page_size`` changed relations."""
-    accounts = materialize(published_account_pairs(old.accounts, new.accounts))
-    relations = materialize(_changed_relations(old, new, accounts))
-    nesting = Paging(Nesting("account_id", layout.RELATION_LIST, _relation_delta()), page_size)
-    own_change = operation(F.col("old"), F.col("new"))
-    changed = nesting.attach(accounts, relations).where(
-        own_change.isNotNull() | F.isnotnull(layout.RELATION_LIST)
-    )
+def messages_for(changed: DataFrame, old: Extract, new: Extract, page_size: int) -> DataFrame:
+    """The messages of materialized ``changed_pairs``, with those ``NUMBERS`` that they have."""
+    elements = materialize(_changed_elements(changed, old, new))
+    nesting = Paging(Nesting("account_id", layout.RELATION_LIST, _element_delta()), page_size)
     payload = record(
         {
             layout.CONTRACT_ID: "account_id",
-            "operation": F.coalesce(own_change, F.lit(UPDATE)),
+            **{field: name for field, name in NUMBERS.items() if name in changed.columns},
+            "operation": "change_kind",
             **{field: _account_delta(source) for field, source in layout.ACCOUNT_FIELDS.items()},
             layout.RELATION_LIST: layout.RELATION_LIST,
         }
     )
-    return CONTRACT_CHANGE.encode(CONTRACT_CHANGE.wrap(changed, "account_id", payload))
+    nested = nesting.attach(changed, elements)
+    return CONTRACT_CHANGE.encode(CONTRACT_CHANGE.wrap(nested, "account_id", payload))
+
+
+def delta_messages(old: Extract, new: Extract, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One message per changed contract, or per page of ``page_size`` changed elements."""
+    return messages_for(materialize(changed_pairs(old, new)), old, new, page_size)
