@@ -77,6 +77,12 @@ def _generate(args: argparse.Namespace) -> None:
     write_csv_extract(generator.extract(), args.folder, args.single_file)
 
 
+def _lookalike(args: argparse.Namespace) -> None:
+    source = publish.read_input(*_start(args))
+    source = source.on_date(args.load_date) if args.only_load_date else source
+    datasets.write_lookalike(source, args.folder, args.factor, args.load_date, args.seed)
+
+
 def _query(args: argparse.Namespace) -> None:
     result = find_queries()[args.name](build_session(f"accountwire-{args.name}"), args.data_dir)
     if args.output:
@@ -139,6 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=0)
     generate.add_argument("--single-file", action="store_true", help="one file per feed")
 
+    alike = job("lookalike", _lookalike, "Write invented CSV folders with the skew of the input.")
+    alike.add_argument("factor", type=float, help="how many times the input's accounts to make")
+    alike.add_argument("load_date", type=_load_date)
+    alike.add_argument("folder", help="where the three folders are made or replaced")
+    alike.add_argument("--seed", type=int, default=0)
+    alike.add_argument("--only-load-date", action="store_true", help="measure only that extract")
+
     query = command("query", _query, "Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=find_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")

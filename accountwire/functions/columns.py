@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -32,6 +33,22 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def constants(numbers: Sequence[int]) -> Column:
+    """An array of longs that takes one call to build however long it is, and is parsed once."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<long>")
+
+
+def step_of(value: Column, starts: Sequence[int]) -> Column:
+    """The index of the last of the ascending ``starts`` at or below a value, by binary search."""
+    strides = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
+
+    def advance(index: Column, stride: Column) -> Column:
+        further = index + stride
+        return F.when(F.get(constants(starts), further) <= value, further).otherwise(index)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def hidden_literal(spark: SparkSession, text: str) -> Column:
     """A constant that, unlike a literal, shows in no plan and so in no event log."""
     return spark.createDataFrame(pa.table({"hidden": [text]})).scalar()

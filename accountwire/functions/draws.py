@@ -7,12 +7,31 @@ value however the rows are partitioned and however often a task is retried.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from accountwire.functions.columns import constants
+
+
+def alias_table(weights: Mapping[int, int]) -> list[tuple[int, int, int]]:
+    """Cut weights into equal columns: a value, up to a threshold of the total, else an alias."""
+    total = sum(weights.values())
+    left = {value: weight * len(weights) for value, weight in sorted(weights.items())}
+    light = [value for value in left if left[value] < total]
+    heavy = [value for value in left if left[value] >= total]
+    columns = []
+    while light:
+        value, alias = light.pop(), heavy[-1]
+        columns.append((value, left[value], alias))
+        left[alias] -= total - left[value]
+        if left[alias] < total:
+            light.append(heavy.pop())
+    return columns + [(value, total, value) for value in heavy]
+
 
 @dataclass(frozen=True)
 class Draws:
@@ -21,7 +40,7 @@ class Draws:
     row_id: Column
     seed: str
 
-    def below(self, name: str, bound: int) -> Column:
+    def below(self, name: str, bound: Column | int) -> Column:
         """A whole number, uniform from 0 up to but not including ``bound``."""
         return F.pmod(F.xxhash64(F.lit(f"{self.seed}/{name}"), self.row_id), bound)
 
@@ -33,6 +52,20 @@ class Draws:
         """One of the options, each equally likely. They must not contain ``|``."""
         return F.split(F.lit("|".join(options)), r"\|")[self.below(name, len(options))]
 
+    def weighted(self, name: str, tables: Sequence[Mapping[int, int]], table: Column) -> Column:
+        """A value in proportion to its weight in the ``table`` of that number, or 0 if it is empty.
+
+        By the alias method, this takes two draws and no search, however many values there are.
+        """
+        tables = [weights or {0: 1} for weights in tables]
+        columns = [column for weights in tables for column in alias_table(weights)]
+        values, thresholds, aliases = map(constants, zip(*columns))
+        sizes, totals = list(map(len, tables)), [sum(weights.values()) for weights in tables]
+        first = constants(list(accumulate(sizes, initial=0)))[table]
+        column = first + self.below(f"{name} column", constants(sizes)[table])
+        is_own = self.below(name, constants(totals)[table]) < thresholds[column]
+        return F.when(is_own, values[column]).otherwise(aliases[column])
+
     def digits(self, name: str, count: int) -> Column:
         """Up to 18 decimal digits, with leading zeros."""
         return F.lpad(self.below(name, 10**count).cast("string"), count, "0")

@@ -13,10 +13,12 @@ from accountwire.jobs.publish import new_run_id
 from accountwire.operators.joins import skew_join
 from accountwire.plans import archive, topic
 from accountwire.plans.contracts import contract_events
+from accountwire.plans.lookalike import Lookalike, Shape
+from accountwire.plans.synthetic import Generator
 from accountwire.schemas import FEEDS, TOPIC_MESSAGES, Extract
 from accountwire.settings import Environment, SettingsError
 from accountwire.sinks.catalog import ExtractTables
-from accountwire.sinks.files import write_json_lines
+from accountwire.sinks.files import write_csv_extract, write_json_lines
 from accountwire.sinks.tables import set_aside
 from accountwire.sources.csv_files import load_csv_extract
 from accountwire.sources.tables import read_table, table_path
@@ -72,6 +74,14 @@ def write_linked_subset(extract: Extract, data_dir: str, digest_prefix: str = "0
     return Extract(accounts, relations, addresses)
 
 
+def write_lookalike(
+    source: Extract, root: str, factor: float, load_date: date, seed: int = 0
+) -> None:
+    """Replace the CSV folders under ``root`` with invented feeds as skewed as ``source``."""
+    generator = Generator(source.accounts.sparkSession, 0, load_date, seed)
+    write_csv_extract(Lookalike(Shape.of(source), factor, generator).extract(), root)
+
+
 def validate_topic(messages: DataFrame, quarantine_dir: str) -> DataFrame:
     """Add the messages that break the layout to a quarantine, raw and with the reason.
 

@@ -80,17 +80,20 @@ class Generator:
 
     def accounts(self) -> DataFrame:
         """The accounts. Each sits in one of a few branches, which fixes its country."""
-        draws = self._draws("account")
+        return self.rows(self.numbers(self.size), **self.account_values())
+
+    def account_values(self) -> dict[str, Column]:
+        """The columns of the account that a row's ``id`` numbers."""
+        draws = self.draws("account")
         branch_no = draws.below("branch", BRANCHES)
         branch = Draws(branch_no, f"{self.seed}/branch")
         branch_suffix = F.lpad(branch_no.cast("string"), 2, "0")
         is_company = draws.one_in("is company", 2)
-        return self._rows(
-            self.size,
+        return dict(
             active_ind=(~draws.one_in("inactive", INACTIVE_ODDS)).cast("tinyint"),
             account_id=self._id(ACCOUNT_BASE),
             source_sys=draws.choice("source", schemas.SOURCE_SYSTEMS),
-            account_start_date=self._start_time(draws),
+            account_start_date=self.start_time(draws),
             legal_title_1=F.when(is_company, _company(draws)).otherwise(_person(draws, "holder")),
             legal_title_2=F.when(draws.one_in("is joint", 2), _person(draws, "second")),
             tax_id_type=draws.choice("tax id type", schemas.TAX_ID_TYPES),
@@ -102,29 +105,32 @@ class Generator:
     def relations(self) -> DataFrame:
         """One first-named holder per account, followed by the secondary parties."""
         span = self.size + 1
-        holders = self._rows(
-            self.size,
+        holders = self.rows(
+            self.numbers(self.size),
             account_id=self._id(ACCOUNT_BASE),
             party_id=self._id(PARTY_BASE),
             relation_type=F.lit(schemas.FIRST_NAMED),
-            relation_start_date=self._start_time(self._draws("holder")),
+            relation_start_date=self.start_time(self.draws("holder")),
         )
-        draws = self._draws("secondary")
-        secondaries = self._rows(
-            max(span // 3 - 1, 0),
+        draws = self.draws("secondary")
+        secondaries = self.rows(
+            self.numbers(max(span // 3 - 1, 0)),
             account_id=(draws.below("account", span) + ACCOUNT_BASE + 1).cast("string"),
             party_id=self._id(PARTY_BASE + span),
             relation_type=F.lit(schemas.SECONDARY),
-            relation_start_date=self._start_time(draws),
+            relation_start_date=self.start_time(draws),
         )
         return holders.unionByName(secondaries)
 
     def addresses(self) -> DataFrame:
         """One address per first-named holder."""
-        draws = self._draws("address")
+        return self.rows(self.numbers(self.size), **self.address_values())
+
+    def address_values(self) -> dict[str, Column]:
+        """The columns of the address that a row's ``id`` numbers."""
+        draws = self.draws("address")
         first_day, days = self._start_range()
-        return self._rows(
-            self.size,
+        return dict(
             party_id=self._id(PARTY_BASE),
             address_line_1=_street_address(draws, "line 1"),
             address_line_2=_street_address(draws, "line 2"),
@@ -136,12 +142,17 @@ class Generator:
             ),
         )
 
-    def _rows(self, count: int, **columns: Column) -> DataFrame:
+    def numbers(self, count: int) -> DataFrame:
+        """Rows with an ``id`` from 1, in as many tasks as their number calls for."""
         tasks = max(self.spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
-        ids = self.spark.range(1, count + 1, numPartitions=tasks)
-        return ids.select(F.lit(self.load_date).alias("load_date"), *named(columns))
+        return self.spark.range(1, count + 1, numPartitions=tasks)
+
+    def rows(self, numbers: DataFrame, **columns: Column) -> DataFrame:
+        """The load date and the columns, for each of the numbered rows."""
+        return numbers.select(F.lit(self.load_date).alias("load_date"), *named(columns))
 
-    def _draws(self, subject: str) -> Draws:
+    def draws(self, subject: str) -> Draws:
+        """Draws by each row's ``id``, independent of those for any other subject."""
         return Draws(F.col("id"), f"{self.seed}/{subject}")
 
     @staticmethod
@@ -153,7 +164,8 @@ class Generator:
         first, last = _years_before(self.load_date, 5), _years_before(self.load_date, 3)
         return (first - date(1970, 1, 1)).days, (last - first).days
 
-    def _start_time(self, draws: Draws) -> Column:
+    def start_time(self, draws: Draws) -> Column:
+        """A whole second between five and three years before the load date."""
         first_day, days = self._start_range()
         offset = draws.below("start", days * _SECONDS_PER_DAY)
         return F.timestamp_seconds(offset + first_day * _SECONDS_PER_DAY)

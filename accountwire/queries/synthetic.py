@@ -1,4 +1,4 @@
-"""Invented data sets with as many accounts as the real extract has rows."""
+"""Invented data sets whose size follows that of the real extract."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwire import layout
+from accountwire.jobs.datasets import write_lookalike
 from accountwire.jobs.publish import run_feed
-from accountwire.operators.joins import union_all
+from accountwire.operators.joins import left_join_many, skew_join, union_all
 from accountwire.plans.synthetic import Generator
 from accountwire.queries.publishing import CURRENT_LOAD_DATE, scratch_topic
 from accountwire.schemas import FEED_IDS, FIRST_NAMED, SECONDARY
@@ -15,7 +16,7 @@ from accountwire.settings import Environment
 from accountwire.sinks.files import write_csv_extract
 from accountwire.sources.csv_files import read_csv_extract
 from accountwire.sources.events import parse_events, payload_part, relation_list
-from accountwire.sources.tables import read_table
+from accountwire.sources.tables import read_extract, read_table
 from accountwire.storage import scratch_folder
 
 
@@ -65,6 +66,19 @@ def generate_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(describe(*feed) for feed in written.feeds())
 
 
+def generate_lookalike_dataset(
+    spark: SparkSession, data_dir: str, factor: float = 2, seed: int = 0
+) -> DataFrame:
+    """Write invented CSV folders that are as skewed as the extract, and list the links in them."""
+    root = scratch_folder(spark, "lookalike")
+    write_lookalike(read_extract(spark, data_dir), root, factor, CURRENT_LOAD_DATE, seed)
+    accounts, relations, addresses = read_csv_extract(spark, root)
+    homes = addresses.groupBy("party_id").agg(F.count("*").alias("address_count"))
+    links = relations.select("account_id", "party_id").distinct()
+    links = skew_join(links, homes, ["party_id"], "left").fillna(0)
+    return left_join_many(accounts.select("account_id"), links, ["account_id"])
+
+
 def generate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load test: run the daily job on invented CSV folders, and summarise each event sent."""
     topic = scratch_topic(spark)
