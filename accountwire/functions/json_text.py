@@ -120,6 +120,23 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     return F.transform(F.transform(judged, items_of), unseal)[0]
 
 
+def variant_as(variant: str, schema: StructType) -> Column:
+    """A column of variants as a struct with the values that :func:`parse_json_object` would give.
+
+    Every scalar and list is fetched by a path of its own. So Spark drops those that a query does
+    not use, and reads only the others from a shredded file. Objects on those paths are never null.
+    """
+
+    def fetched(data_type: DataType, path: str) -> str:
+        if isinstance(data_type, StructType):
+            fields = (f"'{f.name}', {fetched(f.dataType, f'{path}.{f.name}')}" for f in data_type)
+            return f"named_struct({', '.join(fields)})"
+        wanted = _with_variant_leaves(data_type).simpleString()
+        return _as_declared(f"try_variant_get({variant}, '{path}', '{wanted}')", data_type)
+
+    return F.expr(fetched(schema, "$"))
+
+
 def json_integer(value: Column) -> Column:
     """A variant as an int if it holds a whole number; quoted digits and fractions give null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))

@@ -19,8 +19,9 @@ from accountwire.schemas import FEEDS, TOPIC_MESSAGES, Extract
 from accountwire.settings import Environment, SettingsError
 from accountwire.sinks.catalog import ExtractTables
 from accountwire.sinks.files import write_csv_extract, write_json_lines
-from accountwire.sinks.tables import set_aside
+from accountwire.sinks.tables import set_aside, store
 from accountwire.sources.csv_files import load_csv_extract
+from accountwire.sources.events import with_parsed_events
 from accountwire.sources.tables import read_table, table_path
 from accountwire.storage import materialize
 
@@ -59,7 +60,7 @@ def write_linked_subset(extract: Extract, data_dir: str, digest_prefix: str = "0
     ``data_dir`` must not have them yet, so that a sample can never replace real data.
     """
 
-    def store(feed: str, rows: DataFrame) -> DataFrame:
+    def written(feed: str, rows: DataFrame) -> DataFrame:
         rows.select(FEEDS[feed].names).write.parquet(table_path(data_dir, feed))
         return read_table(rows.sparkSession, data_dir, feed)
 
@@ -67,10 +68,10 @@ def write_linked_subset(extract: Extract, data_dir: str, digest_prefix: str = "0
         return skew_join(table, owners.select(key).distinct(), [key], "semi")
 
     is_chosen = F.md5("account_id").startswith(digest_prefix)
-    accounts = store("accounts", extract.accounts.where(is_chosen))
+    accounts = written("accounts", extract.accounts.where(is_chosen))
     candidates = extract.relations.where(is_chosen)
-    relations = store("parties", reached(candidates, accounts, "account_id"))
-    addresses = store("party_address", reached(extract.addresses, relations, "party_id"))
+    relations = written("parties", reached(candidates, accounts, "account_id"))
+    addresses = written("party_address", reached(extract.addresses, relations, "party_id"))
     return Extract(accounts, relations, addresses)
 
 
@@ -82,6 +83,14 @@ def write_lookalike(
     write_csv_extract(Lookalike(Shape.of(source), factor, generator).extract(), root)
 
 
+def write_parsed_archive(messages: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with the messages and their parsed events, and return it.
+
+    Every monitor of the topic takes it in place of the messages, and reads only its own fields.
+    """
+    return store(with_parsed_events(messages), path)
+
+
 def validate_topic(messages: DataFrame, quarantine_dir: str) -> DataFrame:
     """Add the messages that break the layout to a quarantine, raw and with the reason.
 

@@ -3,6 +3,9 @@
 A topic holds whatever anyone sent to it, so every field is read on its own: one that is missing or
 unreadable is null and does not spoil the others, unknown fields are ignored, and of a repeated
 member the last counts.
+
+An archive that many monitors read is better parsed once, by :func:`with_parsed_events`. All readers
+here then take their fields from the stored variant, and leave the raw text unread.
 """
 
 from __future__ import annotations
@@ -13,10 +16,18 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from accountwire import layout
 from accountwire.functions.columns import computed_once, named
-from accountwire.functions.json_text import json_integer, let_last_member_win, parse_json_object
+from accountwire.functions.json_text import (
+    json_integer,
+    let_last_member_win,
+    parse_json_object,
+    variant_as,
+)
 from accountwire.functions.times import parse_date, parse_instant
 from accountwire.schemas import INT, schema_of
 
+PARSED = "msg_event"
+KIND = "msg_kind"
+
 
 def payload_part(*fields: str, count_relations: bool = False) -> StructType:
     """The declared payload schema, cut down to the contract id and ``fields``.
@@ -54,19 +65,40 @@ def _event_schema(payload: DataType) -> StructType:
     )
 
 
+def with_parsed_events(messages: DataFrame) -> DataFrame:
+    """Add each event as a variant, and each message's kind: tombstone, other, bare or payload.
+
+    Written to Parquet, the variants are shredded: each common field becomes a column of its own.
+    """
+    let_last_member_win(messages.sparkSession)
+    outline = parse_json_object(F.col("msg_value"), schema_of(payload=schema_of(_unread=INT)))
+    kind = F.when(F.isnull("msg_value"), "tombstone").when(F.isnull("_outline"), "other")
+    kind = kind.when(F.isnull("_outline.payload"), "bare").otherwise("payload")
+    parsed = {PARSED: F.when(F.isnotnull("_outline"), F.try_parse_json("msg_value")), KIND: kind}
+    outlined = messages.select("*", computed_once(outline).alias("_outline"))
+    return outlined.select(*messages.columns, *named(parsed))
+
+
 def parse_messages(
     messages: DataFrame, payload: DataType = layout.PAYLOAD_SCHEMA, value: str = "msg_value"
 ) -> DataFrame:
     """Add the parts of the event that column ``value`` holds, under the declared event schema.
 
-    Adds ``is_event`` (the value is one complete JSON object), the header fields, ``key_value``, and
-    ``payload`` as the given type, whose cells have only their new values.
+    Adds ``is_tombstone``, ``is_event`` (the value is one complete JSON object), the header fields,
+    ``key_value``, and ``payload`` as the given type, whose cells have only their new values.
     """
-    let_last_member_win(messages.sparkSession)
-    event = computed_once(parse_json_object(F.col(value), _event_schema(payload)))
+    if PARSED in messages.columns:
+        event = variant_as(PARSED, _event_schema(payload))
+        is_tombstone, has_payload = (F.col(KIND) == kind for kind in ("tombstone", "payload"))
+        is_event = F.col(KIND).isin("bare", "payload")
+    else:
+        let_last_member_win(messages.sparkSession)
+        event = computed_once(parse_json_object(F.col(value), _event_schema(payload)))
+        is_tombstone, is_event, has_payload = F.isnull(value), F.isnotnull("_event"), F.lit(True)
     header = F.col("_event.eventHeader")
     parts = {
-        "is_event": F.isnotnull("_event"),
+        "is_tombstone": is_tombstone,
+        "is_event": is_event,
         "event_id": header["eventIdentifier"],
         "event_type": header["eventType"],
         "major_version": json_integer(header["majorSchemaVersion"]),
@@ -74,9 +106,10 @@ def parse_messages(
         "written_time": header["eventDateTime"],
         "event_time": parse_instant(header["eventDateTime"]),
         "key_value": F.get("_event.keys", 0)["keyValue"],
-        "payload": "_event.payload",
+        "payload": F.when(has_payload, F.col("_event.payload")),
     }
-    return messages.select("*", event.alias("_event")).select(*messages.columns, *named(parts))
+    kept = [name for name in messages.columns if name not in (PARSED, KIND)]
+    return messages.select("*", event.alias("_event")).select(*kept, *named(parts))
 
 
 def parse_events(

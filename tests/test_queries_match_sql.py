@@ -77,8 +77,10 @@ WHOLE_RESULTS = {
     changes.address_at_relation_start: changes_sql.ADDRESS_AT_START_SQL,
     topic.read_event_json: topic_sql.EVENT_SUMMARIES_SQL,
     topic.validate_topic_messages: topic_sql.MESSAGE_STATUSES_SQL,
+    topic.validate_parsed_archive: topic_sql.MESSAGE_STATUSES_SQL,
     topic.compact_topic_archive: topic_sql.COMPACTED_TOPIC_SQL,
     topic.restore_accounts_from_topic: topic_sql.RESTORED_ACCOUNTS_SQL,
+    topic.restore_accounts_from_parsed_archive: topic_sql.RESTORED_ACCOUNTS_SQL,
     topic.unnest_event_relations: topic_sql.EVENT_RELATIONS_SQL,
     topic.compare_events_with_published: topic_sql.PAYLOAD_COMPARISON_SQL,
     topic.topic_duplicate_audit: topic_sql.DUPLICATE_AUDIT_SQL,
