@@ -23,7 +23,6 @@ from accountwire.schemas import TOPIC_MESSAGES, schema_of
 from accountwire.sources.events import (
     account_columns,
     new_value,
-    parse_events,
     parse_messages,
     payload_part,
     relation_columns,
@@ -40,6 +39,9 @@ HOLDER_CELLS = ["contractTitle", "taxIdentifier"]
 
 _PARTY = "partyIdentifier"
 
+# Beside the places in its list, a message has these two: for its holder, and for being no event.
+_HOLDER, _NO_EVENT = -1, -2
+
 
 def _rebuilt_element(element: Column) -> Column:
     columns = relation_columns(element)
@@ -107,26 +109,26 @@ def _eraser() -> Callable[[Column, Column, Column], Column]:
             return f'"{value.translate(escapes) if needs_escape.search(value) else value}"'
         return value if isinstance(value, Number) else json.dumps(value)
 
-    def party_of(element: object) -> str | None:
+    def names_party(element: object) -> bool:
         cell = element.get(party_name) if isinstance(element, dict) else None
-        party = cell.get("newValue") if isinstance(cell, dict) else None
-        return party if type(party) is str else None
+        return isinstance(cell, dict) and type(cell.get("newValue")) is str
 
-    def erase(text: str, parties: set[str], is_former: bool) -> dict:
+    def erase(text: str, places: set[int], is_former: bool) -> dict:
         event = json.loads(text, parse_int=Number, parse_float=Number)
         payload, removed = event["payload"], 0
-        if parties:
-            kept = [element for element in payload[list_name] if party_of(element) not in parties]
+        if places:
+            numbered = enumerate(payload[list_name])
+            kept = [item for place, item in numbered if not (place in places and names_party(item))]
             removed = len(payload[list_name]) - len(kept)
             payload[list_name] = kept or None
         cells = [payload.pop(name, None) for name in holder_cells if is_former]
         changed = removed or any(cell is not None for cell in cells)
         return {"removed": removed, "value": written(event) if changed else None}
 
-    def erase_batch(texts: pa.Array, parties: pa.Array, former: pa.Array) -> pa.Array:
+    def erase_batch(texts: pa.Array, places: pa.Array, former: pa.Array) -> pa.Array:
         sys.setrecursionlimit(max(sys.getrecursionlimit(), 5000))
-        rows = zip(texts.to_pylist(), parties.to_pylist(), former.to_pylist())
-        edits = [text and erase(text, set(ids), is_former) for text, ids, is_former in rows]
+        rows = zip(texts.to_pylist(), places.to_pylist(), former.to_pylist())
+        edits = [text and erase(text, set(at), is_former) for text, at, is_former in rows]
         return pa.array(edits, pa.struct({"removed": pa.int32(), "value": pa.string()}))
 
     return F.arrow_udf(erase_batch, "removed int, value string")
@@ -139,32 +141,30 @@ def without_former_customers(
 
     Elements of parties that have no relation any more are removed, and so are the titles and tax id
     of a contract that is no account. What is no event cannot be checked: it is ``dropped`` and
-    loses its value. Only ids are joined, and only events with something to erase go to Python.
+    loses its value. One parse gives the ids, of which the unknown ones are joined back as places in
+    their message. So messages are shuffled once, and only those with such a place go to Python.
     """
     element = layout.PAYLOAD_SCHEMA[layout.RELATION_LIST].dataType.elementType
     ids_only = ArrayType(schema_of(**{_PARTY: element[_PARTY].dataType}))
-    events = parse_events(messages, payload_part().add(layout.RELATION_LIST, ids_only))
-    parties = F.array_distinct(F.array_compact(relation_list()[_PARTY]["newValue"]))
-    named_parties = events.select(*PLACE, F.explode(parties).alias("party_id"))
-    strangers = skew_join(
-        named_parties, relations.select("party_id").distinct(), ["party_id"], "anti"
-    )
-    strangers = strangers.groupBy(PLACE).agg(F.collect_list("party_id").alias("former_parties"))
-
-    owners = parse_messages(messages, payload_part()).select(
-        *messages.columns,
-        "is_event",
-        F.isnotnull("payload").alias("has_payload"),
-        new_value(layout.CONTRACT_ID).alias("account_id"),
-    )
-    known = accounts.select("account_id").distinct().withColumn("is_known", F.lit(True))
-    rows = skew_join(owners, known, ["account_id"], "left").join(strangers, PLACE, "left")
-    is_former = F.isnull("is_known")
-    is_suspect = F.col("has_payload") & (is_former | F.isnotnull("former_parties"))
-    edit = _eraser()(
-        F.when(is_suspect, F.col("msg_value")), F.coalesce("former_parties", F.array()), is_former
+    parsed = parse_messages(messages, payload_part().add(layout.RELATION_LIST, ids_only))
+    parties = F.coalesce(relation_list()[_PARTY]["newValue"], F.array())
+    ids = F.concat(F.array(F.lit(None), new_value(layout.CONTRACT_ID)), parties)
+    mentions = parsed.select("*", F.posexplode(ids).alias("index", "id"))
+    place = F.col("index") + _NO_EVENT
+    is_due = F.when(place == _NO_EVENT, F.expr("NOT (is_event OR is_tombstone)"))
+    is_due = is_due.when(place == _HOLDER, F.isnotnull("payload")).otherwise(F.isnotnull("id"))
+    mentions = mentions.where(is_due).select(
+        *PLACE, "id", place.alias("place"), (place >= 0).alias("is_party")
     )
-    is_dropped = F.isnotnull("msg_value") & ~F.col("is_event")
+    known = accounts.selectExpr("account_id AS id", "false AS is_party")
+    known = known.union(relations.selectExpr("party_id", "true")).distinct()
+    strangers = skew_join(mentions, known, ["id", "is_party"], "anti").groupBy(PLACE)
+    rows = messages.join(strangers.agg(F.collect_set("place").alias("places")), PLACE, "left")
+
+    places = F.coalesce("places", F.array())
+    is_dropped, is_former = (F.array_contains(places, at) for at in (_NO_EVENT, _HOLDER))
+    suspect = F.when((F.size(places) > 0) & ~is_dropped, F.col("msg_value"))
+    edit = _eraser()(suspect, F.array_remove(places, _HOLDER), is_former)
     action = F.when(is_dropped, DROPPED).when(F.isnotnull("edit.value"), "erased").otherwise("kept")
     outcome = {
         "action": action,

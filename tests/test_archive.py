@@ -10,9 +10,20 @@ import pytest
 from accountwire.jobs.datasets import erase_from_archive, migrate_archive
 from accountwire.plans import archive, contracts
 from accountwire.queries import topic
+from accountwire.schemas import TOPIC_MESSAGES
 from accountwire.sources.tables import read_extract, read_table
 from tests import awkward
-from tests.support import at, bag, extract, records, table_rows
+from tests.support import (
+    NO_BROADCASTS,
+    at,
+    bag,
+    extract,
+    frame,
+    records,
+    session_settings,
+    shuffles,
+    table_rows,
+)
 from tests.test_topic import as_retained, log, valid
 
 
@@ -116,3 +127,17 @@ def test_no_former_party_is_left_and_erasing_again_changes_nothing(
     stored = spark.read.parquet(str(tmp_path / "archive"))
     again = archive.without_former_customers(stored, current.accounts, current.relations)
     assert bag(again, "action") == Counter({("kept",): stored.count()})
+
+
+def test_erasure_shuffles_messages_once_and_needs_no_agreement_on_broken_text(spark):
+    # The second id is made up to be half of a surrogate pair, which readers decode differently.
+    elements = [{"partyIdentifier": {"newValue": party}} for party in ("kept", "a\ud800", 7)]
+    message = {"msg_offset": 0, "msg_partition": 0}
+    message["msg_value"] = json.dumps({"payload": {"partyRelations": elements}})
+    accounts, relations, _ = extract(spark, relations=[{"party_id": "kept"}])
+    with session_settings(spark, NO_BROADCASTS):
+        messages = frame(spark, [message], TOPIC_MESSAGES)
+        cleaned = archive.without_former_customers(messages, accounts, relations)
+        assert sum("msg_value" in columns for columns, _ in shuffles(cleaned)) == 1
+    [row] = records(cleaned)
+    assert json.loads(row["msg_value"]) == {"payload": {"partyRelations": elements[::2]}}
