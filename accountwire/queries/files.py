@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwire.functions.json_text import to_json_text
-from accountwire.functions.times import TimeForms
 from accountwire.jobs import datasets
 from accountwire.jobs.deliveries import QUARANTINE, AccountTable, LandingArea
 from accountwire.operators.joins import union_all
 from accountwire.plans import landing
 from accountwire.queries.publishing import scratch_topic
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, FEEDS
-from accountwire.settings import Environment
+from accountwire.settings import Environment, load_environment
 from accountwire.sinks.files import write_csv_extract
 from accountwire.sources.csv_files import read_csv_extract
 from accountwire.sources.tables import (
@@ -25,19 +26,7 @@ from accountwire.sources.tables import (
 )
 from accountwire.storage import scratch_folder, scratch_scope
 
-_DAY_FIRST = r"(?<day>\d\d)/(?<month>\d\d)/(?<year>\d{4})"
-_MINUTE = r"(?<hour>\d\d):(?<minute>\d\d)"
-
-# The forms of the environment ``lenient`` in the example settings.
-LENIENT_FORMS = TimeForms(
-    dates=[_DAY_FIRST],
-    times=[
-        f"{_DAY_FIRST} {_MINUTE}",
-        rf"(?<year>\d{{4}})-(?<month>\d\d)-(?<day>\d\d)[T ]{_MINUTE}:(?<second>\d\d)"
-        r"(?<fraction>\.\d{1,6})?(?<offset>Z|[+-]\d\d:?\d\d)?",
-    ],
-    zone="+05:30",
-)
+EXAMPLE_SETTINGS = str(Path(__file__).parents[2] / "conf" / "environments.toml")
 
 
 def _feed_and_record(feed: str) -> list[Column]:
@@ -67,9 +56,10 @@ def csv_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_load_other_time_forms(
-    spark: SparkSession, data_dir: str, forms: TimeForms = LENIENT_FORMS
+    spark: SparkSession, data_dir: str, config: str = EXAMPLE_SETTINGS, environment: str = "lenient"
 ) -> DataFrame:
     """Load the deliveries with an environment's ``csv_forms``, and show which records need them."""
+    forms = load_environment(config, environment).csv_forms
     area = LandingArea(spark, scratch_folder(spark, "landing"), forms, check_headers=False)
     area.load(read_table(spark, data_dir, "landing_lines"))
     status = F.when(F.col("other_form"), "other_form").otherwise("strict")

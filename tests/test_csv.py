@@ -112,10 +112,7 @@ def configured_forms():
     return load_environment(str(settings), "lenient").csv_forms
 
 
-@pytest.mark.parametrize(
-    "forms", [configured_forms(), files.LENIENT_FORMS], ids=["file", "default"]
-)
-def test_further_forms_of_dates_and_times(spark, tmp_path, forms):
+def test_further_forms_of_dates_and_times(spark, tmp_path):
     readable = {
         "2020-01-31T09:00:00.000-05:00": ("strict", "2020-01-31T14:00:00Z"),
         "31/01/2020 09:00": ("other_form", "2020-01-31T03:30:00Z"),
@@ -130,7 +127,7 @@ def test_further_forms_of_dates_and_times(spark, tmp_path, forms):
     texts += ["30/06/2025,,,,", "31/06/2025,,,,", ",,,,"]
     lines = [(date(2025, 7, 1), "parties", "a.csv", no, text) for no, text in enumerate(texts, 2)]
     data_dir = write_tables(tmp_path, {"landing_lines": lines})
-    loaded = files.csv_load_other_time_forms(spark, data_dir, forms)
+    loaded = files.csv_load_other_time_forms(spark, data_dir)
     day, malformed = date(2025, 6, 30), ("malformed", None, None)
     assert [
         row[1:] for row in sorted(bag(loaded, "line_no", "status", "load_date", "start_time"))
