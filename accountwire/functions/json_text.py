@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -120,21 +122,29 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     return F.transform(F.transform(judged, items_of), unseal)[0]
 
 
-def variant_as(variant: str, schema: StructType) -> Column:
-    """A column of variants as a struct with the values that :func:`parse_json_object` would give.
+def typed_variants(column: str, stored: StructType, schema: StructType) -> Column:
+    """A struct of variants as ``schema``, with the values that :func:`parse_json_object` gives.
 
-    Every scalar and list is fetched by a path of its own. So Spark drops those that a query does
-    not use, and reads only the others from a shredded file. Objects on those paths are never null.
+    Every scalar and list is fetched by a path of its own, which Spark serves from the typed columns
+    of a shredded file, or drops if a query does not use it. Objects above those are never null.
     """
 
-    def fetched(data_type: DataType, path: str) -> str:
-        if isinstance(data_type, StructType):
-            fields = (f"'{f.name}', {fetched(f.dataType, f'{path}.{f.name}')}" for f in data_type)
-            return f"named_struct({', '.join(fields)})"
-        wanted = _with_variant_leaves(data_type).simpleString()
-        return _as_declared(f"try_variant_get({variant}, '{path}', '{wanted}')", data_type)
+    def struct(wanted: StructType, member: Callable[[str, DataType], str]) -> str:
+        members = (f"'{field.name}', {member(field.name, field.dataType)}" for field in wanted)
+        return f"named_struct({', '.join(members)})"
+
+    def fetched(variant: str, wanted: DataType, path: str) -> str:
+        if isinstance(wanted, StructType):
+            return struct(wanted, lambda name, part: fetched(variant, part, f"{path}.{name}"))
+        read_as = _with_variant_leaves(wanted).simpleString()
+        return _as_declared(f"try_variant_get({variant}, '{path}', '{read_as}')", wanted)
+
+    def typed(value: str, held: DataType, wanted: DataType) -> str:
+        if isinstance(held, VariantType):
+            return fetched(value, wanted, "$")
+        return struct(wanted, lambda key, part: typed(f"{value}.{key}", held[key].dataType, part))
 
-    return F.expr(fetched(schema, "$"))
+    return F.expr(typed(column, stored, schema))
 
 
 def json_integer(value: Column) -> Column:

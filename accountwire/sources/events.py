@@ -4,8 +4,8 @@ A topic holds whatever anyone sent to it, so every field is read on its own: one
 unreadable is null and does not spoil the others, unknown fields are ignored, and of a repeated
 member the last counts.
 
-An archive that many monitors read is better parsed once, by :func:`with_parsed_events`. All readers
-here then take their fields from the stored variant, and leave the raw text unread.
+An archive that many monitors read is better parsed once, by :func:`with_parsed_events`. The readers
+here then take declared fields from its variants, and leave the raw text unread.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from accountwire.functions.json_text import (
     json_integer,
     let_last_member_win,
     parse_json_object,
-    variant_as,
+    typed_variants,
 )
 from accountwire.functions.times import parse_date, parse_instant
 from accountwire.schemas import INT, schema_of
@@ -28,6 +28,13 @@ from accountwire.schemas import INT, schema_of
 PARSED = "msg_event"
 KIND = "msg_kind"
 
+# Spark reads all of a variant even for one field, so each part of an event is a variant of its own.
+_PARTS = schema_of(
+    eventHeader=VariantType(),
+    keys=VariantType(),
+    payload=schema_of(**dict.fromkeys(layout.PAYLOAD_SCHEMA.names, VariantType())),
+)
+
 
 def payload_part(*fields: str, count_relations: bool = False) -> StructType:
     """The declared payload schema, cut down to the contract id and ``fields``.
@@ -66,17 +73,16 @@ def _event_schema(payload: DataType) -> StructType:
 
 
 def with_parsed_events(messages: DataFrame) -> DataFrame:
-    """Add each event as a variant, and each message's kind: tombstone, other, bare or payload.
+    """Add each event's parts as variants, and a message's kind: tombstone, other, bare or payload.
 
-    Written to Parquet, the variants are shredded: each common field becomes a column of its own.
+    Written to Parquet, the variants are shredded: each common field becomes a typed column.
     """
     let_last_member_win(messages.sparkSession)
-    outline = parse_json_object(F.col("msg_value"), schema_of(payload=schema_of(_unread=INT)))
-    kind = F.when(F.isnull("msg_value"), "tombstone").when(F.isnull("_outline"), "other")
-    kind = kind.when(F.isnull("_outline.payload"), "bare").otherwise("payload")
-    parsed = {PARSED: F.when(F.isnotnull("_outline"), F.try_parse_json("msg_value")), KIND: kind}
-    outlined = messages.select("*", computed_once(outline).alias("_outline"))
-    return outlined.select(*messages.columns, *named(parsed))
+    event = computed_once(parse_json_object(F.col("msg_value"), _PARTS)).alias(PARSED)
+    kind = F.when(F.isnull("msg_value"), "tombstone").when(F.isnull(PARSED), "other")
+    kind = kind.when(F.isnull(f"{PARSED}.payload"), "bare").otherwise("payload")
+    parsed = {PARSED: F.col(PARSED).dropFields("_seal"), KIND: kind}
+    return messages.select("*", event).withColumns(parsed)
 
 
 def parse_messages(
@@ -87,10 +93,11 @@ def parse_messages(
     Adds ``is_tombstone``, ``is_event`` (the value is one complete JSON object), the header fields,
     ``key_value``, and ``payload`` as the given type, whose cells have only their new values.
     """
-    if PARSED in messages.columns:
-        event = variant_as(PARSED, _event_schema(payload))
-        is_tombstone, has_payload = (F.col(KIND) == kind for kind in ("tombstone", "payload"))
-        is_event = F.col(KIND).isin("bare", "payload")
+    stored = layout.PAYLOAD_SCHEMA.names if PARSED in messages.columns else []
+    if stored and isinstance(payload, StructType) and set(payload.names) <= set(stored):
+        event, kind = typed_variants(PARSED, _PARTS, _event_schema(payload)), F.col(KIND)
+        is_tombstone, has_payload = kind == "tombstone", kind == "payload"
+        is_event = kind.isin("bare", "payload")
     else:
         let_last_member_win(messages.sparkSession)
         event = computed_once(parse_json_object(F.col(value), _event_schema(payload)))
