@@ -237,7 +237,13 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose id is the smallest of its component; see ``JaccardJoin``."""
-    components = JaccardJoin(docs, width, threshold, id_column, text_column).components()
+    """The rows, unchanged, whose id is the smallest of its component; see ``JaccardJoin``.
+
+    An id with texts of different sets would chain unrelated documents, and is refused by name.
+    """
+    join = JaccardJoin(docs, width, threshold, id_column, text_column)
+    if shared := join.membership().groupBy("doc_id").count().where("count > 1").first():
+        raise ValueError(f"The id {shared.doc_id} has {shared['count']} different texts.")
+    components = join.components()
     dropped = components.where("doc_id != component_id").select("doc_id").hint("shuffle_hash")
     return docs.join(dropped, docs[id_column] == dropped["doc_id"], "anti")

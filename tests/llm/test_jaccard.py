@@ -137,3 +137,9 @@ def test_an_empty_table_has_no_components(spark):
 def test_the_query_matches_sql(spark, sample_dir):
     result = queries.similar_documents(spark, sample_dir)
     assert_matches_sql(result, queries_sql.SIMILAR_DOCUMENTS_SQL, sample_dir, "documents")
+
+
+def test_an_id_with_two_texts_is_refused_before_anything_is_dropped(spark):
+    rows = [(7, "one text"), (7, "another text"), (8, "a repeat"), (8, "a repeat")]
+    with pytest.raises(ValueError, match="id 7 has 2 different texts"):
+        drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
