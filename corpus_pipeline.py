@@ -1,7 +1,8 @@
 """From a raw corpus to token ids: filter, deduplicate, mix and encode ``documents``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns that they were given.
+that the stage before it kept. All but the last return the columns that they were given, whatever
+their names. Every stage reads a text whole however long it is, and leaves an empty table empty.
 
 From a shell: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
@@ -29,6 +30,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop what a model fitted on ``labels`` finds more likely toxic than not.
 
     Null and empty texts stay, and so does everything if the labels lack a toxic or a clean example.
+    Repeated rows stay or go together, and abuse counts anywhere in a very long text. Extra columns
+    pass through, and an empty table stays empty.
     """
     return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
@@ -38,6 +41,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and those without a letter go. A null ``lang`` only keeps a row from being an
     example; if no row has a language, there is nothing to judge by and all other texts stay.
+    Repeated rows stay or go together, and all of a very long text counts. Extra columns pass
+    through, and an empty table stays empty.
     """
     return keep_languages(docs, fit_language_model(docs))
 
@@ -45,7 +50,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that 80% shared five-word shingles link together.
 
-    Texts without words link with nothing and stay. Rows that repeat an id stay or go together.
+    Null texts and those without words link with nothing and stay, as do rows without an id.
+    Repeated rows stay or go together, but an id with different texts is refused. A very long text
+    is compared whole, extra columns pass through, and an empty table stays empty.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
@@ -53,7 +60,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target; a repeat is a row.
 
-    Null is a source of its own, and texts without words go.
+    Null is a source of its own, and null texts and those without words go. Repeated input rows are
+    separate documents, and a very long text is taken whole or not at all. Extra columns pass
+    through, and an empty table stays empty.
     """
     return apply_mix(docs, plan_training_mix(docs))
 
@@ -61,7 +70,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and their number, beside its id, language and source.
 
-    A null or empty text has no tokens. The vocabulary is read from the folder in TOKENIZER_DIR.
+    A null or empty text has no tokens, a very long one has all of them, and repeated rows stay.
+    Extra columns are left out, and an empty table stays empty. The vocabulary is read from the
+    folder in TOKENIZER_DIR.
     """
     ids = bpe.encode("text", bpe.ByteBpe(bpe.tokenizer_path(TOKENIZER_FILE)))
     encoded = docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
