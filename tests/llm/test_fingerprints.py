@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from accountwire.llm import fingerprints
+from accountwire.llm.arrays import GOLDEN, mix
 from accountwire.llm.fingerprints import fingerprint, fingerprint_text, likeness, parse, toss
 from accountwire.llm.texts import Slab
 from tests.llm.corpora import ODD_TEXTS, documents, prose, values
@@ -86,3 +87,41 @@ def test_signatures_locate_a_shared_passage(spark):
         [text] = {texts[row.doc_id][row.offset : row.offset + row.length] for row in rows}
         assert text in passage
     assert fingerprints.phrase_signatures(documents(spark, []), 40).isEmpty()
+
+
+def plain_fingerprint(text: str) -> tuple[int, set[int]]:
+    """The root and the hashes of all counted phrases, one symbol at a time."""
+
+    def tossed(label: int, left: int) -> int:
+        bit = next(bit for bit in range(64) if (label ^ left) >> bit & 1)
+        return 2 * bit + (label >> bit & 1)
+
+    def named(number: int) -> int:
+        return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+    symbols, hashes = list(text.encode()), set()
+    phrases = [(named(byte + 1), 1) for byte in symbols]
+    while True:
+        heads = [at for at in range(len(symbols)) if at == 0 or symbols[at] != symbols[at - 1]]
+        labels = [symbols[at] for at in heads]
+        for _ in range(4):
+            labels = list(map(tossed, labels, [labels[0] ^ 1, *labels]))
+        inner = zip(heads[1:], labels, labels[1:], labels[2:])
+        cuts = [0, *(at for at, left, own, right in inner if left < own > right), len(symbols)]
+        parts = [zip(*phrases[start:end]) for start, end in zip(cuts, cuts[1:])]
+        phrases = [
+            (named(sum(name * int(GOLDEN) ** n for n, name in enumerate(names))), sum(sizes))
+            for names, sizes in parts
+        ]
+        symbols = [name for name, _ in phrases]
+        hashes |= {name >> 33 for name, size in phrases if size >= 10 or len(phrases) == 1}
+        if len(phrases) == 1:
+            return symbols[0], hashes
+
+
+def test_fingerprints_equal_a_plain_parse(spark):
+    draw = random.Random(9)
+    texts = ["x", "aaaa", "naïve 中文 😀 " * 9, *(prose(draw, words) for words in (3, 40, 900))]
+    for text, found in zip(texts, values(documents(spark, texts), fingerprint("text"))):
+        root, hashes = plain_fingerprint(text)
+        assert (found.root % 2**64, found.sketch) == (root, sorted(hashes)[:64])
