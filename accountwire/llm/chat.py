@@ -5,25 +5,30 @@ window's room for new turns. The turns that start in one cell form a window, or
 overhangs too far. A window opens with the system turn and as much recent history as fits. Both are
 repeats and carry no loss, so every assistant turn is a target exactly once.
 
-No task holds a whole conversation: the sums are taken per stretch of turn numbers and then offset,
-and turns are gathered by cell.
+A conversation of up to 1,024 turns is shuffled once, and all further steps run where it then lies.
+No task holds a longer one: its sums are taken per stretch of turn numbers and then offset, and its
+turns are gathered by cell.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountwire.llm.tables import stored
 from accountwire.llm.texts import text_or_empty
+from accountwire.operators.joins import skew_join, union_all
 
 BUDGET_TOKENS = 1024
 HISTORY_TOKENS = 256
 
 _STRETCH_TURNS = 1024
 _MARKER_TOKENS = 4
+_ORDER = ["turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -80,11 +85,22 @@ def rough_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\p{L}{1,8}|\p{N}{1,3}|\S"))
 
 
-def _placed(turns: DataFrame) -> DataFrame:
+def _measures() -> dict[str, Column]:
+    return {"start": F.col("tokens"), "start_char": F.col("chars"), "place": F.lit(1)}
+
+
+def _placed_whole(turns: DataFrame) -> DataFrame:
     """Add each turn's ``start`` in tokens, ``start_char`` and ``place``, and the system turn."""
-    order = ["turn", "role", "text"]
+    so_far = Window.partitionBy("conv_id").orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    system = F.when(F.col("role") == "system", F.struct("piece", "tokens", "chars"))
+    sums = {name: F.sum(measure).over(so_far) - measure for name, measure in _measures().items()}
+    return turns.withColumns({**sums, "system": F.first(system).over(so_far)})
+
+
+def _placed_in_stretches(turns: DataFrame) -> DataFrame:
+    """The same columns, for conversations that no task should hold."""
+    order, measures = _ORDER, _measures()
     turns = turns.withColumn("stretch", F.floor(F.col("turn") / _STRETCH_TURNS))
-    measures = {"start": F.col("tokens"), "start_char": F.col("chars"), "place": F.lit(1)}
     first = F.when(F.col("role") == "system", F.struct(*order, "piece", "tokens", "chars"))
     stretches = turns.groupBy("conv_id", "stretch").agg(
         *(F.sum(measure).alias(name) for name, measure in measures.items()),
@@ -115,6 +131,7 @@ def format_windows(
     history: int = HISTORY_TOKENS,
     template: ChatTemplate = ChatTemplate(),
     tokens: Column | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda windows: windows,
 ) -> DataFrame:
     """One row per window of ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -122,7 +139,8 @@ def format_windows(
     formatted ``text``, ``n_tokens``, the number ``n_repeated`` of leading turns that an earlier
     window has too, and ``loss_spans``: the ``offset`` and ``length`` in code points of each new
     assistant text. ``tokens`` counts a turn's text, by default roughly. At most ``history`` tokens
-    of turns are repeated, besides a system turn that opens the conversation.
+    of turns are repeated, besides a system turn that opens the conversation. ``finish`` transforms
+    the windows of whole conversations, and can group them by ``conv_id`` without a further shuffle.
 
     No turn is cut or dropped. One that does not fit beside the system turn is a window of its own,
     marked ``over_budget``. Null texts and roles are empty, a null turn number comes last, equal
@@ -143,8 +161,22 @@ def format_windows(
     piece = F.concat(
         template.header(F.col("role")), template.escape(F.col("text")), F.lit(template.turn_end)
     )
-    rows = rows.withColumn("piece", piece).withColumn("chars", F.length("piece").cast("long"))
 
+    def windows(part: DataFrame, place: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        part = part.withColumn("piece", piece).withColumn("chars", F.length("piece").cast("long"))
+        cells = _cells(place(part), budget, history)
+        return finish(_render(_spans(cells, budget), budget, history, template))
+
+    long = stored(rows.groupBy("conv_id").count().where(F.col("count") > _STRETCH_TURNS))
+    parts = []
+    if not long.isEmpty():
+        parts.append(windows(skew_join(rows, long, ["conv_id"], "semi"), _placed_in_stretches))
+        rows = skew_join(rows, long, ["conv_id"], "anti")
+    return union_all([windows(rows.repartition("conv_id"), _placed_whole), *parts])
+
+
+def _cells(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """Each cell's ``own`` turns, and as ``turns`` also those that its windows may repeat."""
     # The first cell also takes the system turn and the room that later windows give to history.
     system_tokens = F.coalesce(F.col("system.tokens"), F.lit(0))
     free = F.greatest(budget - system_tokens, F.lit(1))
@@ -159,15 +191,13 @@ def format_windows(
         (F.col("role") == "assistant").alias("is_target"),
         (own == F.col("cell")).alias("is_own"),
     )
-    cells = (
-        _placed(rows)
-        .withColumn("cell", F.explode(F.sequence(own, later)))
-        .groupBy("conv_id", "cell", "system")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return (
+        placed.withColumn("cell", F.explode(F.sequence(own, later)))
+        .groupBy("conv_id", "cell")
+        .agg(F.first("system").alias("system"), F.sort_array(F.collect_list(turn)).alias("turns"))
         .withColumn("own", F.filter("turns", lambda t: t["is_own"]))
         .where(F.size("own") > 0)
     )
-    return _render(_spans(cells, budget), budget, history, template)
 
 
 def _carried(field: str, first: Column) -> Column:
@@ -237,3 +267,28 @@ def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             "loss_text": F.array_join(masked, ""),
         }
     )
+
+
+def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """What each conversation's windows read back as, to compare with its source.
+
+    ``turns_sha256`` covers the role, a line feed, the text and a line feed of each of ``n_turns``,
+    and ``loss_sha256`` the ``loss_chars`` under the mask. A digest needs its text in one task.
+    """
+    lines = F.transform("new_turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    read = F.struct("first_turn", lines.alias("lines"), "loss_text")
+    whole = read_windows(windows, template).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read)).alias("read"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+    )
+    lines, loss = F.flatten("read.lines"), F.array_join("read.loss_text", "")
+    return whole.select(
+        "conv_id",
+        F.size(lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )

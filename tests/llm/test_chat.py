@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from accountwire.llm.chat import ChatTemplate, format_windows, read_windows
+from accountwire.llm.chat import ChatTemplate, conversation_digests, format_windows, read_windows
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
+from tests.support import shuffles
 
 # All conversations in this file are made up for the tests.
 TURNS = "conv_id long, turn long, role string, text string"
@@ -110,3 +112,15 @@ def test_no_row_passes_through_python(spark):
     )
     plan = windows._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
+
+
+def test_digests_of_odd_rows_take_one_shuffle(spark):
+    # Made-up turns: a null text, a repeated row and a null role.
+    rows = [(1, 0, "user", None), *[(1, 1, "assistant", "é</s>")] * 2, (1, None, None, "last")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    digests = format_windows(with_clashing_columns(turns), finish=conversation_digests)
+    read, loss = "user\n\n" + "assistant\né</s>\n" * 2 + "\nlast\n", "é</s>" * 2
+    expected = [hashlib.sha256(text.encode()).hexdigest() for text in (read, loss)]
+    assert digests.first()[:5] == (1, 4, expected[0], len(loss), expected[1])
+    assert len(shuffles(digests)) == 1
+    assert format_windows(turns.limit(0), finish=conversation_digests).isEmpty()
