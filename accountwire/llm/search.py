@@ -1,9 +1,12 @@
 """Exact top-k search by inner product, with pivot-table elimination.
 
-The rows are dealt into blocks of bounded size, and so are the queries; a task takes one block of
-each. It stores the distance of every row to a few dozen pivots. By the triangle inequality the
-largest gap between a query's and a row's pivot distances is a lower bound of their distance, so
-rows are scored in order of that bound until it proves that no further row can place.
+The distance of every row to a few dozen pivots is computed once and stored. By the triangle
+inequality the largest gap between a query's and a row's pivot distances is a lower bound of their
+distance, so rows are scored in order of that bound until it proves that no further row can place.
+
+Rows lie in blocks by their nearest pivot, and the same bound holds for whole blocks. A query first
+visits its likeliest block, and then only those that could beat what it found there. A task takes
+one block of rows with a bounded number of its visitors.
 
 Inner products become distances by giving every row one more coordinate that brings it to the same
 length: the nearest row is then the one with the highest score.
@@ -12,6 +15,7 @@ length: the nearest row is then the one with the highest score.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,79 +24,218 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accountwire.llm.arrays import flat, owners, positions
+from accountwire.llm.arrays import flat, owners, positions, to_lists
+from accountwire.llm.tables import releasing_shuffles, stored
+from accountwire.operators.joins import skew_join
+from accountwire.operators.numbering import number_rows
 
 PIVOTS = 32
-# Each side is sent once per block of the other, so equal blocks shuffle least for their memory.
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 16_384
 
+# Pivots are picked among this many rows, and blocks are bounded in at most this many zones.
+_PIVOT_SAMPLE = 4096
+_ZONES = 4096
+
 # Bounds are kept in single precision and lowered by this share of the largest distance, so that a
 # rounding error can only cause extra work.
 _SLACK = 1e-5
 
 
+def _on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
+    points = vectors.astype(np.float64) / radius
+    return np.column_stack([points, np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))])
+
+
+def _length(query: np.ndarray) -> float:
+    return float(np.linalg.norm(query.astype(np.float64))) or 1.0
+
+
+@dataclass(frozen=True)
+class Pivots:
+    """Points on the unit sphere, onto which rows of lengths up to ``radius`` are lifted."""
+
+    radius: float
+    points: np.ndarray
+
+    @classmethod
+    def among(cls, vectors: np.ndarray, count: int, radius: float | None = None) -> Pivots:
+        """Rows that lie far from each other."""
+        radius = radius or max(map(_length, vectors))
+        points, chosen, nearest = _on_sphere(vectors, radius), [], np.full(len(vectors), np.inf)
+        for _ in range(min(count, len(vectors))):
+            chosen.append(int(nearest.argmax()))
+            nearest = np.minimum(nearest, np.linalg.norm(points - points[chosen[-1]], axis=1))
+        return cls(radius, points[chosen])
+
+    def to_rows(self, vectors: np.ndarray) -> np.ndarray:
+        """The distances by pivot and row."""
+        points = _on_sphere(vectors, self.radius)
+        return np.array([np.linalg.norm(points - one, axis=1) for one in self.points], np.float32)
+
+    def to_query(self, query: np.ndarray) -> np.ndarray:
+        """The distance of each pivot, as a column."""
+        point = np.append(query.astype(np.float64) / _length(query), 0.0)
+        return np.linalg.norm(self.points - point, axis=1, keepdims=True).astype(np.float32)
+
+    def reach(self, query: np.ndarray, score: float | None) -> float:
+        """The distance within which all rows lie that have at least that score, if one is known."""
+        if score is None:
+            return math.inf
+        return math.sqrt(max(0.0, 2 - 2 * float(score) / (_length(query) * self.radius)))
+
+
 class PivotTable:
-    """One block of rows with their distances to pivots that lie far from each other."""
+    """One block of rows with their distances to the pivots, by default to its own."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: int = PIVOTS) -> None:
+    def __init__(
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        pivots: Pivots | None = None,
+        distances: np.ndarray | None = None,
+    ) -> None:
         self.ids, self.vectors = ids, vectors
-        squares = np.square(vectors, dtype=np.float64).sum(axis=1)
-        self.radius = math.sqrt(squares.max()) or 1.0
-        padding = np.sqrt(np.maximum(self.radius**2 - squares, 0))
-        points = np.column_stack([vectors.astype(np.float64), padding]) / self.radius
-        chosen, distances, nearest = [], [], np.full(len(ids), np.inf)
-        for _ in range(min(pivots, len(ids))):
-            chosen.append(int(nearest.argmax()))
-            distances.append(np.linalg.norm(points - points[chosen[-1]], axis=1))
-            nearest = np.minimum(nearest, distances[-1])
-        self.pivots, self.distances = points[chosen], np.array(distances, np.float32)
+        self.pivots = pivots or Pivots.among(vectors, PIVOTS)
+        self.distances = self.pivots.to_rows(vectors) if distances is None else distances
+
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        vectors = self.vectors.take(rows, axis=0)
+        if query.dtype.kind == "i" and _length(query) * self.pivots.radius >= 2**62:
+            if np.abs(vectors @ query.astype(np.float64)).max() >= 2**63 * (1 - _SLACK):
+                raise OverflowError("These integer vectors are too large for 64-bit scores.")
+        return vectors @ query
 
     def search(
-        self, query: np.ndarray, k: int, skip_id: int | None = None
+        self, query: np.ndarray, k: int, skip_id: int | None = None, to_beat: float | None = None
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` rows, and how many rows had to be scored."""
-        length = float(np.linalg.norm(query.astype(np.float64))) or 1.0
-        point = np.append(query / length, 0.0)
-        to_pivots = np.linalg.norm(self.pivots - point, axis=1).astype(np.float32)
-        bounds = np.abs(self.distances - to_pivots[:, None]).max(axis=0)
+        """The ids and scores of the best ``k`` rows, and how many rows had to be scored.
+
+        Rows that score less than ``to_beat`` may be left out.
+        """
+        bounds = np.abs(self.distances - self.pivots.to_query(query)).max(axis=0)
         order = np.argsort(bounds)
         if skip_id is not None:
             order = order[self.ids[order] != skip_id]
         bounds = bounds[order] - 2 * _SLACK
 
         ids, scores = self.ids[:0], self.vectors[:0, :1].ravel()
-        done, stop = 0, len(order)
+        done, stop = 0, np.searchsorted(bounds, self.pivots.reach(query, to_beat), "right")
         while done < stop:
             rows = order[done : min(stop, done + max(4 * k, 3 * done))]
             done += len(rows)
-            found = self.vectors.take(rows, axis=0) @ query
+            found = self._scores(rows, query)
             placing = found >= scores[-1] if len(ids) == k else slice(None)
             ids = np.concatenate([ids, self.ids[rows[placing]]])
             scores = np.concatenate([scores, found[placing]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
-                cosine = float(scores[-1]) / (length * self.radius)
-                stop = np.searchsorted(bounds, math.sqrt(max(0.0, 2 - 2 * cosine)), "right")
+                reach = self.pivots.reach(query, scores[-1])
+                stop = min(stop, np.searchsorted(bounds, reach, "right"))
         return ids, scores, done
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vector columns as matrices of one width, in the narrowest type that keeps scores exact."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    values = [flat(column) for column in columns]
-    width = max(1, *(int(each.max()) for each in lengths))
-    kind = values[0].dtype
-    if kind.kind == "i":
-        largest = max(float(np.abs(each.astype(float)).max(initial=0)) for each in values)
-        if width * largest**2 >= 2**63:
-            raise OverflowError("These integer vectors are too large for 64-bit scores.")
-        kind = np.float32 if width * largest**2 < 2**24 else kind
-    matrices = [np.zeros((len(each), width), kind) for each in lengths]
-    for matrix, length, value in zip(matrices, lengths, values):
-        matrix[owners(length), positions(length)] = value
-    return matrices
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors padded with zeros, or cut, to a width."""
+    lengths, values = pc.list_value_length(vectors).to_numpy(), flat(vectors)
+    matrix = np.zeros((len(lengths), lengths.max(initial=width)), values.dtype)
+    matrix[owners(lengths), positions(lengths)] = values
+    return matrix[:, :width]
+
+
+def _narrowed(*matrices: np.ndarray) -> list[np.ndarray]:
+    """Integers in single precision, which multiplies faster, if that keeps their scores exact."""
+    largest = math.prod(float(np.abs(matrix.astype(float)).max()) for matrix in matrices)
+    is_small = matrices[0].dtype.kind == "i" and matrices[0].shape[1] * largest < 2**24
+    return [matrix.astype(np.float32) if is_small else matrix for matrix in matrices]
+
+
+class PivotIndex:
+    """Stored rows of ``id`` and ``vector``, in blocks, with their distances to common pivots."""
+
+    def __init__(self, rows: DataFrame, pivots: int, block_rows: int) -> None:
+        square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
+        count, width, most = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+        self.width = width = max(width, 1)
+        sample = rows.orderBy(F.xxhash64("id")).limit(_PIVOT_SAMPLE).toArrow()["vector"]
+        self.pivots = common = Pivots.among(_matrix(sample, width), pivots, math.sqrt(most))
+
+        def measure(vectors: pa.Array) -> pa.Array:
+            distances = common.to_rows(_matrix(vectors, width))
+            return to_lists(np.arange(0, distances.size + 1, len(distances)), distances.T.ravel())
+
+        rows = rows.withColumn("distances", F.arrow_udf(measure, "array<float>")("vector"))
+        least = F.array_min("distances")
+        rows = rows.withColumn("place", F.struct(F.array_position("distances", least), least))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        size = min(block_rows, math.ceil(count / cores))
+        with releasing_shuffles(rows.sparkSession):
+            rows = number_rows(rows, [], ["place"])
+        block = f"position div {size} AS block"
+        self.rows = stored(rows.selectExpr("id", "vector", "distances", block))
+
+        self.blocks = math.ceil(count / size)
+        self.zone_blocks = math.ceil(self.blocks / _ZONES)
+        each = [f"distances[{pivot}]" for pivot in range(len(common.points))]
+        limits = (F.expr(f"array({', '.join(f'{f}({x})' for x in each)})") for f in ("min", "max"))
+        zones = self.rows.groupBy(F.expr(f"block div {self.zone_blocks}")).agg(*limits).collect()
+        self.lowest, self.highest = (np.array(side).T for side in list(zip(*sorted(zones)))[1:])
+
+    def visits(self, queries: DataFrame, first_only: bool) -> DataFrame:
+        """Add each ``block`` that may reach a query's ``to_beat``, or only its likeliest one."""
+        pivots, width, lowest, highest = self.pivots, self.width, self.lowest, self.highest
+
+        def zones_of(query: np.ndarray, to_beat: float | None) -> np.ndarray:
+            distances = pivots.to_query(query)
+            gaps = np.maximum(lowest - distances, distances - highest)
+            if first_only:
+                return np.abs(2 * distances - lowest - highest).max(axis=0).argmin(keepdims=True)
+            return np.flatnonzero(gaps.max(axis=0) - 2 * _SLACK <= pivots.reach(query, to_beat))
+
+        def choose(vectors: pa.Array, scores: pa.Array) -> pa.Array:
+            zones = map(zones_of, _matrix(vectors, width), scores.to_pylist())
+            return pa.array(zones, pa.list_(pa.int64()))
+
+        zones = F.arrow_udf(choose, "array<long>")("vector", "to_beat")
+        first = F.col("zone") * self.zone_blocks
+        count = F.least(self.blocks - first, F.lit(self.zone_blocks))
+        one, every = first + F.pmod("id", count), F.explode(F.sequence(first, first + count - 1))
+        zoned = queries.withColumn("zone", F.explode(zones))
+        return zoned.withColumn("block", one if first_only else every).drop("zone")
+
+    def hits(self, visits: DataFrame, k: int, skip_own_id: bool, block_queries: int) -> DataFrame:
+        """The best rows of each of the stored visits. A block without visitors is not shuffled."""
+        pivots, width = self.pivots, self.width
+        kind = self.rows.schema["vector"].dataType.elementType.typeName()
+
+        def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            hits = {"query_id": [], "vec_id": [], "score": []}
+            if asked.num_rows:
+                sides = (_matrix(side["vector"], width) for side in (asked, offered))
+                points, vectors = _narrowed(*sides)
+                distances = flat(offered["distances"]).reshape(len(vectors), -1).T.copy()
+                table = PivotTable(offered["id"].to_numpy(), vectors, pivots, distances)
+                for query, point in zip(asked.select(["id", "to_beat"]).to_pylist(), points):
+                    own_id = query["id"] if skip_own_id else None
+                    ids, scores, _ = table.search(point, k, own_id, query["to_beat"])
+                    hits["query_id"] += [query["id"]] * len(ids)
+                    hits["vec_id"] += ids.tolist()
+                    hits["score"] += scores.astype(kind).tolist()
+            types = [pa.int64(), pa.int64(), pa.int64() if kind == "long" else pa.float64()]
+            return pa.table(hits, pa.schema(zip(hits, types)))
+
+        shifts = visits.groupBy("block").agg(F.ceil(F.count("*") / block_queries).alias("shifts"))
+        asked, offered = (skew_join(side, shifts, ["block"]) for side in (visits, self.rows))
+        asked = asked.withColumn("shift", F.pmod(F.xxhash64("id", "vector"), F.col("shifts")))
+        every_shift = "explode(sequence(0L, shifts - 1)) AS shift"
+        offered = offered.selectExpr("block", every_shift, "id", "vector", "distances")
+        # A cell is few bytes and much work, so cells are not left to be merged by size.
+        tasks = min(2 * (self.blocks + visits.count() // block_queries), 100_000)
+        cell = ["block", "shift"]
+        asked, offered = (x.repartition(tasks, *cell).groupBy(*cell) for x in (asked, offered))
+        schema = f"query_id long, vec_id long, score {kind}"
+        return asked.cogroup(offered).applyInArrow(search_block, schema)
 
 
 def is_finite(vector: Column) -> Column:
@@ -125,7 +268,7 @@ def top_k(
     a null id or vector, or with a null or non-finite component, takes no part. A shorter vector
     counts as padded with zeros. Rows that repeat are separate candidates, and queries that share an
     id share one ranking. Other columns are ignored, and an empty side gives an empty result.
-    Integers so large that a score might not fit into a long raise an error instead of wrapping.
+    A score that has to be computed and does not fit into a long raises an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -137,39 +280,19 @@ def top_k(
         side = side.select(F.col(id_column).cast("long").alias("id"), vector)
         return side.where(F.isnotnull("id") & is_finite(F.col("vector")))
 
-    def block_of(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("id"), blocks).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        hits = {"query_id": [], "vec_id": [], "score": []}
-        if asked.num_rows and offered.num_rows:
-            points, vectors = _matrices(asked["vector"], offered["vector"])
-            table = PivotTable(offered["id"].to_numpy(), vectors, pivots)
-            for query_id, point in zip(asked["id"].to_pylist(), points):
-                ids, scores, _ = table.search(point, k, query_id if skip_own_id else None)
-                hits["query_id"] += [query_id] * len(ids)
-                hits["vec_id"] += ids.tolist()
-                hits["score"] += scores.astype(kind).tolist()
-        types = [pa.int64(), pa.int64(), pa.int64() if kind == "long" else pa.float64()]
-        return pa.table(hits, pa.schema(zip(hits, types)))
-
-    query_blocks = max(1, math.ceil(queries.count() / block_queries))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    row_blocks = max(math.ceil(cores / query_blocks), math.ceil(rows.count() / block_rows))
-    cell = ["query_block", "row_block"]
-    asked = usable(queries).select("*", block_of(query_blocks).alias(cell[0]))
-    asked = asked.withColumn(cell[1], every(row_blocks))
-    offered = usable(rows).select("*", block_of(row_blocks).alias(cell[1]))
-    offered = offered.withColumn(cell[0], every(query_blocks))
-    # A cell is few bytes and much work, so cells are not left to be merged by size.
-    tasks = min(2 * query_blocks * row_blocks, 100_000)
-    asked, offered = (side.repartition(tasks, *cell).groupBy(*cell) for side in (asked, offered))
-    hits = asked.cogroup(offered).applyInArrow(
-        search_block, f"query_id long, vec_id long, score {kind}"
-    )
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    def ranked(hits: DataFrame) -> DataFrame:
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(by_score)
+        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+
+    if (rows := stored(usable(rows))).isEmpty():
+        return ranked(rows.selectExpr("id AS query_id", "id AS vec_id", "vector[0] AS score"))
+    index, settings = PivotIndex(rows, pivots, block_rows), (k, skip_own_id, block_queries)
+    asked = usable(queries).withColumn("to_beat", F.lit(None).cast(kind))
+    homes = stored(index.visits(asked, first_only=True))
+    nearby = stored(index.hits(homes, *settings))
+
+    to_beat = ranked(nearby).where(f"rank = {k}").selectExpr("query_id AS id", "score AS to_beat")
+    asked = homes.selectExpr("id", "vector", "block AS home").join(to_beat, "id", "left")
+    further = stored(index.visits(asked, first_only=False).where("block != home"))
+    return ranked(nearby.union(index.hits(further, *settings)))

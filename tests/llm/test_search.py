@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accountwire.llm import queries, queries_sql
-from accountwire.llm.search import PivotTable, quantize, top_k
+from accountwire.llm.search import PivotIndex, PivotTable, quantize, top_k
 from tests.llm.corpora import assert_matches_sql, with_clashing_columns
 
 
@@ -69,3 +69,29 @@ def test_repeated_rows_are_separate_candidates_and_empty_sides_give_nothing(spar
     found = top_k(rows.where("vec_id = 2"), rows, 5).collect()
     assert sorted(map(tuple, found)) == [(2, 1, 1, 6), (2, 2, 1, 6)]
     assert top_k(rows, rows.limit(0), 5).isEmpty() and top_k(rows.limit(0), rows, 5).isEmpty()
+
+
+def test_queries_skip_most_blocks_of_clustered_vectors(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(20, 32))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    drawn = (centres[random.integers(0, 20, 2000)] + random.normal(0, 10, (2000, 32))).astype(int)
+    vectors = dict(enumerate(drawn.tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<long>")
+    visited, hits = [], PivotIndex.hits
+
+    def counting(index, visits, *settings):
+        visited.append(visits.count())
+        return hits(index, visits, *settings)
+
+    monkeypatch.setattr(PivotIndex, "hits", counting)
+    found = sorted(map(tuple, top_k(rows.where("vec_id < 30"), rows, 5, block_rows=50).collect()))
+    assert found == [hit for i in range(30) for hit in brute_force(vectors, i, 5)]
+    assert sum(visited) < 30 * 40 / 4
+
+
+def test_one_huge_vector_fails_nothing_while_all_scores_fit(spark):
+    vectors = {0: [2**32, 2**32], 1: [3, -1], 2: [-2, 1], 3: [1, 1]}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<long>")
+    found = sorted(map(tuple, top_k(rows, rows, 2).collect()))
+    assert found == [hit for i in vectors for hit in brute_force(vectors, i, 2)]
