@@ -52,7 +52,7 @@ _BLOCK_ROWS = (
 class Tuning:
     """Sizes that shape the work and never change the result."""
 
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
     shard_words: int = 2 << 20
     fan_out_bits: int = 8
     sieve_bytes: int = 32 << 20
