@@ -14,6 +14,7 @@ from accountwire.operators.envelope import open_messages
 from accountwire.schemas import TOPIC_MESSAGES
 from accountwire.settings import Environment, SettingsError, load_environment
 from accountwire.sinks.topics import MESSAGES, Credentials, FolderTopic, KafkaTopic
+from accountwire.sources.tables import scratch_database
 from tests.brokers import FlakyBroker
 from tests.support import at, bag, extract, frame, records
 
@@ -199,3 +200,15 @@ def test_backfill_and_queries_from_the_command_line(spark, config, tmp_path, cap
     assert spark.read.parquet(str(tmp_path / "count")).columns == ["active_rows", "all_rows"]
     cli.main(["list"])
     assert "publish_contracts_from_catalog: Run the daily job" in capsys.readouterr().out
+
+
+def test_export_load_and_lookalike_from_the_command_line(spark, config, tmp_path, capsys):
+    exported, invented = str(tmp_path / "exported"), str(tmp_path / "invented")
+    with scratch_database(spark) as database:
+        with open(config, "a") as file:
+            file.write(f'\n[qa]\ndatabase = "{database}"\nbuckets = 2\ntopic.folder = "unused"\n')
+        cli.main(["export", "local", exported, "--config", config])
+        cli.main(["load", "qa", exported, "--config", config])
+        cli.main(["lookalike", "qa", "1.5", "2025-06-30", invented, "--config", config])
+    assert capsys.readouterr().out == "2025-06-30\n"
+    assert spark.read.csv(f"{invented}/accounts", header=True).count() == 45
