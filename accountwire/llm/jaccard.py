@@ -6,8 +6,9 @@ shingles. Nothing is capped or sampled; the only approximation is that shingles
 and that copies are known by a 128-bit digest of them.
 
 Components do not need every link. Each signature first pairs its documents with one leader, which
-joins a family of near copies in as many steps as it has members. Of the remaining candidates only
-those that would still join two components are verified.
+joins a family of near copies in as many steps as it has members, and further leaders gather the
+other families of a crowded signature. Of the remaining candidates only those are verified that
+would join two components and are not ruled out against a whole family at once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.llm.arrays import find, flat, offsets_of, run_heads, struct_of, to_lists
+from accountwire.llm.families import facing_entries, in_camps, likeliest_centre, with_new_leaders
 from accountwire.llm.prefixes import CLASS_LIMITS, OrderedSets, least_overlap, signatures
 from accountwire.llm.shingles import HOT_DOCUMENTS, SHARD_SHINGLES, count_shingles, unpack
 from accountwire.llm.tables import stored
@@ -42,6 +44,7 @@ class Tuning:
     shard_shingles: int = SHARD_SHINGLES
     hot_documents: int = HOT_DOCUMENTS
     class_limits: tuple[int, ...] = CLASS_LIMITS
+    family_size: int = 16
 
 
 def _sign(documents: pa.Table, rows: pa.Table, threshold: Fraction, limits: tuple[int, ...]):
@@ -84,12 +87,14 @@ def _pairs(entries: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:
-    """Every ``doc_id`` of a stored table of links with the smallest id of its component."""
+    """Every ``doc_id`` of stored links with its component's smallest id and its ``members``."""
     tasks = max(math.ceil(links.count() / TASK_EDGES), 1)
     edges = links.selectExpr("CAST(left_id AS string) src", "CAST(right_id AS string) dst")
     nodes = connected_components(edges.coalesce(tasks))
     nodes = nodes.select(F.col("node").cast("long").alias("doc_id"), "component")
-    smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = nodes.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("members")
+    )
     return stored(skew_join(nodes, smallest, ["component"]).drop("component"))
 
 
@@ -121,6 +126,7 @@ class JaccardJoin:
     ) -> None:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1.")
+        self._family_size = max(tuning.family_size, 2)
         self.threshold = exact = Fraction(threshold).limit_denominator(1_000_000)
         texts = docs.select(
             F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
@@ -152,11 +158,7 @@ class JaccardJoin:
         self._entries = stored(self._contested_entries())
 
     def _contested_entries(self) -> DataFrame:
-        """The index without the entries that can pair with nothing, each with its ``leader``.
-
-        The smaller set of a pair reaches at least its own size, so only such entries can lead. The
-        one that reaches furthest has the fewest shingles of its own and is the likeliest centre.
-        """
+        """The index without the entries that can pair with nothing, each with its ``leader``."""
         entries = self._signed.select("doc_id", "size", F.inline("prefix"))
         size, reach = F.col("size"), F.col("reach")
         entries = entries.select("*", F.struct("doc_id", "size", "reach").alias("entry"))
@@ -165,7 +167,7 @@ class JaccardJoin:
             F.count("*").alias("entries"),
             F.min(F.when(can_lead, size)).alias("least_size"),
             F.max(F.when(can_lead, reach)).alias("most_reach"),
-            F.min(F.when(can_lead, F.struct(size / reach, "entry")))["entry"].alias("leader"),
+            likeliest_centre(),
         )
         contested = buckets.where("entries > 1 AND leader IS NOT NULL")
         entries = skew_join(entries, contested, ["signature"])
@@ -208,22 +210,29 @@ class JaccardJoin:
         totals = totals.sum("copies").toDF("representative_id", "n_links")
         return skew_join(members, totals, ["representative_id"]).select("doc_id", "n_links")
 
+    def _gather_families(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The links to leaders, their components, and the entries that those leave undecided.
+
+        Each pass takes four times as many leaders, until one finds too few links for a family.
+        """
+        links = stored(self._verified(_pairs(self._entries, "entry", "leader")))
+        entries, leaders = self._entries.where("doc_id != leader.doc_id"), 2
+        while True:
+            components = _smallest_reachable(links)
+            entries = entries.select("signature", "doc_id", "entry")
+            entries = in_camps(_with_component(entries, components, "doc_id"), self._family_size)
+            led = with_new_leaders(entries, leaders, self._family_size)
+            pairs = stored(_pairs(led, "entry", "leader"))
+            found = pairs if pairs.isEmpty() else stored(self._verified(pairs))
+            if found.count() < self._family_size:
+                return links, components, entries
+            links, leaders = links.union(found), 4 * leaders
+
     def components(self) -> DataFrame:
         """``membership`` with ``component_id``, the smallest id that links lead to, or its own."""
-        links = stored(self._verified(_pairs(self._entries, "entry", "leader")))
-        components = _smallest_reachable(links)
-
-        followers = self._entries.where("doc_id != leader.doc_id").drop("leader")
-        followers = _with_component(followers, components, "doc_id")
-        present = followers.groupBy("signature", "component_id").count().groupBy("signature")
-        largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-        divided = present.agg(largest, F.count("*").alias("parties")).where("parties > 1")
-        unsettled = stored(skew_join(followers, divided, ["signature"]))
-        # Two entries of different components cannot both be in the largest one.
-        outside = unsettled.where("component_id != largest")
-        outside = outside.selectExpr("signature", "entry AS other", "component_id AS other_id")
-        crossing = skew_join(unsettled, outside, ["signature"]).where("component_id != other_id")
-        further = stored(self._verified(_pairs(crossing, "entry", "other")))
+        links, components, undecided = self._gather_families()
+        facing = facing_entries(undecided, self._signed.select("doc_id", "shared"), self.threshold)
+        further = stored(self._verified(_pairs(facing, "entry", "other")))
         if not further.isEmpty():
             components = _smallest_reachable(links.union(further))
         placed = _with_component(self.membership(), components, "representative_id")

@@ -78,7 +78,8 @@ def test_linked_sets_share_a_signature_within_reach(threshold, limits):
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "tuning"), [(4, "0.85", SMALL), (2, "0.7", Tuning())]
+    ("width", "threshold", "tuning"),
+    [(4, "0.85", SMALL), (2, "0.7", Tuning()), (3, "0.8", Tuning(family_size=2))],
 )
 def test_links_counts_and_components_match_brute_force(spark, width, threshold, tuning):
     texts = [*families(random.Random(width)), *ODD_TEXTS, *ODD_TEXTS, "A b É", "a\tB  É", "a b é"]
@@ -107,21 +108,58 @@ def test_sets_with_equal_sums_have_different_digests():
     assert empty == (0, 0)
 
 
-def test_a_large_family_of_near_copies_is_joined_without_pairing_it(spark, monkeypatch):
-    base, verified = prose(random.Random(0), 150).split(), []
-    texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(900)]
-    verify = JaccardJoin._verified
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """The number of pairs in each verification so far."""
+    counts, verify = [], JaccardJoin._verified
 
     def counting(self, pairs):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(self, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_a_large_family_of_near_copies_is_joined_without_pairing_it(spark, verified):
+    base = prose(random.Random(0), 150).split()
+    texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(900)]
     components = JaccardJoin(documents(spark, texts), 4, 0.85, tuning=SMALL).components()
     assert values(components, "component_id") == [0] * 900
     assert sum(verified) < 10 * 900
 
 
+def rival_families(members: int) -> list[str]:
+    """Two made-up families at a similarity of 0.849, and texts that make their endings frequent.
+
+    What the families share is then rarer than what tells them apart, so their prefixes are equal.
+    """
+    draw = random.Random(5)
+    body, endings = prose(draw, 183), [prose(draw, 15), prose(draw, 15)]
+    texts = [f"{body} {ending} own{n}" for ending in endings for n in range(members)]
+    return texts + [" ".join([prose(draw, 20), *endings]) for _ in range(3 * members)]
+
+
+@pytest.mark.parametrize("members", [150, 600])
+def test_families_just_below_the_threshold_cost_pairs_in_proportion(spark, verified, members):
+    components = JaccardJoin(documents(spark, rival_families(members)), 4, 0.85).components()
+    expected = [0] * members + [members] * members + list(range(2 * members, 5 * members))
+    assert values(components, "component_id") == expected
+    assert sum(verified) < 5 * members
+
+
+def test_one_link_between_two_families_is_found(spark):
+    texts, opening = rival_families(60), prose(random.Random(6), 22)
+    for member in (41, 97):
+        texts[member] = f"{opening} {texts[member]}"
+    links = links_of([shingles_of(text, 4) for text in texts], Fraction("0.85"))
+    assert [(i, j) for i, j in links if i < 60 <= j] == [(41, 97)]
+    # Frequent elsewhere, the passage of the two stays out of their prefixes and makes no leader.
+    texts += [f"{opening} {prose(random.Random(n), 20)}" for n in range(100, 500)]
+    components = JaccardJoin(documents(spark, texts), 4, 0.85).components()
+    assert values(components, "component_id") == [0] * 120 + list(range(120, len(texts)))
+
+
 def test_the_threshold_is_inclusive_and_repeated_rows_stay_or_go_together(spark):
     words = [f"w{n}" for n in range(30)]
     docs = documents(spark, [" ".join(words[:n]) for n in (24, 20, 16)] + [None, None, "other"])
