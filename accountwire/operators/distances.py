@@ -1,11 +1,14 @@
 """The number of steps from every node to the nearest of many sources.
 
 Nodes are one step apart if they share a link. Links are vertices of their own, so their members are
-never paired up. Each pass does two things. The vertices whose distance has just improved offer it
-to their neighbours, which crosses well-connected regions in a few passes. And about a third of the
-vertices with at most two neighbours are taken out and bridged by a longer edge, which shrinks
-chains and trees by a constant factor. When no distance improves any more, the vertices that were
-taken out get theirs from their neighbours, last ones first.
+never paired up. A breadth-first search settles the well-connected regions, and each of its passes
+leaves only the memberships of the nodes that are still open.
+
+Once its frontier has become thin, the open rest is contracted. In each pass the vertices whose
+distance has just improved offer it to their neighbours, and about a third of the vertices with at
+most two neighbours are taken out and bridged by a longer edge, which shrinks chains and trees by a
+constant factor. When no distance improves any more, the vertices that were taken out get theirs
+from their neighbours, last ones first.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.operators.joins import skew_join, union_all
-from accountwire.storage import materialize, scratch_scope
+from accountwire.storage import materialize, rolling_table, scratch_scope
 
 _BOTH_WAYS = "inline(array(struct({0} AS here, {1} AS there), struct({1} AS here, {0} AS there)))"
 
@@ -76,37 +79,75 @@ def _next_labels(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def _put_back(vertices: DataFrame, settled: DataFrame) -> DataFrame:
-    """The final labels of the vertices that one pass took out, from those of their neighbours."""
+    """The ``settled`` labels, and those that they give to the vertices that one pass took out."""
     exits = _exits(vertices).drop("label")
     through = skew_join(exits, settled.toDF("there", "label"), ["there"])
     own = vertices.where("out AND label IS NOT NULL").select("here", "label")
-    offers = own.union(through.select("here", _further("label", "length")))
+    offers = settled.union(own).union(through.select("here", _further("label", "length")))
     return offers.groupBy("here").agg(F.min("label").alias("label"))
 
 
+def _search_wide(
+    memberships: DataFrame, sources: DataFrame
+) -> tuple[list[DataFrame], DataFrame, DataFrame]:
+    """The nodes of each distance while the frontier doubles or holds a tenth of what is left.
+
+    Also returns the memberships that stay open, and each ``link`` of the last frontier with its
+    least ``source``. Both conditions can hold only for a logarithmic number of passes in a row.
+    """
+    levels = [sources.select("node", F.col("node").alias("source")).distinct()]
+    advance, rest, width = rolling_table(), memberships.select("node", "link"), 0
+    while True:
+        marked = advance(skew_join(rest, levels[-1], ["node"], "left"))
+        rest = marked.where("source IS NULL").drop("source")
+        frontier = marked.where("source IS NOT NULL").groupBy("link")
+        frontier = frontier.agg(F.min("source").alias("source"))
+        before, (width, total) = width, marked.agg(F.count("source"), F.count("*")).first()
+        if width in (0, total) or (width < 2 * before and 10 * width < total):
+            return levels, rest, frontier
+        offers = skew_join(rest, frontier, ["link"])
+        levels.append(materialize(offers.groupBy("node").agg(F.min("source").alias("source"))))
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each vertex ``here`` that the fresh ``labels`` reach, with its final ``label``.
+
+    Of a finished pass only the vertices that it took out stay stored, so each is stored once.
+    """
+    next_edges, next_vertices, next_settled = rolling_table(), rolling_table(), rolling_table()
+    edges = next_edges(edges)
+    vertices, taken = next_vertices(_vertices(edges, labels, 0)), []
+    while not vertices.where("fresh").isEmpty():
+        taken.append(materialize(vertices.where("out")))
+        edges = next_edges(_bridged(edges, vertices))
+        vertices = next_vertices(_vertices(edges, _next_labels(edges, vertices), len(taken)))
+
+    settled = vertices.where("label IS NOT NULL").select("here", "label")
+    for vertices in reversed(taken):
+        settled = next_settled(_put_back(vertices, settled))
+    return settled
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` and the least ``source`` at that distance.
 
-    ``memberships`` has non-null strings ``node`` and ``link``; ``sources`` has a ``node``. A chain
-    needs passes in proportion to the logarithm of its length.
+    ``memberships`` has non-null strings ``node`` and ``link``; ``sources`` has a ``node``. Rows may
+    repeat. A chain needs passes in proportion to the logarithm of its length.
     """
-    ends = _BOTH_WAYS.format("'n' || node", "'l' || link")
-    edges = memberships.distinct().selectExpr(ends, "1L AS length")
-    labels = sources.selectExpr(
-        "'n' || node AS here", "struct(0L AS distance, node AS source) AS label", "true AS fresh"
-    )
     with scratch_scope(memberships.sparkSession) as outlasting:
-        edges = materialize(edges)
-        passes = [materialize(_vertices(edges, labels, 0))]
-        while not passes[-1].where("fresh").isEmpty():
-            edges = materialize(_bridged(edges, passes[-1]))
-            labels = _next_labels(edges, passes[-1])
-            passes.append(materialize(_vertices(edges, labels, len(passes))))
-
-        settled = passes.pop().where("label IS NOT NULL").select("here", "label")
-        for vertices in reversed(passes):
-            settled = settled.union(materialize(_put_back(vertices, settled)))
-        nodes = settled.where("here LIKE 'n%'").selectExpr(
+        levels, rest, frontier = _search_wide(memberships, sources)
+        near = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
+
+        # A step is two edges long, from a node to a link and on to the next node.
+        ends = _BOTH_WAYS.format("'n' || node", "'l' || link")
+        entrances = skew_join(frontier, rest.select("link").distinct(), ["link"], "semi")
+        labels = entrances.selectExpr(
+            "'l' || link AS here",
+            f"struct({2 * len(levels) - 1}L AS distance, source) AS label",
+            "true AS fresh",
+        )
+        settled = _contract(rest.distinct().selectExpr(ends, "1L AS length"), labels)
+        far = settled.where("here LIKE 'n%'").selectExpr(
             "substr(here, 2) AS node", "int(label.distance div 2) AS hops", "label.source"
         )
-        return outlasting(nodes)
+        return outlasting(union_all([far, *near]))

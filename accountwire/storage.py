@@ -198,3 +198,23 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = scratch_folder(spark, "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def rolling_table() -> Callable[[DataFrame], DataFrame]:
+    """A form of :func:`materialize` for the state of a loop, which keeps only the latest version.
+
+    Once a call has written its table, it removes the one that the call before it wrote.
+    """
+    versions: list[str] = []
+
+    def advance(df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        path = scratch_folder(spark, "version")
+        df.write.parquet(path)
+        if versions:
+            file_system, location = _locate(spark, versions.pop())
+            file_system.delete(location, True)
+        versions.append(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return advance

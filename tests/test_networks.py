@@ -120,6 +120,25 @@ def test_a_long_chain_with_twigs_behind_a_hub_takes_few_passes(spark, monkeypatc
     assert len(passes) < 30
 
 
+def test_only_what_the_wide_search_leaves_open_is_contracted(spark, monkeypatch):
+    contracted, contract = [], distances._contract
+
+    def counting(edges, labels):
+        contracted.append(edges.count())
+        return contract(edges, labels)
+
+    monkeypatch.setattr(distances, "_contract", counting)
+    memberships = [(f"spoke{n}", link) for n in range(2000) for link in ("hub", f"pair{n // 2}")]
+    chain = [(f"c{n + end}", f"l{n}") for n in range(16) for end in (0, 1)] + [("c0", "hub")]
+    actual = nearest_sources(
+        frame(spark, memberships + chain, "node string, link string"),
+        frame(spark, [("spoke5",)] * 2, "node string"),
+    )
+    expected = nearest_of(memberships + chain, ["spoke5"])
+    assert bag(actual) == Counter((node, *best) for node, best in expected.items())
+    assert 0 < contracted[0] < 2 * len(chain)
+
+
 def known_relations(data_dir):
     ids = {row["account_id"] for row in table_rows(data_dir, "accounts")} - {None}
     relations = table_rows(data_dir, "parties")

@@ -15,7 +15,7 @@ from accountwire.concurrency import map_concurrently
 from accountwire.schemas import INT, TEXT, schema_of
 from accountwire.sinks.files import write_csv
 from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of, replace_partitions, store
-from accountwire.storage import REPLACED, materialize, scratch_folder, scratch_scope
+from accountwire.storage import REPLACED, materialize, rolling_table, scratch_folder, scratch_scope
 from tests.support import bag, frame
 
 ROWS = schema_of(key=TEXT, value=INT)
@@ -36,6 +36,18 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert urlparse(scratch_folder(spark, "x")).path.startswith(urlparse(shared).path)
 
 
+def test_a_rolling_table_keeps_a_version_until_the_next_is_written(spark):
+    advance = rolling_table()
+    first = advance(spark.range(3))
+    first_files = files_of(first)
+    with pytest.raises(PySparkException):
+        advance(failing(spark))
+    assert first_files and all(path.exists() for path in first_files)
+    second = advance(first.selectExpr("id + 10 AS id"))
+    assert not any(path.exists() for path in first_files)
+    assert sorted(row.id for row in second.collect()) == [10, 11, 12]
+
+
 def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
