@@ -23,7 +23,7 @@ from accountwire.operators.latest import distinct_dates, without_null_keys
 from accountwire.plans import changes, landing
 from accountwire.plans.contracts import RELATION_KEY
 from accountwire.schemas import DATE, FEEDS, TEXT, Extract, schema_of
-from accountwire.sinks.tables import BatchTable, KeyedTable, bucket_of
+from accountwire.sinks.tables import BUCKET_ROWS, BatchTable, KeyedTable, bucket_of
 from accountwire.sinks.topics import Topic
 from accountwire.sources.csv_files import MalformedRecords, refuse_malformed
 from accountwire.sources.records import STRICT
@@ -33,7 +33,6 @@ log = logging.getLogger(__name__)
 
 # A delivery's records replace all stored rows of their feed that have the same id.
 REPLACED_BY = {"accounts": "account_id", "parties": "account_id", "party_address": "party_id"}
-BUCKET_ROWS = 2_000_000
 
 _HOLDINGS = "holdings"
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountwire.operators.envelope import open_messages
 from accountwire.queries.publishing import scratch_topic
-from accountwire.sources.tables import read_extract, stream_table
+from accountwire.sinks.tables import buckets_for
+from accountwire.sources.tables import read_extract, read_table, stream_table
 from accountwire.storage import scratch_folder
-from accountwire.streaming.base import StreamJob
+from accountwire.streaming.base import BucketedJob, StreamJob
 from accountwire.streaming.extracts import (
     AccountChangeLog,
     ContractPublisher,
@@ -22,6 +23,14 @@ def _catch_up(job: type[StreamJob], spark: SparkSession, source: DataFrame) -> D
     return job(spark, scratch_folder(spark, "stream")).catch_up(source)
 
 
+def _sized_job(
+    job: type[BucketedJob], spark: SparkSession, data_dir: str, table: str
+) -> BucketedJob:
+    """A new job with as many buckets as the rows of ``table`` call for."""
+    buckets = buckets_for(read_table(spark, data_dir, table).count())
+    return job(spark, scratch_folder(spark, "stream"), buckets)
+
+
 def stream_publish_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each account's event as its row arrives."""
     _, relations, addresses = read_extract(spark, data_dir)
@@ -33,7 +42,8 @@ def stream_publish_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV lines into typed tables as they land, and show the totals per delivery and feed."""
-    return _catch_up(LandingIngest, spark, stream_table(spark, data_dir, "landing_lines"))
+    job = _sized_job(LandingIngest, spark, data_dir, "landing_lines")
+    return job.catch_up(stream_table(spark, data_dir, "landing_lines"))
 
 
 def stream_latest_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +63,12 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a log of account changes from a stream of full extracts."""
-    return _catch_up(AccountChangeLog, spark, stream_table(spark, data_dir, "account_history"))
+    job = _sized_job(AccountChangeLog, spark, data_dir, "account_history")
+    return job.catch_up(stream_table(spark, data_dir, "account_history"))
 
 
 def stream_relations_with_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match relations with addresses while both arrive as streams."""
     streams = (stream_table(spark, data_dir, name) for name in ("party_history", "address_history"))
-    return _catch_up(RelationAddressMatcher, spark, RelationAddressMatcher.source(*streams))
+    job = _sized_job(RelationAddressMatcher, spark, data_dir, "party_history")
+    return job.catch_up(RelationAddressMatcher.source(*streams))

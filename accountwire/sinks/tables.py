@@ -34,6 +34,7 @@ from accountwire.storage import (
 
 DELETED = "_deleted"
 BUCKETS = 16
+BUCKET_ROWS = 2_000_000
 
 _MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PART = "_part"
@@ -45,6 +46,11 @@ def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), buckets)
 
 
+def buckets_for(rows: int) -> int:
+    """Enough buckets that none has much over ``BUCKET_ROWS`` rows, and at least ``BUCKETS``."""
+    return max(math.ceil(rows / BUCKET_ROWS), BUCKETS)
+
+
 def write_complete(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet folder at ``path``, and mark it complete at the end."""
     writer = df.write.option(_MARKS_SUCCESS, "true")

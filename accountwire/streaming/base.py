@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from accountwire.storage import scratch_scope
+from accountwire.sinks.tables import BUCKETS
+from accountwire.storage import partition_values, scratch_scope, touch
 
 
 class StreamJob(ABC):
@@ -64,3 +65,26 @@ class MicroBatchJob(StreamJob):
                 self._apply(batch, batch_id)
 
         return self._prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(apply)
+
+
+class BucketedJob(MicroBatchJob):
+    """A job whose tables are divided into ``buckets`` by id, a number that its first start records.
+
+    With any other number a batch would look for stored rows in the wrong parts. A later job on the
+    same root therefore takes the recorded one if it is given none, and refuses a different one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        super().__init__(spark, root)
+        self.buckets = buckets or self._recorded_buckets() or BUCKETS
+
+    def _recorded_buckets(self) -> int | None:
+        marks = partition_values(self.spark, f"{self.root}/layout", "buckets")
+        return int(marks[0]) if marks else None
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        if (recorded := self._recorded_buckets()) is None:
+            touch(self.spark, f"{self.root}/layout/buckets={self.buckets}")
+        elif recorded != self.buckets:
+            raise ValueError(f"{self.root} is divided into {recorded} buckets, not {self.buckets}.")
+        return super()._writer(source)

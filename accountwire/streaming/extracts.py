@@ -3,7 +3,7 @@
 Their state is in tables rather than in Spark's state store: a batch is matched against what is
 stored with ordinary joins, which can split a hot key where a stateful operator cannot. The tables
 are divided by date and into ``buckets`` by id, and a batch reads only the parts that it touches.
-Choose ``buckets`` before the first start, well above the number of ids in a small batch.
+The first start fixes their number; ``buckets_for`` gives it for the rows that are expected.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ from accountwire.schemas import (
     Extract,
     schema_of,
 )
-from accountwire.sinks.tables import BUCKETS, DELETED, KeyedTable, bucket_of
+from accountwire.sinks.tables import DELETED, KeyedTable, bucket_of, buckets_for
 from accountwire.sinks.topics import Topic
 from accountwire.storage import materialize, scratch_folder
-from accountwire.streaming.base import MicroBatchJob
+from accountwire.streaming.base import BucketedJob, MicroBatchJob
 
 
 def _merge_all(
@@ -57,7 +57,8 @@ def _by_date_and_bucket(day: str, key: str, buckets: int) -> Column:
 class ContractPublisher(MicroBatchJob):
     """Publishes each account row's event as it arrives, with its stored parties and addresses.
 
-    Each start copies those two tables into buckets, so that a batch need not scan them.
+    Each start copies those two tables into buckets, so that a batch need not scan them. Unless
+    ``buckets`` is given, each table's size decides their number.
     """
 
     def __init__(
@@ -68,18 +69,18 @@ class ContractPublisher(MicroBatchJob):
         addresses: DataFrame,
         topic: Topic,
         envelope: Envelope = CONTRACT,
-        buckets: int = BUCKETS,
+        buckets: int | None = None,
     ) -> None:
         super().__init__(spark, root)
         self.topic = topic
         self.envelope = envelope
 
-        def bucketed(schema: StructType, key: str) -> KeyedTable:
-            path = scratch_folder(spark, "buckets")
-            return KeyedTable(spark, path, schema, [], part=bucket_of(key, buckets))
+        def bucketed(rows: DataFrame, schema: StructType, key: str) -> KeyedTable:
+            part = bucket_of(key, buckets or buckets_for(rows.count()))
+            return KeyedTable(spark, scratch_folder(spark, "buckets"), schema, [], part=part)
 
-        self.relations = bucketed(RELATIONS, "account_id")
-        self.addresses = bucketed(ADDRESSES, "party_id")
+        self.relations = bucketed(relations, RELATIONS, "account_id")
+        self.addresses = bucketed(addresses, ADDRESSES, "party_id")
         self._copies = [(self.relations, relations), (self.addresses, addresses)]
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
@@ -104,7 +105,7 @@ class ContractPublisher(MicroBatchJob):
         return self.topic.read(self.spark)
 
 
-class LandingIngest(MicroBatchJob):
+class LandingIngest(BucketedJob):
     """Loads CSV lines into one typed table per feed, with a quarantine and totals per delivery.
 
     Distinct counts do not add up, so a table of the files and ids seen so far tells which are new.
@@ -113,8 +114,8 @@ class LandingIngest(MicroBatchJob):
     _DELIVERY = ["delivery_date", "feed"]
     _COUNTS = ["file_count", "loaded", "quarantined", "distinct_ids"]
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        super().__init__(spark, root, buckets)
         position = schema_of(delivery_date=DATE, file_name=TEXT, line_no=LONG)
         self.tables = {
             feed: KeyedTable(spark, f"{root}/{feed}", StructType([*position, *schema]), [])
@@ -123,7 +124,7 @@ class LandingIngest(MicroBatchJob):
         set_aside = StructType([*LANDING_LINES, *schema_of(problem=TEXT, bad_column=TEXT)])
         self.quarantine = KeyedTable(spark, f"{root}/quarantine", set_aside, [])
         seen = schema_of(delivery_date=DATE, feed=TEXT, counter=TEXT, value=TEXT)
-        part = _by_date_and_bucket("delivery_date", "value", buckets)
+        part = _by_date_and_bucket("delivery_date", "value", self.buckets)
         self.seen = KeyedTable(spark, f"{root}/seen", seen, [], part=part)
         counts = dict.fromkeys(self._COUNTS, LONG)
         totals = schema_of(delivery_date=DATE, feed=TEXT, **counts, max_load_date=DATE)
@@ -178,7 +179,7 @@ class LandingIngest(MicroBatchJob):
         return self.totals.read()
 
 
-class AccountChangeLog(MicroBatchJob):
+class AccountChangeLog(BucketedJob):
     """Turns a stream of full extracts into a log of changes, which late rows correct.
 
     The table holds every appearance of every account with its entry in the log, if it has one. A
@@ -187,9 +188,9 @@ class AccountChangeLog(MicroBatchJob):
 
     _ENTRY = schema_of(operation=TEXT, previous_load_date=DATE, changed_fields=TEXT)
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
-        super().__init__(spark, root)
-        schema, part = StructType([*ACCOUNTS, *self._ENTRY]), bucket_of("account_id", buckets)
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        super().__init__(spark, root, buckets)
+        schema, part = StructType([*ACCOUNTS, *self._ENTRY]), bucket_of("account_id", self.buckets)
         self.table = KeyedTable(spark, f"{root}/table", schema, history.APPEARANCE_KEY, part=part)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -212,7 +213,7 @@ class AccountChangeLog(MicroBatchJob):
         return entries.select(*history.APPEARANCE_KEY, *self._ENTRY.names)
 
 
-class RelationAddressMatcher(MicroBatchJob):
+class RelationAddressMatcher(BucketedJob):
     """Matches relations with the addresses of their party and load date, whichever comes first.
 
     A batch adds the pairs that it completes to ``matches``. A relation without a partner is kept in
@@ -221,9 +222,9 @@ class RelationAddressMatcher(MicroBatchJob):
 
     _ON = ["party_id", "load_date"]
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
-        super().__init__(spark, root)
-        part = _by_date_and_bucket("load_date", "party_id", buckets)
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        super().__init__(spark, root, buckets)
+        part = _by_date_and_bucket("load_date", "party_id", self.buckets)
         self.relations = KeyedTable(spark, f"{root}/relations", RELATIONS, [], part=part)
         self.addresses = KeyedTable(spark, f"{root}/addresses", ADDRESSES, [], part=part)
         arrivals, keys = StructType([*RELATIONS]).add("batch", LONG), [*self._ON, "batch"]

@@ -9,12 +9,12 @@ from accountwire.concurrency import map_concurrently
 from accountwire.functions.json_text import to_json_text
 from accountwire.operators.bloom import KeySet
 from accountwire.plans import replica
-from accountwire.sinks.tables import BUCKETS, DELETED, KeyedTable, bucket_of
+from accountwire.sinks.tables import DELETED, KeyedTable, bucket_of
 from accountwire.storage import materialize
-from accountwire.streaming.base import MicroBatchJob
+from accountwire.streaming.base import BucketedJob
 
 
-class ContractReplica(MicroBatchJob):
+class ContractReplica(BucketedJob):
     """Applies the events of a :class:`~accountwire.jobs.deltas.DeltaFeed` to stored tables.
 
     Events may come in any order and any number of times. After every batch, each stored contract
@@ -22,9 +22,9 @@ class ContractReplica(MicroBatchJob):
     writes only the rows that it changes. The stream itself has no state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
-        super().__init__(spark, root)
-        part = bucket_of("account_id", buckets) if buckets > 1 else None
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+        super().__init__(spark, root, buckets)
+        part = bucket_of("account_id", self.buckets) if self.buckets > 1 else None
         self.contracts, self.elements, self.waiting = (
             KeyedTable(spark, f"{root}/{name}", schema, key, part=part)
             for name, schema, key in [

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from accountwire.operators.envelope import open_messages
 from accountwire.queries import publishing_sql, streams_sql
-from accountwire.sinks.tables import BatchTable
+from accountwire.sinks.tables import BUCKET_ROWS, BUCKETS, BatchTable, buckets_for
 from accountwire.sinks.topics import FolderTopic
 from accountwire.sources.tables import read_extract, stream_table
 from accountwire.streaming.extracts import (
@@ -69,6 +69,23 @@ def test_order_batches_and_crashes_do_not_matter(
     assert_matches_sql(replay(spark, tmp_path, awkward_dir, [table], job), awkward_dir, statement)
 
 
+def test_a_restart_keeps_the_buckets_of_the_first_start(spark, tmp_path, awkward_dir):
+    only_at_first = iter([5])
+
+    def new_job(spark, root):
+        return AccountChangeLog(spark, root, next(only_at_first, None))
+
+    log = replay(spark, tmp_path, awkward_dir, ["account_history"], new_job)
+    assert_matches_sql(log, awkward_dir, streams_sql.ACCOUNT_CHANGE_LOG_SQL)
+    source = stream_table(spark, awkward_dir, "account_history")
+    with pytest.raises(ValueError, match="5 buckets, not 7"):
+        AccountChangeLog(spark, str(tmp_path / "job"), buckets=7).start(source)
+
+
+def test_buckets_grow_with_the_rows():
+    assert [buckets_for(rows) for rows in (0, 1, 500 * BUCKET_ROWS + 1)] == [BUCKETS, BUCKETS, 501]
+
+
 def test_landed_records_are_each_stored_once(spark, tmp_path, awkward_dir):
     totals = replay(spark, tmp_path, awkward_dir, ["landing_lines"], LandingIngest)
     assert_matches_sql(totals, awkward_dir, streams_sql.DELIVERY_TOTALS_SQL)
