@@ -58,16 +58,13 @@ def with_new_leaders(camped: DataFrame, leaders: int, family_size: int) -> DataF
 
 def _pooled_overlaps(aims: DataFrame, sets: DataFrame) -> DataFrame:
     """Per document and ``target`` family, the ``overlap`` with the pool of the family's sets."""
-    involved = stored(aims.select("doc_id", "camp", "target").distinct())
-
-    def shingles(family: str) -> DataFrame:
-        docs = involved.where(F.col(family) != _LOOSE).select("doc_id", family).distinct()
-        listed = skew_join(docs.toDF("doc_id", "target"), sets, ["doc_id"])
-        return listed.select("doc_id", "target", F.explode("shared").alias("shingle"))
-
-    pools = stored(shingles("camp").drop("doc_id").distinct())
-    met = skew_join(shingles("target"), pools, ["target", "shingle"])
-    return met.groupBy("doc_id", "target").agg(F.count("*").alias("overlap"))
+    roles = aims.selectExpr("doc_id", "stack(2, camp, true, target, false) AS (target, is_member)")
+    roles = stored(roles.where(F.col("target") != _LOOSE).distinct())
+    shingles = skew_join(roles, sets, ["doc_id"])
+    shingles = shingles.select(*roles.columns, F.explode("shared").alias("shingle"))
+    pools = stored(shingles.where("is_member").select("target", "shingle").distinct())
+    met = skew_join(shingles.where("NOT is_member"), pools, ["target", "shingle"])
+    return stored(met.groupBy("doc_id", "target").agg(F.count("*").alias("overlap")))
 
 
 def facing_entries(camped: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -81,9 +81,10 @@ def _can_pair(one: str, other: str) -> Column:
 
 
 def _pairs(entries: DataFrame, one: str, other: str) -> DataFrame:
+    """The distinct candidates, stored so that Spark knows their size when it fetches their sets."""
     ids = (F.col(one)["doc_id"], F.col(other)["doc_id"])
     pairs = entries.where(_can_pair(one, other)).select(F.least(*ids), F.greatest(*ids))
-    return pairs.toDF("left_id", "right_id").distinct()
+    return stored(pairs.toDF("left_id", "right_id").distinct())
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:
@@ -222,11 +223,12 @@ class JaccardJoin:
             entries = entries.select("signature", "doc_id", "entry")
             entries = in_camps(_with_component(entries, components, "doc_id"), self._family_size)
             led = with_new_leaders(entries, leaders, self._family_size)
-            pairs = stored(_pairs(led, "entry", "leader"))
-            found = pairs if pairs.isEmpty() else stored(self._verified(pairs))
-            if found.count() < self._family_size:
-                return links, components, entries
+            if (pairs := _pairs(led, "entry", "leader")).count() < self._family_size:
+                break
+            if (found := stored(self._verified(pairs))).count() < self._family_size:
+                break
             links, leaders = links.union(found), 4 * leaders
+        return links, components, entries
 
     def components(self) -> DataFrame:
         """``membership`` with ``component_id``, the smallest id that links lead to, or its own."""
