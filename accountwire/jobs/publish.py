@@ -221,15 +221,32 @@ def batch_load_date() -> Column:
     return F.substring("batch", 1, len("yyyy-MM-dd")).cast("date")
 
 
+def read_two_dates(
+    spark: SparkSession, environment: Environment, old_date: date, new_date: date
+) -> tuple[Extract, Extract, Placement | None]:
+    """Two extracts of the input, and their placement if its tables are bucketed."""
+    database = environment.database
+    if database and (counts := bucket_counts(spark, database)):
+        tables = read_catalog_extract(spark, database, in_buckets=True)
+        old, new = tables.on_date(old_date), tables.on_date(new_date)
+        return old, new, Placement.of_both(old, new, counts)
+    tables = read_input(spark, environment)
+    return tables.on_date(old_date), tables.on_date(new_date), None
+
+
 def publish_changes(
-    old: Extract, new: Extract, topic: Topic, envelope: Envelope = CONTRACT
+    old: Extract,
+    new: Extract,
+    topic: Topic,
+    envelope: Envelope = CONTRACT,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Publish the contracts that are new or different, and tombstones for those that are gone.
 
     Returns the ``key``, ``value`` and ``change_kind`` of what was sent.
     """
     with scratch_scope(new.accounts.sparkSession) as outlasting:
-        changed = materialize(changes.changed_contracts(old, new))
+        changed = materialize(changes.changed_contracts(old, new, placement))
         affected = changes.as_far_as_changed(changed, new)
         messages = outlasting(changes.change_messages(affected, envelope))
     topic.send(messages, new_run_id())
@@ -244,12 +261,11 @@ def run_changes(
     A date without accounts is refused, as it would make every contract look new or gone.
     """
     with scratch_scope(spark):
-        extracts = read_input(spark, environment)
-        old, new = extracts.on_date(old_date), extracts.on_date(new_date)
+        old, new, placement = read_two_dates(spark, environment, old_date, new_date)
         for day, extract in ((old_date, old), (new_date, new)):
             if extract.accounts.isEmpty():
                 raise MissingExtract(f"The input has no accounts of load date {day}.")
-        sent = publish_changes(old, new, environment.topic, environment.envelope)
+        sent = publish_changes(old, new, environment.topic, environment.envelope, placement)
         return dict(sent.groupBy("change_kind").count().collect())
 
 

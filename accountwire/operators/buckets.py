@@ -1,4 +1,4 @@
-"""Joining tables that are stored in buckets of their key, without shuffling them.
+"""Joining and comparing tables that are stored in buckets of their key, without shuffling them.
 
 A bucket is read by one task, and adaptive execution cannot split what was never shuffled. So the
 few keys that would overload their bucket are found first, and only their rows take a shuffle.
@@ -6,13 +6,14 @@ few keys that would overload their bucket are found first, and only their rows t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwire.operators.joins import forget_partitioning, skew_join
+from accountwire.storage import materialize
 
 HOT_ROWS = 1_000_000
 
@@ -45,8 +46,27 @@ class Buckets:
         """``left.join(right, on, "left")`` for two sides that lie in these buckets."""
         if not self.hot:
             return left.join(right, on, "left")
-        is_hot = F.col(on).isin([key for key in self.hot if key is not None])
-        is_hot = is_hot | F.isnull(on) if None in self.hot else is_hot & F.isnotnull(on)
+        is_hot = self._is_hot(on)
         in_place = left.where(~is_hot).join(right.where(~is_hot), on, "left")
         spread = forget_partitioning(left.where(is_hot), [on])
         return in_place.unionByName(skew_join(spread, right.where(is_hot), [on], "left"))
+
+    def per_key(
+        self, plan: Callable[..., DataFrame], tables: Sequence[DataFrame], on: str
+    ) -> DataFrame:
+        """``plan(join, *tables)``, for a plan in which only rows with the same ``on`` ever meet.
+
+        The plan runs on the ordinary keys where they lie, and again on those that are hot, and is
+        given the ``join`` that suits each. Hot rows are copied to scratch now, as Spark would read
+        their whole bucket in one task.
+        """
+        if not self.hot:
+            return plan(DataFrame.join, *tables)
+        is_hot = self._is_hot(on)
+        in_place = plan(DataFrame.join, *(rows.where(~is_hot) for rows in tables))
+        spread = plan(skew_join, *(materialize(rows.where(is_hot)) for rows in tables))
+        return in_place.unionByName(spread)
+
+    def _is_hot(self, on: str) -> Column:
+        is_listed = F.col(on).isin([key for key in self.hot if key is not None])
+        return is_listed | F.isnull(on) if None in self.hot else is_listed & F.isnotnull(on)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,14 @@ from accountwire.layout import CONTRACT, contract_payload
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import compared_rows, differing_keys, side_by_side
-from accountwire.plans.contracts import RELATION_KEY, contract_documents, narrowed_to_accounts
+from accountwire.plans.contracts import (
+    RELATION_KEY,
+    Placement,
+    contract_documents,
+    narrowed_to_accounts,
+)
 from accountwire.schemas import ACCOUNT_ATTRIBUTES, ACCOUNTS, INSTANT, Extract
+from accountwire.storage import materialize
 
 PUBLISHED_ATTRIBUTES = [name for name in ACCOUNT_ATTRIBUTES if name != "active_ind"]
 RELATION_ATTRIBUTES = ["relation_type", "relation_start_date"]
@@ -115,28 +122,56 @@ def published_relations(relations: DataFrame) -> DataFrame:
     return relations.drop("load_date").withColumn("relation_start_date", start)
 
 
-def changed_pairs(old: Extract, new: Extract) -> DataFrame:
+def _accounts_with_other_lists(
+    join: Callable[..., DataFrame],
+    old_relations: DataFrame,
+    new_relations: DataFrame,
+    old_addresses: DataFrame,
+    new_addresses: DataFrame,
+) -> DataFrame:
+    """The account id of each relation that came or went, or whose party's addresses changed."""
+    relations = compared_rows(
+        published_relations(old_relations), published_relations(new_relations), ["account_id"]
+    )
+    moved = _moved_parties(old_addresses, new_addresses).withColumn("moved", F.lit(True))
+    touched = join(relations, moved, ["party_id"], "left").where("one_sided OR moved")
+    return touched.select("account_id")
+
+
+def changed_pairs(old: Extract, new: Extract, placement: Placement | None = None) -> DataFrame:
     """The accounts whose payload is new, different or gone: id, ``change_kind``, old and new.
 
     A payload differs exactly if the account's cells, its set of relations or the set of addresses
     of one of its parties does. Those are compared flat, so unchanged accounts are never nested.
+    With the ``placement`` of extracts that lie in the same bucketed tables, they are compared where
+    they lie. Then only the rows of hot keys and the ids of touched accounts are shuffled.
     """
-    relations = compared_rows(
-        published_relations(old.relations), published_relations(new.relations), ["account_id"]
+    by_party = old.relations, new.relations, old.addresses, new.addresses
+    if placement is None:
+        touched = _accounts_with_other_lists(skew_join, *by_party).distinct()
+        return _changed_among(old.accounts, new.accounts, touched)
+    touched = placement.by_party.per_key(_accounts_with_other_lists, by_party, "party_id")
+    # In any other number of partitions, Spark might move the accounts to the ids instead.
+    touched = materialize(touched.distinct()).repartition(placement.by_account.count, "account_id")
+    return placement.by_account.per_key(
+        lambda _, *accounts: _changed_among(*accounts, touched),
+        [old.accounts, new.accounts],
+        "account_id",
     )
-    moved = _moved_parties(old.addresses, new.addresses).withColumn("moved", F.lit(True))
-    touched = skew_join(relations, moved, ["party_id"], "left").where("one_sided OR moved")
-    touched = touched.select("account_id").distinct().withColumn("_touched", F.lit(True))
-    pairs = published_account_pairs(old.accounts, new.accounts).join(touched, "account_id", "left")
+
+
+def _changed_among(old: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+    touched = touched.withColumn("_touched", F.lit(True))
+    pairs = published_account_pairs(old, new).join(touched, "account_id", "left")
     kind = F.coalesce(_operation(), F.when(F.col("_touched"), UPDATE))
     return pairs.select("account_id", kind.alias("change_kind"), "old", "new").where(
         F.isnotnull("change_kind")
     )
 
 
-def changed_contracts(old: Extract, new: Extract) -> DataFrame:
+def changed_contracts(old: Extract, new: Extract, placement: Placement | None = None) -> DataFrame:
     """The id and ``change_kind`` of :func:`changed_pairs`, with the new attributes as columns."""
-    return changed_pairs(old, new).select("account_id", "change_kind", "new.*")
+    return changed_pairs(old, new, placement).select("account_id", "change_kind", "new.*")
 
 
 def as_far_as_changed(changes: DataFrame, new: Extract) -> Extract:

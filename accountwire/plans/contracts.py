@@ -19,7 +19,7 @@ from accountwire.operators.bloom import KeySet
 from accountwire.operators.buckets import HOT_ROWS, Buckets
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.fragments import FRAGMENT_BYTES, document_fragments
-from accountwire.operators.joins import skew_join
+from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import last_per_key, without_null_keys
 from accountwire.operators.nesting import Lookup, Nesting, Paging
 from accountwire.schemas import TEXT, Extract
@@ -42,6 +42,18 @@ class Placement(NamedTuple):
             Buckets.of(extract.relations, "party_id", counts["parties"], hot_rows),
         )
 
+    @classmethod
+    def of_both(
+        cls, old: Extract, new: Extract, counts: Mapping[str, int], hot_rows: int = HOT_ROWS
+    ) -> Placement:
+        """For comparing two extracts, where a party's addresses weigh as much as its relations."""
+        accounts = union_all([old.accounts, new.accounts])
+        parties = union_all([old.relations, new.relations, old.addresses, new.addresses])
+        return cls(
+            Buckets.of(accounts, "account_id", counts["accounts"], hot_rows),
+            Buckets.of(parties, "party_id", counts["parties"], hot_rows),
+        )
+
 
 def current_accounts(accounts: DataFrame, *keep: str) -> DataFrame:
     """One row per account id, the last by load date; all columns, or the id and ``keep``."""

@@ -30,6 +30,7 @@ from accountwire.sources.tables import (
 from accountwire.storage import scratch_folder
 
 CURRENT_LOAD_DATE = date(2025, 6, 30)
+PREVIOUS_LOAD_DATE = date(2025, 6, 23)
 PAST_LOAD_DATE = date(2025, 6, 16)
 
 
@@ -187,6 +188,23 @@ def publish_changed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_messages(sent).select("msg_key", "change_kind", "payload")
 
 
+def publish_changes_from_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    old_date: date = PAST_LOAD_DATE,
+    new_date: date = PREVIOUS_LOAD_DATE,
+) -> DataFrame:
+    """Load two past extracts into bucketed tables, compare them there, and publish the changes."""
+    with scratch_database(spark) as database:
+        environment = Environment("scratch", scratch_topic(spark), database)
+        tables = ExtractTables(spark, database)
+        tables.create(environment.buckets)
+        tables.load(read_history(spark, data_dir), [old_date, new_date])
+        old, new, placement = publish.read_two_dates(spark, environment, old_date, new_date)
+        sent = publish.publish_changes(old, new, environment.topic, placement=placement)
+    return open_messages(sent).select("msg_key", "change_kind", "payload")
+
+
 def refresh_contracts_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each sound delivery into stored tables, and publish the contracts that it changes."""
     feed = RefreshedFeed(spark, scratch_folder(spark, "feed"), scratch_topic(spark))

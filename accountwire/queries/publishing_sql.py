@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from accountwire.queries.quality_sql import CONTROL_TOTALS_SQL
 from accountwire.queries.shared_sql import (
     ADDRESS_VALUES,
@@ -106,15 +108,27 @@ _PREVIOUS = [
     for table in ("account_history", "party_history", "address_history")
 ]
 
-CHANGED_PAYLOADS_SQL = f"""
+
+def _changed_payloads(old: Iterable[str], new: Iterable[str]) -> str:
+    return f"""
 SELECT account_id AS msg_key,
     CASE WHEN o.payload IS NULL THEN 'INSERT' WHEN n.payload IS NULL THEN 'DELETE' ELSE 'UPDATE' END
         AS change_kind,
     n.payload
-FROM {_distinct_payloads(*_PREVIOUS)} o
-FULL JOIN {_distinct_payloads("accounts", "parties", "party_address")} n USING (account_id)
+FROM {_distinct_payloads(*old)} o
+FULL JOIN {_distinct_payloads(*new)} n USING (account_id)
 WHERE o.payload IS DISTINCT FROM n.payload"""
 
+
+def _past_extract(day: str) -> list[str]:
+    tables = "account_history", "party_history", "address_history"
+    return [f"(SELECT * FROM {table} WHERE load_date = DATE '{day}')" for table in tables]
+
+
+CHANGED_PAYLOADS_SQL = _changed_payloads(_PREVIOUS, ["accounts", "parties", "party_address"])
+
+PAST_CHANGES_SQL = _changed_payloads(_past_extract("2025-06-16"), _past_extract("2025-06-23"))
+
 CORRECTIONS_SQL = f"""
 SELECT account_id AS msg_key, status AS reason, payload
 FROM ({PAYLOAD_COMPARISON_SQL}) LEFT JOIN {contracts(kept_accounts())} USING (account_id)

@@ -41,6 +41,7 @@ WHOLE_RESULTS = {
     publishing.publish_pages_in_order: publishing_sql.PAGE_ARRIVALS_SQL,
     publishing.publish_with_size_limit: publishing_sql.SIZE_ROUTES_SQL,
     publishing.publish_changed_contracts: publishing_sql.CHANGED_PAYLOADS_SQL,
+    publishing.publish_changes_from_buckets: publishing_sql.PAST_CHANGES_SQL,
     publishing.refresh_contracts_from_deliveries: publishing_sql.REFRESHED_PAYLOADS_SQL,
     publishing.republish_outdated_contracts: publishing_sql.CORRECTIONS_SQL,
     publishing.reconcile_published_totals: publishing_sql.RECONCILED_TOTALS_SQL,
