@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,20 @@ def last_per_key(
     return last.select(*(name if name in keys else f"_last.{name}" for name in output))
 
 
+def without_nearby_repeats(df: DataFrame, key: str) -> DataFrame:
+    """Only the first row of each ``key`` in every Arrow batch, in order and without a shuffle.
+
+    A stream's ``dropDuplicates`` has no partial step of its own. Null counts as one key.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return df.mapInArrow(firsts, df.schema)
+
+
 def side_by_side(
     old: DataFrame,
     new: DataFrame,

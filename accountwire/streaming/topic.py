@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from accountwire.functions.columns import named
 from accountwire.functions.times import utc_hour
-from accountwire.operators.latest import without_null_keys
+from accountwire.operators.latest import without_nearby_repeats, without_null_keys
 from accountwire.plans.topic import SUMMARY_PAYLOAD, is_readable_contract
 from accountwire.schemas import INSTANT, INT, LONG, TEXT, schema_of
 from accountwire.sinks.tables import DELETED, KeyedTable
@@ -113,7 +113,8 @@ class HourlyVolume(_AggregateJob):
 class UniqueEvents(StreamJob):
     """Appends each distinct event to a folder once, however far apart its copies arrive.
 
-    The state holds a 32-byte digest per event, not the event.
+    The state holds a 32-byte digest per event, not the event. Copies that are read together are
+    dropped before the shuffle, so a message that floods the topic does not flood one task.
     """
 
     schema = schema_of(msg_key=TEXT, msg_value=TEXT, event_id=TEXT, event_time=INSTANT)
@@ -125,7 +126,7 @@ class UniqueEvents(StreamJob):
         messages = without_null_keys(source, ["msg_value"]).select(
             "msg_key", "msg_value", F.unhex(F.sha2(identity, 256)).alias("digest")
         )
-        unique = messages.dropDuplicates(["digest"])
+        unique = without_nearby_repeats(messages, "digest").dropDuplicates(["digest"])
         events = parse_events(unique, payload_part()).select(self.schema.names)
         return events.writeStream.format("parquet").option("path", f"{self.root}/events")
 
