@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from accountwire.functions.times import UTC
+from accountwire.session import LAST_MEMBER_WINS, require_setting
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -36,7 +37,7 @@ def let_last_member_win(spark: SparkSession) -> None:
     By default they refuse the whole text. Spark has this only as a setting, which a plan reads when
     it runs, so it stays in force.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    require_setting(spark, LAST_MEMBER_WINS)
 
 
 def _with_variant_leaves(data_type: DataType) -> DataType:

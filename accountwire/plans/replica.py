@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 from accountwire import layout
 from accountwire.functions.cells import DELETE
 from accountwire.functions.columns import computed_once, named, record
-from accountwire.functions.json_text import parse_json_object
+from accountwire.functions.json_text import let_last_member_win, parse_json_object
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.plans.changes import PUBLISHED_ATTRIBUTES, RELATION_ATTRIBUTES
 from accountwire.plans.contracts import account_cells, relation_nesting
@@ -88,6 +88,7 @@ _ELEMENT_CELLS = schema_of(
 
 def change_pages(messages: DataFrame) -> DataFrame:
     """The numbered change events among the messages, as ``PAGES``. All others are passed over."""
+    let_last_member_win(messages.sparkSession)
     head = computed_once(parse_json_object(F.col("msg_value"), _HEAD)).alias("head")
     events = messages.select("msg_value", head).select("msg_value", "head.*")
     return (

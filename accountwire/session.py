@@ -1,13 +1,19 @@
-"""The Spark session of the command line. Library functions use whichever one they are given."""
+"""The Spark session of the command line, and what the library needs of any other session."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULTS = {
+    LAST_MEMBER_WINS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,3 +26,17 @@ def build_session(name: str, settings: Mapping[str, Any] | None = None) -> Spark
     """A session with the library's defaults, overridden by ``settings``."""
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def require_setting(spark: SparkSession, name: str) -> None:
+    """Make sure of one of ``DEFAULTS`` on which results depend.
+
+    A session from :func:`build_session` has it. Another one gets it only if its owner has made no
+    choice; a different choice is refused, and never overridden.
+    """
+    needed, chosen = DEFAULTS[name], spark.conf.get(name, None)
+    if chosen is None:
+        log.warning("Setting %s to %s for the rest of the session.", name, needed)
+        spark.conf.set(name, needed)
+    elif chosen.lower() != needed:
+        raise ValueError(f"This job needs a session with {name}={needed}, not {chosen}.")
