@@ -14,6 +14,7 @@ about one shard, and the most frequent phrase is one counter in it.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ NO_LANGUAGE = "und"
 # The bytes that end a piece of text, which no phrase crosses, and those that only end a word.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BLANKS = b" \t"
+_NEXT_BREAK = re.compile(b"[%s]" % re.escape(_BREAKS))
 _IS_BREAK = bytes(byte in _BREAKS for byte in range(256))
 _IN_WORD = bytes(byte not in _BREAKS + _BLANKS for byte in range(256))
 
@@ -85,12 +87,26 @@ def _block(slab: Slab, langs: pa.Array) -> pa.RecordBatch:
     )
 
 
+def _cut_at_breaks(slab: Slab, block_bytes: int) -> Iterator[Slab]:
+    """The slab, or its one long text in parts that end at the first break past ``block_bytes``."""
+    if len(slab) > 1:
+        yield slab
+        return
+    start = 0
+    while start < len(slab.raw):
+        found = _NEXT_BREAK.search(slab.raw, start + block_bytes)
+        end = found.end() if found else len(slab.raw)
+        yield Slab(slab.raw[start:end], np.array([0, end - start]))
+        start = end
+
+
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for slab in slabs(batch["text"], block_bytes):
-                yield _block(slab, batch["lang"][first : first + len(slab)])
+                langs = batch["lang"][first : first + len(slab)]
+                yield from (_block(part, langs) for part in _cut_at_breaks(slab, block_bytes))
                 first += len(slab)
 
     blocks = texts.mapInArrow(encode, _BLOCK_ROWS).where("length > 0")
@@ -241,8 +257,9 @@ def count_phrases(
     end at a space or tab, and phrases at a line break or one of ``.,;:!?``.
 
     A null language is ``und``, and a null or empty text has no words. Repeated rows count again,
-    other columns are ignored, and an empty table has no phrases. A very long text is read whole, as
-    a block of its own, for which a task needs about twenty bytes per byte.
+    other columns are ignored, and an empty table has no phrases. A very long text is read whole,
+    and cut into blocks where phrases end anyway. A task needs about twenty bytes per byte of a
+    block, and only a very long stretch without any such end makes a block larger than usual.
     """
     if min_count < 1 or max_words < 2:
         raise ValueError("min_count must be at least 1, and max_words at least 2.")

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from accountwire.llm import queries, queries_sql
+from accountwire.llm import phrases, queries, queries_sql
 from accountwire.llm.phrases import Tuning, count_phrases, score_collocations
 from accountwire.llm.quotient import Counted, QuotientFilter, key_bits, to_ids, to_keys
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, with_clashing_columns
@@ -109,6 +109,16 @@ def test_counts_equal_brute_force(spark, corpus, tuning):
     assert rows_of(counts) == counted_by_hand(corpus, 2, 5)
 
 
+def test_a_long_text_is_cut_into_bounded_blocks_and_loses_no_phrase(spark):
+    rows = [("en", "Olé new york city, ad hoc 😀 talk.\n" * 500), ("fr", "la " * 2000)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    blocks = phrases._blocks(docs, block_bytes=500).collect()
+    lengths = [block.length for block in blocks if block.dictionary[0].lang == "en"]
+    assert sum(lengths) == 8 * 500 and max(lengths) < 125
+    counts = count_phrases(docs, min_count=1, tuning=Tuning(block_bytes=500))
+    assert rows_of(counts) == counted_by_hand(rows, 1, 5)
+
+
 @pytest.mark.parametrize("absorb_percent", [100, 60])
 def test_scores_ties_and_absorbed_phrases_equal_brute_force(spark, corpus, absorb_percent):
     counts = counted_by_hand(corpus, 3, 5)
