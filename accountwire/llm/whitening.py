@@ -11,6 +11,7 @@ of a bounded number of partitions, each a matrix of its own.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,6 +31,7 @@ from accountwire.llm.arrays import flat, owners, positions, to_lists
 from accountwire.llm.search import is_finite
 from accountwire.llm.tables import stored, stored_blocks
 from accountwire.operators.joins import union_all
+from accountwire.storage import read_note, write_note
 
 # A direction with less than this share of the largest variance holds only rounding noise.
 _NOISE_SHARE = 1e-12
@@ -154,6 +156,39 @@ class Moments:
     def mean(self) -> np.ndarray:
         return np.array([total / self.count for total in self.sums])
 
+    def merged(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors, so that a grown corpus needs no pass over old rows.
+
+        A vector that is in both counts twice, and the narrower set counts as padded with zeros.
+        """
+        width = max(len(self.sums), len(other.sums))
+        one, two = self._padded(width), other._padded(width)
+        if not (one.count and two.count):
+            return one if one.count else two
+        count, product = one.count + two.count, one.count * two.count
+        pairs = list(zip(one.sums, two.sums))
+        # Taken from the sums, the gap between the means loses no digits far from the origin.
+        gap = np.array([(a * two.count - b * one.count) / product for a, b in pairs])
+        between = np.outer(gap, gap) * (product / count)
+        scatter = one.count * one.covariance + two.count * two.covariance + between
+        return Moments(count, [a + b for a, b in pairs], scatter / count)
+
+    def _padded(self, width: int) -> Moments:
+        more = width - len(self.sums)
+        return Moments(self.count, [*self.sums, *[0] * more], np.pad(self.covariance, (0, more)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, from which later jobs get the same whitening without a fit."""
+        fields = {"count": self.count, "sums": self.sums, "covariance": self.covariance.tolist()}
+        write_note(spark, path, json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Moments:
+        """The moments that :meth:`save` wrote, to the last bit."""
+        fields = json.loads(read_note(spark, path))
+        square = (len(fields["sums"]),) * 2
+        return cls(fields["count"], fields["sums"], np.reshape(fields["covariance"], square))
+
 
 def moments(
     rows: DataFrame,

@@ -39,6 +39,27 @@ def test_many_blocks_and_panels_equal_numpy_far_from_the_origin(spark):
     assert model.explained.sum() == pytest.approx(1)
 
 
+def test_merged_moments_equal_numpy_on_all_vectors(spark):
+    draw = np.random.default_rng(1)
+    early, late = draw.normal(size=(30, 3)) + 1e6, draw.normal(size=(50, 4)) * 3 + 1e6 + 2
+    one, other = (moments(embeddings(spark, part.tolist()).coalesce(1)) for part in (early, late))
+    matrix, nothing = np.vstack([np.pad(early, [(0, 0), (0, 1)]), late]), Moments(0, [], np.eye(0))
+    for both in (one.merged(other), nothing.merged(other).merged(one).merged(nothing)):
+        assert both.count == 80 and np.allclose(both.mean, matrix.mean(axis=0), rtol=1e-12)
+        assert np.allclose(both.covariance, np.cov(matrix.T, bias=True))
+
+
+@pytest.mark.parametrize("sums", [[], [10**25 + 1, -3], [0.1, 1 / 3]])
+def test_saved_moments_come_back_exactly_and_are_never_overwritten(spark, tmp_path, sums):
+    fitted, path = Moments(len(sums), sums, np.eye(len(sums)) / 7), str(tmp_path / "fit.json")
+    fitted.save(spark, path)
+    with pytest.raises(OSError):
+        Moments(1, [1], np.eye(1)).save(spark, path)
+    loaded = Moments.load(spark, path)
+    assert (loaded.count, loaded.sums) == (fitted.count, sums)
+    assert np.array_equal(loaded.covariance, fitted.covariance)
+
+
 def test_a_tall_product_is_spread_over_the_whole_grid_of_tasks(spark):
     rows = spark.range(0, 64, 1, 1).selectExpr("id AS row", "array(id, 1) AS vector")
     [panel] = whitening._panels(rows, np.zeros(2), Tuning(block_values=2, task_blocks=4))
