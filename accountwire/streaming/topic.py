@@ -113,12 +113,17 @@ class HourlyVolume(_AggregateJob):
 class UniqueEvents(StreamJob):
     """Appends each distinct event to a folder once, however far apart its copies arrive.
 
-    The state holds a 32-byte digest per event, not the event. Copies that are read together are
-    dropped before the shuffle, so a message that floods the topic does not flood one task.
+    The state holds a 32-byte digest per event, not the event. With ``thin_floods``, copies that are
+    read together are dropped before the shuffle, so a message that floods the topic does not flood
+    one task. That takes every message through Python, which the job otherwise does not use.
     """
 
     schema = schema_of(msg_key=TEXT, msg_value=TEXT, event_id=TEXT, event_time=INSTANT)
 
+    def __init__(self, spark: SparkSession, root: str, thin_floods: bool = False) -> None:
+        super().__init__(spark, root)
+        self.thin_floods = thin_floods
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         # The mark keeps an empty key apart from a null one.
         marked_key = F.coalesce(F.concat(F.lit("="), "msg_key"), F.lit(""))
@@ -126,7 +131,9 @@ class UniqueEvents(StreamJob):
         messages = without_null_keys(source, ["msg_value"]).select(
             "msg_key", "msg_value", F.unhex(F.sha2(identity, 256)).alias("digest")
         )
-        unique = without_nearby_repeats(messages, "digest").dropDuplicates(["digest"])
+        if self.thin_floods:
+            messages = without_nearby_repeats(messages, "digest")
+        unique = messages.dropDuplicates(["digest"])
         events = parse_events(unique, payload_part()).select(self.schema.names)
         return events.writeStream.format("parquet").option("path", f"{self.root}/events")
 

@@ -21,7 +21,7 @@ def test_the_state_meets_a_flooding_message_only_a_few_times(spark, tmp_path):
         "'k' AS msg_key", f"to_json(named_struct('n', {number})) AS msg_value"
     )
     messages.write.parquet(inbox := str(tmp_path / "inbox"))
-    job = UniqueEvents(spark, str(tmp_path / "job"))
+    job = UniqueEvents(spark, str(tmp_path / "job"), thin_floods=True)
     query = job.start(spark.readStream.schema(messages.schema).parquet(inbox), availableNow=True)
     query.awaitTermination()
     assert bag(job.result(), "msg_value") == bag(messages.distinct(), "msg_value")
