@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from accountwire.jobs.outbox import send_once
 from accountwire.operators.latest import distinct_dates
-from accountwire.plans import changes, deltas
+from accountwire.plans import deltas
 from accountwire.schemas import INT, TEXT, Extract, schema_of
 from accountwire.sinks.tables import KeyedTable
 from accountwire.sinks.topics import Topic
-from accountwire.storage import materialize, scratch_scope
+from accountwire.storage import DENSE, materialize, scratch_scope
 
 
 def states_of(history: Extract, current: Extract) -> list[Extract]:
@@ -49,8 +49,9 @@ class DeltaFeed:
             raise ValueError(f"State {due} comes next, not state {state_no}.")
         numbers = {"state_no": F.lit(state_no), "change_no": F.expr("coalesce(change_no, 0) + 1")}
         with scratch_scope(self.spark):
-            changed = changes.changed_pairs(old, new).join(self.counts.read(), "account_id", "left")
-            changed = materialize(changed.withColumns(numbers))
+            changed, old, new = deltas.differences(old, new)
+            changed = changed.join(self.counts.read_grouped("account_id"), "account_id", "left")
+            changed = materialize(changed.withColumns(numbers), codec=DENSE)
             send_once(
                 self.spark,
                 lambda: deltas.messages_for(changed, old, new, self.page_size),

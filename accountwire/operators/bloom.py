@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from accountwire.operators.joins import skew_join
 from accountwire.operators.latest import without_null_keys
+from accountwire.storage import materialize
 
 # 64 MiB of bits, which hold 33 million keys well and four times as many usefully.
 MAX_BLOCKS = 1 << 21
 
 _KEYS_PER_BLOCK = 16
 _MOST_KEYS_PER_BLOCK = 64
+_MOST_BROADCAST_STRAYS = 1_000_000
 
 # For each word of a block, SQL for the two bits that twelve bits of a key's hash choose in it.
 _MASKS = {
@@ -77,3 +79,14 @@ class KeySet:
         # As a semi join, the optimiser would move this one ahead of the filter.
         joined = skew_join(self.thin(rows), self.keys.distinct(), self.keys.columns)
         return joined.select(rows.columns)
+
+    def matching_in_place(self, stored: DataFrame) -> DataFrame:
+        """:meth:`matching` for wide stored rows with filled keys, of which only keys are shuffled.
+
+        The few keys that pass the filter by chance are found now, and their rows are left out.
+        """
+        on = self.keys.columns
+        strays = materialize(skew_join(self.thin(stored.select(*on)), self.keys, on, "anti"))
+        if strays.count() <= _MOST_BROADCAST_STRAYS:
+            strays = F.broadcast(strays)
+        return skew_join(self.thin(stored), strays, on, "anti").select(stored.columns)

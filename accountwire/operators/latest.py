@@ -93,6 +93,27 @@ def differing_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     return compared_rows(old, new, keys).where("one_sided").select(*keys)
 
 
+def compared_digests(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Per non-null key of two snapshots, its ``old_rows``, ``new_rows`` and whether it ``differs``.
+
+    Only sums of the rows' 64-bit hashes are shuffled. A key differs also if just the number of a
+    row's copies does, and a difference is overlooked with a chance of one in 2 ** 64.
+    """
+    # Hashing skips nulls, so the flags tell a value from the same one in the next column.
+    digest = F.xxhash64(*(part for name in new.columns for part in (F.isnull(name), name)))
+    # In halves, the sums cannot overflow.
+    halves = {"_high": F.shiftright(digest, 32), "_low": digest.bitwiseAND(0xFFFFFFFF)}
+    old, new = (
+        rows.withColumns({**halves, "_sign": F.lit(sign)}).select(key, *halves, "_sign")
+        for rows, sign in ((old, -1), (new, 1))
+    )
+    return without_null_keys(old.union(new), [key]).groupBy(key).agg(
+        F.expr("count_if(_sign < 0) AS old_rows"),
+        F.expr("count_if(_sign > 0) AS new_rows"),
+        F.expr("sum(_sign * _high) != 0 OR sum(_sign * _low) != 0 AS differs"),
+    )
+
+
 def most_frequent(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the non-null ``value`` on the most rows; the least one on a tie."""
     counts = without_null_keys(df, [*keys, value]).groupBy(*keys, value).count()

@@ -93,7 +93,7 @@ class Nesting:
 class Paging:
     """A nesting whose lists continue on further rows, numbered by ``page_no`` and ``page_count``.
 
-    Both methods run one narrow job at once, to find the crowded keys.
+    ``collect`` and ``attach`` run one narrow job at once, to find the crowded keys.
     """
 
     nesting: Nesting
@@ -104,12 +104,16 @@ class Paging:
         if self.page_size < 1:
             raise ValueError(f"The page size must be positive, not {self.page_size}.")
 
+    def crowded_keys(self, children: DataFrame) -> DataFrame:
+        """The keys with more children than one task should sort, materialized."""
+        counts = children.groupBy(self.nesting.on).count()
+        return materialize(counts.where(F.col("count") > self.task_limit).drop("count"))
+
     def collect(self, children: DataFrame) -> DataFrame:
         """One row per key and page."""
         on = [self.nesting.on]
         children = without_null_keys(children, on)
-        counts = children.groupBy(*on).count()
-        crowded = materialize(counts.where(F.col("count") > self.task_limit).select(on))
+        crowded = self.crowded_keys(children)
         if crowded.isEmpty():
             return self._in_one_task(children)
         ordinary = self._in_one_task(skew_join(children, crowded, on, "anti"))
@@ -126,6 +130,14 @@ class Paging:
         nested = union_all([skew_join(parents, self.collect(children), on), childless])
         return nested.fillna(1, ["page_no", "page_count"])
 
+    def attach_uncrowded(self, parents: DataFrame, children: DataFrame) -> DataFrame:
+        """:meth:`attach` for parents of distinct keys, none of which is crowded.
+
+        Pages are joined where they are collected, and children grouped by the key do not move.
+        """
+        nested = parents.join(self._in_one_task(children), self.nesting.on, "left")
+        return nested.fillna(1, ["page_no", "page_count"])
+
     def _page_count(self, length: Column) -> Column:
         return F.ceil(length / self.page_size).cast("int")
 

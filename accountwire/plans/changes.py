@@ -12,9 +12,15 @@ from accountwire.functions.cells import DELETE, UPDATE, operation
 from accountwire.functions.columns import record
 from accountwire.functions.times import cut_to_millis, format_instant
 from accountwire.layout import CONTRACT, contract_payload
+from accountwire.operators.bloom import KeySet
 from accountwire.operators.envelope import Envelope
-from accountwire.operators.joins import skew_join
-from accountwire.operators.latest import compared_rows, differing_keys, side_by_side
+from accountwire.operators.joins import skew_join, union_all
+from accountwire.operators.latest import (
+    compared_digests,
+    compared_rows,
+    differing_keys,
+    side_by_side,
+)
 from accountwire.plans.contracts import (
     RELATION_KEY,
     Placement,
@@ -122,6 +128,46 @@ def published_relations(relations: DataFrame) -> DataFrame:
     return relations.drop("load_date").withColumn("relation_start_date", start)
 
 
+def as_far_as_different(old: Extract, new: Extract) -> tuple[Extract, Extract]:
+    """Both extracts with little more than what their differing cells and elements are made of.
+
+    An account and party keep all of their relations and addresses on both sides, or lose all their
+    relations. So comparing the results finds the same changes, and rows that are left out have
+    been shuffled only as hashes.
+    """
+
+    def compared(feed: str, key: str) -> DataFrame:
+        sides = (getattr(state, feed).drop("load_date") for state in (old, new))
+        return compared_digests(*sides, key)
+
+    def both(feed: str) -> DataFrame:
+        before, after = (getattr(state, feed) for state in (old, new))
+        before = before.withColumn("_is_new", F.lit(False))
+        return before.unionByName(after.withColumn("_is_new", F.lit(True)))
+
+    # Among an account's repeated rows the load dates decide, so those are always compared.
+    altered = compared("accounts", "account_id").where("differs OR old_rows > 1 OR new_rows > 1")
+    altered = materialize(altered.selectExpr("account_id", "least(old_rows, new_rows) = 0 whole"))
+    moved, relisted = (
+        KeySet.of(materialize(compared(feed, key).where("differs").select(key)), [key])
+        for feed, key in (("addresses", "party_id"), ("relations", "account_id"))
+    )
+    # Few relations of a long list change. A hash stands for their pair, whose party may be null.
+    pair = F.xxhash64(*RELATION_KEY).alias("_pair")
+    lists = (published_relations(relisted.thin(state.relations)) for state in (old, new))
+    pairs = materialize(compared_rows(*lists, ["account_id"]).where("one_sided").select(pair))
+    suspects = KeySet.of(altered.where("whole"), ["account_id"]), KeySet.of(pairs, ["_pair"]), moved
+    relations = union_all(keys.thin(both("relations").select("*", pair)) for keys in suspects)
+    relations = materialize(relations.drop("_pair"))
+    touched = KeySet.of(union_all([altered, relations]), ["account_id"])
+    addresses = materialize(KeySet.of(relations, ["party_id"]).thin(both("addresses")))
+    narrowed = Extract(touched.thin(both("accounts")), relations, addresses)
+    return (
+        narrowed.map(lambda rows: rows.where("NOT _is_new").drop("_is_new")),
+        narrowed.map(lambda rows: rows.where("_is_new").drop("_is_new")),
+    )
+
+
 def _accounts_with_other_lists(
     join: Callable[..., DataFrame],
     old_relations: DataFrame,

@@ -21,21 +21,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountwire import layout
 from accountwire.functions.cells import delta_cell, operation, tagged_lines
 from accountwire.functions.columns import record
-from accountwire.operators.bloom import KeySet
 from accountwire.operators.envelope import Envelope
 from accountwire.operators.joins import skew_join, union_all
-from accountwire.operators.nesting import Nesting, Paging
+from accountwire.operators.latest import without_null_keys
+from accountwire.operators.nesting import TASK_LIMIT, Nesting, Paging
 from accountwire.operators.numbering import number_rows
-from accountwire.plans.changes import RELATION_ATTRIBUTES, changed_pairs, published_relations
+from accountwire.plans.changes import (
+    RELATION_ATTRIBUTES,
+    as_far_as_different,
+    changed_pairs,
+    published_relations,
+)
 from accountwire.plans.contracts import RELATION_KEY, address_lookup
 from accountwire.schemas import Extract
-from accountwire.storage import materialize
+from accountwire.storage import DENSE, materialize
 
 CONTRACT_CHANGE = Envelope(event_type="ContractChange", key_field=layout.CONTRACT_ID)
 PAGE_SIZE = 1000
@@ -56,26 +61,64 @@ def _delta_cells(fields: Mapping[str, str]) -> dict[str, Column]:
     }
 
 
-def _changed_elements(changed: DataFrame, old: Extract, new: Extract) -> DataFrame:
-    """The ``old`` and ``new`` element of each account, party and ``position`` where they differ."""
+def differences(old: Extract, new: Extract) -> tuple[DataFrame, Extract, Extract]:
+    """The ``changed_pairs`` of two extracts, and as much of each as their messages need."""
+    if not old.accounts.isEmpty():
+        old, new = as_far_as_different(old, new)
+        return changed_pairs(old, new), old, new
+    # Every contract is new, whatever its list holds.
+    nothing = old.map(lambda rows: rows.limit(0))
+    return changed_pairs(nothing, nothing._replace(accounts=new.accounts)), nothing, new
+
+
+def _elements(old: Extract, new: Extract) -> DataFrame:
+    """Each ``element`` of an account and party on either ``side``, possibly repeated."""
 
     def both(*sides: DataFrame) -> DataFrame:
         return union_all(rows.withColumn("side", F.lit(name)) for name, rows in zip(_SIDES, sides))
 
-    present = both(*(changed.where(F.isnotnull(side)).select("account_id") for side in _SIDES))
     relations = published_relations(both(old.relations, new.relations))
-    relations = KeySet.of(changed, ["account_id"]).thin(relations)
-    relations = materialize(skew_join(relations, present, ["account_id", "side"]).distinct())
-    addresses = both(*(address_lookup(state.addresses).rows for state in (old, new)))
-    addresses = KeySet.of(relations, ["party_id"]).thin(addresses).distinct()
-    elements = skew_join(relations, addresses, ["party_id", "side"], "left").select(
-        F.struct(*RELATION_KEY).alias("pair"),
-        F.struct(*RELATION_ATTRIBUTES, "address").alias("element"),
-        "side",
-    )
-    places = number_rows(elements, ["pair", "side"], ["element"]).groupBy("pair", "position")
+    relations = without_null_keys(relations, ["account_id"])
+    addresses = both(*(address_lookup(state.addresses).rows for state in (old, new))).distinct()
+    element = F.struct(*RELATION_ATTRIBUTES, "address").alias("element")
+    located = skew_join(relations, addresses, ["party_id", "side"], "left")
+    return located.select(*RELATION_KEY, "side", element)
+
+
+def _differing(numbered: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` element of each account, party and ``position`` where they differ."""
     sides = (F.max(F.when(F.col("side") == name, F.col("element"))).alias(name) for name in _SIDES)
-    return places.agg(*sides).select("pair.*", "position", *_SIDES).where("NOT (old <=> new)")
+    return numbered.groupBy(*RELATION_KEY, "position").agg(*sides).where("NOT (old <=> new)")
+
+
+def _nested(changed: DataFrame, elements: DataFrame, paging: Paging) -> DataFrame:
+    """The changed accounts with their pages of changed elements.
+
+    One shuffle serves to number, compare, collect and attach an account's elements. Only those of
+    crowded accounts take the longer way across tasks.
+    """
+    on = ["account_id"]
+    present = changed.selectExpr(*on, *(f"{side} IS NOT NULL AS has_{side}" for side in _SIDES))
+    has_account = "if(side = 'old', has_old, has_new)"
+
+    def in_one_task(accounts: DataFrame, rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(*on).join(present, on).where(has_account)
+        rank = F.dense_rank().over(Window.partitionBy(*RELATION_KEY, "side").orderBy("element"))
+        return paging.attach_uncrowded(accounts, _differing(rows.withColumn("position", rank - 1)))
+
+    def across_tasks(accounts: DataFrame, rows: DataFrame) -> DataFrame:
+        rows = skew_join(rows, present, on).where(has_account)
+        rows = rows.select(F.struct(*RELATION_KEY).alias("pair"), "side", "element").distinct()
+        numbered = number_rows(rows, ["pair", "side"], ["element"]).select("*", "pair.*")
+        return paging.attach(accounts, materialize(_differing(numbered)))
+
+    crowded = paging.crowded_keys(elements)
+    if crowded.isEmpty():
+        return in_one_task(changed, elements)
+    return union_all(
+        nest(*(skew_join(rows, crowded, on, how) for rows in (changed, elements)))
+        for nest, how in ((in_one_task, "anti"), (across_tasks, "semi"))
+    )
 
 
 def _element_delta() -> Column:
@@ -103,10 +146,12 @@ def _account_delta(source: str | Mapping[str, str]) -> Column:
     return F.when(F.coalesce(*cells.values()).isNotNull(), group)
 
 
-def messages_for(changed: DataFrame, old: Extract, new: Extract, page_size: int) -> DataFrame:
-    """The messages of materialized ``changed_pairs``, with those ``NUMBERS`` that they have."""
-    elements = materialize(_changed_elements(changed, old, new))
-    nesting = Paging(Nesting("account_id", layout.RELATION_LIST, _element_delta()), page_size)
+def messages_for(
+    changed: DataFrame, old: Extract, new: Extract, page_size: int, task_limit: int = TASK_LIMIT
+) -> DataFrame:
+    """The messages of materialized :func:`differences`, with those ``NUMBERS`` that they have."""
+    nesting = Nesting("account_id", layout.RELATION_LIST, _element_delta())
+    paging = Paging(nesting, page_size, task_limit)
     payload = record(
         {
             layout.CONTRACT_ID: "account_id",
@@ -116,10 +161,11 @@ def messages_for(changed: DataFrame, old: Extract, new: Extract, page_size: int)
             layout.RELATION_LIST: layout.RELATION_LIST,
         }
     )
-    nested = nesting.attach(changed, elements)
+    nested = _nested(changed, materialize(_elements(old, new), codec=DENSE), paging)
     return CONTRACT_CHANGE.encode(CONTRACT_CHANGE.wrap(nested, "account_id", payload))
 
 
 def delta_messages(old: Extract, new: Extract, page_size: int = PAGE_SIZE) -> DataFrame:
     """One message per changed contract, or per page of ``page_size`` changed elements."""
-    return messages_for(materialize(changed_pairs(old, new)), old, new, page_size)
+    changed, old, new = differences(old, new)
+    return messages_for(materialize(changed, codec=DENSE), old, new, page_size)

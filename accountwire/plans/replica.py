@@ -5,7 +5,8 @@ a huge list touches one row. A contract's changes are numbered from 1, and apply
 only when all its pages are there. One that comes early waits, and one that comes again is dropped.
 
 Any number of changes are applied by one aggregate: each column takes its value from the last change
-that has a cell for it. A deletion has a cell for every value, so nothing outlives it.
+that has a cell for it. A deletion has a cell for every value, so nothing outlives it. Pages are
+scheduled by their numbers alone, and of their text only the new values are kept.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 from accountwire import layout
 from accountwire.functions.cells import DELETE
 from accountwire.functions.columns import computed_once, named, record
-from accountwire.functions.json_text import let_last_member_win, parse_json_object
-from accountwire.operators.joins import skew_join, union_all
+from accountwire.functions.json_text import let_last_member_win, parse_json_object, to_json_text
 from accountwire.plans.changes import PUBLISHED_ATTRIBUTES, RELATION_ATTRIBUTES
 from accountwire.plans.contracts import account_cells, relation_nesting
 from accountwire.plans.deltas import CONTRACT_CHANGE, NUMBERS, OCCURRENCE, PARTY_ID, RELATION_CELLS
@@ -39,6 +39,7 @@ CONTRACT_KEY = ["account_id"]
 ELEMENT_KEY = ["account_id", "party_id", "occurrence"]
 PAGE_KEY = ["account_id", "change_no", "page_no"]
 
+_TASKS_PER_PART = 32
 _TYPES = {field.name: field.dataType for field in (*ACCOUNTS, *RELATIONS, *ADDRESSES)}
 
 CONTRACTS = schema_of(
@@ -84,6 +85,7 @@ _ELEMENT_CELLS = schema_of(
     **_cell_types(RELATION_CELLS),
     **{layout.ADDRESS_CELL: schema_of(operation=TEXT, **_cell_types(layout.ADDRESS_FIELDS))},
 )
+_PAYLOAD = StructType([*_OWN_CELLS]).add(layout.RELATION_LIST, ArrayType(_ELEMENT_CELLS))
 
 
 def change_pages(messages: DataFrame) -> DataFrame:
@@ -104,25 +106,37 @@ def change_pages(messages: DataFrame) -> DataFrame:
     )
 
 
-def scheduled(arrived: DataFrame, waiting: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each page that is not applied yet, once, with ``was_waiting`` and ``is_due``.
+def parsed(pages: DataFrame) -> DataFrame:
+    """``PAGES`` with a typed ``payload`` of new values in place of their text."""
+    payload = F.from_json("value", schema_of(payload=_PAYLOAD))["payload"]
+    return pages.withColumn("payload", payload).drop("value")
+
+
+def as_text(pages: DataFrame) -> DataFrame:
+    """The reverse of :func:`parsed`."""
+    return pages.withColumn("value", to_json_text(F.struct("payload"))).drop("payload")
+
+
+def scheduled(pages: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each page that is not applied yet, with the least ``serial`` of its copies and ``is_due``.
 
     A page is due if its change is complete, and so are all between that and the last applied one.
+    ``contracts`` may hold earlier versions of their rows.
     """
-    pages = union_all([arrived, waiting.withColumn("was_waiting", F.lit(True))]).groupBy(PAGE_KEY)
-    pages = pages.agg(*(F.max(name).alias(name) for name in ("page_count", "value", "was_waiting")))
-    pages = skew_join(pages, contracts.select("account_id", "applied_count"), CONTRACT_KEY, "left")
+    pages = pages.groupBy(PAGE_KEY).agg(
+        F.max("page_count").alias("page_count"), F.min("serial").alias("serial")
+    )
+    applied = contracts.groupBy(CONTRACT_KEY).agg(F.max("applied_count").alias("applied_count"))
+    pages = pages.join(applied, CONTRACT_KEY, "left")
     pages = pages.withColumn("ahead", F.expr("change_no - coalesce(applied_count, 0)"))
-    pages = pages.where("ahead > 0")
-    changes = pages.groupBy("account_id", "ahead", "page_count").count().where("count = page_count")
-    turn = F.row_number().over(Window.partitionBy("account_id").orderBy("ahead"))
-    due = changes.select("account_id", "ahead", (turn == F.col("ahead")).alias("is_due"))
-    return skew_join(pages, due, ["account_id", "ahead"], "left").fillna(False)
-
-
-def _payloads(pages: DataFrame, payload: StructType) -> DataFrame:
-    event = computed_once(F.from_json("value", schema_of(payload=payload))).alias("event")
-    return pages.select("*", event).select("account_id", "change_no", "event.payload.*")
+    turn = F.dense_rank().over(Window.partitionBy("account_id", "is_complete").orderBy("ahead"))
+    found = F.count("*").over(Window.partitionBy("account_id", "ahead", "page_count"))
+    is_complete = F.expr("bool_or(found = page_count) OVER (PARTITION BY account_id, ahead)")
+    pages = pages.where("ahead > 0").withColumn("found", found)
+    is_due = F.col("is_complete") & (turn == F.col("ahead"))
+    return pages.withColumn("is_complete", is_complete).select(
+        *PAGE_KEY, "serial", is_due.alias("is_due")
+    )
 
 
 def _sets(value: Column | str) -> Column:
@@ -134,18 +148,32 @@ def _presence(operation: str) -> Column:
 
 
 def _folded(
-    stored: DataFrame, changes: DataFrame, key: list[str], cells: Mapping[str, Column]
+    stored: DataFrame,
+    changes: DataFrame,
+    key: list[str],
+    cells: Mapping[str, Column],
+    part: Column | None,
 ) -> DataFrame:
-    """The rows that ``changes`` touch, after them. A stored row counts as change 0."""
-    start = {"change_no": F.lit(0), **{name: _sets(name) for name in cells}}
+    """The rows that ``changes`` touch, after them. Stored versions come before, by ``age``.
+
+    Few tasks hold the rows of any one ``part``, so they can be stored without another shuffle.
+    """
+    start = {"change_no": -F.col("age"), **{name: _sets(name) for name in cells}}
     steps = stored.select(*key, *named(start))
-    steps = steps.union(changes.select(*key, "change_no", *named(cells))).groupBy(key)
+    steps = steps.union(changes.select(*key, "change_no", *named(cells)))
+    # A key has few steps, so folding them ahead of the shuffle would only sort and widen them.
+    if part is None:
+        steps = steps.repartition(*key).groupBy(key)
+    else:
+        share = part * _TASKS_PER_PART + F.pmod(F.hash(*key), _TASKS_PER_PART)
+        steps = steps.withColumn("share", share).repartition("share").groupBy("share", *key)
     last = {name: F.max_by(name, F.when(F.isnotnull(name), F.col("change_no"))) for name in cells}
     values = named({name: cell["newValue"] for name, cell in last.items()})
-    return steps.agg(*values, F.max("change_no").alias("latest")).where("latest > 0").drop("latest")
+    folded = steps.agg(*values, F.max("change_no").alias("latest"))
+    return folded.where("latest > 0").select(*key, *cells)
 
 
-def changed_contracts(stored: DataFrame, due: DataFrame) -> DataFrame:
+def changed_contracts(stored: DataFrame, due: DataFrame, part: Column | None = None) -> DataFrame:
     """The ``CONTRACTS`` rows after the due pages. A deleted contract keeps its row and count."""
 
     def title(tag: str) -> Column:
@@ -160,13 +188,14 @@ def changed_contracts(stored: DataFrame, due: DataFrame) -> DataFrame:
         **{name: title(tag) for tag, name in layout.TITLE_LINES.items()},
         **{name: F.col("taxIdentifier")[field] for field, name in layout.TAX_FIELDS.items()},
     }
-    return _folded(stored, _payloads(due.where("page_no = 1"), _OWN_CELLS), CONTRACT_KEY, cells)
+    changes = due.where("page_no = 1").select("account_id", "change_no", "payload.*")
+    return _folded(stored, changes, CONTRACT_KEY, cells, part)
 
 
-def changed_elements(stored: DataFrame, due: DataFrame) -> DataFrame:
+def changed_elements(stored: DataFrame, due: DataFrame, part: Column | None = None) -> DataFrame:
     """The ``ELEMENTS`` rows after the due pages; those that are not present any more can go."""
-    lists = _payloads(due, schema_of(**{layout.RELATION_LIST: ArrayType(_ELEMENT_CELLS)}))
-    changes = lists.select("account_id", "change_no", F.inline(layout.RELATION_LIST))
+    changes = due.select("account_id", "change_no", F.inline(f"payload.{layout.RELATION_LIST}"))
+    changes = changes.withColumnRenamed(PARTY_ID, "party_id")
     address = F.col(layout.ADDRESS_CELL)
     cells = {
         "is_present": _presence("operation"),
@@ -174,13 +203,14 @@ def changed_elements(stored: DataFrame, due: DataFrame) -> DataFrame:
         **{name: F.col(field) for field, name in RELATION_CELLS.items()},
         **{name: address[field] for field, name in layout.ADDRESS_FIELDS.items()},
     }
-    return _folded(stored, changes.withColumnRenamed(PARTY_ID, "party_id"), ELEMENT_KEY, cells)
+    return _folded(stored, changes, ELEMENT_KEY, cells, part)
 
 
 def whole_contracts(contracts: DataFrame, elements: DataFrame) -> DataFrame:
     """Each contract's ``payload`` as the feed would publish it, or null if it is deleted."""
     address = F.when(F.col("has_address"), layout.address_value())
     elements = elements.select(*ELEMENT_KEY, *RELATION_ATTRIBUTES, address.alias("address"))
-    documents = relation_nesting().attach(contracts, elements).select("*", *account_cells())
+    documents = contracts.join(relation_nesting().collect(elements), CONTRACT_KEY, "left")
+    documents = documents.select("*", *account_cells())
     payload = F.when(F.col("is_present"), layout.contract_payload()).alias("payload")
     return documents.select("account_id", payload, "applied_count", "last_state")

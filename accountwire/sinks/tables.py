@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
@@ -30,6 +30,7 @@ from accountwire.storage import (
     require_replaceable,
     retire,
     touch,
+    writer_of,
 )
 
 DELETED = "_deleted"
@@ -51,9 +52,11 @@ def buckets_for(rows: int) -> int:
     return max(math.ceil(rows / BUCKET_ROWS), BUCKETS)
 
 
-def write_complete(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_complete(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> None:
     """Replace the Parquet folder at ``path``, and mark it complete at the end."""
-    writer = df.write.option(_MARKS_SUCCESS, "true")
+    writer = writer_of(df, codec).option(_MARKS_SUCCESS, "true")
     with replacing(df.sparkSession, path) as folder:
         writer.mode("append").partitionBy(*partition_by).parquet(folder)
 
@@ -100,7 +103,8 @@ class BatchTable:
     """A table made of named batches, which are its partitions under the column ``batch_column``.
 
     With ``part``, an expression of few values over the rows, each batch is divided further, so that
-    a read for some rows opens only their parts.
+    a read for some rows opens only their parts. Rows are shuffled by their part first, unless they
+    come ``arranged`` so that few tasks hold any one part. ``codec`` replaces the session's.
     """
 
     def __init__(
@@ -111,12 +115,16 @@ class BatchTable:
         batch_column: str = "batch",
         batch_type: DataType = LONG,
         part: Column | None = None,
+        codec: str | None = None,
+        arranged: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.batch_field = StructField(batch_column, batch_type)
         self.part = None if part is None else part.cast(TEXT)
+        self.codec = codec
+        self.arranged = arranged
 
     def folder(self, batch: object) -> str:
         """Where a batch lies."""
@@ -141,10 +149,11 @@ class BatchTable:
         """Write a batch in place of any earlier one of that name, leaving the others alone."""
         rows = rows.select(self.schema.names)
         if self.part is None:
-            write_complete(rows, self.folder(batch))
+            write_complete(rows, self.folder(batch), codec=self.codec)
         else:
-            divided = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
-            write_complete(divided, self.folder(batch), [_PART])
+            divided = rows.withColumn(_PART, self.part)
+            divided = divided if self.arranged else divided.hint("rebalance", _PART)
+            write_complete(divided, self.folder(batch), [_PART], self.codec)
 
     def append(self, rows: DataFrame, batch: object) -> None:
         """Write a batch unless it is complete already."""
@@ -155,7 +164,8 @@ class BatchTable:
     def staged(self, rows: DataFrame, batch: object) -> Iterator[None]:
         """Write a new, undivided batch now, which joins the table if the block ends well."""
         with draft_beside(self.spark, self.path) as draft:
-            rows.select(self.schema.names).write.option(_MARKS_SUCCESS, "false").parquet(draft)
+            writer = writer_of(rows.select(self.schema.names), self.codec)
+            writer.option(_MARKS_SUCCESS, "false").parquet(draft)
             yield
             move(self.spark, draft, self.folder(batch))
         touch(self.spark, f"{self.folder(batch)}/_SUCCESS")
@@ -191,7 +201,7 @@ class KeyedTable:
     later merges over the newest snapshot, and every ``snapshot_every`` merges a new snapshot keeps
     reads short and files few. Without ``keys`` merges only add rows, and a snapshot holds only
     those since the one before, so no row is written more than twice. ``part`` divides the table as
-    in :class:`BatchTable`, and must follow from the keys.
+    in :class:`BatchTable`, and must follow from the keys. ``arranged`` applies to the merges.
     """
 
     def __init__(
@@ -202,13 +212,17 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = 32,
         part: Column | None = None,
+        codec: str | None = None,
+        arranged: bool = False,
     ) -> None:
         stored = StructType([*schema, StructField(DELETED, BooleanType())])
         self.schema = schema
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._merges = BatchTable(spark, f"{path}/merges", stored, _VERSION, part=part)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored, _VERSION, part=part)
+        self._merges, self._snapshots = (
+            BatchTable(spark, f"{path}/{name}", stored, _VERSION, LONG, part, codec, is_arranged)
+            for name, is_arranged in (("merges", arranged), ("snapshots", False))
+        )
 
     def has(self, version: int) -> bool:
         """Whether that merge is complete."""
@@ -274,6 +288,25 @@ class KeyedTable:
             rows = _matching(rows, self._newest(rows), [*self.keys, _VERSION], "semi")
         return rows.where(~F.col(DELETED)).select(self.schema.names)
 
+    def versions(self, wanted: KeySet, before: int) -> DataFrame:
+        """Like :meth:`lookup`, for a caller who sorts out the versions in a shuffle of their own.
+
+        Nothing is shuffled or stored here. Replaced rows and deletions are among the result, each
+        with its ``age`` in merges, from 1, and so are all rows of a few keys that are not wanted.
+        """
+        rows = wanted.thin(self._every_version(wanted.keys, before))
+        return rows.select(*self.schema.names, DELETED, (before - F.col(_VERSION)).alias("age"))
+
+    def read_grouped(self, by: str, before: float = math.inf) -> DataFrame:
+        """The rows of :meth:`read` after one shuffle by the key ``by``, which later steps reuse."""
+        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        rows = self._every_version(None, before).repartition(by).withColumn("_rank", rank)
+        return rows.where(f"_rank = 1 AND NOT {DELETED}").select(self.schema.names)
+
+    def _every_version(self, touching: DataFrame | None, before: float) -> DataFrame:
+        rows, later = self._first_and_later(touching, before)
+        return rows if later is None else rows.unionByName(later)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
 

@@ -58,10 +58,11 @@ class FolderTopic:
     """A folder of Parquet batches, for local runs, test environments and archives."""
 
     path: str
+    codec: str | None = None
     atomic: ClassVar[bool] = True
 
     def _table(self, spark: SparkSession) -> BatchTable:
-        return BatchTable(spark, self.path, MESSAGES, batch_type=TEXT)
+        return BatchTable(spark, self.path, MESSAGES, batch_type=TEXT, codec=self.codec)
 
     def send(self, messages: DataFrame, batch: str) -> None:
         """Publish the messages, unless a batch of that name is there already."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from accountwire.concurrency import map_concurrently
 from accountwire.functions.json_text import to_json_text
 from accountwire.operators.bloom import KeySet
+from accountwire.operators.joins import union_all
 from accountwire.plans import replica
 from accountwire.sinks.tables import DELETED, KeyedTable, bucket_of
-from accountwire.storage import materialize
+from accountwire.storage import DENSE, materialize
 from accountwire.streaming.base import BucketedJob
 
 
@@ -24,29 +25,45 @@ class ContractReplica(BucketedJob):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         super().__init__(spark, root, buckets)
-        part = bucket_of("account_id", self.buckets) if self.buckets > 1 else None
+        self.part = bucket_of("account_id", self.buckets) if self.buckets > 1 else None
+        layout = {"part": self.part, "codec": DENSE}
         self.contracts, self.elements, self.waiting = (
-            KeyedTable(spark, f"{root}/{name}", schema, key, part=part)
-            for name, schema, key in [
-                ("contracts", replica.CONTRACTS, replica.CONTRACT_KEY),
-                ("elements", replica.ELEMENTS, replica.ELEMENT_KEY),
-                ("waiting", replica.PAGES, replica.PAGE_KEY),
+            KeyedTable(spark, f"{root}/{name}", schema, key, **layout, arranged=is_folded)
+            for name, schema, key, is_folded in [
+                ("contracts", replica.CONTRACTS, replica.CONTRACT_KEY, True),
+                ("elements", replica.ELEMENTS, replica.ELEMENT_KEY, True),
+                ("waiting", replica.PAGES, replica.PAGE_KEY, False),
             ]
         )
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         tables = [self.contracts, self.elements, self.waiting]
-        arrived = materialize(replica.change_pages(batch), self.spark)
+        serial = F.monotonically_increasing_id()
+        arrived = replica.parsed(replica.change_pages(batch)).withColumn("serial", serial)
+        arrived = materialize(arrived, self.spark, DENSE)
         accounts = KeySet.of(arrived, replica.CONTRACT_KEY)
-        contracts, elements, waiting = map_concurrently(
-            self.spark, lambda table: table.lookup(accounts, before=batch_id), tables
+        contracts, waiting = map_concurrently(
+            self.spark,
+            lambda table: table.versions(accounts, batch_id),
+            [self.contracts, self.waiting],
         )
-        pages = materialize(replica.scheduled(arrived, waiting, contracts))
-        due, is_gone = pages.where("is_due"), ~F.col("is_present")
+        # Waiting pages get negative serials. Those that were applied since are not scheduled.
+        waiting = replica.parsed(waiting.where(~F.col(DELETED)).select(*replica.PAGES.names))
+        pages = arrived.union(materialize(waiting.withColumn("serial", -1 - serial), codec=DENSE))
+        schedule = materialize(replica.scheduled(pages, contracts))
+
+        turns = schedule.where("is_due")
+        updated = KeySet.of(turns.where("change_no > 1"), replica.CONTRACT_KEY)
+        due = KeySet.of(turns, ["serial"]).matching_in_place(pages)
+        early = KeySet.of(schedule.where("NOT is_due"), ["serial"]).matching(arrived)
+        early = replica.as_text(early).withColumn(DELETED, F.lit(False))
+        done = turns.where("serial < 0").withColumn(DELETED, F.lit(True))
+        contracts, elements = (table.versions(updated, batch_id) for table in tables[:2])
+        elements = replica.changed_elements(elements, due, self.part)
         changes = {
-            self.contracts: replica.changed_contracts(contracts, due),
-            self.elements: replica.changed_elements(elements, due).withColumn(DELETED, is_gone),
-            self.waiting: pages.where("is_due = was_waiting").withColumn(DELETED, F.col("is_due")),
+            self.contracts: replica.changed_contracts(contracts, due, self.part),
+            self.elements: elements.withColumn(DELETED, ~F.col("is_present")),
+            self.waiting: union_all([early, done]),
         }
         map_concurrently(self.spark, lambda table: table.merge(changes[table], batch_id), tables)
 
@@ -54,6 +71,7 @@ class ContractReplica(BucketedJob):
         """Per ``msg_key``, its JSON ``payload`` or null, ``applied_count`` and ``last_state``."""
         tables = self.contracts, self.elements
         complete = min(table.next_version() for table in tables)
-        whole = replica.whole_contracts(*(table.read(before=complete) for table in tables))
+        stored = (table.read_grouped("account_id", complete) for table in tables)
+        whole = replica.whole_contracts(*stored)
         whole = whole.withColumn("payload", to_json_text("payload"))
         return whole.withColumnRenamed("account_id", "msg_key")

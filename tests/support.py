@@ -8,11 +8,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -140,3 +141,16 @@ def shuffles(df: DataFrame) -> list[tuple[set[str], int]]:
             pending.append(node.plan())
         pending += [node.children().apply(n) for n in range(node.children().size())]
     return found
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[tuple[set[str], int]]]:
+    """The :func:`shuffles` of all that a block writes as Parquet, scratch tables included."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        found.extend(shuffles(writer._df))
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield found

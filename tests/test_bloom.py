@@ -57,3 +57,12 @@ def test_a_change_run_shuffles_addresses_in_proportion_to_the_changes(spark, one
     assert 10_000 / one_in <= shuffled < 10_000 / one_in + 50
     expected = contract_messages(new._replace(accounts=new.accounts.where(is_changed)))
     assert bag(open_messages(messages), "payload") == bag(open_messages(expected), "payload")
+
+
+def test_rows_that_pass_by_chance_are_left_out_without_a_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("id", "string(id) AS text")
+    keys = KeySet(rows.where("id % 10 = 0").select("id"), blocks=20)
+    assert keys.thin(rows).count() > 2000
+    matching = keys.matching_in_place(rows)
+    assert not any("text" in columns for columns, _ in shuffles(matching))
+    assert sorted(row.id for row in matching.collect()) == list(range(0, 20_000, 10))

@@ -11,7 +11,7 @@ from accountwire.operators.envelope import open_messages
 from accountwire.plans.contracts import contract_messages
 from accountwire.sinks.topics import FolderTopic
 from accountwire.streaming.replica import ContractReplica
-from tests.support import at, bag, extract, frame, records
+from tests.support import at, bag, extract, frame, records, shuffles, shuffles_of_writes
 
 ARRIVALS = "msg_key string, msg_value string"
 
@@ -89,3 +89,15 @@ def test_changes_wait_for_their_pages_and_their_turn_and_apply_once(spark, feed,
     assert deliver(*third, *second) == contract(4)
     replica = ContractReplica(spark, str(tmp_path), buckets=2)
     assert replica.waiting.read().isEmpty() and replica.elements.read().count() == 1
+
+
+def test_due_messages_are_shuffled_once_and_only_as_cells(spark, feed, tmp_path):
+    arrivals = feed.topic.read(spark).selectExpr("key msg_key", "value msg_value")
+    arrivals.union(arrivals).write.parquet(str(tmp_path / "inbox"))
+    source = spark.readStream.schema(ARRIVALS).parquet(str(tmp_path / "inbox"))
+    with shuffles_of_writes() as found:
+        result = ContractReplica(spark, str(tmp_path), buckets=2).catch_up(source)
+    assert not any(rows for columns, rows in found if columns & {"value", "payload"})
+    assert sum("city" in columns for columns, _ in found) == 1
+    assert len(shuffles(result)) == 2
+    assert bag(result, "applied_count", "last_state") == {(4, 4): 1}
