@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountwire.functions.text import (
@@ -165,8 +165,8 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
     )
 
 
-def _match_keys(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Per party and rule, a hash ``exact`` of what must be equal, and typo keys of the rest."""
+def _match_texts(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per party and rule, a hash ``exact`` of what must be equal, and any ``text`` to be near."""
     places = addresses.select("party_id", "address_line_1", "postal_code").distinct()
     places = places.select(
         "party_id", _known("address_line_1").alias("street"), _known("postal_code").alias("code")
@@ -176,24 +176,46 @@ def _match_keys(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
     def near(is_strong: bool, fuzzy: str, exact: str) -> DataFrame:
         rows = located.select("party_id", fuzzy, exact).dropna().distinct()
         scope = [F.lit(is_strong).alias("is_strong"), F.xxhash64(exact).alias("exact")]
-        return rows.select("party_id", *scope, F.inline(typo_keys(F.col(fuzzy))))
+        return rows.select("party_id", *scope, F.col(fuzzy).alias("text"))
 
     taxed = profiles.where("tax_id IS NOT NULL").selectExpr(
-        "party_id", "true is_strong", "xxhash64(tax_id) exact", "0L key", "true is_anchor"
+        "party_id", "true is_strong", "xxhash64(tax_id) exact", "'' text"
     )
     return union_all([taxed, near(True, "street", "name_key"), near(False, "name_key", "code")])
 
 
-def _shared_clues(keys: DataFrame) -> DataFrame:
-    """The match keys that tie at least two parties, each as the least of those parties."""
-    match = ["is_strong", "exact", "key"]
-    holders = keys.groupBy(match).agg(
-        F.min("party_id").alias("clue"),
-        F.max("party_id").alias("last"),
-        F.bool_or("is_anchor").alias("is_anchored"),
+def _typo_clues(texts: DataFrame) -> DataFrame:
+    """For distinct texts with one party each, the least party of each typo key that ties several.
+
+    Distinct texts that share a key differ in one place, so no key has many. Their keys therefore go
+    straight from the text into one shuffle, and no task sorts more than its partition of that.
+    """
+    keys = texts.select("party_id", "is_strong", "exact", F.inline(typo_keys(F.col("text"))))
+    keys = keys.withColumn("key", F.xxhash64("exact", "key"))
+    sharing = Window.partitionBy("is_strong", "key")
+    holders = keys.select(
+        "party_id",
+        "is_strong",
+        F.min("party_id").over(sharing).alias("clue"),
+        F.max("party_id").over(sharing).alias("last"),
+        F.bool_or("is_anchor").over(sharing).alias("is_anchored"),
     )
-    tied = skew_join(keys, holders.where("is_anchored AND clue != last"), match)
-    return tied.select("party_id", "clue", "is_strong").distinct()
+    return holders.where("is_anchored AND clue != last").select("party_id", "clue", "is_strong")
+
+
+def _shared_clues(texts: DataFrame) -> DataFrame:
+    """The matches that tie at least two parties, each as the least of those parties.
+
+    The parties of one text are tied to the least of them, who then stands for all in the search
+    for texts that are one typo apart.
+    """
+    match = ["is_strong", "exact", "text"]
+    ends = F.min("party_id").alias("clue"), F.max("party_id").alias("last")
+    holders = materialize(texts.groupBy(match).agg(*ends))
+    equal = skew_join(texts, holders.where("clue != last"), match)
+    distinct = holders.where("text != ''").withColumnRenamed("clue", "party_id")
+    near = _typo_clues(distinct)
+    return equal.select(near.columns).union(near).distinct()
 
 
 def _customers(clues: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -252,7 +274,7 @@ def resolve_customers(
     votes = materialize(_votes(extract, past_accounts))
     profiles = materialize(_elect(votes, "party_id"))
     addresses = without_null_keys(union_all([extract.addresses, past_addresses]), ["party_id"])
-    clues = materialize(_shared_clues(materialize(_match_keys(profiles, addresses))))
+    clues = materialize(_shared_clues(materialize(_match_texts(profiles, addresses))))
     tied = _customers(clues, profiles)
     everyone = without_null_keys(extract.relations, ["party_id"]).select("party_id").distinct()
     customer_id = F.coalesce("customer_id", "party_id").alias("customer_id")

@@ -16,7 +16,7 @@ from accountwire.functions.text import mask_all_but_last, standard_text, typo_ke
 from accountwire.plans.customers import clean_tax_id, resolve_customers
 from accountwire.queries import customers
 from accountwire.sources.tables import read_extract, read_history
-from tests.support import bag, extract, frame, records, table_rows
+from tests.support import bag, extract, frame, records, shuffles_of_writes, table_rows
 
 
 def test_standard_text_follows_unicode(spark):
@@ -208,3 +208,14 @@ def test_tax_ids_that_were_hidden_confirm_most_matches(spark, large_dir):
     confirmed = [bool(tax_ids[a] & tax_ids[b]) for a, b in matches if tax_ids[a] and tax_ids[b]]
     assert len(confirmed) > 200
     assert sum(confirmed) / len(confirmed) > 0.5
+
+
+def test_typo_keys_are_made_once_per_text_and_shuffled_once(spark):
+    book = Book()
+    for n in range(200):
+        book.add(f"{n}", "Renee Example" if n % 2 else "Renee Exampel", code="00501")
+    with shuffles_of_writes() as found:
+        crosswalk = book.resolve(spark).crosswalk
+    [keys] = [rows for columns, rows in found if "key" in columns]
+    assert keys == 2 * (3 * len("ReneeExample") + 1)
+    assert bag(crosswalk, "customer_id") == {("0",): 200}
