@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from accountwire.functions.columns import as_column
 
 _SEGMENT = 32
+_WINDOWS = 4
 _WHITE_SPACE = "[ \t\r\n\u00a0]+"
 
 
@@ -100,6 +101,22 @@ def typo_keys(text: Column) -> Column:
     return F.flatten(F.transform(starts, of_segment))
 
 
+def typo_blocks(text: Column) -> Column:
+    """A few hashes, of which two texts share one if they are at most one typo apart.
+
+    Each covers the text outside one window. Windows overlap by a character, so any typo lies within
+    one. They are laid out for the shorter of two texts, which may be this or the other one.
+    """
+
+    def outside(length: Column, window: int) -> Column:
+        start, end = (F.floor(length * n / _WINDOWS).cast("int") for n in (window, window + 1))
+        before, after = F.left(text, start), F.right(text, length - end - 1)
+        return F.xxhash64(length, before, F.lit(window), after)
+
+    lengths = F.length(text), F.length(text) - 1
+    return F.array(*(outside(length, window) for length in lengths for window in range(_WINDOWS)))
+
+
 def keyed_digest(text: Column | str, secret: Column) -> Column:
     """A SHA-256 pseudonym: equal for equal texts, and not guessable without the secret."""
     return F.sha2(F.concat(secret, text), 256)

@@ -14,8 +14,10 @@ from accountwire.functions.text import (
     null_if_empty,
     squeeze,
     standard_text,
+    typo_blocks,
     typo_keys,
 )
+from accountwire.operators.bloom import KeySet
 from accountwire.operators.components import connected_components
 from accountwire.operators.joins import skew_join, union_all
 from accountwire.operators.latest import without_null_keys
@@ -184,6 +186,19 @@ def _match_texts(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
     return union_all([taxed, near(True, "street", "name_key"), near(False, "name_key", "code")])
 
 
+def _with_a_likely_neighbour(texts: DataFrame) -> DataFrame:
+    """Of distinct texts, all that are one typo from another of their scope, and some others.
+
+    A text has three typo keys per character, but only a few blocks, and most texts share none.
+    """
+    blocks = texts.withColumn("block", F.explode(typo_blocks(F.col("text"))))
+    blocks = blocks.withColumn("block", F.xxhash64("is_strong", "exact", "block"))
+    # Blocks hardly repeat, so counting them ahead of the shuffle would only fill a task's memory.
+    counts = blocks.select("block").repartition("block").groupBy("block").count()
+    shared = KeySet.of(materialize(counts.where("count > 1").drop("count")), ["block"])
+    return shared.thin(blocks).drop("block").distinct()
+
+
 def _typo_clues(texts: DataFrame) -> DataFrame:
     """For distinct texts with one party each, the least party of each typo key that ties several.
 
@@ -214,7 +229,7 @@ def _shared_clues(texts: DataFrame) -> DataFrame:
     holders = materialize(texts.groupBy(match).agg(*ends))
     equal = skew_join(texts, holders.where("clue != last"), match)
     distinct = holders.where("text != ''").withColumnRenamed("clue", "party_id")
-    near = _typo_clues(distinct)
+    near = _typo_clues(_with_a_likely_neighbour(distinct.drop("last")))
     return equal.select(near.columns).union(near).distinct()
 
 

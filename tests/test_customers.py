@@ -12,7 +12,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from accountwire.functions.text import mask_all_but_last, standard_text, typo_keys
+from accountwire.functions.text import mask_all_but_last, standard_text, typo_blocks, typo_keys
 from accountwire.plans.customers import clean_tax_id, resolve_customers
 from accountwire.queries import customers
 from accountwire.sources.tables import read_extract, read_history
@@ -219,3 +219,27 @@ def test_typo_keys_are_made_once_per_text_and_shuffled_once(spark):
     [keys] = [rows for columns, rows in found if "key" in columns]
     assert keys == 2 * (3 * len("ReneeExample") + 1)
     assert bag(crosswalk, "customer_id") == {("0",): 200}
+
+
+def test_texts_one_typo_apart_share_a_block(spark):
+    texts, pairs = [string.ascii_lowercase[:length] for length in range(1, 20)], []
+    for text in texts:
+        for n in range(len(text) + 1):
+            edits = ["", "?", "?" + text[n : n + 1]]
+            pairs += [(text, text[:n] + edit + text[n + 1 :]) for edit in edits]
+            pairs.append((text, text[:n] + text[n : n + 2][::-1] + text[n + 2 :]))
+    overlap = F.arrays_overlap(typo_blocks(F.col("a")), typo_blocks(F.col("b")))
+    assert bag(frame(spark, pairs, "a string, b string").select(overlap)) == {(True,): len(pairs)}
+
+
+def test_texts_without_a_neighbour_get_no_typo_keys(spark):
+    rng, book = random.Random(8), Book()
+    for n in range(300):
+        name, street = ("".join(rng.choices(string.ascii_lowercase, k=20)) for _ in range(2))
+        book.add(f"{n}", name, None, street, "00501")
+    book.add("twin", name[1:], None, None, "00501")
+    with shuffles_of_writes() as found:
+        crosswalk = book.resolve(spark).crosswalk
+    assert sum(rows for columns, rows in found if "key" in columns) < 600
+    assert max(rows for _, rows in found) < 5000
+    assert bag(crosswalk.where("party_id != customer_id")) == {("twin", "299"): 1}
